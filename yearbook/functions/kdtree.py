@@ -1,0 +1,87 @@
+"""A k-d tree over NumPy arrays: it divides points into cells, and finds near points within one cell."""
+
+import itertools
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+_LEAF_POINTS = 192
+_QUERY_BLOCK = 4096
+
+
+class Split(NamedTuple):
+    axis: int
+    cut: float
+    below: "Split | int"
+    above: "Split | int"
+
+
+def build(points: np.ndarray, leaf_size: int, least: int) -> Split | int:
+    """Halve the points until a leaf has at most `leaf_size`, but never under `least`. Leaves are numbers."""
+    leaves = itertools.count()
+
+    def divide(part: np.ndarray) -> Split | int:
+        for axis in np.argsort(-part.var(axis=0)) if len(part) > leaf_size else ():
+            cuts, below = np.unique(np.sort(part[:, axis]), return_index=True)
+            best = np.abs(below - len(part) / 2).argmin()
+            if least <= below[best] <= len(part) - least:
+                is_below = part[:, axis] < cuts[best]
+                return Split(int(axis), float(cuts[best]), divide(part[is_below]), divide(part[~is_below]))
+        return next(leaves)
+
+    return divide(points)
+
+
+def reach(tree: Split | int, points: np.ndarray, limits: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf with the points that lie in it, or nearer to it than their squared distance in `limits`."""
+    limits = np.zeros(len(points)) if limits is None else limits
+    pending = [(tree, np.arange(len(points)), np.zeros_like(points))]
+    while pending:
+        node, rows, gaps = pending.pop()
+        if isinstance(node, int):
+            yield node, rows
+            continue
+        offset = points[rows, node.axis] - node.cut
+        for child, is_outside in ((node.below, offset >= 0), (node.above, offset < 0)):
+            child_gaps = gaps.copy()
+            child_gaps[is_outside, node.axis] = offset[is_outside] ** 2
+            is_near = ~is_outside | (child_gaps.sum(axis=1) < limits[rows])
+            if is_near.any():
+                pending.append((child, rows[is_near], child_gaps[is_near]))
+
+
+def leaf_of(tree: Split | int, points: np.ndarray) -> np.ndarray:
+    leaves = np.zeros(len(points), dtype=np.int32)
+    for leaf, rows in reach(tree, points):
+        leaves[rows] = leaf
+    return leaves
+
+
+def nearest(queries: np.ndarray, sites: np.ndarray, k: int, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances and indices of each query's `k` nearest sites; exact up to its squared limit.
+
+    Places for which no site was found hold an infinite distance.
+    """
+    tree = build(sites, _LEAF_POINTS, k)
+    members = dict(reach(tree, sites))
+    distances = np.full((len(queries), k), np.inf)
+    found = np.zeros((len(queries), k), dtype=np.int64)
+
+    def search(leaf: int, all_rows: np.ndarray) -> None:
+        candidates = members[leaf]
+        for start in range(0, len(all_rows), _QUERY_BLOCK):
+            rows = all_rows[start : start + _QUERY_BLOCK]
+            squared = sum(np.subtract.outer(q, s) ** 2 for q, s in zip(queries[rows].T, sites[candidates].T))
+            squared = np.hstack([distances[rows], squared])
+            indices = np.hstack([found[rows], np.tile(candidates, (len(rows), 1))])
+            best = np.argpartition(squared, k - 1, axis=1)[:, :k]
+            distances[rows] = np.take_along_axis(squared, best, axis=1)
+            found[rows] = np.take_along_axis(indices, best, axis=1)
+
+    for leaf, rows in reach(tree, queries):
+        search(leaf, rows)
+    home = leaf_of(tree, queries)
+    for leaf, rows in reach(tree, queries, np.minimum(limits, distances.max(axis=1))):
+        search(leaf, rows[home[rows] != leaf])
+    return distances, found

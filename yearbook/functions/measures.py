@@ -54,3 +54,17 @@ def above_bound(value: Column, bound: Column) -> Column:
 def varies(value: Column | str) -> Column:
     """Aggregate: whether a group's values are not all equal. Unlike a variance, it has no rounding noise."""
     return F.min(value) < F.max(value)
+
+
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def dot(left: Column, right: Column) -> Column:
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
+
+
+def middle_of_sorted(values: Column) -> Column:
+    """The median of an ascending array."""
+    size = F.size(values)
+    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2

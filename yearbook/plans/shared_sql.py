@@ -41,7 +41,7 @@ def finite(value: str) -> str:
 
 
 def not_nan(value: str) -> str:
-    return f"nullif({value}, 'NaN'::DOUBLE)"
+    return f"if(isnan({value}), NULL, {value})"
 
 
 def median(value: str) -> str:
