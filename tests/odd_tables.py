@@ -15,7 +15,7 @@ from tests.support import write_stored
 from yearbook.schema import ID_HEADERS, PUBLISHED_YEARS
 
 # U+FF5E sorts before U+1F30D by code point, but after it in UTF-16.
-ODD_NAMES = ["", "Zed", "zed", "Éire", "Éire", 'Cape, "The"', "A|B", "～land", "\U0001f30dland"]
+ODD_NAMES = ["", "Zed", "zed", "Éire", "E\u0301ire", 'Cape, "The"', "A|B", "\uff5eland", "\U0001f30dland"]
 COUNTRIES = ODD_NAMES + [f"Land {number}" for number in range(11)]
 
 SPECS = [
@@ -30,7 +30,7 @@ CODES = [spec[0] for spec in SPECS] + ["read", "FLOW"]
 CATALOG = [(code, f"{code.lower()}_label") for code in ("READ", "QUIT", "FUND", "SPAN", "VOID", "FLOW", "GONE")]
 
 GAPS = [None, None, None, math.nan, math.inf, -math.inf]
-ODD_VALUES = ["", " ", "..", "NA", "nan", "1,5", "1d", "0x1A", "7%", "１", " 1", "1e", "-", "+.", "\x1c1"]
+ODD_VALUES = ["", " ", "..", "NA", "nan", "1,5", "1d", "0x1A", "7%", "\uff11", "\u00a01", "1e", "-", "+.", "\x1c1"]
 ODD_VALUES += ["inf", "-Infinity", " +INF\t", "5.", ".5", "-0", "0", "1e3", " 1.50\n", "1.5", "1E-400"]
 ODD_YEARS = ["2012.7", " 2011 ", "2.01e3", "FY2010", "98", "-0.5", "-13", "inf", "1e30", "9223372036854775808", None]
 
@@ -62,7 +62,7 @@ def _panel(rng: random.Random) -> list[tuple]:
     ]
 
 
-def _raw_ids(rng: random.Random, country: str, code: str, padding: str = " \t\n\r 　\x1c\x85") -> list:
+def _raw_ids(rng: random.Random, country: str, code: str, padding: str = " \t\n\r\u00a0\u3000\x1c\x85") -> list:
     def dirty(text: str) -> str | None:
         padded = rng.choice(padding) + text + rng.choice(padding)
         return rng.choices([text, padded, rng.choice([None, "NA", "null", " NA"])], [30, 4, 1])[0]
@@ -122,7 +122,7 @@ def _delivered_lines(rng: random.Random) -> list[tuple]:
         "b.csv": long,
         "B copy+1 [%20].csv": ["Value", "Footnote", *reversed(ID_HEADERS), "Year", "", ""],
         "_wide: é.csv": [*ID_HEADERS, "2015", "2011 [YR2011]", "2010", "02010", "9" * 25, "Year"],
-        "digits.csv": [*long, "２０"],
+        "digits.csv": [*long, "\uff12\uff10"],
         "repeated.csv": [*ID_HEADERS, "2010", "2010", "z", "z", "z"],
         "lacking.csv": ["Country Name", "indicator code", "2010"],
     }
@@ -130,15 +130,15 @@ def _delivered_lines(rng: random.Random) -> list[tuple]:
     files["header only.csv"] = [_csv_line(long)]
     for name, header in headers.items():
         quote_all = rng.random() < 0.4
-        lines = files[name] = [rng.choice(["", "﻿"]) + _csv_line(header, quote_all)]
+        lines = files[name] = [rng.choice(["", "\ufeff"]) + _csv_line(header, quote_all)]
         for _ in range(150 if name == "b.csv" else 40):
-            known = dict(zip(ID_HEADERS, _raw_ids(rng, rng.choice(ODD_NAMES), rng.choice(CODES), " \t ")))
+            known = dict(zip(ID_HEADERS, _raw_ids(rng, rng.choice(ODD_NAMES), rng.choice(CODES), " \t\u00a0")))
             known["Year"] = rng.choice(["2010", "2012", "2015"] * 8 + ODD_YEARS)
             odd_value = rng.choice(ODD_VALUES).strip("\n")
             fields = [known.get(column, rng.choice([odd_value, rng.randint(1, 9), ""])) for column in header]
             line = _csv_line(fields, quote_all)
             lines.append(rng.choices([line, line[: len(line) // 2], line + ",", "", lines[0]], [30, 3, 1, 1, 1])[0])
-        lines[1:] = [line.removeprefix("﻿") for line in lines[1:]] + ['a"b,c', '"a"b,c', " "]
+        lines[1:] = [line.removeprefix("\ufeff") for line in lines[1:]] + ['a"b,c', '"a"b,c', " "]
     rows = [(name, 2 * index + 5, line) for name, lines in files.items() for index, line in enumerate(lines)]
     return rng.sample(rows, len(rows))
 

@@ -7,15 +7,18 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from yearbook.settings import SLICE_ROWS, SMALL_BYTES
+from yearbook.sources import storage
 from yearbook.sources.tables import SCHEMAS
 
 PANEL_SCHEMA = "country_name string, indicator_code string, year bigint, value double"
@@ -77,6 +80,20 @@ def as_if_large(spark: SparkSession, slice_rows: int = 6):
     )
 
 
+@contextmanager
+def stopping_before(commit: str) -> Iterator[None]:
+    """Expect the block to stop when it has written the batch folder `commit`, but not yet its marker."""
+    touch = storage.touch
+
+    def stop_there(spark: SparkSession, path: str) -> None:
+        if commit in path:
+            raise InterruptedError("stopped by the test")
+        touch(spark, path)
+
+    with mock.patch.object(storage, "touch", stop_there), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def sql_of(job: Callable) -> str | None:
     module = f"{job.__module__}_sql"
     if importlib.util.find_spec(module) is None:

@@ -1,5 +1,6 @@
 """One CSV extract: a file, or a folder of parts that share a header."""
 
+import csv
 import logging
 from collections import Counter
 from collections.abc import Collection
@@ -25,14 +26,17 @@ log = logging.getLogger(__name__)
 # Quotes are escaped by doubling, and padding is part of a field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# A header may follow blank lines or hold line breaks, but must end within this many lines.
+_HEADER_LINES = 100
+
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The header as it stands in the file. Spark's own header handling would rename repeated names."""
     storage.require_input(spark, path)
-    first = spark.read.options(multiLine=True, **_DIALECT).csv(storage.literal(path)).first()
-    if not first:
+    lines = spark.read.text(storage.literal(path)).take(_HEADER_LINES)
+    header = next(filter(None, csv.reader(f"{line.value}\n" for line in lines)), None)
+    if header is None:
         raise ValueError(f"No header in {path}")
-    header = [name or "" for name in first]
     counts = Counter(name.lower() for name in header if name)
     repeated = sorted({name for name in header if counts[name.lower()] > 1})
     if repeated:
@@ -81,10 +85,10 @@ def _read_in_splits(spark: SparkSession, path: str, header: list[str]) -> DataFr
     lines = reusable(with_running_sums(read_lines(spark, [path]), ["file_name"], F.col("line_no"), toggles=toggle))
     starts_inside, ends_inside = (toggles - toggle) % 2 == 1, toggles % 2 == 1
     pieces = lines.where(starts_inside | ends_inside)
-    whole = lines.where(~starts_inside & ~ends_inside & (text != "")).drop("toggles")
+    whole = lines.where(~starts_inside & ~ends_inside & (text != "") & (F.col("line_no") > 1)).drop("toggles")
 
     fields = F.from_csv(text, ", ".join(f"f{index} string" for index in range(len(header))), _DIALECT)
-    is_header = F.array(*(F.coalesce(fields[f"f{index}"], F.lit("")) for index in range(len(header)))) == header
+    is_header = F.array(*(F.coalesce(fields[f"f{index}"], F.lit("")) for index in range(len(header)))) == F.lit(header)
     closed = F.concat_ws("", F.when(starts_inside, '"'), text, F.when(ends_inside, '"'))
     irregular = (
         pieces.where(~is_well_quoted(closed)),
