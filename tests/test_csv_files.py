@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, frame, read_csv_parts, rows_of
+from tests.support import as_if_large, configured, frame, read_csv_parts, rows_of
 from yearbook.schema import INPUT_ORDER
 from yearbook.settings import CSV_SPLIT_BYTES
 from yearbook.sources.csv_files import scan_csv, sink_csv
@@ -49,7 +49,8 @@ def test_rows_keep_their_order_over_files_and_splits(spark, tmp_path, either_rea
 
 def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
     write_rows(tmp_path / "in.csv", [("number", "note"), *((number, "a\nb"[: number % 4]) for number in range(2000))])
-    with configured(spark, {**IN_SMALL_SPLITS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 700}):
+    small_tasks = {**IN_SMALL_SPLITS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 700}
+    with configured(spark, small_tasks), as_if_large(spark, slice_rows=50):
         tasks = scan_csv(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
         assert tasks.agg(F.max("count")).first()[0] < 500
 
