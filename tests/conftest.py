@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
 import pytest
@@ -16,7 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -51,3 +52,38 @@ def either_size(request, spark):
     """Run a test once on the plain path of the operators and once on their path for large data."""
     with as_if_large(spark) if request.param == "large" else nullcontext():
         yield
+
+
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def job_runs(request, spark, data_dirs):
+    """Start the jobs that a module's tests ask for side by side, since a small job leaves most cores idle.
+
+    On the odd tables, the jobs take their path for large data.
+    """
+    tests = [item for item in request.session.items if item.path == request.path and "result" in item.fixturenames]
+    cases = dict.fromkeys((test.callspec.params["job"], test.callspec.params["tables"]) for test in tests)
+
+    def run(job, tables):
+        session = spark.newSession()
+        with as_if_large(session) if tables == "odd" else nullcontext():
+            return job(session, data_dirs[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(job_runs, job, tables):
+    """What the job of a test marked with `support.on_tables` returned, as an Arrow table."""
+    return job_runs[job, tables].result()
+
+
+@pytest.fixture
+def data_dir(data_dirs, tables):
+    return data_dirs[tables]

@@ -94,6 +94,12 @@ def stopping_before(commit: str) -> Iterator[None]:
         yield
 
 
+def on_tables(*jobs: Callable, tables: Sequence[str] = ("sample", "odd")) -> pytest.MarkDecorator:
+    """Run a test for each job on each set of tables. It may then use the fixtures `result` and `data_dir`."""
+    cases = [pytest.param(job, name, id=f"{job.__name__}-{name}") for name in tables for job in jobs]
+    return pytest.mark.parametrize(("job", "tables"), cases)
+
+
 def sql_of(job: Callable) -> str | None:
     module = f"{job.__module__}_sql"
     if importlib.util.find_spec(module) is None:
@@ -135,8 +141,19 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("<")[0]) for field in table.schema]
 
 
-def assert_matches_sql(df: DataFrame, query: str, data_dir: str) -> None:
+def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    doubles_last = sorted(table.column_names, key=lambda name: table[name].type == pa.float64())
+    return duckdb.from_arrow(table).order(", ".join(f'"{name}"' for name in doubles_last)).to_arrow_table()
+
+
+def assert_matches_sql(rows: DataFrame | pa.Table, query: str, data_dir: str) -> None:
     """Compare column names, column types and rows with DuckDB's answer."""
-    actual, expected = df.toArrow(), run_sql(query, data_dir)
+    actual, expected = as_arrow(rows), run_sql(query, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert_same_rows(tuples(actual), tuples(expected))
+    # Identical tables are spared the slower comparison that allows for rounding and names the differing row.
+    if not _in_order(actual).equals(_in_order(expected)):
+        assert_same_rows(tuples(actual), tuples(expected))

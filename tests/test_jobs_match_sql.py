@@ -1,25 +1,17 @@
 """Every job that has a SQL statement returns what DuckDB computes from that statement."""
 
-import pytest
-
-from tests.support import as_if_large, assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, on_tables, sql_of
 from yearbook.jobs import all_jobs
+from yearbook.plans.reports import report_payload
 
-JOBS = all_jobs()
-STATED = [name for name, job in JOBS.items() if sql_of(job)]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sql_of(JOBS[name]), sample_dir)
+JOBS = all_jobs().values()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_with_hot_groups_split(spark, odd_dir, name):
-    with as_if_large(spark):
-        assert_matches_sql(JOBS[name](spark, odd_dir), sql_of(JOBS[name]), odd_dir)
+@on_tables(*filter(sql_of, JOBS))
+def test_result_equals_the_sql(job, result, data_dir):
+    assert_matches_sql(result, sql_of(job), data_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).count() == (name == "report_payload")
+@on_tables(*JOBS, tables=["empty"])
+def test_empty_tables_give_an_empty_result(job, result):
+    assert len(result) == (job is report_payload)

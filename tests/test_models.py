@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, assert_same_rows, frame, rows_of, run_sql
+from tests.support import as_arrow, assert_same_rows, frame, on_tables, rows_of, run_sql, tuples
 from yearbook.models.clusters import cluster_shapes, series_shapes, trajectory_clusters
 from yearbook.models.fixed_effects import fit_fixed_effects, spending_fixed_effects
 from yearbook.models.gap_model import learned_gap_imputation, predict_gaps
@@ -22,16 +22,6 @@ from yearbook.schema import CELL, INDICATOR_YEAR, SERIES
 from yearbook.sources.tables import Tables
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, spark):
-    """The sample tables, and the odd tables with their hot groups split."""
-    if request.param == "sample":
-        yield request.getfixturevalue("sample_dir")
-    else:
-        with as_if_large(spark):
-            yield request.getfixturevalue("odd_dir")
-
-
 def load_panel(data_dir: str, chosen_only: bool = False) -> pd.DataFrame:
     panel = pd.read_parquet(f"{data_dir}/panel_values.parquet").rename(columns={"obs_year": "year"})
     panel["value"] = panel["obs_value"].where(np.isfinite(panel["obs_value"]))
@@ -50,8 +40,8 @@ def finite_observations(data_dir: str) -> pd.DataFrame:
     return typed[np.isfinite(typed["value"])]
 
 
-def indexed(df, key) -> pd.DataFrame:
-    return df.toArrow().to_pandas().set_index(key, verify_integrity=True).sort_index()
+def indexed(rows, key) -> pd.DataFrame:
+    return as_arrow(rows).to_pandas().set_index(key, verify_integrity=True).sort_index()
 
 
 def assert_near_quantile(estimate: float, values: pd.Series, level: float) -> None:
@@ -60,8 +50,9 @@ def assert_near_quantile(estimate: float, values: pd.Series, level: float) -> No
     assert ordered[max(low, 1) - 1] <= estimate <= ordered[min(high, count) - 1]
 
 
-def test_approximate_quantiles_are_within_a_percentile(spark, data_dir):
-    result = indexed(sketches.approx_year_quantiles(spark, data_dir), INDICATOR_YEAR).to_dict("index")
+@on_tables(sketches.approx_year_quantiles)
+def test_approximate_quantiles_are_within_a_percentile(result, data_dir):
+    result = indexed(result, INDICATOR_YEAR).to_dict("index")
     groups = finite_observations(data_dir).groupby(INDICATOR_YEAR)["value"]
     assert {key: row["observations"] for key, row in result.items()} == groups.size().to_dict()
     for key, values in groups:
@@ -69,13 +60,14 @@ def test_approximate_quantiles_are_within_a_percentile(spark, data_dir):
             assert_near_quantile(result[key][name], values, level)
 
 
-def test_approximate_coverage_counts_small_groups_exactly(spark, data_dir):
+@on_tables(sketches.approx_distinct_coverage)
+def test_approximate_coverage_counts_small_groups_exactly(result, data_dir):
     rows = finite_observations(data_dir).assign(decade=lambda rows: rows["year"] // 10 * 10)
     expected = []
     for by in (["indicator_code", "decade"], ["indicator_code"], ["decade"]):
         counts = rows.groupby(by, as_index=False)["country_name"].agg(["size", "nunique"]).to_dict("records")
         expected += [(row.get("indicator_code"), row.get("decade"), row["size"], row["nunique"]) for row in counts]
-    assert_same_rows(rows_of(sketches.approx_distinct_coverage(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
 def test_approximate_coverage_of_many_countries_ignores_repeats(spark):
@@ -92,13 +84,14 @@ def test_approximate_coverage_of_many_countries_ignores_repeats(spark):
         assert countries == pytest.approx(75_000 if decade else 150_000, rel=0.03)
 
 
-def test_approximate_fill_keeps_series_medians_exact(spark, data_dir):
+@on_tables(sketches.approx_median_imputation)
+def test_approximate_fill_keeps_series_medians_exact(result, data_dir):
     panel = load_panel(data_dir)
     panel["median"] = panel.groupby(SERIES)["value"].transform("median")
     pools = dict(list(panel["value"].fillna(panel["median"]).dropna().groupby([panel[name] for name in INDICATOR_YEAR])))
     gaps = panel[panel["value"].isna()].set_index(CELL)
 
-    result = indexed(sketches.approx_median_imputation(spark, data_dir), CELL)
+    result = indexed(result, CELL)
     pd.testing.assert_series_equal(result["series_median"], gaps["median"], check_names=False, check_exact=True)
     for (_, code, year), median, origin, value in result.itertuples():
         if not math.isnan(median):
@@ -110,10 +103,11 @@ def test_approximate_fill_keeps_series_medians_exact(spark, data_dir):
             assert origin == "unfilled" and math.isnan(value)
 
 
-def test_approximate_percentiles_are_close_and_monotone(spark, data_dir):
+@on_tables(sketches.approx_growth_percentile)
+def test_approximate_percentiles_are_close_and_monotone(result, data_dir):
     ends = load_panel(data_dir).dropna().groupby(SERIES)["value"].agg(["first", "last"]).query("first != 0")
     growth = (ends["last"] - ends["first"]) / ends["first"] * 100
-    result = indexed(sketches.approx_growth_percentile(spark, data_dir), SERIES)
+    result = indexed(result, SERIES)
     assert result["growth_percent"].to_dict() == growth.to_dict()
     true_share = growth.groupby("indicator_code").rank(method="max", pct=True)
     assert (result["percentile"] - true_share).abs().max() <= 0.006
@@ -122,9 +116,10 @@ def test_approximate_percentiles_are_close_and_monotone(spark, data_dir):
         assert in_order["percentile"].is_monotonic_increasing
 
 
-def test_similar_countries_are_the_nearest(spark, data_dir):
+@on_tables(similar_countries)
+def test_similar_countries_are_the_nearest(result, data_dir):
     profiles = latest_values(data_dir).rank(method="max", pct=True).fillna(0.5)
-    result = indexed(similar_countries(spark, data_dir), ["country_name", "position"])
+    result = indexed(result, ["country_name", "position"])
     assert list(result.index) == list(product(profiles.index, range(1, 6)))
     for country, profile in profiles.iterrows():
         distances = np.sqrt(((profiles.drop(country) - profile) ** 2).sum(axis=1))
@@ -134,7 +129,8 @@ def test_similar_countries_are_the_nearest(spark, data_dir):
         assert list(found["distance"]) == pytest.approx(list(distances.nsmallest(5)))
 
 
-def test_composite_index_is_the_first_principal_component(spark, data_dir):
+@on_tables(composite_index)
+def test_composite_index_is_the_first_principal_component(result, data_dir):
     latest = latest_values(data_dir)
     latest = latest.loc[:, latest.nunique() > 1].dropna(how="all")
     vectors = ((latest - latest.mean()) / latest.std(ddof=0)).fillna(0)
@@ -142,10 +138,11 @@ def test_composite_index_is_the_first_principal_component(spark, data_dir):
     scores = vectors @ (directions[0] * np.sign(directions[0].sum()))
     share = float(strengths[0] ** 2 / (strengths**2).sum())
     expected = [(*row, share) for row in zip(latest.index, latest.count(axis=1), scores)]
-    assert_same_rows(rows_of(composite_index(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_median_polish_matches_a_matrix_version(spark, data_dir):
+@on_tables(median_polish_imputation)
+def test_median_polish_matches_a_matrix_version(result, data_dir):
     expected = []
     for code, cells in load_panel(data_dir).groupby("indicator_code"):
         table = cells.dropna().pivot(index="country_name", columns="year", values="value")
@@ -159,10 +156,11 @@ def test_median_polish_matches_a_matrix_version(spark, data_dir):
         for country, _, year, _ in cells[cells["value"].isna()].itertuples(index=False):
             effects = float(by_country.get(country, typical)), float(by_year.get(year, 0.0))
             expected.append((country, code, year, *effects, sum(effects)))
-    assert_same_rows(rows_of(median_polish_imputation(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
-def test_fixed_effects_match_a_regression_on_dummies(spark, data_dir):
+@on_tables(spending_fixed_effects)
+def test_fixed_effects_match_a_regression_on_dummies(result, data_dir):
     panel = load_panel(data_dir, chosen_only=True).dropna()
     topics = panel["indicator_code"].map(pd.read_parquet(f"{data_dir}/indicator_specs.parquet").set_index("indicator_code")["topic"])
     spending = panel[topics == "spending"].assign(year=lambda rows: rows["year"] + 3)
@@ -173,7 +171,7 @@ def test_fixed_effects_match_a_regression_on_dummies(spark, data_dir):
         slope = np.linalg.lstsq(terms, rows["value_y"], rcond=1e-10)[0][0]
         expected.append((*codes, len(rows), rows["country_name"].nunique(), float(slope)))
     assert expected
-    assert_same_rows(rows_of(spending_fixed_effects(spark, data_dir)), expected)
+    assert_same_rows(tuples(result), expected)
 
 
 @pytest.mark.parametrize(("twist", "slope"), [(0.0, None), (1.0, 2.0)])
@@ -188,7 +186,8 @@ def test_fixed_effects_need_variation_beyond_the_intercepts(spark, twist, slope)
     assert_same_rows(rows_of(fit_fixed_effects(frame(spark, rows), specs)), [("S", "O", 24, 6, slope)])
 
 
-def test_rank_ranges_agree_with_simulated_rankings(spark, data_dir):
+@on_tables(rank_uncertainty)
+def test_rank_ranges_agree_with_simulated_rankings(result, data_dir):
     rng, draws = np.random.default_rng(4), 4000
     growths, missing = {}, {}
     for key, values in load_panel(data_dir, chosen_only=True).groupby(SERIES)["value"]:
@@ -200,14 +199,15 @@ def test_rank_ranges_agree_with_simulated_rankings(spark, data_dir):
     simulated = pd.DataFrame(growths).T.groupby(level=1).rank(method="min", ascending=False)
     bounds = simulated.quantile([0.01, 0.1, 0.9, 0.99], axis=1, interpolation="nearest").T
 
-    result = indexed(rank_uncertainty(spark, data_dir), SERIES)
+    result = indexed(result, SERIES)
     assert result["missing_endpoints"].to_dict() == missing
     assert (result["rank_low"] <= result["rank_high"]).all()
     fits = result["rank_low"].between(bounds[0.01], bounds[0.1]) & result["rank_high"].between(bounds[0.9], bounds[0.99])
     assert fits.mean() >= 0.97
 
 
-def test_clusters_are_tight_settled_and_measured_from_their_means(spark, data_dir):
+@on_tables(trajectory_clusters)
+def test_clusters_are_tight_settled_and_measured_from_their_means(result, data_dir):
     shapes = {}
     for key, cells in load_panel(data_dir, chosen_only=True).dropna().groupby(SERIES):
         years, values = cells["year"], cells["value"]
@@ -216,7 +216,7 @@ def test_clusters_are_tight_settled_and_measured_from_their_means(spark, data_di
             shapes[key] = np.interp(np.linspace(years.min(), years.max(), 10), years, scaled)
     shapes = pd.DataFrame(shapes).T
 
-    result = indexed(trajectory_clusters(spark, data_dir), SERIES)
+    result = indexed(result, SERIES)
     assert list(result.index) == list(shapes.index)
     means = shapes.groupby(result["cluster"].to_numpy()).mean()
     assert list(means.index) == list(range(6))
@@ -239,7 +239,8 @@ def test_fewer_shapes_than_clusters(spark):
     assert result["distance"].max() < 1e-8
 
 
-def test_learned_fill_covers_gaps_and_held_out_values(spark, data_dir):
+@on_tables(learned_gap_imputation)
+def test_learned_fill_covers_gaps_and_held_out_values(result, data_dir):
     panel = load_panel(data_dir)
     is_held_out = (panel["year"] + panel["country_name"].str.len()) % 10 == 0
     panel["known"] = panel["value"].mask(is_held_out)
@@ -247,13 +248,14 @@ def test_learned_fill_covers_gaps_and_held_out_values(spark, data_dir):
     expected = panel.assign(actual=panel["value"], baseline=by_series.fillna(by_indicator))
     expected = expected[panel["known"].isna() & by_indicator.notna()].set_index(CELL)[["actual", "baseline"]]
 
-    result = indexed(learned_gap_imputation(spark, data_dir), CELL)
+    result = indexed(result, CELL)
     pd.testing.assert_frame_equal(result[["actual", "baseline"]], expected, check_exact=True)
     assert np.isfinite(result["predicted"]).all()
 
 
-def test_learned_fill_beats_the_series_median_on_held_out_values(spark, sample_dir):
-    held_out = indexed(learned_gap_imputation(spark, sample_dir), CELL).dropna()
+@on_tables(learned_gap_imputation, tables=["sample"])
+def test_learned_fill_beats_the_series_median_on_held_out_values(result):
+    held_out = indexed(result, CELL).dropna()
     errors = held_out[["predicted", "baseline"]].sub(held_out["actual"], axis=0).abs().groupby("indicator_code")
     means = errors.mean()[errors.size() >= 100]
     assert (means["predicted"] / means["baseline"]).mean() <= 0.6
@@ -266,12 +268,13 @@ def test_held_out_values_do_not_reach_the_learned_fill(spark, odd_dir):
     assert sorted(first) == sorted(second)
 
 
-def test_stagnation_risk_ranks_stalled_series_higher(spark, data_dir):
+@on_tables(stagnation_risk)
+def test_stagnation_risk_ranks_stalled_series_higher(result, data_dir):
     wide = load_panel(data_dir).pivot(index=SERIES, columns="year", values="value")
     wide = wide[wide[2010].fillna(0) != 0]
     growth = ((wide[2015] - wide[2010]) / wide[2010] * 100).dropna()
 
-    result = indexed(stagnation_risk(spark, data_dir), SERIES)
+    result = indexed(result, SERIES)
     assert result["base_value"].to_dict() == wide[2010].to_dict()
     assert result["stalled"].dropna().to_dict() == (growth <= 1).to_dict()
     assert result["risk"].between(0, 1).all()

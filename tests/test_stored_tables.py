@@ -47,7 +47,7 @@ def test_merges_may_be_reordered_repeated_and_stopped(spark, odd_dir, tmp_path):
     panel.start_from(tables.panel)
     panel.merge(third)
     readable = rows_of(panel.read())
-    with stopping_before("cells/batch-000000002"):
+    with stopping_before("changes/batch-000000001"):
         panel.merge(first)
 
     panel = revisions.RevisedPanel(spark, str(tmp_path))

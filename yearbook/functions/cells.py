@@ -41,23 +41,36 @@ def column(header: str) -> Column:
     return F.col(f"`{escaped}`")
 
 
+def computed_once(costly: Column) -> Column:
+    """A costly column as a generator of one row. A later filter on a plain column would compute it again."""
+    return F.explode(F.array(costly))
+
+
 def null_if_missing(text: Column, tokens: Collection[str | Column] = MISSING_TOKENS) -> Column:
+    """Null if the text is exactly one of `tokens`."""
     return F.when(~text.isin(*tokens), text)
 
 
+def _ends_between(text: Column, lowest: bytes, highest: bytes) -> Column:
+    return F.substring(text.cast("binary"), -1, 1).between(F.lit(lowest), F.lit(highest))
+
+
 def trimmed(text: Column) -> Column:
     """Strip all outer white space; Spark's plain `trim` strips only spaces.
 
     Stripping a set of characters is slow, so text with visible ASCII at both ends is passed by.
     """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    is_bare = text.between("!", "~") & _ends_between(text, b"!", b"~")
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def parse_number(text: Column) -> Column:
-    """A decimal number or an infinity as a double, and null for anything else."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """A decimal number or an infinity as a double, and null for anything else.
+
+    Most numbers start with 1 to 9 and end in a digit. The cast is strict enough for those, and much faster.
+    """
+    is_plain = (text >= "1") & _ends_between(text, b"0", b"9")
+    return F.when(is_plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def whole_year(number: Column) -> Column:

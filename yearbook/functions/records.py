@@ -7,21 +7,23 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
+_FIELD_CONTENT = '"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
 
 def is_well_quoted(record: Column) -> Column:
+    """Whether every field of a record follows the quoting rule."""
     return ~record.contains('"') | record.rlike(rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z")
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The fields of a record without their outer quotes; null if its quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
     return F.when(~record.contains('"'), F.split(record, ",")).when(is_well_quoted(record), quoted)
 
 
 def unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text of a field from `split_fields`, in which inner quotes are still doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def has_open_quote(line: Column) -> Column:

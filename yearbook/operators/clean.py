@@ -9,8 +9,8 @@ from pyspark.sql.types import IntegralType, NumericType
 from yearbook.functions.cells import MISSING_TOKENS, column, null_if_missing, parse_number, trimmed, whole_year
 from yearbook.functions.measures import nan_to_null
 from yearbook.operators.impute import drop_unfilled, fill_observations
-from yearbook.operators.reshape import is_wide, rename_columns, unpivot_years
-from yearbook.schema import CELL, ID_COLUMNS, ID_HEADERS, INPUT_ORDER, SOURCE_HEADERS
+from yearbook.operators.reshape import is_wide, rename_columns, unpivot_years, year_columns
+from yearbook.schema import CELL, ID_COLUMNS, ID_HEADERS, INPUT_ORDER, SERIES, SOURCE_HEADERS
 
 
 def require_columns(columns: Sequence[str]) -> None:
@@ -21,13 +21,20 @@ def require_columns(columns: Sequence[str]) -> None:
         raise ValueError(f"Missing required column: {', '.join(missing)}")
 
 
-def mask_missing(df: DataFrame, tokens: Collection[str] = MISSING_TOKENS) -> DataFrame:
-    """Replace the spellings of "no value" by null in every text column."""
-    texts = [name for name, kind in df.dtypes if kind == "string"]
+def mask_missing(df: DataFrame, tokens: Collection[str] = MISSING_TOKENS, skip: Collection[str] = ()) -> DataFrame:
+    """Replace the spellings of "no value" by null in every text column but those in `skip`."""
+    if not tokens:
+        return df
+    texts = [name for name, kind in df.dtypes if kind == "string" and name not in skip]
     literals = [F.lit(token) for token in tokens]
     return df.withColumns({name: null_if_missing(column(name), literals) for name in texts})
 
 
+def mask_extract(raw: DataFrame) -> DataFrame:
+    """Prepare raw text for cleaning. Year columns need no masking, since no missing token parses as a number."""
+    return mask_missing(raw, skip=year_columns(raw.columns))
+
+
 def drop_empty_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows in which all of `cols` are null; by default, all columns but the input order."""
     cols = cols or [name for name in df.columns if name != INPUT_ORDER]
@@ -60,6 +67,7 @@ def trim_text(df: DataFrame, cols: Sequence[str] = ID_COLUMNS, null_text: str |
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """Drop the rows that lack any of `keys`."""
     return df.dropna(subset=list(keys))
 
 
@@ -91,7 +99,10 @@ def parse_extract(raw: DataFrame, keep: Sequence[str] = (), null_text: str | Non
 
 def typed_observations(raw: DataFrame, keep: Sequence[str] = (), null_text: str | None = None) -> DataFrame:
     """The observations that have a country, an indicator and a year. Gaps and repeats stay."""
-    return drop_null_keys(parse_extract(raw, keep, null_text))
+    require_columns(raw.columns)
+    # Ids are tested before they are trimmed, because a filter on the trimmed text would trim it a second time.
+    named = raw if null_text is not None else drop_null_keys(rename_columns(raw), SERIES)
+    return drop_null_keys(parse_extract(named, keep, null_text), ["year"])
 
 
 def clean_panel(raw: DataFrame, order_by: str | None = None, null_text: str | None = None) -> DataFrame:

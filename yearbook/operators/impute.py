@@ -1,13 +1,17 @@
-"""The two-level median fill: a series' own history first, then all countries in the same year."""
+"""The two-level median fill: a series' own history first, then all countries in the same year.
 
-from collections.abc import Sequence
+In large data, medians are aggregated and joined to the gaps alone, so rows with a value stay where they are.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.measures import finite_or_null, is_finite
-from yearbook.operators.quantiles import window_median, with_median
-from yearbook.operators.sizing import reusable
+from yearbook.functions.measures import finite_or_null, is_finite, middle_of_sorted
+from yearbook.operators.quantiles import medians, window_median
+from yearbook.operators.sizing import is_small, reusable
+from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR_YEAR, SERIES
 
 # Where a value came from. Fills keep this column up to date once `track_origin` has added it.
@@ -29,6 +33,7 @@ def blank_gaps(panel: DataFrame) -> DataFrame:
 
 
 def track_origin(df: DataFrame, value: str = "value") -> DataFrame:
+    """Mark each row as observed or as still unfilled."""
     return df.withColumn(ORIGIN, F.when(F.col(value).isNull(), UNFILLED).otherwise(OBSERVED))
 
 
@@ -41,31 +46,80 @@ def fill_from(df: DataFrame, estimate: str, origin: str, value: str = "value") -
     return df.withColumns(updates).drop(estimate)
 
 
+def fill_gaps(gaps: DataFrame, pool: DataFrame, by: Sequence[str], origin: str, value: str = "value") -> DataFrame:
+    """Fill the null values in `gaps` with the exact median that their group has in `pool`."""
+    estimates = reusable(medians(pool, by, value, "_median"))
+    return fill_from(lookup(gaps, estimates, by, "left"), "_median", origin, value)
+
+
+def impute_medians(df: DataFrame, groups: Mapping[str, Sequence[str]], value: str = "value") -> DataFrame:
+    """Fill nulls with the exact median of one grouping after another, each under the name of its origin.
+
+    Each median counts the fills made before it. A row with a null in a grouping's key gets no fill from it.
+    """
+    df = reusable(df)
+    if is_small(df):
+        for origin, by in groups.items():
+            has_key = F.least(F.lit(True), *(F.col(name).isNotNull() for name in by))
+            df = df.withColumn("_median", F.when(has_key, window_median(value, by)))
+            df = fill_from(df, "_median", origin, value)
+        return df
+
+    pool, gaps = drop_unfilled(df, value), df.where(F.col(value).isNull())
+    for origin, by in groups.items():
+        gaps = reusable(fill_gaps(gaps, pool, by, origin, value))
+        pool, gaps = pool.unionByName(drop_unfilled(gaps, value)), gaps.where(F.col(value).isNull())
+    return pool.unionByName(gaps)
+
+
 def impute_series_median(df: DataFrame, value: str = "value", series: Sequence[str] = SERIES) -> DataFrame:
     """Fill nulls with the exact median of their series, later years and repeated rows included."""
-    return fill_from(with_median(reusable(df), series, value, "_median"), "_median", SERIES_MEDIAN, value)
+    return impute_medians(df, {SERIES_MEDIAN: series}, value)
 
 
 def impute_period_median(df: DataFrame, value: str = "value", by: Sequence[str] = INDICATOR_YEAR) -> DataFrame:
     """Fill nulls with the exact median of their indicator and year."""
-    return fill_from(with_median(reusable(df), by, value, "_median"), "_median", YEAR_MEDIAN, value)
+    return impute_medians(df, {YEAR_MEDIAN: by}, value)
 
 
 def fill_observations(observations: DataFrame) -> DataFrame:
-    """Apply both fills to raw observations. The year medians count the values that the first fill added."""
-    return impute_period_median(impute_series_median(observations))
+    """Apply both fills to raw observations, whose series may be of any length."""
+    return impute_medians(observations, {SERIES_MEDIAN: SERIES, YEAR_MEDIAN: INDICATOR_YEAR})
+
+
+def series_filled_gaps(panel: DataFrame) -> DataFrame:
+    """The gaps of a panel after the first fill, with their origin.
+
+    A panel's series are short, so each is shuffled as one row: its values and the years of its gaps.
+    """
+    value = F.col("value")
+    series = blank_gaps(panel).groupBy(*SERIES).agg(
+        F.sort_array(F.collect_list(value)).alias("values"),
+        F.collect_list(F.when(value.isNull(), F.col("year"))).alias("gap_years"),
+    )
+    series = series.select(*SERIES, "gap_years", middle_of_sorted(F.col("values")).alias("value"))
+    origin = F.when(value.isNull(), UNFILLED).otherwise(SERIES_MEDIAN)
+    return series.select(*SERIES, F.explode("gap_years").alias("year"), value, origin.alias(ORIGIN))
+
 
+def with_observed_cells(gaps: DataFrame, panel: DataFrame) -> DataFrame:
+    """Put the gaps of a panel, filled or not, together with its other cells again."""
+    return finite_cells(panel).withColumn(ORIGIN, F.lit(OBSERVED)).unionByName(gaps)
 
-def fill_panel_series(panel: DataFrame) -> DataFrame:
-    """The cells of a panel after the first fill, with their origin. Its series are too short to be hot."""
-    cells = track_origin(blank_gaps(panel).select(*CELL, "value"))
-    return fill_from(cells.withColumn("_median", window_median("value", SERIES)), "_median", SERIES_MEDIAN)
 
+def fill_panel(panel: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+    """The cells of a panel after both fills, with their origin.
 
-def fill_panel(panel: DataFrame) -> DataFrame:
-    """The cells of a panel after both fills, with their origin."""
-    return impute_period_median(fill_panel_series(panel))
+    With `years`, only the cells of those years are returned. The series medians still count all years.
+    """
+    is_wanted = F.lit(True) if years is None else F.col("year").isin(*years)
+    if is_small(panel):
+        return fill_observations(track_origin(blank_gaps(panel).select(*CELL, "value"))).where(is_wanted)
+    gaps, panel = reusable(series_filled_gaps(panel).where(is_wanted)), panel.where(is_wanted)
+    filled = fill_gaps(gaps, with_observed_cells(gaps, panel), INDICATOR_YEAR, YEAR_MEDIAN)
+    return with_observed_cells(filled, panel)
 
 
 def drop_unfilled(df: DataFrame, value: str = "value") -> DataFrame:
+    """Drop the rows that no median could fill."""
     return df.where(F.col(value).isNotNull())

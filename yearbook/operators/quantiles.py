@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.measures import nan_to_null
-from yearbook.operators.skew import GROUP, IS_CUT, KEY, SLICE, Slices
-from yearbook.sources.scratch import materialize
+from yearbook.operators.skew import IS_CUT, KEY, SLICE, Slices
 
 # Turns a group's size into a position, counted from 0, among its ascending values.
 Position = Callable[[Column], Column]
@@ -21,50 +20,45 @@ Position = Callable[[Column], Column]
 _MIDDLE_PAIR = {"_low": lambda size: F.floor((size - 1) / 2), "_high": lambda size: F.floor(size / 2)}
 
 
-def _middle() -> Column:
-    return nan_to_null((F.col("_low") + F.col("_high")) / 2)
+def order_statistics(df: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, Position]) -> DataFrame:
+    """One row per group with a non-null value: their number, `size`, and the value at each position.
 
+    Large input is read several times; pass costly ones through `reusable` first.
+    """
+    values = df.select(*by, value).where(F.col(value).isNotNull())
+    slices = Slices(values, by, F.col(value))
+    if slices.any_cut:
+        return _pick_from_slices(slices, positions)
+    groups = values.groupBy(*by).agg(F.count("*").alias("size"), F.sort_array(F.collect_list(value)).alias("_values"))
+    picks = [F.get("_values", at(F.col("size")).cast("int")).alias(name) for name, at in positions.items()]
+    return groups.select(*by, "size", *picks)
 
-def _values_at(slices: Slices, positions: Mapping[str, Position], groups: Column) -> DataFrame:
-    rows = slices.carry(
-        _start=F.coalesce(F.sum(F.count(KEY)).over(slices.earlier), F.lit(0)),
-        _end=F.sum(F.count(KEY)).over(slices.across),
-        _size=F.sum(F.count(KEY)).over(slices.all),
-    ).where(groups & F.col(KEY).isNotNull())
 
-    if slices.any_cut:
-        start, end, size = F.col("_start"), F.col("_end"), F.col("_size")
-        wanted = reduce(operator.or_, (at(size).between(start, end - 1) for at in positions.values()))
-        rows = (
-            rows.where(~F.col(IS_CUT) | wanted)
-            .groupBy(*slices.by, SLICE, "_start", "_size", KEY)
-            .agg(F.count("*").alias("_copies"))
+def _pick_from_slices(slices: Slices, positions: Mapping[str, Position]) -> DataFrame:
+    start, end, size = F.col("_start"), F.col("_end"), F.col("size")
+    rows = slices.carry(
+        _start=F.zeroifnull(F.sum(F.count("*")).over(slices.earlier)),
+        _end=F.sum(F.count("*")).over(slices.across),
+        size=F.sum(F.count("*")).over(slices.all),
+    )
+    holds = {name: at(size).between(start, end - 1) for name, at in positions.items()}
+    # A slice of equal values may be of any size, so one of them stands for all.
+    parts = (
+        rows.where(~F.col(IS_CUT) | reduce(operator.or_, holds.values()))
+        .groupBy(*slices.by, SLICE)
+        .agg(
+            F.zeroifnull(F.max(start)).alias("_start"),
+            F.coalesce(F.max(end), F.count("*")).alias("_end"),
+            F.coalesce(F.max(size), F.count("*")).alias("size"),
+            F.max(F.when(slices.has_equal_keys, F.col(KEY))).alias("_equal"),
+            F.sort_array(F.collect_list(F.when(~slices.has_equal_keys, F.col(KEY)))).alias("_values"),
         )
-        part = Window.partitionBy(*slices.by, SLICE)
-    else:
-        rows = rows.withColumn("_copies", F.lit(1))
-        part = Window.partitionBy(*slices.by)
-
-    so_far = part.orderBy(KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = part.orderBy(KEY).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rows.select(
-        *slices.by,
-        KEY,
-        (F.coalesce("_start", F.lit(0)) + F.sum("_copies").over(so_far)).alias("_reach"),
-        F.coalesce("_size", F.sum("_copies").over(whole)).alias("size"),
     )
     picks = [
-        F.min(F.when(F.col("_reach") > at(F.col("size")), F.col(KEY))).alias(name)
+        F.max(F.when(holds[name], F.coalesce("_equal", F.get("_values", (at(size) - start).cast("int"))))).alias(name)
         for name, at in positions.items()
     ]
-    return placed.groupBy(*slices.by, "size").agg(*picks)
-
-
-def order_statistics(
-    df: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, Position]
-) -> DataFrame:
-    """One row per group with a non-null value: their number, `size`, and the value at each position."""
-    return _values_at(Slices(df.select(*by, value), by, F.col(value)), positions, F.lit(True))
+    return parts.groupBy(*slices.by, size).agg(*picks)
 
 
 def quantiles(df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
@@ -82,21 +76,10 @@ def quantiles(df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str,
 
 def medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group with a non-null value. A middle pair of opposite infinities has a null median."""
-    return order_statistics(df, by, value, _MIDDLE_PAIR).select(*by, _middle().alias(name))
+    middle = nan_to_null((F.col("_low") + F.col("_high")) / 2)
+    return order_statistics(df, by, value, _MIDDLE_PAIR).select(*by, middle.alias(name))
 
 
 def window_median(value: Column | str, by: Sequence[str]) -> Column:
     """The median of each row's group, for groups that are known to be short."""
     return nan_to_null(F.median(value).over(Window.partitionBy(*by)))
-
-
-def with_median(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the median of each row's group. The rows of large groups get theirs without being shuffled."""
-    slices = Slices(df, by, F.col(value))
-    if not slices.any_cut:
-        return df.withColumn(name, window_median(value, by))
-    middles = _values_at(slices, _MIDDLE_PAIR, F.col(IS_CUT))
-    of_cut_groups = materialize(middles.select(F.struct(*by).alias(GROUP), _middle().alias(name)))
-    large = slices.finish(slices.rows.where(IS_CUT).join(F.broadcast(of_cut_groups), GROUP, "left"))
-    others = slices.finish(slices.rows.where(~F.col(IS_CUT))).withColumn(name, window_median(value, by))
-    return others.unionByName(large)

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.cells import whole_year
 from yearbook.schema import ID_HEADERS, SOURCE_HEADERS
 
 
@@ -32,8 +31,11 @@ def unpivot_years(
     """
     if not is_wide(df.columns):
         return df
-    rows = df.unpivot(list(id_cols), year_columns(df.columns), period, value)
-    return rows.withColumn(period, whole_year(F.col(period).cast("double")))
+    # Unlike `unpivot`, this parses each header once when the plan is built, rather than once per field.
+    headers = year_columns(df.columns)
+    years = F.array(*(F.lit(int(header) if int(header) < 2**63 else None) for header in headers))
+    fields = df.select(*id_cols, F.posexplode(F.array(*headers)).alias(period, value))
+    return fields.withColumn(period, years.cast("array<bigint>")[F.col(period)])
 
 
 def pivot_years(

@@ -53,28 +53,31 @@ def _salt(df: DataFrame, salts: Column) -> Column:
     return F.pmod(F.xxhash64(*hashable), salts)
 
 
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The most common keys, with a number of `_salts` that leaves about one slice of rows to each salt."""
+    slice_rows = SLICE_ROWS.get(rows.sparkSession)
+    rows_per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.select(*on).sample(rows_per_slice / slice_rows, seed=0)
+    keys = sample.groupBy(F.struct(*on).alias(GROUP)).agg(F.ceil(F.count("*") / rows_per_slice).alias("_salts"))
+    return materialize(keys.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SLICES))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of `rows`, where a key may be very common, to a `table` with few rows per key.
 
-    A small table is broadcast. Otherwise each hot key gets one salt per slice's worth of rows, and only the
-    table's rows for those keys are repeated.
+    A small table is broadcast. Otherwise the keys of `rows` are read once more to find the hot ones. These
+    are salted, and only the table's rows for them are repeated.
     """
     on = list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    rows = reusable(rows)
-    sample = _sample(rows.select(*on))
-    if sample is None:
+    if is_small(rows) or (hot := _hot_keys(rows, on)).isEmpty():
         return rows.join(table, on, how)
 
-    group = F.struct(*on)
-    salts = F.ceil(F.count("*") / sample.rows_per_slice).alias("_salts")
-    hot = F.broadcast(materialize(sample.rows.groupBy(group.alias(GROUP)).agg(salts).where("_salts > 1")))
+    is_hot = F.struct(*on) == F.col(GROUP)
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, group == F.col(GROUP), "left").withColumn(_SALT, _salt(rows, salts))
-    repeated = table.join(hot, group == F.col(GROUP), "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    salted = rows.join(F.broadcast(hot), is_hot, "left").withColumn(_SALT, _salt(rows, salts))
+    repeated = table.join(F.broadcast(hot), is_hot, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop(GROUP, "_salts").join(repeated.drop(GROUP, "_salts"), [*on, _SALT], how).drop(_SALT)
 
 

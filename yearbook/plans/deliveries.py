@@ -13,15 +13,16 @@ from yearbook.schema import CELL, INPUT_ORDER
 from yearbook.sources import storage
 from yearbook.sources.batch_table import BatchTable
 from yearbook.sources.deliveries import FILE_ORDER, Deliveries
-from yearbook.sources.lines import list_files, read_lines, write_lines
+from yearbook.sources.lines import list_files, write_lines
 from yearbook.sources.scratch import scratch_path, write_table
 from yearbook.sources.tables import Tables
 
 
 def scan_folder(spark: SparkSession, folder: str, set_aside_dir: str) -> DataFrame:
     """The raw observations of all files. Refused files and malformed lines go to `set_aside_dir`."""
+    storage.require_input(spark, folder)
     storage.require_apart(spark, folder, set_aside_dir)
-    deliveries = Deliveries.in_folder(spark, folder)
+    deliveries = Deliveries.in_files(spark, [folder])
     write_table(deliveries.set_aside(), set_aside_dir)
     return deliveries.observations()
 
@@ -71,7 +72,7 @@ class DeliveryLoader:
 
     def _load(self, number: int) -> None:
         paths = [row.path for row in self.claims.read_batch(number).select("path").collect()]
-        deliveries = Deliveries(read_lines(self.spark, paths))
+        deliveries = Deliveries.in_files(self.spark, paths)
         self.observations.append(number, _first_per_cell(typed_observations(deliveries.observations())))
         self.set_aside.append(number, deliveries.set_aside())
         status = F.when(F.col("refusal").isNull(), "loaded").otherwise("refused")
@@ -104,7 +105,7 @@ def _with_archived_line_numbers(rows: DataFrame, archive: DataFrame) -> DataFram
 @job
 def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file before loading: layout, missing or repeated headers, malformed lines."""
-    return Deliveries(Tables(spark, data_dir).delivered_lines).file_report()
+    return Deliveries.in_archive(Tables(spark, data_dir).delivered_lines).file_report()
 
 
 @job

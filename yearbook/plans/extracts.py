@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.jobs import job
 from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog
-from yearbook.operators.clean import clean_panel, typed_observations
+from yearbook.operators.clean import clean_panel, mask_extract, typed_observations
 from yearbook.operators.growth import rank_observations, sort_ranking
 from yearbook.schema import INPUT_ORDER
 from yearbook.sources import storage
@@ -13,6 +13,10 @@ from yearbook.sources.scratch import checkpoint_in_order, scratch_path
 from yearbook.sources.tables import Tables, with_panel_names
 
 
+def _read_extract(spark: SparkSession, path: str) -> DataFrame:
+    return mask_extract(scan_csv(spark, path, na_values=()))
+
+
 def publish_ranking(ranking: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Replace `path` with the sorted ranking as CSV for spreadsheets, and return the rows written.
 
@@ -28,13 +32,13 @@ def run_pipeline(
 ) -> DataFrame:
     """Rank the catalog's indicators from the wide or long CSV at `src`, and publish the ranking at `dst`."""
     storage.require_apart(spark, src, dst)
-    observations = typed_observations(scan_csv(spark, src), keep=[INPUT_ORDER])
+    observations = typed_observations(_read_extract(spark, src), keep=[INPUT_ORDER])
     return publish_ranking(rank_observations(observations, catalog, INPUT_ORDER), dst, single_file)
 
 
 def load_panel(spark: SparkSession, src: str) -> DataFrame:
     """The clean panel of all indicators in the wide or long CSV at `src`."""
-    return clean_panel(scan_csv(spark, src))
+    return clean_panel(_read_extract(spark, src))
 
 
 def restore_extract(tables: Tables, name: str) -> str:

@@ -9,21 +9,19 @@ from yearbook.operators.catalog import filter_indicators
 from yearbook.operators.impute import (
     OBSERVED,
     ORIGIN,
-    SERIES_MEDIAN,
-    UNFILLED,
     YEAR_MEDIAN,
     drop_unfilled,
-    fill_from,
+    fill_gaps,
     fill_panel,
-    fill_panel_series,
     finite_cells,
+    series_filled_gaps,
+    with_observed_cells,
 )
 from yearbook.operators.ordering import with_rank
 from yearbook.operators.quantiles import medians, order_statistics
 from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR, INDICATOR_YEAR, PUBLISHED_YEARS, SERIES
-from yearbook.sources.scratch import materialize
 from yearbook.sources.tables import Tables
 
 
@@ -32,14 +30,15 @@ def fill_by_region(panel: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Both later medians count the series fills, but not the regional ones.
     """
-    regions = profiles.select("country_name", "region_name")
-    cells = materialize(lookup(fill_panel_series(panel), regions, ["country_name"], "left"))
-    gaps = cells.where(F.col(ORIGIN) == UNFILLED)
-    for origin, group in (("region_median", [*INDICATOR_YEAR, "region_name"]), (YEAR_MEDIAN, INDICATOR_YEAR)):
-        estimates = reusable(medians(cells.dropna(subset=group), group, "value", "estimate"))
-        gaps = fill_from(lookup(gaps, estimates, group, "left"), "estimate", origin)
-    filled = cells.where(F.col(ORIGIN) == SERIES_MEDIAN).unionByName(gaps)
-    return filled.select(*CELL, "value", F.col(ORIGIN).alias("origin"))
+    regions = profiles.select("country_name", "region_name").dropna()
+    gaps = reusable(series_filled_gaps(panel))
+    pool = with_observed_cells(gaps, panel)
+    regional_pool = lookup(pool, regions, ["country_name"])
+
+    unreported = lookup(gaps.where(F.col("value").isNull()), regions, ["country_name"], "left")
+    unreported = fill_gaps(unreported, regional_pool, [*INDICATOR_YEAR, "region_name"], "region_median")
+    unreported = fill_gaps(unreported.drop("region_name"), pool, INDICATOR_YEAR, YEAR_MEDIAN)
+    return drop_unfilled(gaps).unionByName(unreported).withColumnRenamed(ORIGIN, "origin")
 
 
 def interpolate(panel: DataFrame, years: range = PUBLISHED_YEARS) -> DataFrame:

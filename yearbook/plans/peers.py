@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.functions.cells import computed_once
 from yearbook.jobs import job
 from yearbook.operators.catalog import filter_indicators
 from yearbook.operators.growth import series_endpoints
@@ -37,8 +38,7 @@ def trace_gaps(requests: DataFrame, panel: DataFrame) -> DataFrame:
     series = finite_cells(panel).groupBy(*SERIES).agg(by_year.alias("values"))
     differences = F.map_zip_with("focus_values", "peer_values", lambda _, focus, peer: focus - peer)
     common = F.sort_array(F.filter(F.map_entries(differences), lambda entry: entry["value"].isNotNull()))
-    # A generator computes the array once, where a filter on it would be inlined and compute it again.
-    pairs = _paired(requests, series).select(*PAIR, F.explode(F.array(common)).alias("gaps"))
+    pairs = _paired(requests, series).select(*PAIR, computed_once(common).alias("gaps"))
     pairs = pairs.where(F.size("gaps") > 0)
 
     leads = F.array_join(F.transform("gaps.value", lambda gap: F.when(gap > 0, "+").when(gap < 0, "-")), "")

@@ -7,9 +7,10 @@ from yearbook.functions.measures import percent_change
 from yearbook.jobs import job
 from yearbook.operators import growth
 from yearbook.operators.catalog import Catalog, filter_indicators
-from yearbook.operators.impute import OBSERVED, ORIGIN, drop_unfilled, fill_panel_series, finite_cells, impute_period_median
+from yearbook.operators.impute import OBSERVED, ORIGIN, drop_unfilled, fill_panel, finite_cells
 from yearbook.operators.ordering import with_rank, with_share_at_most
-from yearbook.operators.quantiles import with_median
+from yearbook.operators.quantiles import medians
+from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, FIRST_VALUE, FIRST_YEAR, GROWTH, INDICATOR, INDICATOR_YEAR, LAST_VALUE, LAST_YEAR, SERIES
 from yearbook.sources.tables import Tables
@@ -25,9 +26,8 @@ def rank_over_period(panel: DataFrame, start_year: int = 2010, end_year: int = 2
 
     Gaps in those years are filled first, from the series' whole history and from all countries.
     """
-    ends = fill_panel_series(panel).where(F.col("year").isin(start_year, end_year))
     series = (
-        drop_unfilled(impute_period_median(ends))
+        drop_unfilled(fill_panel(panel, [start_year, end_year]))
         .groupBy(*SERIES)
         .agg(
             F.max(F.when(F.col("year") == start_year, F.col("value"))).alias("start_value"),
@@ -64,12 +64,12 @@ def rank_rolling_growth(panel: DataFrame, years: int = 5) -> DataFrame:
 def rank_within_regions(panel: DataFrame, profiles: DataFrame) -> DataFrame:
     """Rank growth among all countries and within the region, and give the region's median growth."""
     series = growth.series_growth(panel).select(*SERIES, F.col(GROWTH).alias("growth_percent"))
-    placed = lookup(series, profiles.select("country_name", "region_name"), ["country_name"], "left")
+    placed = reusable(lookup(series, profiles.select("country_name", "region_name"), ["country_name"], "left"))
     placed = placed.withColumn("regional", F.when(F.col("region_name").isNotNull(), F.col("growth_percent")))
     region = [*INDICATOR, "region_name"]
     ranked = with_rank(placed, INDICATOR, F.col("growth_percent"), "global_rank")
     ranked = with_rank(ranked, region, F.col("regional"), "region_rank")
-    ranked = with_median(ranked, region, "regional", "region_median")
+    ranked = lookup(ranked, reusable(medians(placed, region, "regional", "region_median")), region, "left")
     return ranked.select(*SERIES, "region_name", "growth_percent", "global_rank", "region_rank", "region_median")
 
 

@@ -10,7 +10,7 @@ from yearbook.functions.measures import growth_between_ends
 from yearbook.jobs import job
 from yearbook.operators.catalog import Catalog, filter_indicators
 from yearbook.operators.growth import rank_growth, series_growth
-from yearbook.operators.impute import finite_cells
+from yearbook.operators.impute import blank_gaps, finite_cells
 from yearbook.operators.ordering import with_rank, with_sequence
 from yearbook.operators.revisions import (
     CELL_STATE,
@@ -29,23 +29,33 @@ from yearbook.sources.tables import Tables
 
 
 class RevisedPanel:
-    """A writable copy of a panel. A merge writes only the cells that its batch changes."""
+    """A writable copy of a panel: its `original` cells, and beside them the `changes` that revisions made.
+
+    A merge writes only the cells that its batch changes, so its cost does not grow with the panel.
+    """
 
     def __init__(self, spark: SparkSession, store: str):
-        self.cells = BatchTable(spark, f"{store}/cells", merge=latest_states)
+        self.original = BatchTable(spark, f"{store}/original")
+        self.changes = BatchTable(spark, f"{store}/changes", merge=latest_states)
         self.quarantine = BatchTable(spark, f"{store}/quarantine", merge=lambda rows: rows.distinct())
 
     def start_from(self, panel: DataFrame) -> None:
         """Store the first copy, unless an earlier run has done so."""
-        self.cells.replace(0, as_first_versions(panel))
+        self.original.replace(0, blank_gaps(panel).select(*CELL, "value"))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply a batch of revisions, all or nothing. Batches may come in any order, and more than once."""
         self.quarantine.append(self.quarantine.next_number(), invalid_revisions(feed))
-        self.cells.append(max(self.cells.next_number(), 1), latest_states(valid_revisions(feed)))
+        self.changes.append(self.changes.next_number(), latest_states(valid_revisions(feed)))
 
     def read(self) -> DataFrame:
-        return self.cells.read().where(~F.col("withdrawn")).select(*CELL, "value", "revision_id")
+        """One row per cell, with the `revision_id` that set it, or null if it is as first stored."""
+        cells = self.original.read().withColumn("revision_id", F.lit(None).cast("bigint"))
+        if not self.changes.exists():
+            return cells
+        changes = self.changes.read()
+        untouched = cells.join(broadcast_if_small(changes), CELL, "left_anti")
+        return untouched.unionByName(changes.where(~F.col("withdrawn")).select(*cells.columns))
 
 
 def arrival_batches(feed: DataFrame, batches: int) -> list[DataFrame]:
@@ -173,7 +183,6 @@ def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     revised.start_from(tables.panel)
     for batch in arrival_batches(tables.revisions, batches):
         revised.merge(batch)
-    revised.cells.compact()
     return revised.read()
 
 

@@ -7,7 +7,7 @@ from yearbook.functions.measures import is_finite
 from yearbook.jobs import job
 from yearbook.operators.clean import typed_observations
 from yearbook.operators.growth import series_growth
-from yearbook.operators.impute import OBSERVED, ORIGIN, YEAR_MEDIAN, fill_from, fill_panel_series
+from yearbook.operators.impute import ORIGIN, YEAR_MEDIAN, fill_from, series_filled_gaps, with_observed_cells
 from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup, with_count_below
 from yearbook.schema import CELL, GROWTH, INDICATOR, INDICATOR_YEAR, SERIES
@@ -57,11 +57,11 @@ def profile_coverage(extract: DataFrame) -> DataFrame:
 
 def fill_approximately(panel: DataFrame) -> DataFrame:
     """Each gap with the exact median of its series, else an approximate median of its indicator and year."""
-    cells = reusable(fill_panel_series(panel))
+    gaps = reusable(series_filled_gaps(panel))
     estimate = F.percentile_approx("value", 0.5, QUANTILE_ACCURACY).alias("estimate")
     # A sketch depends on the order of its input, so it is fixed once rather than recomputed on a retry.
-    estimates = materialize(cells.groupBy(*INDICATOR_YEAR).agg(estimate))
-    gaps = cells.where(F.col(ORIGIN) != OBSERVED).withColumn("series_median", F.col("value"))
+    estimates = materialize(with_observed_cells(gaps, panel).groupBy(*INDICATOR_YEAR).agg(estimate))
+    gaps = gaps.withColumn("series_median", F.col("value"))
     filled = fill_from(lookup(gaps, estimates, INDICATOR_YEAR, "left"), "estimate", YEAR_MEDIAN)
     return filled.select(*CELL, "series_median", F.col(ORIGIN).alias("origin"), "value")
 

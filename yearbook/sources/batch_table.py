@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.sources import storage
 
+# Folds the rows of several batches into one row per key.
+Merge = Callable[[DataFrame], DataFrame]
+
 _MARKER = "_COMMITTED"
 
 
@@ -19,13 +22,7 @@ class BatchTable:
     that output is stored as a snapshot, from which later reads start. Nothing is ever deleted here.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None, compact_after: int = 16):
         self.spark = spark
         self.path = path
         self.merge = merge

@@ -4,30 +4,30 @@ A file's first line is its header and every other non-empty line is one record.
 are checked in one table and joined to the lines, so the plan is the same for ten files as for a million.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.functions.cells import null_if_missing
+from yearbook.functions.cells import computed_once, null_if_missing
 from yearbook.functions.records import BYTE_ORDER_MARK, split_fields, unquoted
-from yearbook.operators.sizing import reusable
+from yearbook.operators.sizing import broadcast_if_small, reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import ID_COLUMNS, ID_HEADERS, SOURCE_HEADERS
-from yearbook.sources import storage
 from yearbook.sources.lines import read_lines
+from yearbook.sources.scratch import materialize
 
 # Sorts observations the way they stand in the folder.
 FILE_ORDER = ["file_name", "line_no", "field_no"]
 
 
-def _describe_headers(lines: DataFrame) -> DataFrame:
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
-    )
-    fields = split_fields(F.regexp_replace("header", rf"\A{BYTE_ORDER_MARK}", ""))
+def _describe_headers(first_lines: DataFrame) -> DataFrame:
+    fields = split_fields(F.regexp_replace("line_text", rf"\A{BYTE_ORDER_MARK}", ""))
     named = first_lines.select(
-        "file_name", "header_no", F.coalesce(F.transform(fields, unquoted), F.array()).alias("names")
+        "file_name",
+        F.col("line_no").alias("header_no"),
+        F.coalesce(F.transform(fields, unquoted), F.array()).alias("names"),
     )
 
     names = F.col("names")
@@ -62,20 +62,26 @@ def _listing(problem: str, names: str) -> Column:
 
 
 class Deliveries:
-    """The content of delivered files, given as a table of `file_name`, `line_no` and `line_text`."""
+    """The content of delivered files, given as tables of `file_name`, `line_no` and `line_text`.
+
+    `headers` has one row per file: its layout, where its columns stand, and the `refusal` if it cannot be loaded.
+    """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, first_lines: DataFrame):
         self.lines = lines
+        self.headers = materialize(_describe_headers(first_lines))
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
-        storage.require_input(spark, folder)
-        return cls(read_lines(spark, [folder]))
+    def in_files(cls, spark: SparkSession, paths: Sequence[str]) -> "Deliveries":
+        """The files at `paths`, which may be folders."""
+        lines = read_lines(spark, paths)
+        return cls(lines, lines.where(F.col("line_no") == 1))
 
-    @cached_property
-    def headers(self) -> DataFrame:
-        """One row per file: its layout, where its columns stand, and the `refusal` if it cannot be loaded."""
-        return reusable(_describe_headers(self.lines))
+    @classmethod
+    def in_archive(cls, lines: DataFrame) -> "Deliveries":
+        """The files in a table of lines, whose numbers need not start at 1."""
+        starts = reusable(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+        return cls(lines, lines.join(broadcast_if_small(starts), ["file_name", "line_no"]))
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -87,7 +93,7 @@ class Deliveries:
         )
         return (
             records.where(F.col("line_no") > F.col("header_no"))
-            .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+            .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
             .withColumn("fault", fault)
         )
 
@@ -120,17 +126,16 @@ class Deliveries:
         """All accepted records as one long extract of raw text, with the origin of each value."""
 
         def field(place: str) -> Column:
-            return unquoted(F.get("fields", F.col(place) - 1))
+            return unquoted(null_if_missing(F.get("fields", F.col(place) - 1)))
 
         records = self._records.where(F.col("refusal").isNull() & F.col("fault").isNull())
         named = records.withColumns({name: field(f"places.{name}") for name in ID_COLUMNS})
-        named = named.withColumns({name: null_if_missing(F.col(name)) for name in ID_COLUMNS})
         year = F.when(F.col("layout") == "wide", F.col("name")).otherwise(field("places.year"))
-        cells = named.select("*", F.inline("value_fields")).withColumns({"year": year, "value": field("field_no")})
-        return cells.select(
+        return named.select("*", F.inline("value_fields")).select(
             "file_name",
             "line_no",
             F.col("field_no").cast("bigint"),
             *ID_COLUMNS,
-            *(null_if_missing(F.col(name)).alias(name) for name in ("year", "value")),
+            computed_once(year).alias("year"),
+            field("field_no").alias("value"),
         )

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearbook.operators.sizing import broadcast_if_small, reusable
+from yearbook.functions.records import BYTE_ORDER_MARK
+from yearbook.operators.sizing import broadcast_if_small
 from yearbook.sources import storage
 from yearbook.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .select(*split, "file_name", shift.alias("shift"))
     )
     text = F.col("value")
-    return lines.join(broadcast_if_small(reusable(splits)), split).select(
+    return lines.join(broadcast_if_small(materialize(splits)), split).select(
         "file_name",
         (F.col("serial") + F.col("shift")).alias("line_no"),
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
@@ -69,5 +70,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Add the files that a table of numbered lines describes to a folder, each in pieces."""
-    in_order = lines.orderBy("file_name", "line_no").select("file_name", "line_text")
+    # Readers drop a byte-order mark at the start of a piece, so a line that begins with one gets a second.
+    starts_piece = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    guard = F.when(starts_piece & F.col("line_text").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    in_order = lines.orderBy("file_name", "line_no").select("file_name", F.concat_ws("", guard, "line_text"))
     in_order.write.mode("append").partitionBy("file_name").text(folder, lineSep="\r\n")

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators.catalog import Catalog, inline_catalog
-from yearbook.operators.clean import mask_missing
+from yearbook.operators.clean import mask_extract
 from yearbook.operators.reshape import rename_columns, year_columns
 from yearbook.schema import ID_COLUMNS, LABEL, PUBLISHED_YEARS
 
@@ -54,8 +54,8 @@ def with_stored_year_names(wide: DataFrame) -> DataFrame:
 
 
 def as_extract(stored: DataFrame) -> DataFrame:
-    """A stored raw extract as the cleaning operators take it: missing fields are null, the rest is text."""
-    return mask_missing(with_panel_names(stored))
+    """A stored raw extract as the cleaning operators take it."""
+    return mask_extract(with_panel_names(stored))
 
 
 class Tables:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.measures import finite_or_null
 from yearbook.jobs import job
-from yearbook.operators.catalog import Catalog, filter_indicators, label_indicators
+from yearbook.operators.catalog import Catalog, filter_indicators, inline_catalog, label_indicators, without_indicators
 from yearbook.operators.clean import key_fault, parse_extract, typed_observations
 from yearbook.operators.growth import rank_observations
-from yearbook.operators.sizing import broadcast_if_small
 from yearbook.schema import CELL, INDICATOR, INDICATOR_YEAR
-from yearbook.sources.scratch import materialize, scratch_path
+from yearbook.sources.scratch import scratch_path
 from yearbook.sources.tables import Tables, as_extract
 from yearbook.streaming.feed import FeedJob
 
@@ -35,22 +34,24 @@ class ExtractIngest(FeedJob):
         self.quarantine = self.table("quarantine")
         self.totals = self.table("totals", merge=_add_up)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        parsed = parse_extract(as_extract(stream.withColumn("raw", F.struct("*")))).withColumn("reason", key_fault())
+        return parsed.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
+
     def handle(self, batch: DataFrame, number: int) -> None:
-        parsed = parse_extract(as_extract(batch.withColumn("raw", F.struct("*")))).withColumn("reason", key_fault())
-        is_accepted = F.col("reason").isNull()
-        self.accepted.append(number, parsed.where(is_accepted).drop("raw", "reason"))
-        self.quarantine.append(number, parsed.where(~is_accepted).select("raw.*", "reason"))
+        self.accepted.append(number, batch.where("reason IS NULL").drop("raw", "reason"))
+        self.quarantine.append(number, batch.where("reason IS NOT NULL").select("raw.*", "reason"))
 
+        is_accepted = F.col("reason").isNull()
         value = F.when(is_accepted, finite_or_null(F.col("value")))
-        tallies = parsed.select(
-            *INDICATOR_YEAR,
-            is_accepted.cast("int").alias("accepted"),
-            (~is_accepted).cast("int").alias("rejected"),
-            (is_accepted & F.col("value").isNull()).cast("int").alias("missing_values"),
-            value.alias("min_value"),
-            value.alias("max_value"),
+        tallies = batch.groupBy(*INDICATOR_YEAR).agg(
+            F.count_if(is_accepted).alias("accepted"),
+            F.count("reason").alias("rejected"),
+            F.count_if(is_accepted & F.col("value").isNull()).alias("missing_values"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
         )
-        self.totals.append(number, _add_up(tallies))
+        self.totals.append(number, tallies)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -72,15 +73,16 @@ class ExtractRanking(FeedJob):
         self.observations = self.table("observations")
         self.ranking = self.table("ranking")
 
-    def handle(self, batch: DataFrame, number: int) -> None:
-        typed = filter_indicators(typed_observations(as_extract(batch)), self.catalog)
-        self.observations.append(number, typed.select("row_id", *CELL, "value"))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return typed_observations(as_extract(stream)).select("row_id", *CELL, "value")
 
-        codes = self.observations.read_batch(number).select(*INDICATOR).distinct()
-        touched = materialize(label_indicators(codes, self.catalog))
+    def handle(self, batch: DataFrame, number: int) -> None:
+        chosen = filter_indicators(batch, self.catalog)
+        self.observations.append(number, chosen)
+        touched = inline_catalog(label_indicators(chosen.select(*INDICATOR).distinct(), self.catalog))
         ranking = rank_observations(self.observations.read(), touched, "row_id")
         if self.ranking.exists():
-            ranking = ranking.unionByName(self.ranking.read().join(broadcast_if_small(touched), INDICATOR, "left_anti"))
+            ranking = ranking.unionByName(without_indicators(self.ranking.read(), touched))
         self.ranking.replace(number, ranking)
 
     def result(self) -> DataFrame:
@@ -88,13 +90,15 @@ class ExtractRanking(FeedJob):
 
 
 @job
-def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extract_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type and validate raw observations as they arrive, store them and keep running totals."""
-    return ExtractIngest(spark, scratch_path(spark, "ingest")).backfill(Tables(spark, data_dir))
+    store = output_dir or scratch_path(spark, "ingest")
+    return ExtractIngest(spark, store).backfill(Tables(spark, data_dir))
 
 
 @job
-def stream_extract_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extract_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the main job's ranking current while raw observations keep arriving."""
     tables = Tables(spark, data_dir)
-    return ExtractRanking(spark, scratch_path(spark, "ranking"), tables.catalog).backfill(tables)
+    store = output_dir or scratch_path(spark, "ranking")
+    return ExtractRanking(spark, store, tables.catalog).backfill(tables)

@@ -8,11 +8,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from yearbook.operators.sizing import source_bytes
 from yearbook.sources import storage
-from yearbook.sources.batch_table import BatchTable
+from yearbook.sources.batch_table import BatchTable, Merge
 from yearbook.sources.scratch import scratch_path, write_table
 from yearbook.sources.tables import SCHEMAS, Tables
 
+_REPLAY_FILE_BYTES = 128 * 1024 * 1024
+
 # A repeat may come at any later time, so the ids seen are never evicted. RocksDB keeps them off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,24 +48,36 @@ class FeedJob(ABC):
     # The stored table whose schema the feed has, and the column that tells its order of arrival.
     source: str
     arrival: str
-    # The id of a row, for feeds that deliver rows again.
-    unique_id: str | None = None
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store
+        self.checkpoint = f"{store}/checkpoint"
 
-    def table(self, name: str, merge=None) -> BatchTable:
+    def table(self, name: str, merge: Merge | None = None) -> BatchTable:
         return BatchTable(self.spark, f"{self.store}/{name}", merge)
 
+    @abstractmethod
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming plan between the feed and the tables."""
+
     @abstractmethod
     def handle(self, batch: DataFrame, number: int) -> None:
-        """Bring the tables up to date with one batch of new rows."""
+        """Bring the tables up to date with one batch of the transformed stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer over everything received so far."""
 
+    def _handle_cached(self, batch: DataFrame, number: int) -> None:
+        """Compute a batch once and in full, as its state requires, however often or seldom `handle` reads it."""
+        batch.persist()
+        try:
+            batch.count()
+            self.handle(batch, number)
+        finally:
+            batch.unpersist()
+
     def start(self, feed_dir: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Follow a feed, looking for files every `interval`. Without one, stop after the files now there."""
         storage.require_input(self.spark, feed_dir)
@@ -70,17 +85,9 @@ class FeedJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.parquet(storage.literal(feed_dir))
-        if self.unique_id:
-            stream = stream.dropDuplicates([self.unique_id])
-        staging = scratch_path(self.spark, "batch")
-
-        def handle_staged(batch: DataFrame, number: int) -> None:
-            # Written down, a batch updates the state exactly once, however often or seldom it is then read.
-            batch.write.mode("overwrite").parquet(staging)
-            self.handle(self.spark.read.schema(batch.schema).parquet(storage.literal(staging)), number)
+        stream = self.transform(reader.parquet(storage.literal(feed_dir)))
 
-        writer = stream.writeStream.foreachBatch(handle_staged).option("checkpointLocation", f"{self.store}/checkpoint")
+        writer = stream.writeStream.foreachBatch(self._handle_cached).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with _state_on_disk(self.spark):
             return writer.start()
@@ -91,9 +98,12 @@ class FeedJob(ABC):
         return self.result()
 
     def backfill(self, tables: Tables, batches: int = 3) -> DataFrame:
-        """Replay the stored archive of the feed as a stream of several batches, and return the result."""
+        """Start a new store by replaying the feed's stored archive in several batches, and return the result."""
+        if storage.exists(self.spark, self.checkpoint):
+            raise FileExistsError(f"{self.store} has been fed before, so a backfill could count rows twice")
         archive = tables.stored(self.source)
-        files_per_batch = math.ceil(archive.rdd.getNumPartitions() / batches) or 1
+        files = max(source_bytes(archive) / _REPLAY_FILE_BYTES, self.spark.sparkContext.defaultParallelism)
+        files_per_batch = math.ceil(files / batches)
         feed_dir = scratch_path(self.spark, "feed")
         write_table(archive.repartitionByRange(batches * files_per_batch, self.arrival), feed_dir)
         return self.catch_up(feed_dir, files_per_batch)

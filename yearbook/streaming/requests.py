@@ -16,13 +16,15 @@ class RequestAnswers(FeedJob):
 
     source = "report_requests"
     arrival = "requested_at"
-    unique_id = "request_id"
 
     def __init__(self, spark: SparkSession, store: str, ranking: DataFrame):
         super().__init__(spark, store)
         self.ranking = materialize(ranking.where(F.col(RANK).isNotNull()).select(*SERIES, GROWTH, RANK))
         self.answers = self.table("answers")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["request_id"])
+
     def handle(self, batch: DataFrame, number: int) -> None:
         pairs = side_by_side(batch, self.ranking, "left")
         ranked_peer = F.when(F.col("peer_rank").isNotNull(), F.struct("peer_rank", "peer_country"))
@@ -40,8 +42,9 @@ class RequestAnswers(FeedJob):
 
 
 @job
-def stream_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer comparison requests as they arrive, from the ranking of the stored panel."""
     tables = Tables(spark, data_dir)
     ranking = standings(tables.panel, tables.catalog)
-    return RequestAnswers(spark, scratch_path(spark, "answers"), ranking).backfill(tables)
+    store = output_dir or scratch_path(spark, "answers")
+    return RequestAnswers(spark, store, ranking).backfill(tables)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.measures import above_bound, below_bound, growth_class
 from yearbook.jobs import job
 from yearbook.operators.revisions import (
+    CELL_STATE,
     invalid_revisions,
     latest_states,
     revised_growth,
@@ -22,11 +23,10 @@ from yearbook.streaming.feed import FeedJob
 class _RevisionJob(FeedJob):
     source = "panel_revisions"
     arrival = "received_at"
-    unique_id = "revision_id"
 
 
-def _valid(batch: DataFrame) -> DataFrame:
-    return valid_revisions(with_panel_names(batch))
+def _first_deliveries(revisions: DataFrame) -> DataFrame:
+    return revisions.dropDuplicates(["revision_id"])
 
 
 def _latest_with_counts(states: DataFrame) -> DataFrame:
@@ -41,9 +41,12 @@ class RevisionUpsert(_RevisionJob):
         self.cells = self.table("cells", merge=_latest_with_counts)
         self.quarantine = self.table("quarantine")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return _first_deliveries(with_panel_names(stream))
+
     def handle(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.append(number, invalid_revisions(with_panel_names(batch)))
-        self.cells.append(number, _latest_with_counts(_valid(batch).withColumn("revisions", F.lit(1))))
+        self.quarantine.append(number, invalid_revisions(batch))
+        self.cells.append(number, _latest_with_counts(valid_revisions(batch).withColumn("revisions", F.lit(1))))
 
     def result(self) -> DataFrame:
         return self.cells.read().select(*CELL, "value", "withdrawn", "revision_id", "issued_at", "revisions")
@@ -57,19 +60,19 @@ def _newest_per_series(states: DataFrame) -> DataFrame:
 class GrowthMonitor(_RevisionJob):
     """Writes the new growth and class of the series that each batch touches to `series`."""
 
-    # Applying a revision twice changes nothing, so there is no need to remember ids.
-    unique_id = None
-
     def __init__(self, spark: SparkSession, store: str, panel: DataFrame):
         super().__init__(spark, store)
         self.panel = panel
         self.cells = self.table("cells", merge=latest_states)
         self.series = self.table("series", merge=_newest_per_series)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # Applying a revision twice changes nothing, so there is no need to remember ids.
+        return valid_revisions(with_panel_names(stream)).select(*CELL, *CELL_STATE)
+
     def handle(self, batch: DataFrame, number: int) -> None:
-        revisions = _valid(batch)
-        self.cells.append(number, latest_states(revisions))
-        growth = revised_growth(self.panel, self.cells.read(), revisions.select(*SERIES).distinct())
+        self.cells.append(number, latest_states(batch))
+        growth = revised_growth(self.panel, self.cells.read(), batch.select(*SERIES).distinct())
         states = growth.select(
             *SERIES,
             "first_year",
@@ -100,9 +103,10 @@ class RevisionActivity(_RevisionJob):
         self.late_after_hours = late_after_hours
         self.days = self.table("days", merge=_add_up)
 
-    def handle(self, batch: DataFrame, number: int) -> None:
+    def transform(self, stream: DataFrame) -> DataFrame:
         due = F.col("issued_at") + F.make_dt_interval(hours=F.lit(self.late_after_hours))
-        tallies = _valid(batch).select(
+        tallies = valid_revisions(with_panel_names(stream)).select(
+            "revision_id",
             F.col("issued_at").cast("date").alias("issue_date"),
             *INDICATOR,
             F.lit(1).alias("revisions"),
@@ -110,7 +114,10 @@ class RevisionActivity(_RevisionJob):
             (F.col("received_at") > due).cast("int").alias("late_revisions"),
             F.col("received_at").alias("last_received_at"),
         )
-        self.days.append(number, _add_up(tallies))
+        return _first_deliveries(tallies)
+
+    def handle(self, batch: DataFrame, number: int) -> None:
+        self.days.append(number, _add_up(batch))
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -126,12 +133,15 @@ class RevisionAlerts(_RevisionJob):
         self.tolerance = tolerance
         self.alerts = self.table("alerts")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        new_values = valid_revisions(with_panel_names(stream)).where(F.col("value").isNotNull())
+        return _first_deliveries(new_values.select("revision_id", *CELL, "value"))
+
     def handle(self, batch: DataFrame, number: int) -> None:
         new, stored = F.col("value"), F.col("stored_value")
-        values = _valid(batch).where(new.isNotNull()).select("revision_id", *CELL, new)
         out_of_range = below_bound(new, F.col("lowest_valid")) | above_bound(new, F.col("highest_valid"))
         large_change = F.coalesce(F.abs(new - stored) > self.tolerance * F.abs(stored), F.lit(False))
-        checked = lookup(with_stored_value(values, self.panel), self.ranges, INDICATOR, "left").select(
+        checked = lookup(with_stored_value(batch, self.panel), self.ranges, INDICATOR, "left").select(
             "revision_id",
             *CELL,
             new.alias("new_value"),
@@ -146,26 +156,30 @@ class RevisionAlerts(_RevisionJob):
 
 
 @job
-def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each revised cell's latest state from the feed, despite late and repeated deliveries."""
-    return RevisionUpsert(spark, scratch_path(spark, "cells")).backfill(Tables(spark, data_dir))
+    store = output_dir or scratch_path(spark, "cells")
+    return RevisionUpsert(spark, store).backfill(Tables(spark, data_dir))
 
 
 @job
-def stream_growth_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_growth_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the growth and class of each revised series current, beside its class before revisions."""
     tables = Tables(spark, data_dir)
-    return GrowthMonitor(spark, scratch_path(spark, "monitor"), tables.panel).backfill(tables)
+    store = output_dir or scratch_path(spark, "monitor")
+    return GrowthMonitor(spark, store, tables.panel).backfill(tables)
 
 
 @job
-def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count revisions per day of issue and indicator as they stream in, with how late they arrive."""
-    return RevisionActivity(spark, scratch_path(spark, "activity")).backfill(Tables(spark, data_dir))
+    store = output_dir or scratch_path(spark, "activity")
+    return RevisionActivity(spark, store).backfill(Tables(spark, data_dir))
 
 
 @job
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert when an incoming revision is out of range or far from the stored value."""
     tables = Tables(spark, data_dir)
-    return RevisionAlerts(spark, scratch_path(spark, "alerts"), tables.panel, tables.specs).backfill(tables)
+    store = output_dir or scratch_path(spark, "alerts")
+    return RevisionAlerts(spark, store, tables.panel, tables.specs).backfill(tables)
