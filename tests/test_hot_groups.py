@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import as_if_large, assert_same_rows, frame, rows_of
 from yearbook.operators.components import connected_components
+from yearbook.operators.impute import impute_series_median
 from yearbook.operators.neighbours import nearest_neighbours
 from yearbook.operators.ordering import with_rank, with_running_min, with_running_sums, with_sequence
-from yearbook.operators.quantiles import medians, quantiles, with_median
+from yearbook.operators.quantiles import medians, quantiles
 from yearbook.operators.sizing import is_small
 from yearbook.operators.skew import Slices, lookup
 from yearbook.sources.scratch import materialize
@@ -79,14 +80,18 @@ def test_medians_are_exact(spark, either_size, rows, scores):
     table = frame(spark, rows, SCHEMA)
     expected = {team: statistics.median(values) for team, values in scores.items() if values}
     assert dict(rows_of(medians(table, ["team"], "score", "median"))) == expected
-    attached = rows_of(with_median(table, ["team"], "score", "median"), "id", "median")
-    assert sorted(attached) == [(number, expected.get(team)) for number, team, _ in rows]
+
+
+def test_gaps_take_the_median_of_their_group_unless_its_key_is_null(spark, either_size, rows, scores):
+    fills = {team: statistics.median(values) for team, values in scores.items() if values and team is not None}
+    filled = rows_of(impute_series_median(frame(spark, rows, SCHEMA), "score", ["team"]))
+    assert sorted(filled) == [(*row[:2], fills.get(row[1]) if row[2] is None else row[2]) for row in rows]
 
 
 def test_median_of_opposite_infinities_is_null(spark, either_size):
-    table = frame(spark, [(number, "a", (-1) ** number * math.inf) for number in range(40)], SCHEMA)
+    table = frame(spark, [*((number, "a", (-1) ** number * math.inf) for number in range(40)), (40, "a", None)], SCHEMA)
     assert rows_of(medians(table, ["team"], "score", "median")) == [("a", None)]
-    assert set(rows_of(with_median(table, ["team"], "score", "median"), "median")) == {(None,)}
+    assert rows_of(impute_series_median(table, "score", ["team"]).where("id = 40")) == [(40, "a", None)]
 
 
 def test_quantiles_interpolate(spark, either_size, rows, scores):

@@ -64,7 +64,12 @@ def dot(left: Column, right: Column) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
+def midpoint(low: Column, high: Column) -> Column:
+    """The median, given its middle pair; null between opposite infinities."""
+    return F.when(low == high, low).otherwise(nan_to_null((low + high) / 2))
+
+
 def middle_of_sorted(values: Column) -> Column:
-    """The median of an ascending array."""
+    """The median of an ascending array; null if it is empty."""
     size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+    return midpoint(F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1)))

@@ -1,7 +1,7 @@
 """Typical paths of series, found by k-means on their shapes."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.jobs import job
@@ -12,6 +12,7 @@ from yearbook.sources.scratch import materialize
 from yearbook.sources.tables import Tables
 
 SHAPE_POINTS = 10
+_AXES = [f"_axis_{index}" for index in range(SHAPE_POINTS)]
 
 # Starting centres are the best of several fits to this many shapes, chosen by a hash of their names.
 SEED_SHAPES = 2000
@@ -25,29 +26,29 @@ MAX_PASSES = 50
 
 def series_shapes(panel: DataFrame, min_values: int = 5) -> DataFrame:
     """Each varying series scaled to run from 0 to 1, and read off at evenly spaced times within its span."""
-    series = finite_cells(panel).groupBy(*SERIES).agg(
-        F.count("*").alias("observations"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.sort_array(F.collect_list(F.struct("year", "value"))).alias("cells"),
+    in_time = Window.partitionBy(*SERIES).orderBy("year")
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def scaled(name: str, top: int, rows_ahead: int) -> Column:
+        lowest, highest = F.min(name).over(whole), F.max(name).over(whole)
+        return F.try_divide((F.lead(name, rows_ahead).over(in_time) - lowest) * top, highest - lowest)
+
+    # The straight stretches between neighbouring values, on a clock on which the points fall at 0, 1, 2 and so on.
+    stretches = finite_cells(panel).select(
+        *SERIES,
+        F.count("*").over(whole).alias("observations"),
+        scaled("year", SHAPE_POINTS - 1, 0).alias("start"),
+        scaled("year", SHAPE_POINTS - 1, 1).alias("end"),
+        scaled("value", 1, 0).alias("start_height"),
+        scaled("value", 1, 1).alias("end_height"),
     )
-    cells = F.col("cells")
-    first, last = cells[0]["year"], F.element_at(cells, -1)["year"]
-
-    def locate(step: Column) -> Column:
-        time = first + (last - first) * step / (SHAPE_POINTS - 1)
-        passed = F.least(F.size(F.filter(cells, lambda cell: cell["year"] <= time)), F.size(cells) - 1)
-        return F.struct(time.alias("time"), F.slice(cells, passed, 2).alias("around"))
-
-    def read_off(point: Column) -> Column:
-        left, right = point["around"][0], point["around"][1]
-        way = (point["time"] - left["year"]) / (right["year"] - left["year"])
-        height = left["value"] - F.col("lowest") + (right["value"] - left["value"]) * way
-        return height / (F.col("highest") - F.col("lowest"))
-
-    shape = F.transform(F.transform(F.sequence(F.lit(0), F.lit(SHAPE_POINTS - 1)), locate), read_off)
-    varying = series.where((F.col("observations") >= min_values) & (F.col("lowest") < F.col("highest")))
-    return varying.select(*SERIES, "observations", shape.alias("shape"))
+    varying = stretches.where((F.col("observations") >= min_values) & F.col("end_height").isNotNull())
+    varying = varying.withColumn("slope", F.expr("try_divide(end_height - start_height, end - start)"))
+    points = [
+        F.expr(f"max(if({time} BETWEEN start AND end, start_height + slope * ({time} - start), NULL))")
+        for time in range(SHAPE_POINTS)
+    ]
+    return varying.groupBy(*SERIES, "observations").agg(F.array(*points).alias("shape"))
 
 
 def _starting_centres(sample: np.ndarray, k: int) -> np.ndarray:
@@ -71,8 +72,8 @@ def _starting_centres(sample: np.ndarray, k: int) -> np.ndarray:
 
 def _squared_distances(centres: np.ndarray) -> Column:
     """The array of a shape's squared distances to the centres, written out so that Spark compiles it."""
-    sums = (" + ".join(f"pow(shape[{i}] - {at!r}D, 2)" for i, at in enumerate(centre)) for centre in centres.tolist())
-    return F.expr(f"array({', '.join(sums)})")
+    terms = ([f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, centre)] for centre in centres.tolist())
+    return F.array(*(F.expr(" + ".join(squares)) for squares in terms))
 
 
 def _with_nearest(shapes: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
@@ -86,7 +87,7 @@ def _lloyd_pass(shapes: DataFrame, previous: np.ndarray, centres: np.ndarray) ->
     clusters = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"),
         F.count_if(F.col("before") != F.col("cluster")).alias("moved"),
-        F.array(*(F.avg(F.col("shape")[index]) for index in range(SHAPE_POINTS))).alias("mean"),
+        F.array(*map(F.avg, _AXES)).alias("mean"),
     )
     rows = sorted(clusters.collect())
     # Dropping the last digits makes the means independent of the order in which tasks finish.
@@ -96,8 +97,10 @@ def _lloyd_pass(shapes: DataFrame, previous: np.ndarray, centres: np.ndarray) ->
 
 def cluster_shapes(shapes: DataFrame, k: int = 6) -> DataFrame:
     """Add each shape's `cluster` and its `distance` from that cluster's mean. Reruns group alike."""
-    shapes = materialize(shapes)
+    shapes = materialize(shapes.withColumns({axis: F.get("shape", index) for index, axis in enumerate(_AXES)}))
     sample = shapes.orderBy(F.xxhash64(*SERIES), *SERIES).select("shape").take(SEED_SHAPES)
+    # Plain columns that cannot be null keep the generated code short enough for the JVM to compile it.
+    shapes = shapes.withColumns({axis: F.zeroifnull(axis) for axis in _AXES})
     centres = means = np.zeros((1, SHAPE_POINTS))
     if sample:
         centres = _starting_centres(np.array([row.shape for row in sample]), k)
@@ -108,7 +111,7 @@ def cluster_shapes(shapes: DataFrame, k: int = 6) -> DataFrame:
                 break
             centres, means = means, next_means
     distance = F.sqrt(_squared_distances(means)[F.col("cluster")])
-    return _with_nearest(shapes, centres, "cluster").withColumn("distance", distance)
+    return _with_nearest(shapes, centres, "cluster").withColumn("distance", distance).drop(*_AXES)
 
 
 @job

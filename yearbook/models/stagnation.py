@@ -28,6 +28,9 @@ PACE_LIMITS = (-2.0, -0.7, -1e-9, 0.0, 0.3, 0.7, 1.5, 3.0, 8.0)
 # The ridge penalty, as the weight of this many periods. It matters for rare classes only.
 PRIOR_PERIODS = 5.0
 
+# Held-out accuracy stops improving well within this many steps of the fit.
+FIT_STEPS = 20
+
 _PACES = [f"pace_{years}" for years in LOOK_BACKS]
 
 
@@ -71,7 +74,9 @@ def predict_stagnation(panel: DataFrame, base_year: int = 2010, horizon: int = 5
     current = periods.where(F.col("year") == base_year)
     if 0 < stalls < seen:
         hasher = FeatureHasher(inputCols=list(_terms()), outputCol="features", numFeatures=2**15)
-        regression = LogisticRegression(weightCol="count", regParam=PRIOR_PERIODS / seen, standardization=False)
+        regression = LogisticRegression(
+            weightCol="count", regParam=PRIOR_PERIODS / seen, standardization=False, maxIter=FIT_STEPS
+        )
         model = Pipeline(stages=[hasher, regression]).fit(counts.withColumns(_terms()))
         current = model.transform(current.withColumns(_terms()))
         risk = vector_to_array(F.col("probability"))[1]

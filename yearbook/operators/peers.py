@@ -30,7 +30,9 @@ def standings(panel: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    return requests.select("request_id", "focus_country", "peer_countries").distinct()
+    """Each request once. A request fans out into many rows, so even a few of them are spread over all tasks."""
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.select("request_id", "focus_country", "peer_countries").distinct().repartition(tasks, "request_id")
 
 
 def named_peers() -> Column:

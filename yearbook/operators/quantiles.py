@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.functions.measures import nan_to_null
+from yearbook.functions.measures import midpoint, nan_to_null
 from yearbook.operators.skew import IS_CUT, KEY, SLICE, Slices
 
 # Turns a group's size into a position, counted from 0, among its ascending values.
@@ -76,7 +76,7 @@ def quantiles(df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str,
 
 def medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group with a non-null value. A middle pair of opposite infinities has a null median."""
-    middle = nan_to_null((F.col("_low") + F.col("_high")) / 2)
+    middle = midpoint(F.col("_low"), F.col("_high"))
     return order_statistics(df, by, value, _MIDDLE_PAIR).select(*by, middle.alias(name))
 
 

@@ -41,11 +41,11 @@ def unpivot_years(
 def pivot_years(
     df: DataFrame, id_cols: Sequence[str], years: Iterable[int], latest: Sequence[str] = ()
 ) -> DataFrame:
-    """Turn a panel's years into columns; a year without a value is null.
+    """Turn a panel's years into columns; a year without a value is null, and one with two is an error.
 
     The `latest` columns are taken from each group's last year. One aggregation does both, where `pivot`
     would need two shuffles and a join.
     """
-    described = [F.max_by(name, "year").alias(name) for name in latest]
-    values = [F.expr(f"max(if(year = {year:d}, value, NULL))").alias(str(year)) for year in years]
-    return df.groupBy(*id_cols).agg(*described, *values)
+    by_year = F.map_from_entries(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("year", "value"))))
+    series = df.groupBy(*id_cols).agg(*(F.max_by(name, "year").alias(name) for name in latest), by_year.alias("_cells"))
+    return series.selectExpr("*", *(f"_cells[{year:d}] AS `{year:d}`" for year in years)).drop("_cells")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.jobs import job
@@ -36,12 +36,14 @@ def export_sorted(panel: DataFrame, path: str) -> DataFrame:
     in_order = checkpoint_in_order(sort_panel(blank_gaps(panel)).withColumns(stamps))
     sink_csv(in_order.drop(*stamps), path)
 
-    parts = in_order.groupBy("_part").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-    shift = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_last")
     # One row per shuffle partition, whatever the size of the panel.
-    shifts = F.broadcast(parts.select("_part", shift.alias("_shift")))
-    position = F.col("_serial") + F.col("_shift")
-    return in_order.join(shifts, "_part").select(position.alias("position"), *panel.columns)
+    parts = sorted(in_order.groupBy("_part").agg(F.count("*"), F.max("_serial")).collect())
+    shifts, rows_so_far = {}, 0
+    for part, rows, last_serial in parts:
+        rows_so_far += rows
+        shifts[part] = rows_so_far - last_serial
+    listed = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    return in_order.selectExpr(f"_serial + array({listed})[_part] AS position", "*").drop(*stamps)
 
 
 @job

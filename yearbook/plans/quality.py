@@ -78,9 +78,11 @@ def reconcile_cleaning(extract: DataFrame) -> DataFrame:
 
 def find_conflicts(extract: DataFrame) -> DataFrame:
     """Each cell reported more than once: how far its values differ and which of them keep-first takes."""
-    cells = _observations(extract).groupBy(*CELL).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("value").alias("distinct_values"),
+    values = _observations(extract).groupBy(*CELL, "value")
+    values = values.agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))
+    cells = values.groupBy(*CELL).agg(
+        F.sum("rows").alias("row_count"),
+        F.count("value").alias("distinct_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.min("row_id").alias("kept_row_id"),
