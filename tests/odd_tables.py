@@ -147,10 +147,8 @@ def _revisions(rng: random.Random, panel: list[tuple]) -> list[tuple]:
     cells = [(row[0], row[3], row[4]) for row in rng.choices(panel, k=200)]
     cells += [("Zed", "READ", 2019)] * 120 + [("Newland", "FUND", year) for year in (2001, 2002, 2002)]
     cells += [(None, "READ", 2010), ("Zed", None, 2010), ("Zed", "READ", None)]
-    changes = [
-        (*cell, rng.choice([*GAPS, 0.0, 8.0, 8.8, 21.5, 150.0, -3.0]), rng.choice(["set"] * 7 + ["withdraw"] * 2 + ["SET", None]))
-        for cell in cells
-    ]
+    kinds = ["set"] * 7 + ["withdraw"] * 2 + ["SET", None]
+    changes = [(*cell, rng.choice([*GAPS, 0.0, 8.0, 8.8, 21.5, 150.0, -3.0]), rng.choice(kinds)) for cell in cells]
     changes += [(row[0], row[3], row[4], 1.0, "withdraw") for row in panel if (row[0], row[3]) == ("zed", "READ")]
     rows = []
     for number, change in enumerate(rng.sample(changes, len(changes))):

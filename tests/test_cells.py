@@ -27,7 +27,8 @@ def through(function):
 def test_numbers(spark):
     cases = {" 1.5 ": 1.5, "1e3": 1000.0, "5.": 5.0, "-.5": -0.5, "+2E-1\n": 0.2, "1e999": math.inf}
     cases |= {"inf": math.inf, "\t-INFINITY": -math.inf}
-    cases |= dict.fromkeys(["..", "1,5", "1d", "1f", "NaN", "7%", "0x1A", "0x1p3", ".", "1e", "1 2", "\xa01", "\uff11", None])
+    cases |= dict.fromkeys(["..", "1,5", "1d", "1f", "NaN", "7%", "0x1A", "0x1p3", ".", "1e", "1 2", "\xa01", "\uff11"])
+    cases |= dict.fromkeys(["1_0", "1\u06610", "1d0", "1e1e1", "inf1", "1\x00", "\x001", None])
     assert results(spark, cases, lambda df: coerce_numeric(df, ["year"])) == cases
 
 
@@ -53,19 +54,28 @@ def test_missing_tokens_match_exactly(spark):
 
 @pytest.mark.parametrize(
     ("first", "last", "percent"),
-    [(10.0, 15.0, 50.0), (-10.0, -5.0, -50.0), (0.0, 5.0, None), (-0.0, 5.0, None), (math.inf, 1.0, None), (1.0, math.inf, math.inf)],
+    [
+        (10.0, 15.0, 50.0),
+        (-10.0, -5.0, -50.0),
+        (0.0, 5.0, None),
+        (-0.0, 5.0, None),
+        (math.inf, 1.0, None),
+        (1.0, math.inf, math.inf),
+    ],
 )
 def test_percent_change(spark, first, last, percent):
     assert spark.range(1).select(percent_change(F.lit(first), F.lit(last))).first()[0] == percent
 
 
 def test_growth_class_limits(spark):
-    cases = {None: "undefined", -1.001: "declining", -1.0: "stagnant", 1.0: "stagnant", 4.999: "moderate", 5.0: "accelerated"}
+    cases = {None: "undefined", -1.001: "declining", -1.0: "stagnant", 1.0: "stagnant"}
+    cases |= {4.999: "moderate", 5.0: "accelerated"}
     assert results(spark, cases, through(growth_class), "double") == cases
 
 
 def test_six_decimals_follow_the_shortest_decimal_form(spark):
-    values = [0.0078125, -0.0078125, 1.0000005, 2.5e-6, 5e-7, 4.9e-7, -1e-9, -0.0, 0.9999995, 1234567.891, 1e40, -1.5e300]
+    values = [0.0078125, -0.0078125, 1.0000005, 2.5e-6, 5e-7, 4.9e-7, -1e-9, -0.0, 0.9999995]
+    values += [1234567.891, 1e40, -1.5e300]
     exact = Context(prec=400, rounding=ROUND_HALF_UP)
     expected = {value: f"{exact.plus(exact.quantize(Decimal(repr(value)), Decimal('1e-6'))):f}" for value in values}
     assert results(spark, [*values, None], through(fixed), "double") == {**expected, None: None}

@@ -36,6 +36,15 @@ def test_rank_folder_takes_indicators(inbox, tmp_path):
     assert row[-3:] == ["200.0", "other", "1"]
 
 
+def test_report_reads_what_rank_wrote(inbox, tmp_path, capsys):
+    (inbox / "wide.csv").write_text(WIDE_CSV + "B,BBB,Other,X,4,2\n")
+    main(["rank", str(inbox), str(tmp_path / "out"), "--indicator", "X", "class_size"])
+    main(["report", str(tmp_path / "out"), "A", "B", "--lower-is-better", "X"])
+    printed = capsys.readouterr().out
+    assert "| B | 2010 to 2015 | 4.00 | 2.00 | -50.00% | 2 of 2 |" in printed
+    assert "1. **Reverse the setback in class size.**" in printed
+
+
 def test_load(spark, inbox, tmp_path):
     main(["load", str(inbox), str(tmp_path / "store")])
     assert DeliveryLoader(spark, str(tmp_path / "store")).read().count() == 4

@@ -34,7 +34,8 @@ def test_dialect(spark, tmp_path, either_reader):
     path = tmp_path / "in [1].csv"
     path.write_text('\ufeffa,b.c,\n"a ""q"", b", x ,\nNA,\\,\n\nshort\n1,2,3,4\n', encoding="utf-8")
     assert scan_csv(spark, str(path)).columns == ["a", "b.c", "_c2", INPUT_ORDER]
-    assert scanned(spark, path) == [('a "q", b', " x ", None), (None, "\\", None), ("short", None, None), ("1", "2", "3")]
+    expected = [('a "q", b', " x ", None), (None, "\\", None), ("short", None, None), ("1", "2", "3")]
+    assert scanned(spark, path) == expected
     assert scanned(spark, path, na_values=["short"])[1:3] == [("NA", "\\", None), (None, None, None)]
 
 

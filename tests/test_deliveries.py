@@ -4,9 +4,9 @@ import gzip
 
 import pytest
 
-from tests.support import configured, files_under, read_csv_parts, rows_of, stopping_before
+from tests.support import configured, files_under, frame, read_csv_parts, rows_of, stopping_before
 from yearbook.plans.deliveries import DeliveryLoader, rank_folder, scan_folder
-from yearbook.sources.lines import read_lines
+from yearbook.sources.lines import read_lines, write_lines
 
 IDS = "Country Name,Country Code,Indicator Name,Indicator Code"
 
@@ -47,6 +47,15 @@ def test_lines_are_numbered_across_splits(spark, inbox):
     assert numbered == sorted((name, *line) for name, lines in texts.items() for line in enumerate(lines, 1))
 
 
+def test_lines_survive_being_written_in_pieces(spark, inbox):
+    lines = [(name, number, f"\ufeff{number}") for name in ("a b.csv", "c=d.csv") for number in range(1, 200)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_lines(frame(spark, reversed(lines), "file_name string, line_no bigint, line_text string"), str(inbox))
+    assert len(list(inbox.glob("*/part-*"))) > 2
+    restored = sorted(rows_of(read_lines(spark, [str(inbox)]).where("line_no > 1")))
+    assert restored == [line for line in lines if line[1] > 1]
+
+
 def test_ranking_a_folder_sets_bad_input_aside(spark, inbox, tmp_path):
     deliver(inbox, *FILES)
     ranking = rank_folder(spark, str(inbox), str(tmp_path / "out"), {"X": "x"})
@@ -75,7 +84,8 @@ def test_a_later_run_adds_earlier_named_files_and_then_rests(spark, inbox, tmp_p
     loader.run(str(inbox))
     assert files_under(store) == before
     assert sorted(rows_of(loader.read())) == LOADED
-    assert sorted(rows_of(loader.ledger.read(), "file_name", "status")) == list(zip(FILES, ["loaded", "loaded", "refused"]))
+    statuses = sorted(rows_of(loader.ledger.read(), "file_name", "status"))
+    assert statuses == list(zip(FILES, ["loaded", "loaded", "refused"]))
 
 
 @pytest.mark.parametrize("table", ["claims", "observations", "set_aside", "ledger"])

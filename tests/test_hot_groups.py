@@ -98,7 +98,9 @@ def test_quantiles_interpolate(spark, either_size, rows, scores):
     levels = {"least": 0.0, "tenth": 0.1, "upper": 0.75, "most": 1.0}
     table = frame(spark, rows, SCHEMA).where("abs(score) < 100")
     finite = {team: [value for value in values if math.isfinite(value)] for team, values in scores.items() if values}
-    expected = [(team, len(values), *np.quantile(values, list(levels.values())).tolist()) for team, values in finite.items()]
+    expected = [
+        (team, len(values), *np.quantile(values, list(levels.values())).tolist()) for team, values in finite.items()
+    ]
     assert_same_rows(rows_of(quantiles(table, ["team"], "score", levels)), expected, tolerance=1e-12)
 
 
@@ -112,7 +114,8 @@ def test_lookup_equals_a_plain_join(spark, either_size, rows, how):
 @pytest.mark.parametrize("score", ["id", "1", "NULL", "100 + id / 1e12", "if(id % 2 = 0, 0, id)"])
 def test_no_window_gets_much_of_a_hot_group(spark, score):
     with as_if_large(spark, slice_rows=500):
-        table = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS team", f"double({score}) AS score")
+        team = "if(id % 3 = 0, -1, id % 500) AS team"
+        table = spark.range(30_000).selectExpr("id", team, f"double({score}) AS score")
         slices = Slices(materialize(table), ["team"], F.col("score"))
         sizes = slices.rows.select(F.count("*").over(slices.inside).alias("size"))
         assert sizes.agg(F.max("size")).first()[0] < 1500
@@ -138,7 +141,8 @@ def test_nearest_neighbours_are_exact(spark, count):
     rng = np.random.default_rng(3)
     points = np.where(rng.random((count, 5)) < 0.3, 0.5, rng.random((count, 5)).round(2))
     points[: count // 3] = points[0]
-    table = frame(spark, [(str(index), point.tolist()) for index, point in enumerate(points)], "id string, vector array<double>")
+    named = [(str(index), point.tolist()) for index, point in enumerate(points)]
+    table = frame(spark, named, "id string, vector array<double>")
 
     found = defaultdict(list)
     for name, _, neighbour, distance in sorted(rows_of(nearest_neighbours(table, "id", 5))):

@@ -10,7 +10,7 @@ from yearbook.operators.impute import finite_cells
 from yearbook.operators.peers import compare_to_peers
 from yearbook.operators.reshape import pivot_years, unpivot_years
 from yearbook.plans import exports, rankings, steps
-from yearbook.plans.extracts import load_panel, run_pipeline
+from yearbook.plans.extracts import load_panel, read_ranking, run_pipeline
 from yearbook.schema import CELL, ID_HEADERS, RANKING_COLUMNS, SERIES
 from yearbook.sources.csv_files import scan_csv
 from yearbook.sources.tables import Tables
@@ -74,6 +74,7 @@ def test_file_to_file(spark, either_size, source, tmp_path):
     header, records = read_csv_parts(target)
     assert header == ["\ufeffcountry_name", *RANKING_COLUMNS[1:]]
     assert records == [["" if field is None else str(field) for field in row] for row in RANKING]
+    assert_same_rows(rows_of(read_ranking(spark, str(target))), RANKING, tolerance=0)
 
 
 def test_the_steps_in_turn_give_the_same_ranking(spark, source):
@@ -139,7 +140,8 @@ def test_the_wide_export_holds_every_finite_value(spark, odd_dir, tmp_path):
     exports.wide_csv_export(spark, odd_dir, str(tmp_path))
     header, records = read_csv_parts(tmp_path)
     assert header == [*ID_HEADERS, *map(str, range(1970, 2016))]
-    written = [(row[0], row[3], int(year), float(text)) for row in records for year, text in zip(header[4:], row[4:]) if text]
+    fields = ((row[0], row[3], year, text) for row in records for year, text in zip(header[4:], row[4:]))
+    written = [(country, code, int(year), float(text)) for country, code, year, text in fields if text]
     cells = finite_cells(Tables(spark, odd_dir).panel).where("year BETWEEN 1970 AND 2015")
     assert_same_rows(written, rows_of(cells), tolerance=0)
 

@@ -88,7 +88,8 @@ def test_approximate_coverage_of_many_countries_ignores_repeats(spark):
 def test_approximate_fill_keeps_series_medians_exact(result, data_dir):
     panel = load_panel(data_dir)
     panel["median"] = panel.groupby(SERIES)["value"].transform("median")
-    pools = dict(list(panel["value"].fillna(panel["median"]).dropna().groupby([panel[name] for name in INDICATOR_YEAR])))
+    pooled = panel["value"].fillna(panel["median"]).dropna()
+    pools = dict(list(pooled.groupby([panel[name] for name in INDICATOR_YEAR])))
     gaps = panel[panel["value"].isna()].set_index(CELL)
 
     result = indexed(result, CELL)
@@ -162,7 +163,8 @@ def test_median_polish_matches_a_matrix_version(result, data_dir):
 @on_tables(spending_fixed_effects)
 def test_fixed_effects_match_a_regression_on_dummies(result, data_dir):
     panel = load_panel(data_dir, chosen_only=True).dropna()
-    topics = panel["indicator_code"].map(pd.read_parquet(f"{data_dir}/indicator_specs.parquet").set_index("indicator_code")["topic"])
+    specs = pd.read_parquet(f"{data_dir}/indicator_specs.parquet").set_index("indicator_code")
+    topics = panel["indicator_code"].map(specs["topic"])
     spending = panel[topics == "spending"].assign(year=lambda rows: rows["year"] + 3)
     pairs = spending.merge(panel[topics == "outcome"], on=["country_name", "year"])
     expected = []
@@ -181,7 +183,8 @@ def test_fixed_effects_need_variation_beyond_the_intercepts(spark, twist, slope)
     for country, step in product(range(6), range(4)):
         year = 1990 + step + 10 * (country % 2)
         spending = 0.1 * country + 0.3 * step**2 + twist * country * step
-        rows += [(str(country), "S", year, spending), (str(country), "O", year + 3, 2 * spending + 1e4 * country - step)]
+        outcome = 2 * spending + 1e4 * country - step
+        rows += [(str(country), "S", year, spending), (str(country), "O", year + 3, outcome)]
     specs = frame(spark, [("S", "spending"), ("O", "outcome")], "indicator_code string, topic string")
     assert_same_rows(rows_of(fit_fixed_effects(frame(spark, rows), specs)), [("S", "O", 24, 6, slope)])
 
@@ -202,8 +205,9 @@ def test_rank_ranges_agree_with_simulated_rankings(result, data_dir):
     result = indexed(result, SERIES)
     assert result["missing_endpoints"].to_dict() == missing
     assert (result["rank_low"] <= result["rank_high"]).all()
-    fits = result["rank_low"].between(bounds[0.01], bounds[0.1]) & result["rank_high"].between(bounds[0.9], bounds[0.99])
-    assert fits.mean() >= 0.97
+    low_fits = result["rank_low"].between(bounds[0.01], bounds[0.1])
+    high_fits = result["rank_high"].between(bounds[0.9], bounds[0.99])
+    assert (low_fits & high_fits).mean() >= 0.97
 
 
 @on_tables(trajectory_clusters)
@@ -284,7 +288,8 @@ def test_stagnation_risk_ranks_stalled_series_higher(result, data_dir):
 
 def test_later_values_do_not_reach_the_stagnation_risk(spark, odd_dir):
     panel = Tables(spark, odd_dir).panel
-    first, second = (rows_of(predict_stagnation(cells), *SERIES, "risk") for cells in (panel, panel.where("year <= 2010")))
+    known_then = panel.where("year <= 2010")
+    first, second = (rows_of(predict_stagnation(cells), *SERIES, "risk") for cells in (panel, known_then))
     assert_same_rows(first, second, tolerance=1e-9)
 
 

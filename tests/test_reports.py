@@ -30,7 +30,8 @@ def test_a_report_states_standing_trends_and_advice(spark):
     requests = frame(
         spark, [(1, "A", ["B|C", "Nowhere"])], "request_id bigint, focus_country string, peer_countries array<string>"
     )
-    specs = frame(spark, [("READ", True), ("LOAD", False), ("FUND", True)], "indicator_code string, higher_is_better boolean")
+    directions = [("READ", True), ("LOAD", False), ("FUND", True)]
+    specs = frame(spark, directions, "indicator_code string, higher_is_better boolean")
     report = write_reports(requests, standings(small_panel(spark), CATALOG), CATALOG, specs).first().report
 
     lines = report.splitlines()

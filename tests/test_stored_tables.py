@@ -84,7 +84,8 @@ def test_rerunning_a_quarter_replaces_only_its_snapshot(spark, odd_dir, tmp_path
 def test_validation_puts_each_row_in_exactly_one_table(spark, odd_dir, tmp_path):
     breaches = quality.panel_validation(spark, odd_dir, str(tmp_path))
     valid, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("valid", "quarantine"))
-    assert sorted(rows_of(valid, *CELL) + rows_of(quarantine, *CELL)) == sorted(rows_of(Tables(spark, odd_dir).panel, *CELL))
+    cells = rows_of(Tables(spark, odd_dir).panel, *CELL)
+    assert sorted(rows_of(valid, *CELL) + rows_of(quarantine, *CELL)) == sorted(cells)
     assert sum(len(rules) for (rules,) in rows_of(quarantine, "rules")) == breaches.agg(F.sum("cells")).first()[0]
 
 

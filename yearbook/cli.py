@@ -11,7 +11,8 @@ from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog
 from yearbook.operators.growth import preview_ranking
 from yearbook.operators.peers import standings
 from yearbook.plans.deliveries import DeliveryLoader, rank_folder
-from yearbook.plans.extracts import run_pipeline
+from yearbook.plans.extracts import read_ranking, run_pipeline
+from yearbook.plans.policy_report import report_on
 from yearbook.session import build_session
 from yearbook.sources import storage
 from yearbook.sources.scratch import write_table
@@ -49,6 +50,11 @@ def _rank_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     preview_ranking(ranking).show(truncate=False)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print a Markdown report on one country against its peers, from a published ranking."""
+    print(report_on(read_ranking(spark, options.ranking), options.focus, options.peers, options.lower_is_better))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the new files of an inbox into a keyed observation table."""
     DeliveryLoader(spark, options.store).run(options.inbox)
@@ -90,6 +96,12 @@ def _parser() -> argparse.ArgumentParser:
         )
         rank.add_argument("--single-file", action="store_true", help="write one part instead of several")
 
+    report = command("report", _report)
+    report.add_argument("ranking", help="the CSV that `rank` wrote")
+    report.add_argument("focus", help="the country to report on")
+    report.add_argument("peers", nargs="+", help="the countries to compare it with")
+    report.add_argument("--lower-is-better", action="append", default=[], metavar="CODE", help="may be repeated")
+
     load = command("load", _load)
     load.add_argument("inbox")
     load.add_argument("store", help="folder for the table and the record of loaded files")
@@ -110,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that `arguments`, or else the process's arguments, name."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, function in all_jobs().items():

@@ -11,6 +11,8 @@ _QUERY_BLOCK = 4096
 
 
 class Split(NamedTuple):
+    """A node that divides its points at `cut` along `axis`. Each side is a further node or a leaf's number."""
+
     axis: int
     cut: float
     below: "Split | int"
@@ -52,6 +54,7 @@ def reach(tree: Split | int, points: np.ndarray, limits: np.ndarray | None = Non
 
 
 def leaf_of(tree: Split | int, points: np.ndarray) -> np.ndarray:
+    """The number of the leaf in which each point lies."""
     leaves = np.zeros(len(points), dtype=np.int32)
     for leaf, rows in reach(tree, points):
         leaves[rows] = leaf

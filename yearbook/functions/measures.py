@@ -12,10 +12,12 @@ def is_finite(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
+    """The value, or null if it is NaN or infinite."""
     return F.when(is_finite(value), value)
 
 
 def nan_to_null(value: Column) -> Column:
+    """The value, or null if it is NaN. Infinities stay."""
     return F.nanvl(value, F.lit(None))
 
 
@@ -56,12 +58,9 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def dot(left: Column, right: Column) -> Column:
-    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
+    """The dot product of two arrays."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
 def midpoint(low: Column, high: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.measures import dot, finite_or_null
 from yearbook.jobs import job
 from yearbook.operators.impute import blank_gaps
-from yearbook.operators.quantiles import medians, window_median
+from yearbook.operators.quantiles import medians
 from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR, SERIES
@@ -46,9 +46,9 @@ def _with_estimates(cells: DataFrame) -> DataFrame:
         return F.expr(f"{side}(if(known IS NULL, NULL, {item})) IGNORE NULLS").over(in_time)
 
     point = "struct(year, known AS value)"
-    cells = cells.withColumns(
-        {"left": nearest("lag", point), "right": nearest("lead", point), "series_median": window_median("known", SERIES)}
-    ).withColumns({"far_left": nearest("lag", "left"), "far_right": nearest("lead", "right")})
+    median = F.percentile("known", 0.5).over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    cells = cells.withColumns({"left": nearest("lag", point), "right": nearest("lead", point), "series_median": median})
+    cells = cells.withColumns({"far_left": nearest("lag", "left"), "far_right": nearest("lead", "right")})
 
     left, right, far_left, far_right = map(F.col, ("left", "right", "far_left", "far_right"))
     near = F.coalesce(left, right)["value"]

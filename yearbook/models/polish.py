@@ -38,7 +38,8 @@ def polish_gaps(panel: DataFrame, sweeps: int = 10) -> DataFrame:
 
     A year without values has effect 0, and a country without values has the median effect of the others.
     """
-    series = materialize(finite_cells(panel).groupBy(*SERIES).agg(F.collect_list(F.struct("year", "value")).alias("cells")))
+    cells = F.collect_list(F.struct("year", "value")).alias("cells")
+    series = materialize(finite_cells(panel).groupBy(*SERIES).agg(cells))
     countries = _with_country_effects(series, None)
     for _ in range(sweeps - 1):
         countries = _with_country_effects(series, _year_effects(countries))

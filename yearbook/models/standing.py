@@ -26,8 +26,8 @@ def _latest_values(panel: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _as_vectors(series: DataFrame, codes: Sequence[str], value: str, absent: float) -> DataFrame:
-    entries = [F.coalesce(F.max(F.when(F.col("indicator_code") == code, F.col(value))), F.lit(absent)) for code in codes]
-    vector = F.array(*entries).cast("array<double>")
+    entries = [F.max(F.when(F.col("indicator_code") == code, F.col(value))) for code in codes]
+    vector = F.array(*(F.coalesce(entry, F.lit(absent)) for entry in entries)).cast("array<double>")
     return series.groupBy("country_name").agg(F.count("*").alias("indicators"), vector.alias("vector"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.formatting import fixed, joined_in_order
 from yearbook.operators.growth import preview_ranking
 from yearbook.operators.sizing import reusable
-from yearbook.schema import CHANGE, FIRST_VALUE, GROWTH, INDICATOR, LAST_VALUE, RANK, RANKING_COLUMNS
+from yearbook.schema import GROWTH, INDICATOR, RANK, RANKING_COLUMNS, RANKING_MEASURES
 
 
 def leading_series(growth: DataFrame, n: int, by: Sequence[str] = INDICATOR) -> DataFrame:
@@ -44,8 +44,7 @@ def numbered_preview(ranking: DataFrame, n: int = 10) -> DataFrame:
 
 def flatten_preview(preview: DataFrame) -> DataFrame:
     """One row that holds a numbered preview as a single line: the column names, then row after row."""
-    doubles = (FIRST_VALUE, LAST_VALUE, CHANGE, GROWTH)
-    printed = {name: F.coalesce(fixed(F.col(name)), F.lit("NaN")) for name in doubles}
+    printed = {name: F.coalesce(fixed(F.col(name)), F.lit("NaN")) for name in RANKING_MEASURES}
     printed[RANK] = F.coalesce(F.col(RANK).cast("string"), F.lit("<NA>"))
     row = F.concat_ws(" ", F.lit(""), F.col("position") - 1, *(printed.get(name, name) for name in RANKING_COLUMNS))
     payload = F.concat(F.lit(" ".join(RANKING_COLUMNS)), joined_in_order(row, F.col("position"), ""))

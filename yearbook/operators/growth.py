@@ -55,10 +55,12 @@ def series_endpoints(
 
 
 def growth_absolute(df: DataFrame, first: str = FIRST_VALUE, last: str = LAST_VALUE) -> DataFrame:
+    """Add the last value minus the first."""
     return df.withColumn(CHANGE, nan_to_null(F.col(last) - F.col(first)))
 
 
 def growth_percent(df: DataFrame, first: str = FIRST_VALUE, last: str = LAST_VALUE) -> DataFrame:
+    """Add the change as a percentage of the first value; null if that is zero."""
     return df.withColumn(GROWTH, percent_change(F.col(first), F.col(last)))
 
 
@@ -78,6 +80,7 @@ def classify_growth(ranking: DataFrame, flat: float = 1.0, fast: float = 5.0) ->
 
 
 def sort_panel(df: DataFrame) -> DataFrame:
+    """Sort by indicator, country and year."""
     return df.orderBy("indicator_code", "country_name", "year")
 
 
@@ -86,6 +89,7 @@ def _ranking_order() -> list[Column]:
 
 
 def sort_ranking(ranking: DataFrame) -> DataFrame:
+    """Sort by indicator, rank with nulls last, and country."""
     return ranking.orderBy(*_ranking_order())
 
 

@@ -56,7 +56,8 @@ def _near_sites(sites: DataFrame, k: int) -> DataFrame:
 
     cells = reusable(sites.withColumn("cell", cell_of("vector"))).groupBy("cell")
     visits = cells.applyInPandas(plan_visits, "site string, vector array<double>, limit double, cell int")
-    return visits.groupBy("cell").cogroup(cells).applyInPandas(search, "site string, members array<string>, distance double")
+    visited_cells = visits.groupBy("cell").cogroup(cells)
+    return visited_cells.applyInPandas(search, "site string, members array<string>, distance double")
 
 
 def nearest_neighbours(points: DataFrame, name: str, k: int) -> DataFrame:

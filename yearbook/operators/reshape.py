@@ -14,6 +14,7 @@ def year_columns(columns: Sequence[str]) -> list[str]:
 
 
 def is_wide(columns: Sequence[str]) -> bool:
+    """Whether a table with these headers has its years as columns."""
     return bool(year_columns(columns)) and not {"Indicator Code", "indicator_code"}.isdisjoint(columns)
 
 

@@ -17,6 +17,7 @@ def source_bytes(df: DataFrame) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
+    """Whether every source behind `df` is within `settings.SMALL_BYTES`."""
     return source_bytes(df) <= SMALL_BYTES.get(df.sparkSession)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.cells import column
-from yearbook.operators.sizing import is_small, reusable
+from yearbook.operators.sizing import is_small
 from yearbook.settings import SLICE_ROWS
 from yearbook.sources.scratch import materialize
 
@@ -74,10 +74,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     if is_small(rows) or (hot := _hot_keys(rows, on)).isEmpty():
         return rows.join(table, on, how)
 
-    is_hot = F.struct(*on) == F.col(GROUP)
+    hot, is_hot = F.broadcast(hot), F.struct(*on) == F.col(GROUP)
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(F.broadcast(hot), is_hot, "left").withColumn(_SALT, _salt(rows, salts))
-    repeated = table.join(F.broadcast(hot), is_hot, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.join(hot, is_hot, "left").withColumn(_SALT, _salt(rows, salts))
+    repeated = table.join(hot, is_hot, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop(GROUP, "_salts").join(repeated.drop(GROUP, "_salts"), [*on, _SALT], how).drop(_SALT)
 
 

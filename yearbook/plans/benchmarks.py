@@ -59,7 +59,8 @@ def roll_up(panel: DataFrame, profiles: DataFrame) -> DataFrame:
     The panel is summed once, at the finest level; the other levels add up those sums.
     """
     splits = list(LEVELS["region_income"])
-    cells = lookup(finite_cells(panel), profiles.select("country_name", *splits, "population"), ["country_name"], "left")
+    countries = profiles.select("country_name", *splits, "population")
+    cells = lookup(finite_cells(panel), countries, ["country_name"], "left")
     weight = F.when(F.col("population") > 0, F.col("population").cast("double"))
     finest = cells.fillna("unknown", splits).groupBy(*INDICATOR_YEAR, *splits).agg(
         F.count("*").alias("countries"),

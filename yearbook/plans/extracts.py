@@ -1,12 +1,13 @@
 """The main job, file to file: read a CSV extract, clean it, rank countries by growth and write the ranking."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook.jobs import job
 from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog
-from yearbook.operators.clean import clean_panel, mask_extract, typed_observations
+from yearbook.operators.clean import clean_panel, coerce_numeric, mask_extract, typed_observations
 from yearbook.operators.growth import rank_observations, sort_ranking
-from yearbook.schema import INPUT_ORDER
+from yearbook.schema import FIRST_YEAR, INPUT_ORDER, LAST_YEAR, RANK, RANKING_COLUMNS, RANKING_MEASURES, SERIES
 from yearbook.sources import storage
 from yearbook.sources.csv_files import scan_csv, sink_csv, with_source_headers
 from yearbook.sources.scratch import checkpoint_in_order, scratch_path
@@ -27,6 +28,13 @@ def publish_ranking(ranking: DataFrame, path: str, single_file: bool = False) ->
     return in_order
 
 
+def read_ranking(spark: SparkSession, path: str) -> DataFrame:
+    """A published ranking, with the types that it had when it was written."""
+    ranking = scan_csv(spark, path, na_values=[""]).select(*RANKING_COLUMNS).fillna("", SERIES)
+    whole_numbers = {name: F.col(name).cast("bigint") for name in (FIRST_YEAR, LAST_YEAR, RANK)}
+    return coerce_numeric(ranking, RANKING_MEASURES).withColumns(whole_numbers)
+
+
 def run_pipeline(
     spark: SparkSession, src: str, dst: str, catalog: Catalog = DEFAULT_CATALOG, single_file: bool = False
 ) -> DataFrame:

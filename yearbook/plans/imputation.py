@@ -18,7 +18,7 @@ from yearbook.operators.impute import (
     with_observed_cells,
 )
 from yearbook.operators.ordering import with_rank
-from yearbook.operators.quantiles import medians, order_statistics
+from yearbook.operators.quantiles import order_statistics
 from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR, INDICATOR_YEAR, PUBLISHED_YEARS, SERIES

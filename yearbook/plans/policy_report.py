@@ -1,5 +1,7 @@
 """A Markdown report per request, written by rule, so that every sentence can be traced to a figure."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from yearbook.operators.catalog import Catalog, label_indicators
 from yearbook.operators.peers import distinct_requests, named_peers, side_by_side, standings
 from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
-from yearbook.schema import INDICATOR, LABEL
-from yearbook.sources.scratch import scratch_path, write_table
+from yearbook.schema import INDICATOR, LABEL, RANK
+from yearbook.sources.scratch import materialize, scratch_path, write_table
 from yearbook.sources.tables import Tables
 
 RECOMMENDATIONS = 3
@@ -181,6 +183,20 @@ def write_reports(requests: DataFrame, ranking: DataFrame, catalog: Catalog, spe
     return requests.join(parts, "request_id", "left").select("request_id", "focus_country", report.alias("report"))
 
 
+def report_on(ranking: DataFrame, focus: str, peers: Sequence[str], lower_is_better: Sequence[str] = ()) -> str:
+    """The report on one country, from a published ranking. More is better, except for the codes given."""
+    label = F.coalesce(F.max(LABEL), "indicator_code").alias(LABEL)
+    indicators = materialize(ranking.groupBy(*INDICATOR).agg(F.count(RANK).alias("ranked"), label))
+    specs = indicators.withColumn("higher_is_better", ~F.col("indicator_code").isin(*lower_is_better))
+    named = lookup(ranking.where(F.col("country_name").isin(focus, *peers)), indicators, INDICATOR).drop(LABEL)
+    request = ranking.sparkSession.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(focus).alias("focus_country"),
+        F.lit(list(peers)).cast("array<string>").alias("peer_countries"),
+    )
+    return write_reports(request, named, indicators, specs).first().report
+
+
 @job
 def policy_report_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a Markdown report per request: standing against peers, trends and three recommendations."""

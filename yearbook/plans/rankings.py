@@ -12,7 +12,17 @@ from yearbook.operators.ordering import with_rank, with_share_at_most
 from yearbook.operators.quantiles import medians
 from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
-from yearbook.schema import CELL, FIRST_VALUE, FIRST_YEAR, GROWTH, INDICATOR, INDICATOR_YEAR, LAST_VALUE, LAST_YEAR, SERIES
+from yearbook.schema import (
+    CELL,
+    FIRST_VALUE,
+    FIRST_YEAR,
+    GROWTH,
+    INDICATOR,
+    INDICATOR_YEAR,
+    LAST_VALUE,
+    LAST_YEAR,
+    SERIES,
+)
 from yearbook.sources.tables import Tables
 
 
@@ -73,16 +83,38 @@ def rank_within_regions(panel: DataFrame, profiles: DataFrame) -> DataFrame:
     return ranked.select(*SERIES, "region_name", "growth_percent", "global_rank", "region_rank", "region_median")
 
 
+def _with_level_ranks(panel: DataFrame, specs: DataFrame) -> DataFrame:
+    cells = lookup(finite_cells(panel), specs.select(*INDICATOR, "higher_is_better"), INDICATOR, "left")
+    return with_rank(cells, INDICATOR_YEAR, _merit(F.col("value")), "level_rank", count="countries")
+
+
 def rank_levels(panel: DataFrame, specs: DataFrame) -> DataFrame:
     """Rank each year's values, best first, with the places gained since the calendar year before."""
-    cells = lookup(finite_cells(panel), specs.select(*INDICATOR, "higher_is_better"), INDICATOR, "left")
-    ranked = with_rank(cells, INDICATOR_YEAR, _merit(F.col("value")), "level_rank", count="countries")
+    ranked = _with_level_ranks(panel, specs)
     in_time = Window.partitionBy(*SERIES).orderBy("year")
     follows_on = F.lag("year").over(in_time) + 1 == F.col("year")
     gained = F.when(follows_on, F.lag("level_rank").over(in_time) - F.col("level_rank"))
     return ranked.select(*CELL, "value", "level_rank", "countries", gained.alias("places_gained"))
 
 
+def measure_mobility(panel: DataFrame, specs: DataFrame, years: int = 10, tiers: int = 5) -> DataFrame:
+    """Per indicator, how often countries in one tier of the league table were in another `years` later.
+
+    Tier 1 is the best. `share` is the part of the starting tier's `moves` that ended in this tier.
+    """
+    tier = F.floor((F.col("level_rank") - 1) * tiers / F.col("countries")) + 1
+    later = Window.partitionBy(*SERIES).orderBy("year").rangeBetween(years, years)
+    moves = (
+        _with_level_ranks(panel, specs)
+        .select(*CELL, tier.alias("from_tier"))
+        .withColumn("to_tier", F.max("from_tier").over(later))
+        .dropna(subset="to_tier")
+        .groupBy(*INDICATOR, "from_tier", "to_tier")
+        .agg(F.count("*").alias("moves"))
+    )
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy(*INDICATOR, "from_tier")))
+
+
 def score_countries(panel: DataFrame, catalog: Catalog, specs: DataFrame) -> DataFrame:
     """Average each country's standing, in level and in progress, over the indicators that have a direction.
 
@@ -152,6 +184,13 @@ def yearly_level_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_levels(tables.panel, tables.specs)
 
 
+@job
+def league_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often countries moved between fifths of each league table within ten years."""
+    tables = Tables(spark, data_dir)
+    return measure_mobility(tables.panel, tables.specs)
+
+
 @job
 def country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each country across the catalog: how it stands now and how much it has improved."""

@@ -62,6 +62,15 @@ YEARLY_LEVEL_RANKS = sql.statement(
         USING ({sql.CELL})""",
 )
 
+LEAGUE_MOBILITY = sql.statement(
+    f"tiers AS (SELECT *, (level_rank - 1) * 5 // countries + 1 AS tier FROM ({YEARLY_LEVEL_RANKS}))",
+    """SELECT a.indicator_code, a.tier AS from_tier, b.tier AS to_tier, count(*) AS moves,
+        count(*) / sum(count(*)) OVER (PARTITION BY a.indicator_code, a.tier) AS share
+    FROM tiers a JOIN tiers b
+        ON a.country_name = b.country_name AND a.indicator_code = b.indicator_code AND a.year + 10 = b.year
+    GROUP BY 1, 2, 3""",
+)
+
 COUNTRY_SCORECARD = sql.statement(
     sql.STANDINGS,
     """scores AS (

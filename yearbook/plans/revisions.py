@@ -131,6 +131,26 @@ def version_history(panel: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def measure_revisions(panel: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per indicator, how the winning revisions differ from the panel's values.
+
+    The means cover the cells that have a value before and after. `relative_revision` is the mean absolute
+    revision as a share of their mean absolute value before.
+    """
+    new, old = F.col("value"), F.col("stored_value")
+    cells = with_stored_value(latest_states(valid_revisions(feed)), panel)
+    return cells.groupBy(*INDICATOR).agg(
+        F.count("*").alias("revised_cells"),
+        F.count_if(old.isNull() & new.isNotNull()).alias("values_added"),
+        F.count_if(old.isNotNull() & new.isNull()).alias("values_removed"),
+        F.count_if(new > old).alias("values_raised"),
+        F.count_if(new < old).alias("values_lowered"),
+        F.avg(new - old).alias("mean_revision"),
+        F.avg(F.abs(new - old)).alias("mean_absolute_revision"),
+        F.try_divide(F.sum(F.abs(new - old)), F.sum(F.when(new.isNotNull(), F.abs(old)))).alias("relative_revision"),
+    )
+
+
 def rank_vintages(
     panel: DataFrame, feed: DataFrame, catalog: Catalog, quarters: Sequence[datetime.date] | None = None
 ) -> DataFrame:
@@ -202,6 +222,13 @@ def cell_version_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(history, output_dir or scratch_path(spark, "history"))
 
 
+@job
+def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per indicator how far and in which direction published values get revised, as a guide to trust."""
+    tables = Tables(spark, data_dir)
+    return measure_revisions(tables.panel, tables.revisions)
+
+
 @job
 def ranking_by_vintage(
     spark: SparkSession,

@@ -39,3 +39,18 @@ vintages AS (
     FROM known WHERE value IS NOT NULL GROUP BY 1, 2, 3)""",
     f"SELECT *, {sql.rank('growth_percent', 'quarter_start, indicator_code')} AS growth_rank FROM vintages",
 )
+
+REVISION_BIAS = sql.statement(
+    sql.OBSERVED,
+    sql.REVISIONS,
+    f"""changes AS (
+    SELECT indicator_code, winners.value AS revised, observed.value AS published
+    FROM winners LEFT JOIN observed USING ({sql.CELL}))""",
+    """SELECT indicator_code, count(*) AS revised_cells,
+        count(*) FILTER (published IS NULL AND revised IS NOT NULL) AS values_added,
+        count(*) FILTER (published IS NOT NULL AND revised IS NULL) AS values_removed,
+        count(*) FILTER (revised > published) AS values_raised, count(*) FILTER (revised < published) AS values_lowered,
+        avg(revised - published) AS mean_revision, avg(abs(revised - published)) AS mean_absolute_revision,
+        sum(abs(revised - published)) / nullif(sum(abs(published)) FILTER (revised IS NOT NULL), 0) AS relative_revision
+    FROM changes GROUP BY 1""",
+)

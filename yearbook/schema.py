@@ -33,7 +33,8 @@ CHANGE = "crescimento_absoluto"
 GROWTH = "crescimento_percentual"
 LABEL = "indicador_amigavel"
 RANK = "ranking_crescimento"
-RANKING_COLUMNS = [*SERIES, FIRST_YEAR, LAST_YEAR, FIRST_VALUE, LAST_VALUE, CHANGE, GROWTH, LABEL, RANK]
+RANKING_MEASURES = [FIRST_VALUE, LAST_VALUE, CHANGE, GROWTH]
+RANKING_COLUMNS = [*SERIES, FIRST_YEAR, LAST_YEAR, *RANKING_MEASURES, LABEL, RANK]
 
 # Added by the CSV reader: sorts rows the way they stood in the files.
 INPUT_ORDER = "_input_order"

@@ -9,9 +9,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The default of 100 compiled classes is too few for the jobs that loop.
+    # Let loops and the batches of a stream reuse their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Describing every adaptive plan in full, and every expression's Python call site, slows short jobs down.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

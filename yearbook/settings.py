@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole number in the session's configuration."""
+
     key: str
     default: int
 

@@ -53,13 +53,16 @@ class BatchTable:
         return reader.parquet(*map(storage.literal, folders))
 
     def next_number(self) -> int:
+        """The number that follows all committed ones."""
         snapshot, batches = self._live()
         return max(snapshot + batches, default=-1) + 1
 
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return self.next_number() > 0
 
     def append(self, number: int, rows: DataFrame) -> None:
+        """Add `rows` as the batch `number`, unless that has been committed before."""
         self._write("batch", number, rows)
         if self.merge and len(self._live()[1]) >= self.compact_after:
             self.compact()
@@ -69,15 +72,19 @@ class BatchTable:
         self._write("snapshot", number, rows)
 
     def compact(self) -> None:
+        """Store the present content as a snapshot, so that reads need none of the earlier folders."""
         self.replace(self.next_number() - 1, self.read())
 
     def read_batch(self, number: int) -> DataFrame:
+        """The rows that were appended under `number`."""
         return self._scan([self._folder("batch", number)])
 
     def read_snapshot(self, number: int) -> DataFrame:
+        """The whole content that was stored under `number`."""
         return self._scan([self._folder("snapshot", number)])
 
     def read(self) -> DataFrame:
+        """The committed content as of now; later writes do not change what this returns."""
         snapshot, batches = self._live()
         if not snapshot and not batches:
             raise FileNotFoundError(f"Nothing has been committed to {self.path} yet")

@@ -11,11 +11,13 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
 def require_input(spark: SparkSession, path: str) -> None:
+    """Fail, naming the path, if there is nothing to read."""
     if not exists(spark, path):
         raise FileNotFoundError(f"Input path does not exist: {path}")
 
@@ -28,6 +30,7 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
@@ -44,6 +47,7 @@ def literal(path: str) -> str:
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
 

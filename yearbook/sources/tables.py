@@ -66,6 +66,7 @@ class Tables:
         self.data_dir = data_dir
 
     def stored(self, name: str) -> DataFrame:
+        """A table exactly as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     @cached_property
@@ -110,4 +111,5 @@ class Tables:
 
     @cached_property
     def catalog(self) -> Catalog:
+        """The indicators that are chosen for reports, with their labels."""
         return inline_catalog(self.stored("indicator_catalog"))

@@ -55,6 +55,7 @@ class FeedJob(ABC):
         self.checkpoint = f"{store}/checkpoint"
 
     def table(self, name: str, merge: Merge | None = None) -> BatchTable:
+        """One of the job's tables, in its store."""
         return BatchTable(self.spark, f"{self.store}/{name}", merge)
 
     @abstractmethod
