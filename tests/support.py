@@ -147,7 +147,8 @@ def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
 
 def _in_order(table: pa.Table) -> pa.Table:
     doubles_last = sorted(table.column_names, key=lambda name: table[name].type == pa.float64())
-    return duckdb.from_arrow(table).order(", ".join(f'"{name}"' for name in doubles_last)).to_arrow_table()
+    with duckdb.connect() as connection:
+        return connection.from_arrow(table).order(", ".join(f'"{name}"' for name in doubles_last)).to_arrow_table()
 
 
 def assert_matches_sql(rows: DataFrame | pa.Table, query: str, data_dir: str) -> None:

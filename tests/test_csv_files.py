@@ -92,6 +92,14 @@ def test_written_text_and_numbers_survive(spark, tmp_path):
     assert [(text or None, float(value) if value else None) for text, value in records] == rows
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_other_files_are_never_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        sink_csv(spark.range(3), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_single_sorted_file_replaces_the_old_output(spark, tmp_path):
     sink_csv(spark.range(50), str(tmp_path))
     sink_csv(spark.range(3).selectExpr("id", "nullif(id, 1) AS copy").orderBy(F.desc("id")), str(tmp_path), True, True)

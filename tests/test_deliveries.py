@@ -88,6 +88,14 @@ def test_a_later_run_adds_earlier_named_files_and_then_rests(spark, inbox, tmp_p
     assert statuses == list(zip(FILES, ["loaded", "loaded", "refused"]))
 
 
+def test_a_long_inbox_is_loaded_in_batches(spark, inbox, tmp_path):
+    deliver(inbox, *FILES)
+    loader = DeliveryLoader(spark, str(tmp_path / "store"))
+    loader.run(str(inbox), files_per_batch=2)
+    assert [loader.ledger.read_batch(number).count() for number in range(loader.ledger.next_number())] == [2, 1]
+    assert sorted(rows_of(loader.read())) == LOADED
+
+
 @pytest.mark.parametrize("table", ["claims", "observations", "set_aside", "ledger"])
 def test_a_stopped_load_is_finished_without_reading_loaded_files(spark, inbox, tmp_path, table):
     store = str(tmp_path / "store")

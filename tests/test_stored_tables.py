@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -13,7 +14,7 @@ from yearbook.plans import quality, reports, revisions
 from yearbook.plans.revisions_sql import RANKING_REFRESH, REVISION_MERGE
 from yearbook.schema import CELL
 from yearbook.sources.batch_table import BatchTable
-from yearbook.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from yearbook.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_step
 from yearbook.sources.tables import Tables
 
 
@@ -34,6 +35,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert urlparse(shared).path in materialize(spark.range(3)).inputFiles()[0]
 
 
+def test_a_step_frees_its_own_intermediate_results_only(spark):
+    before = materialize(spark.range(3))
+    with scratch_step(spark):
+        inside = Path(urlparse(materialize(before).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.exists()
+    assert materialize(before).count() == 3
+
+
 def test_a_cluster_must_name_a_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

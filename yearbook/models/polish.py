@@ -10,7 +10,7 @@ from yearbook.operators.quantiles import medians
 from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR, INDICATOR_YEAR, SERIES
-from yearbook.sources.scratch import materialize
+from yearbook.sources.scratch import materialize, scratch_path, scratch_step, write_table
 from yearbook.sources.tables import Tables
 
 
@@ -26,11 +26,14 @@ def _with_country_effects(series: DataFrame, year_effects: DataFrame | None) ->
 
 
 def _year_effects(countries: DataFrame) -> DataFrame:
+    """One row per indicator, with the median residual of each year in the map `by_year`."""
     cells = countries.select(*INDICATOR, "country_effect", F.inline("cells"))
-    residuals = reusable(cells.select(*INDICATOR_YEAR, (F.col("value") - F.col("country_effect")).alias("residual")))
-    effects = medians(residuals, INDICATOR_YEAR, "residual", "effect")
-    by_year = F.map_from_entries(F.collect_list(F.struct("year", "effect")))
-    return materialize(effects.groupBy(*INDICATOR).agg(by_year.alias("by_year")))
+    residuals = cells.select(*INDICATOR_YEAR, (F.col("value") - F.col("country_effect")).alias("residual"))
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "effect"))).alias("by_year")
+    path = scratch_path(countries.sparkSession, "year-effects")
+    with scratch_step(countries.sparkSession):
+        effects = medians(reusable(residuals), INDICATOR_YEAR, "residual", "effect")
+        return write_table(effects.groupBy(*INDICATOR).agg(by_year), path)
 
 
 def polish_gaps(panel: DataFrame, sweeps: int = 10) -> DataFrame:

@@ -14,7 +14,7 @@ from yearbook.sources import storage
 from yearbook.sources.batch_table import BatchTable
 from yearbook.sources.deliveries import FILE_ORDER, Deliveries
 from yearbook.sources.lines import list_files, write_lines
-from yearbook.sources.scratch import scratch_path, write_table
+from yearbook.sources.scratch import scratch_path, scratch_step, write_table
 from yearbook.sources.tables import Tables
 
 
@@ -45,7 +45,7 @@ def _first_per_cell(observations: DataFrame) -> DataFrame:
 class DeliveryLoader:
     """Loads an inbox into a table of each cell's first observation, over any number of runs.
 
-    A run claims its files in writing, loads them, and enters them in the ledger last. The next run after a
+    Each batch of files is claimed in writing, loaded, and entered in the ledger last. The next run after a
     stop finds a claim without a ledger entry and finishes it. Files must be complete when they appear.
     """
 
@@ -57,26 +57,33 @@ class DeliveryLoader:
         self.set_aside = BatchTable(spark, f"{store}/set_aside")
         self.ledger = BatchTable(spark, f"{store}/ledger")
 
-    def run(self, inbox: str) -> None:
-        """Load whatever has not been loaded yet. Without new files, nothing is written."""
+    def run(self, inbox: str, files_per_batch: int = 10_000) -> None:
+        """Load whatever has not been loaded yet, a batch at a time. Without new files, nothing is written."""
         storage.require_apart(self.spark, inbox, self.store)
-        new_files = list_files(self.spark, inbox)
-        number = self.claims.next_number()
-        for unfinished in range(self.ledger.next_number(), number):
+        files = list_files(self.spark, inbox)
+        for unfinished in range(self.ledger.next_number(), self.claims.next_number()):
             self._load(unfinished)
-        if number:
-            new_files = new_files.join(self.claims.read(), "file_name", "left_anti")
-        if not new_files.isEmpty():
-            self.claims.append(number, new_files)
+
+        waiting = self._unclaimed(files).select("file_name").distinct().count()
+        for left in range(waiting, 0, -files_per_batch):
+            batch, number = self._unclaimed(files), self.claims.next_number()
+            if left > files_per_batch:
+                first_names = batch.select("file_name").distinct().orderBy("file_name").limit(files_per_batch)
+                batch = batch.join(first_names, "file_name")
+            self.claims.append(number, batch)
             self._load(number)
 
+    def _unclaimed(self, files: DataFrame) -> DataFrame:
+        return files.join(self.claims.read(), "file_name", "left_anti") if self.claims.exists() else files
+
     def _load(self, number: int) -> None:
         paths = [row.path for row in self.claims.read_batch(number).select("path").collect()]
-        deliveries = Deliveries.in_files(self.spark, paths)
-        self.observations.append(number, _first_per_cell(typed_observations(deliveries.observations())))
-        self.set_aside.append(number, deliveries.set_aside())
         status = F.when(F.col("refusal").isNull(), "loaded").otherwise("refused")
-        self.ledger.append(number, deliveries.headers.select("file_name", status.alias("status"), "refusal"))
+        with scratch_step(self.spark):
+            deliveries = Deliveries.in_files(self.spark, paths)
+            self.observations.append(number, _first_per_cell(typed_observations(deliveries.observations())))
+            self.set_aside.append(number, deliveries.set_aside())
+            self.ledger.append(number, deliveries.headers.select("file_name", status.alias("status"), "refusal"))
 
     def read(self) -> DataFrame:
         """One row per cell: its first observation by file name, line and column, and where that stands."""

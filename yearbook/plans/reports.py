@@ -11,6 +11,7 @@ from yearbook.operators.growth import series_growth
 from yearbook.operators.peers import distinct_requests, side_by_side, standings
 from yearbook.operators.sizing import reusable
 from yearbook.schema import RANKING_COLUMNS
+from yearbook.sources import storage
 from yearbook.sources.scratch import materialize, scratch_path
 from yearbook.sources.tables import Tables
 
@@ -44,6 +45,14 @@ def brief_requests(requests: DataFrame, ranking: DataFrame) -> DataFrame:
     return briefs.withColumns({name: F.coalesce(name, F.array()) for name in ("stagnant", "accelerated")})
 
 
+def publish_briefs(briefs: DataFrame, path: str) -> DataFrame:
+    """Replace `path` with one JSON record per brief, nulls included, and return the briefs."""
+    storage.require_replaceable(briefs.sparkSession, path)
+    briefs = materialize(briefs)
+    briefs.write.mode("overwrite").json(path, ignoreNullFields=False)
+    return briefs
+
+
 @job
 def ranking_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten rows of the catalog's sorted ranking, for a check by eye."""
@@ -67,6 +76,5 @@ def ranking_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_briefs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the facts for every requested country report, as one JSON record per request."""
     tables = Tables(spark, data_dir)
-    briefs = materialize(brief_requests(tables.requests, standings(tables.panel, tables.catalog)))
-    briefs.write.mode("overwrite").json(output_dir or scratch_path(spark, "briefs"), ignoreNullFields=False)
-    return briefs
+    briefs = brief_requests(tables.requests, standings(tables.panel, tables.catalog))
+    return publish_briefs(briefs, output_dir or scratch_path(spark, "briefs"))

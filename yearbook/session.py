@@ -1,4 +1,4 @@
-"""A Spark session set up for the jobs. Any other session works too; the library never changes one."""
+"""A Spark session set up for the jobs. Any other session gives the same results."""
 
 from collections.abc import Mapping
 

@@ -112,6 +112,7 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = False, bom: bool = Fa
     The parts, in name order, keep the order of a sorted `df`. `single_file` sends all rows through one task
     and is meant for reports. `bom` starts each part with a byte-order mark, for spreadsheets.
     """
+    storage.require_replaceable(df.sparkSession, path)
     if bom:
         df = df.toDF(BYTE_ORDER_MARK + df.columns[0], *df.columns[1:])
     if single_file:

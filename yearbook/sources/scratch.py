@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,7 @@ from yearbook.sources import storage
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,17 +26,33 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that all executors can reach and that lasts until the application ends."""
+def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
         _run_folders[run] = storage.make_temporary_folder(spark, shared)
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that all executors can reach. It lasts until the application or the `scratch_step` ends."""
+    return f"{_step_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of a block when it ends, so that those of a loop or stream do not pile up."""
+    with storage.temporary_folder(spark, _run_folder(spark)) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `df` and return a scan of what was written."""
+    storage.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(storage.literal(path))
 
@@ -46,5 +66,5 @@ def checkpoint_in_order(df: DataFrame) -> DataFrame:
     """Like `materialize`, for results whose partitions and row order must stay as they are."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
     return df.checkpoint()

@@ -1,9 +1,14 @@
 """The few file-system calls that the jobs need. They go through Hadoop, so any store Spark reads will do."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What Spark's writers leave in an output folder, also if they are stopped: parts, markers and checksums.
+_WRITTEN_BY_SPARK = "{part-*,_*,.*.crc,.spark-staging-*}"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +34,15 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"The paths {source} and {target} must not contain one another")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier output, since writing there would destroy it."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        _, earlier_output = _resolve(spark, f"{literal(path)}/{_WRITTEN_BY_SPARK}")
+        if len(file_system.listStatus(location)) > len(file_system.globStatus(earlier_output)):
+            raise FileExistsError(f"{path} holds other files than an earlier output, so it is not replaced")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _resolve(spark, path)
@@ -59,3 +73,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in `parent`. That folder alone is removed when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

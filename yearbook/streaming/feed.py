@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yearbook.operators.sizing import source_bytes
 from yearbook.sources import storage
 from yearbook.sources.batch_table import BatchTable, Merge
-from yearbook.sources.scratch import scratch_path, write_table
+from yearbook.sources.scratch import scratch_path, scratch_step, write_table
 from yearbook.sources.tables import SCHEMAS, Tables
 
 _REPLAY_FILE_BYTES = 128 * 1024 * 1024
@@ -75,7 +75,8 @@ class FeedJob(ABC):
         batch.persist()
         try:
             batch.count()
-            self.handle(batch, number)
+            with scratch_step(self.spark):
+                self.handle(batch, number)
         finally:
             batch.unpersist()
 
@@ -106,5 +107,7 @@ class FeedJob(ABC):
         files = max(source_bytes(archive) / _REPLAY_FILE_BYTES, self.spark.sparkContext.defaultParallelism)
         files_per_batch = math.ceil(files / batches)
         feed_dir = scratch_path(self.spark, "feed")
-        write_table(archive.repartitionByRange(batches * files_per_batch, self.arrival), feed_dir)
+        # The row index lets the many copies of one row, which share their time of arrival, fill several files.
+        in_order = archive.repartitionByRange(batches * files_per_batch, self.arrival, "_metadata.row_index")
+        write_table(in_order.select(*archive.columns), feed_dir)
         return self.catch_up(feed_dir, files_per_batch)
