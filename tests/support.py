@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from yearbook.settings import SLICE_ROWS, SMALL_BYTES
+from yearbook.settings import SLICE_ROWS, SLICE_VALUES, SMALL_BYTES
 from yearbook.sources import storage
 from yearbook.sources.tables import SCHEMAS
 
@@ -75,9 +75,8 @@ def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[Non
 
 def as_if_large(spark: SparkSession, slice_rows: int = 6):
     """Make every operator take its path for large data: nothing is small, and a few rows are a hot group."""
-    return configured(
-        spark, {SMALL_BYTES.key: -1, SLICE_ROWS.key: slice_rows, "spark.sql.autoBroadcastJoinThreshold": -1}
-    )
+    sizes = {SMALL_BYTES.key: -1, SLICE_ROWS.key: slice_rows, SLICE_VALUES.key: slice_rows}
+    return configured(spark, {**sizes, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @contextmanager

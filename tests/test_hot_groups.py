@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_if_large, assert_same_rows, frame, rows_of
+from yearbook.operators import skew
 from yearbook.operators.components import connected_components
 from yearbook.operators.impute import impute_series_median
 from yearbook.operators.neighbours import nearest_neighbours
@@ -121,6 +122,17 @@ def test_no_window_gets_much_of_a_hot_group(spark, score):
         assert sizes.agg(F.max("size")).first()[0] < 1500
 
 
+def test_results_stay_whole_when_there_are_more_hot_groups_than_slices(spark, rows, scores, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SLICES", 2)
+    table = frame(spark, rows, SCHEMA)
+    expected = {team: statistics.median(values) for team, values in scores.items() if values}
+    with as_if_large(spark):
+        by_team = medians(table, ["team"], "score", "median")
+        assert dict(rows_of(by_team)) == expected
+        joined = sorted(rows_of(lookup(table, by_team, ["team"]), "id", "median"))
+    assert joined == [(number, expected[team]) for number, team, _ in rows if team and team in expected]
+
+
 def test_data_of_unknown_size_is_not_small(spark):
     known = frame(spark, [(1, "a", 1.0)], SCHEMA)
     unknown = spark.createDataFrame(spark.sparkContext.emptyRDD(), SCHEMA)

@@ -4,14 +4,14 @@ import pytest
 
 from tests.support import assert_same_rows, configured, frame, read_csv_parts, rows_of, run_sql, sql_of, tuples
 from yearbook.operators import catalog as catalogs
-from yearbook.operators.clean import clean_panel, drop_empty_rows
+from yearbook.operators.clean import clean_panel, drop_empty_rows, typed_observations
 from yearbook.operators.growth import growth_ranking
-from yearbook.operators.impute import finite_cells
+from yearbook.operators.impute import drop_unfilled, fill_observations, finite_cells
 from yearbook.operators.peers import compare_to_peers
 from yearbook.operators.reshape import pivot_years, unpivot_years
 from yearbook.plans import exports, rankings, steps
 from yearbook.plans.extracts import load_panel, read_ranking, run_pipeline
-from yearbook.schema import CELL, ID_HEADERS, RANKING_COLUMNS, SERIES
+from yearbook.schema import CELL, ID_COLUMNS, ID_HEADERS, RANKING_COLUMNS, SERIES
 from yearbook.sources.csv_files import scan_csv
 from yearbook.sources.tables import Tables
 
@@ -116,12 +116,31 @@ def test_cleaning_a_clean_panel_changes_nothing(spark, source):
     assert_same_rows(rows_of(clean_panel(panel)), rows_of(panel), tolerance=0)
 
 
+def test_wide_and_long_forms_clean_alike(spark, odd_dir):
+    wide = Tables(spark, odd_dir).wide_extract
+    long = unpivot_years(wide, ["row_id", *ID_COLUMNS])
+    assert_same_rows(*(rows_of(clean_panel(extract, "row_id")) for extract in (wide, long)), tolerance=0)
+
+
+def test_filling_changes_no_observed_value(spark, either_size, odd_dir):
+    observations = typed_observations(Tables(spark, odd_dir).long_extract)
+    observed = rows_of(drop_unfilled(observations), "row_id", "value")
+    assert set(observed) < set(rows_of(fill_observations(observations), "row_id", "value"))
+
+
+def test_cleaning_does_not_depend_on_partitioning(spark, odd_dir):
+    extract = Tables(spark, odd_dir).long_extract
+    assert_same_rows(*(rows_of(clean_panel(extract.repartition(parts), "row_id")) for parts in (1, 7)), tolerance=0)
+
+
 def test_a_catalog_too_long_to_inline_gives_the_same_rows(spark, either_size, odd_dir, monkeypatch):
     tables = Tables(spark, odd_dir)
     expected = rows_of(catalogs.select_indicators(finite_cells(tables.panel), tables.catalog))
     monkeypatch.setattr(catalogs, "MAX_INLINE_CODES", 2)
     joined = catalogs.select_indicators(finite_cells(tables.panel), tables.stored("indicator_catalog"))
     assert_same_rows(rows_of(joined), expected)
+    others = catalogs.without_indicators(finite_cells(tables.panel), tables.stored("indicator_catalog"))
+    assert_same_rows(rows_of(others) + [row[:-1] for row in expected], rows_of(finite_cells(tables.panel)))
 
 
 def test_comparing_one_country_with_peers(spark, source):

@@ -15,6 +15,7 @@ from yearbook.models.gap_model import learned_gap_imputation, predict_gaps
 from yearbook.models.polish import median_polish_imputation
 from yearbook.models.stagnation import predict_stagnation, stagnation_risk
 from yearbook.models.standing import composite_index, similar_countries
+from yearbook.models.trends import find_breaks
 from yearbook.models.uncertainty import rank_uncertainty
 from yearbook.plans import sketches
 from yearbook.plans.steps_sql import TYPED_OBSERVATIONS
@@ -189,6 +190,12 @@ def test_fixed_effects_need_variation_beyond_the_intercepts(spark, twist, slope)
     assert_same_rows(rows_of(fit_fixed_effects(frame(spark, rows), specs)), [("S", "O", 24, 6, slope)])
 
 
+def test_an_outlier_after_a_break_does_not_blur_the_slope_before(spark):
+    values = [0.1 * step for step in range(6)] + [1e15] * 6
+    breaks = find_breaks(frame(spark, [("a", "X", year, value) for year, value in enumerate(values, 2000)]))
+    assert_same_rows(rows_of(breaks), [("a", "X", 2006, 0.1, 0.0)], tolerance=1e-12)
+
+
 @on_tables(rank_uncertainty)
 def test_rank_ranges_agree_with_simulated_rankings(result, data_dir):
     rng, draws = np.random.default_rng(4), 4000

@@ -1,13 +1,13 @@
 """Least-squares lines through series and across countries, from sums that Spark aggregates."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yearbook.functions.measures import varies
 from yearbook.jobs import job
 from yearbook.operators.growth import series_endpoints
 from yearbook.operators.impute import finite_cells
-from yearbook.schema import FIRST_VALUE, FIRST_YEAR, INDICATOR, LAST_VALUE, LAST_YEAR, SERIES
+from yearbook.schema import CELL, FIRST_VALUE, FIRST_YEAR, INDICATOR, LAST_VALUE, LAST_YEAR, SERIES
 from yearbook.sources.tables import Tables
 
 # Splits whose errors differ by less than this share of a series' variation are tied.
@@ -33,51 +33,37 @@ def forecast_trends(panel: DataFrame, horizon: int = 5, min_values: int = 3) ->
     return trends.where(F.col("observations") >= min_values)
 
 
-def _line(sums: dict[str, Column]) -> tuple[Column, Column]:
-    """The slope and the sum of squared residuals of the line through points with these sums."""
-
-    def centred(a: str, b: str) -> Column:
-        return sums[a + b] - F.try_divide(sums[a] * sums[b], sums["n"])
-
-    slope = F.try_divide(centred("x", "y"), centred("x", "x"))
-    return slope, centred("y", "y") - slope * centred("x", "y")
+def _line(run: WindowSpec) -> Column:
+    """The line through a window of points: their number `size`, its `slope` and its summed squared `error`."""
+    size, covariance = F.count("*").over(run), F.covar_pop("value", "year").over(run)
+    slope = F.try_divide(covariance, F.var_pop("year").over(run))
+    error = size * (F.var_pop("value").over(run) - slope * covariance)
+    return F.struct(size.alias("size"), slope.alias("slope"), error.alias("error"))
 
 
 def find_breaks(panel: DataFrame, min_run: int = 5) -> DataFrame:
     """The year that best cuts each series into two lines of at least `min_run` values; ties go early.
 
-    Running sums give both lines of every possible cut in one pass. Centring keeps those sums accurate.
+    Running moments from either end give both lines of every possible cut, and an outlier blurs only its own.
     """
     whole = Window.partitionBy(*SERIES)
-    before = whole.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    points = finite_cells(panel).select(
-        *SERIES,
-        "year",
-        (F.col("year") - F.avg("year").over(whole)).alias("x"),
-        (F.col("value") - F.avg("value").over(whole)).alias("y"),
-        (F.min("value").over(whole) < F.max("value").over(whole)).alias("varies"),
+    cuts = finite_cells(panel).select(
+        *CELL,
+        _line(whole.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)).alias("early"),
+        _line(whole.orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, 0)).alias("late"),
+        F.var_pop("value").over(whole).alias("variance"),
     )
-    x, y = F.col("x"), F.col("y")
-    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
-    summed = points.where("varies").select(
-        *SERIES,
-        "year",
-        *(F.sum(term).over(before).alias(f"before_{name}") for name, term in terms.items()),
-        *(F.sum(term).over(whole).alias(f"all_{name}") for name, term in terms.items()),
-    )
-
-    early = {name: F.col(f"before_{name}") for name in terms}
-    late = {name: F.col(f"all_{name}") - early[name] for name in terms}
-    (slope_before, early_error), (slope_after, late_error) = _line(early), _line(late)
-    cuts = summed.where((early["n"] >= min_run) & (late["n"] >= min_run)).withColumn("error", early_error + late_error)
-    cuts = cuts.withColumn("excess", F.col("error") - F.min("error").over(whole))
+    error = F.col("early.error") + F.col("late.error")
+    variation = F.col("variance") * (F.col("early.size") + F.col("late.size"))
     return (
-        cuts.where(F.col("excess") < SPLIT_TOLERANCE * F.col("all_yy"))
+        cuts.where((F.least("early.size", "late.size") >= min_run) & (F.col("variance") > 0))
+        .withColumn("excess", error - F.min(error).over(whole))
+        .where(F.col("excess") < SPLIT_TOLERANCE * variation)
         .groupBy(*SERIES)
         .agg(
             F.min("year").alias("break_year"),
-            F.min_by(slope_before, "year").alias("slope_before"),
-            F.min_by(slope_after, "year").alias("slope_after"),
+            F.min_by("early.slope", "year").alias("slope_before"),
+            F.min_by("late.slope", "year").alias("slope_after"),
         )
     )
 

@@ -1,7 +1,7 @@
 """Exact medians and quantiles of groups of any size.
 
-A large group is never sorted. Its slices are counted, and only those that hold a wanted position are
-shuffled.
+A group that is known to be short is shuffled as an array of bare values. Of a large group, the slices are
+counted, and only those that hold a wanted position are shuffled, to a sort that can spill to disk.
 """
 
 import operator
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.measures import midpoint, nan_to_null
 from yearbook.operators.skew import IS_CUT, KEY, SLICE, Slices
+from yearbook.settings import SLICE_VALUES
 
 # Turns a group's size into a position, counted from 0, among its ascending values.
 Position = Callable[[Column], Column]
@@ -26,39 +27,42 @@ def order_statistics(df: DataFrame, by: Sequence[str], value: str, positions: Ma
     Large input is read several times; pass costly ones through `reusable` first.
     """
     values = df.select(*by, value).where(F.col(value).isNotNull())
-    slices = Slices(values, by, F.col(value))
-    if slices.any_cut:
-        return _pick_from_slices(slices, positions)
-    groups = values.groupBy(*by).agg(F.count("*").alias("size"), F.sort_array(F.collect_list(value)).alias("_values"))
+    longest_array = SLICE_VALUES.get(df.sparkSession)
+    slices = Slices(values, by, F.col(value), longest_array)
+    if slices.slice_rows > longest_array:
+        return _pick_by_sorting(slices, positions, groups=F.lit(True))
+    picked = _pick_from_arrays(slices.rows.where(~F.col(IS_CUT)), by, positions)
+    return picked.unionByName(_pick_by_sorting(slices, positions, groups=F.col(IS_CUT))) if slices.any_cut else picked
+
+
+def _pick_from_arrays(rows: DataFrame, by: Sequence[str], positions: Mapping[str, Position]) -> DataFrame:
+    groups = rows.groupBy(*by).agg(F.count("*").alias("size"), F.sort_array(F.collect_list(KEY)).alias("_values"))
     picks = [F.get("_values", at(F.col("size")).cast("int")).alias(name) for name, at in positions.items()]
     return groups.select(*by, "size", *picks)
 
 
-def _pick_from_slices(slices: Slices, positions: Mapping[str, Position]) -> DataFrame:
-    start, end, size = F.col("_start"), F.col("_end"), F.col("size")
+def _pick_by_sorting(slices: Slices, positions: Mapping[str, Position], groups: Column) -> DataFrame:
     rows = slices.carry(
         _start=F.zeroifnull(F.sum(F.count("*")).over(slices.earlier)),
         _end=F.sum(F.count("*")).over(slices.across),
-        size=F.sum(F.count("*")).over(slices.all),
+        _size=F.sum(F.count("*")).over(slices.all),
     )
-    holds = {name: at(size).between(start, end - 1) for name, at in positions.items()}
-    # A slice of equal values may be of any size, so one of them stands for all.
-    parts = (
-        rows.where(~F.col(IS_CUT) | reduce(operator.or_, holds.values()))
-        .groupBy(*slices.by, SLICE)
-        .agg(
-            F.zeroifnull(F.max(start)).alias("_start"),
-            F.coalesce(F.max(end), F.count("*")).alias("_end"),
-            F.coalesce(F.max(size), F.count("*")).alias("size"),
-            F.max(F.when(slices.has_equal_keys, F.col(KEY))).alias("_equal"),
-            F.sort_array(F.collect_list(F.when(~slices.has_equal_keys, F.col(KEY)))).alias("_values"),
-        )
+    holds_position = (at(F.col("_size")).between(F.col("_start"), F.col("_end") - 1) for at in positions.values())
+    wanted = rows.where(groups & reduce(operator.or_, holds_position, ~F.col(IS_CUT)))
+    # Equal values are counted first, since a slice of them may be of any size.
+    distinct = wanted.groupBy(*slices.by, SLICE, "_start", "_size", KEY).agg(F.count("*").alias("_copies"))
+
+    so_far = Window.partitionBy(*slices.by, SLICE).orderBy(KEY)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = distinct.select(
+        *slices.by,
+        KEY,
+        (F.zeroifnull("_start") + F.sum("_copies").over(so_far)).alias("_reach"),
+        F.coalesce("_size", F.sum("_copies").over(whole)).alias("size"),
     )
-    picks = [
-        F.max(F.when(holds[name], F.coalesce("_equal", F.get("_values", (at(size) - start).cast("int"))))).alias(name)
-        for name, at in positions.items()
-    ]
-    return parts.groupBy(*slices.by, size).agg(*picks)
+    reach, size = F.col("_reach"), F.col("size")
+    picks = [F.min(F.when(reach > at(size), F.col(KEY))).alias(name) for name, at in positions.items()]
+    return placed.groupBy(*slices.by, size).agg(*picks)
 
 
 def quantiles(df: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:

@@ -28,23 +28,10 @@ SLICE = "_slice"
 _SALT = "_salt"
 
 
-class _Sample(NamedTuple):
-    rows: DataFrame
-    rows_per_slice: int
-    slices: int
-
-
-def _sample(df: DataFrame) -> _Sample | None:
-    """A few rows for each slice's worth of `df`, or None if all of `df` fits one slice."""
-    if is_small(df):
-        return None
-    total = df.count()
-    slice_rows = max(SLICE_ROWS.get(df.sparkSession), math.ceil(total / MAX_SLICES))
-    if total <= slice_rows:
-        return None
-    rows_per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    rows = df.sample(rows_per_slice / slice_rows, seed=0)
-    return _Sample(rows, rows_per_slice, math.ceil(total / slice_rows))
+def _sample(df: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
+    """A sample of `df`, and how many of its rows stand for one slice."""
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    return df.sample(per_slice / slice_rows, seed=0), per_slice
 
 
 def _salt(df: DataFrame, salts: Column) -> Column:
@@ -55,10 +42,8 @@ def _salt(df: DataFrame, salts: Column) -> Column:
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The most common keys, with a number of `_salts` that leaves about one slice of rows to each salt."""
-    slice_rows = SLICE_ROWS.get(rows.sparkSession)
-    rows_per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*on).sample(rows_per_slice / slice_rows, seed=0)
-    keys = sample.groupBy(F.struct(*on).alias(GROUP)).agg(F.ceil(F.count("*") / rows_per_slice).alias("_salts"))
+    sample, per_slice = _sample(rows.select(*on), SLICE_ROWS.get(rows.sparkSession))
+    keys = sample.groupBy(F.struct(*on).alias(GROUP)).agg(F.ceil(F.count("*") / per_slice).alias("_salts"))
     return materialize(keys.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SLICES))
 
 
@@ -93,6 +78,37 @@ def with_count_below(df: DataFrame, bounds: str, key: str, longest: int, name: s
     return df
 
 
+class _CutPoints(NamedTuple):
+    by_group: DataFrame
+    longest: int
+
+
+def _cut_points(rows: DataFrame, slice_rows: int) -> _CutPoints | None:
+    """The ascending keys, `_cuts`, that lie about a slice apart in each large group; None if no group is large."""
+    sample, per_slice = _sample(rows.select(GROUP, KEY), slice_rows)
+    by_group = materialize(
+        sample.withColumn("_place", F.row_number().over(Window.partitionBy(GROUP).orderBy(KEY)))
+        .where(F.col("_place") % per_slice == 0)
+        .groupBy(GROUP)
+        .agg(F.sort_array(F.collect_set(KEY)).alias("_cuts"))
+    )
+    longest = by_group.agg(F.max(F.size("_cuts"))).first()[0]
+    return None if longest is None else _CutPoints(by_group, longest)
+
+
+def _with_slice_numbers(rows: DataFrame, cuts: _CutPoints) -> DataFrame:
+    """Number the slices in key order: -1 for null keys, then even between cut points and odd on them."""
+    joined = rows.join(F.broadcast(cuts.by_group), GROUP, "left")
+    is_cut, below = F.col("_cuts").isNotNull(), F.col("_below")
+    number = (
+        F.when(is_cut & F.col(KEY).isNull(), -1)
+        .when(F.get("_cuts", below) == F.col(KEY), 2 * below + 1)
+        .otherwise(2 * below)
+    )
+    placed = with_count_below(joined, "_cuts", KEY, cuts.longest, "_below")
+    return placed.withColumns({IS_CUT: is_cut, SLICE: number}).drop("_cuts", "_below")
+
+
 class Slices:
     """The groups of a DataFrame, with the large ones cut into consecutive ranges of a sort key.
 
@@ -103,48 +119,31 @@ class Slices:
     The input is read up to four times; pass costly ones through `reusable` first.
     """
 
-    def __init__(self, df: DataFrame, by: Sequence[str], key: Column):
+    def __init__(self, df: DataFrame, by: Sequence[str], key: Column, slice_rows: int | None = None):
         self.by = list(by)
+        total = 0 if is_small(df) else df.count()
+        self.slice_rows = max(slice_rows or SLICE_ROWS.get(df.sparkSession), math.ceil(total / MAX_SLICES))
+
         # Joins on a struct treat null fields as equal, as grouping does.
-        self.rows = df.withColumns({GROUP: F.struct(*by or [F.lit(0)]), KEY: key})
-        self.any_cut = self._cut(df)
-        if not self.any_cut:
-            self.rows = self.rows.withColumns({IS_CUT: F.lit(False), SLICE: F.lit(0)})
+        rows = df.withColumns({GROUP: F.struct(*by or [F.lit(0)]), KEY: key})
+        cuts = _cut_points(rows, self.slice_rows) if total > self.slice_rows else None
+        self.any_cut = cuts is not None
+        if self.any_cut:
+            salt = _salt(df, F.lit(math.ceil(total / self.slice_rows)))
+            self.rows = _with_slice_numbers(rows, cuts).withColumn(_SALT, F.when(self.has_equal_keys, salt))
+            self.inside = Window.partitionBy(*by, SLICE, _SALT)
+        else:
+            self.rows = rows.withColumns({IS_CUT: F.lit(False), SLICE: F.lit(0)})
+            self.inside = Window.partitionBy(*by)
 
-        self.inside = Window.partitionBy(*by, *([SLICE, _SALT] if self.any_cut else []))
-        self.across = Window.partitionBy(GROUP).orderBy(SLICE)
-        self.earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
         self.all = Window.partitionBy(GROUP)
-        self.has_equal_keys = F.col(SLICE) % 2 != 0
-
-    def _cut(self, df: DataFrame) -> bool:
-        sample = _sample(self.rows.select(GROUP, KEY))
-        if sample is None:
-            return False
-        place = F.row_number().over(Window.partitionBy(GROUP).orderBy(KEY))
-        cuts = materialize(
-            sample.rows.withColumn("_place", place)
-            .where(F.col("_place") % sample.rows_per_slice == 0)
-            .groupBy(GROUP)
-            .agg(F.sort_array(F.collect_set(KEY)).alias("_cuts"))
-        )
-        longest = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        if longest is None:
-            return False
-
-        rows = with_count_below(self.rows.join(F.broadcast(cuts), GROUP, "left"), "_cuts", KEY, longest, "_below")
-        is_cut = F.col("_cuts").isNotNull()
-        number = (
-            F.when(is_cut & F.col(KEY).isNull(), -1)
-            .when(F.get("_cuts", F.col("_below")) == F.col(KEY), 2 * F.col("_below") + 1)
-            .otherwise(2 * F.col("_below"))
-        )
-        self.rows = (
-            rows.withColumns({IS_CUT: is_cut, SLICE: number})
-            .withColumn(_SALT, F.when(F.col(SLICE) % 2 != 0, _salt(df, F.lit(sample.slices))))
-            .drop("_cuts", "_below")
-        )
-        return True
+        self.across = self.all.orderBy(SLICE)
+        self.earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
+
+    @property
+    def has_equal_keys(self) -> Column:
+        """Whether a row's slice is that of a single key."""
+        return F.col(SLICE) % 2 != 0
 
     def carry(self, **summaries: Column) -> DataFrame:
         """The rows, with summaries of their slice added; these are null in groups that were not cut.

@@ -17,7 +17,7 @@ from yearbook.operators.impute import (
     fill_observations,
     track_origin,
 )
-from yearbook.operators.sizing import broadcast_if_small, reusable
+from yearbook.operators.sizing import broadcast_if_small, is_small, reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR, SERIES
 from yearbook.sources.scratch import materialize, scratch_path, write_table
@@ -110,13 +110,16 @@ def with_broken_rules(panel: DataFrame, profiles: DataFrame, specs: DataFrame) -
     register = profiles.selectExpr("country_name", "country_code AS registered_code", "true AS is_registered")
     ranges = specs.selectExpr("indicator_code", "lowest_valid", "highest_valid", "true AS is_documented")
     described = lookup(lookup(panel, register, ["country_name"], "left"), ranges, INDICATOR, "left")
-    broken = F.array_compact(F.array(*(F.when(fails, name) for name, fails in _validation_rules().items())))
-    return described.select(*panel.columns, broken.alias("rules"))
+    outcomes = F.array(*(F.when(fails, name).otherwise("") for name, fails in _validation_rules().items()))
+    return described.select(*panel.columns, F.array_remove(outcomes, "").alias("rules"))
 
 
 def validate_panel(panel: DataFrame, profiles: DataFrame, specs: DataFrame, output_dir: str) -> DataFrame:
     """Split a panel into the tables `valid` and `quarantine`; return the breaches by series and rule."""
-    checked = reusable(with_broken_rules(panel, profiles, specs))
+    checked = with_broken_rules(panel, profiles, specs)
+    if not is_small(profiles):
+        # The register is joined through a shuffle, which the two tables should not each repeat.
+        checked = materialize(checked)
     write_table(checked.where(F.size("rules") == 0).drop("rules"), f"{output_dir}/valid")
     quarantine = write_table(checked.where(F.size("rules") > 0), f"{output_dir}/quarantine")
     breaches = quarantine.withColumn("rule", F.explode("rules"))

@@ -13,6 +13,7 @@ class Setting:
     default: int
 
     def get(self, spark: SparkSession) -> int:
+        """The session's value, or the default."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 
@@ -22,5 +23,8 @@ SMALL_BYTES = Setting("spark.yearbook.smallBytes", 8 * 1024 * 1024)
 # A group with more rows than this is spread over several tasks.
 SLICE_ROWS = Setting("spark.yearbook.sliceRows", 100_000)
 
+# The same for medians and quantiles, which move bare values rather than rows.
+SLICE_VALUES = Setting("spark.yearbook.sliceValues", 1_000_000)
+
 # A CSV file larger than this is read by several tasks.
 CSV_SPLIT_BYTES = Setting("spark.yearbook.csvSplitBytes", 512 * 1024 * 1024)

@@ -14,7 +14,8 @@ from yearbook.sources.batch_table import BatchTable, Merge
 from yearbook.sources.scratch import scratch_path, scratch_step, write_table
 from yearbook.sources.tables import SCHEMAS, Tables
 
-_REPLAY_FILE_BYTES = 128 * 1024 * 1024
+# A replayed batch has a file for each core, as far as these sizes of a file allow.
+_MIN_FILE_BYTES, _MAX_FILE_BYTES = 2**19, 2**27
 
 # A repeat may come at any later time, so the ids seen are never evicted. RocksDB keeps them off the heap.
 _STATE_DEFAULTS = {
@@ -104,8 +105,9 @@ class FeedJob(ABC):
         if storage.exists(self.spark, self.checkpoint):
             raise FileExistsError(f"{self.store} has been fed before, so a backfill could count rows twice")
         archive = tables.stored(self.source)
-        files = max(source_bytes(archive) / _REPLAY_FILE_BYTES, self.spark.sparkContext.defaultParallelism)
-        files_per_batch = math.ceil(files / batches)
+        batch_bytes, cores = source_bytes(archive) / batches, self.spark.sparkContext.defaultParallelism
+        file_bytes = min(max(batch_bytes / cores, _MIN_FILE_BYTES), _MAX_FILE_BYTES)
+        files_per_batch = math.ceil(batch_bytes / file_bytes) or 1
         feed_dir = scratch_path(self.spark, "feed")
         # The row index lets the many copies of one row, which share their time of arrival, fill several files.
         in_order = archive.repartitionByRange(batches * files_per_batch, self.arrival, "_metadata.row_index")
