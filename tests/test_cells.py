@@ -1,4 +1,4 @@
-"""What raw text means, and how numbers are printed."""
+"""What raw text means, and how numbers are printed. The corrupted text is made up for the tests."""
 
 import math
 from decimal import ROUND_HALF_UP, Context, Decimal

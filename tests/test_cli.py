@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line, on made-up figures."""
 
 import shutil
 

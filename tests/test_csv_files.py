@@ -1,4 +1,4 @@
-"""Reading and writing a single CSV extract."""
+"""Reading and writing a single CSV extract. The files, broken ones included, are made up for the tests."""
 
 import csv
 import logging

@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, assert_same_rows, frame, rows_of
+from tests.support import as_if_large, assert_same_rows, configured, frame, rows_of
 from yearbook.operators import skew
 from yearbook.operators.components import connected_components
 from yearbook.operators.impute import impute_series_median
 from yearbook.operators.neighbours import nearest_neighbours
 from yearbook.operators.ordering import with_rank, with_running_min, with_running_sums, with_sequence
 from yearbook.operators.quantiles import medians, quantiles
-from yearbook.operators.sizing import is_small
+from yearbook.operators.sizing import is_small, source_bytes
 from yearbook.operators.skew import Slices, lookup
 from yearbook.sources.scratch import materialize
 
@@ -122,6 +122,21 @@ def test_no_window_gets_much_of_a_hot_group(spark, score):
         assert sizes.agg(F.max("size")).first()[0] < 1500
 
 
+def test_a_join_spreads_identical_copies_of_a_row(spark):
+    copies = spark.range(0, 30_000, 1, 32).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    table = spark.range(-1, 30_000).withColumnRenamed("id", "key")
+    with as_if_large(spark, slice_rows=100), configured(spark, {"spark.sql.adaptive.enabled": False}):
+        tasks = rows_of(lookup(copies, table, ["key"]).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in tasks) == 30_000
+    assert max(count for (count,) in tasks) < 6000
+
+
+def test_sources_count_together_but_each_only_once(spark):
+    first, second = (materialize(spark.range(1000)) for _ in range(2))
+    assert source_bytes(first.join(first, "id")) == source_bytes(first)
+    assert source_bytes(first.union(second)) == source_bytes(first) + source_bytes(second)
+
+
 def test_results_stay_whole_when_there_are_more_hot_groups_than_slices(spark, rows, scores, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 2)
     table = frame(spark, rows, SCHEMA)

@@ -1,4 +1,4 @@
-"""From an extract to the ranking, on cases worked out by hand."""
+"""From an extract to the ranking, on made-up cases that were worked out by hand."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""The written reports."""
+"""The written reports, on made-up figures."""
 
 import re
 

@@ -32,6 +32,11 @@ def growth_between_ends(value: str) -> Column:
     return percent_change(F.min_by(value, year), F.max_by(value, year))
 
 
+def by_year(value: str = "value") -> Column:
+    """Aggregate: a map from year to non-null `value`, for groups that have at most one row per year."""
+    return F.map_from_entries(F.collect_list(F.when(F.col(value).isNotNull(), F.struct("year", value))))
+
+
 def growth_class(percent: Column, flat: float = 1.0, fast: float = 5.0) -> Column:
     """Name a percent growth: within `flat` of zero is stagnant, `fast` or more is accelerated."""
     return (

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.functions.measures import middle_of_sorted
+from yearbook.functions.measures import by_year, middle_of_sorted
 from yearbook.jobs import job
 from yearbook.operators.impute import blank_gaps, finite_cells
 from yearbook.operators.quantiles import medians
-from yearbook.operators.sizing import reusable
+from yearbook.operators.sizing import reusable, task_count
 from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR, INDICATOR_YEAR, SERIES
 from yearbook.sources.scratch import materialize, scratch_path, scratch_step, write_table
@@ -29,11 +29,10 @@ def _year_effects(countries: DataFrame) -> DataFrame:
     """One row per indicator, with the median residual of each year in the map `by_year`."""
     cells = countries.select(*INDICATOR, "country_effect", F.inline("cells"))
     residuals = cells.select(*INDICATOR_YEAR, (F.col("value") - F.col("country_effect")).alias("residual"))
-    by_year = F.map_from_entries(F.collect_list(F.struct("year", "effect"))).alias("by_year")
     path = scratch_path(countries.sparkSession, "year-effects")
     with scratch_step(countries.sparkSession):
         effects = medians(reusable(residuals), INDICATOR_YEAR, "residual", "effect")
-        return write_table(effects.groupBy(*INDICATOR).agg(by_year), path)
+        return write_table(effects.groupBy(*INDICATOR).agg(by_year("effect").alias("by_year")), path)
 
 
 def polish_gaps(panel: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -42,7 +41,7 @@ def polish_gaps(panel: DataFrame, sweeps: int = 10) -> DataFrame:
     A year without values has effect 0, and a country without values has the median effect of the others.
     """
     cells = F.collect_list(F.struct("year", "value")).alias("cells")
-    series = materialize(finite_cells(panel).groupBy(*SERIES).agg(cells))
+    series = materialize(finite_cells(panel).groupBy(*SERIES).agg(cells).repartition(task_count(panel), *SERIES))
     countries = _with_country_effects(series, None)
     for _ in range(sweeps - 1):
         countries = _with_country_effects(series, _year_effects(countries))

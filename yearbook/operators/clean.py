@@ -1,6 +1,8 @@
 """From the text of a raw extract to a typed panel without gaps or repeats."""
 
+import operator
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ def mask_extract(raw: DataFrame) -> DataFrame:
 def drop_empty_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows in which all of `cols` are null; by default, all columns but the input order."""
     cols = cols or [name for name in df.columns if name != INPUT_ORDER]
-    return df.where(F.greatest(F.lit(False), *(column(name).isNotNull() for name in cols)))
+    return df.where(reduce(operator.or_, (column(name).isNotNull() for name in cols)))
 
 
 def coerce_numeric(df: DataFrame, cols: Sequence[str] = ("year", "value")) -> DataFrame:
@@ -61,9 +63,7 @@ def cast_year(df: DataFrame, period: str = "year") -> DataFrame:
 
 def trim_text(df: DataFrame, cols: Sequence[str] = ID_COLUMNS, null_text: str | None = None) -> DataFrame:
     """Make columns text without outer white space. Nulls stay null unless `null_text` stands in for them."""
-    return df.withColumns(
-        {name: F.coalesce(trimmed(column(name).cast("string")), F.lit(null_text)) for name in cols}
-    )
+    return df.withColumns({name: F.coalesce(trimmed(column(name).cast("string")), F.lit(null_text)) for name in cols})
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
@@ -93,8 +93,13 @@ def parse_extract(raw: DataFrame, keep: Sequence[str] = (), null_text: str | Non
     A long extract keeps its extra columns; a wide one keeps those named in `keep`.
     """
     require_columns(raw.columns)
-    named = trim_text(rename_columns(raw), null_text=null_text)
-    return cast_year(coerce_numeric(unpivot_years(named, [*ID_COLUMNS, *keep], "year", "value"), ["value"]))
+    return (
+        rename_columns(raw)
+        .transform(trim_text, null_text=null_text)
+        .transform(unpivot_years, [*ID_COLUMNS, *keep], "year", "value")
+        .transform(coerce_numeric, ["value"])
+        .transform(cast_year)
+    )
 
 
 def typed_observations(raw: DataFrame, keep: Sequence[str] = (), null_text: str | None = None) -> DataFrame:

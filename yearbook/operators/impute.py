@@ -3,7 +3,9 @@
 In large data, medians are aggregated and joined to the gaps alone, so rows with a value stay where they are.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +62,7 @@ def impute_medians(df: DataFrame, groups: Mapping[str, Sequence[str]], value: st
     df = reusable(df)
     if is_small(df):
         for origin, by in groups.items():
-            has_key = F.least(F.lit(True), *(F.col(name).isNotNull() for name in by))
+            has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in by))
             df = df.withColumn("_median", F.when(has_key, window_median(value, by)))
             df = fill_from(df, "_median", origin, value)
         return df

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearbook.operators.catalog import Catalog, filter_indicators
 from yearbook.operators.growth import series_growth
 from yearbook.operators.ordering import with_rank
-from yearbook.operators.sizing import reusable
+from yearbook.operators.sizing import reusable, shuffle_partitions
 from yearbook.operators.skew import lookup
 from yearbook.schema import FIRST_VALUE, FIRST_YEAR, GROWTH, INDICATOR, LAST_VALUE, LAST_YEAR, RANK
 
@@ -31,8 +31,8 @@ def standings(panel: DataFrame, catalog: Catalog) -> DataFrame:
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once. A request fans out into many rows, so even a few of them are spread over all tasks."""
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return requests.select("request_id", "focus_country", "peer_countries").distinct().repartition(tasks, "request_id")
+    once = requests.select("request_id", "focus_country", "peer_countries").distinct()
+    return once.repartition(shuffle_partitions(requests), "request_id")
 
 
 def named_peers() -> Column:

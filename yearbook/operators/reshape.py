@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.measures import by_year
 from yearbook.schema import ID_HEADERS, SOURCE_HEADERS
 
 
@@ -39,14 +40,12 @@ def unpivot_years(
     return fields.withColumn(period, years.cast("array<bigint>")[F.col(period)])
 
 
-def pivot_years(
-    df: DataFrame, id_cols: Sequence[str], years: Iterable[int], latest: Sequence[str] = ()
-) -> DataFrame:
+def pivot_years(df: DataFrame, id_cols: Sequence[str], years: Iterable[int], latest: Sequence[str] = ()) -> DataFrame:
     """Turn a panel's years into columns; a year without a value is null, and one with two is an error.
 
     The `latest` columns are taken from each group's last year. One aggregation does both, where `pivot`
     would need two shuffles and a join.
     """
-    by_year = F.map_from_entries(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("year", "value"))))
-    series = df.groupBy(*id_cols).agg(*(F.max_by(name, "year").alias(name) for name in latest), by_year.alias("_cells"))
+    described = [F.max_by(name, "year").alias(name) for name in latest]
+    series = df.groupBy(*id_cols).agg(*described, by_year().alias("_cells"))
     return series.selectExpr("*", *(f"_cells[{year:d}] AS `{year:d}`" for year in years)).drop("_cells")

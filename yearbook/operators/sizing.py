@@ -1,26 +1,45 @@
 """Size checks that decide between the plain way to run a step and the way for large data."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.settings import SMALL_BYTES
 from yearbook.sources.scratch import materialize
 
+# The least and the most stored bytes that are worth one task.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**18, 2**27
+
 
 def source_bytes(df: DataFrame) -> int:
-    """The stored size of the largest source behind `df`, without running a job.
+    """The stored size of all sources behind `df`, each counted once, without running a job.
 
     Spark reports a source that it cannot measure as huge, so such data is never mistaken for small.
     """
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = {source.semanticHash(): source for source in map(leaves.apply, range(leaves.size()))}
+    return sum(int(source.stats().sizeInBytes()) for source in sources.values())
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether every source behind `df` is within `settings.SMALL_BYTES`."""
+    """Whether all the data behind `df` is within `settings.SMALL_BYTES`."""
     return source_bytes(df) <= SMALL_BYTES.get(df.sparkSession)
 
 
+def task_count(df: DataFrame, share: float = 1.0) -> int:
+    """Into how many tasks to divide costly work on a `share` of `df`: one per core, as far as its size allows."""
+    size = source_bytes(df) * share
+    per_core = size / df.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(size / min(max(per_core, _MIN_TASK_BYTES), _MAX_TASK_BYTES))
+    return max(1, min(tasks, shuffle_partitions(df)))
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that the session gives a large shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it passes the size check; otherwise the join shuffles."""
     return F.broadcast(df) if is_small(df) else df

@@ -35,13 +35,19 @@ def _sample(df: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
 
 
 def _salt(df: DataFrame, salts: Column) -> Column:
-    """A salt made from the row's content, so that a retried task sends each row to the same place."""
+    """A salt made from a row's content and partition.
+
+    Unlike a random one it is the same when a task is retried, and it still spreads the copies of one row.
+    """
     hashable = [column(name) for name, kind in df.dtypes if "map<" not in kind]
-    return F.pmod(F.xxhash64(*hashable), salts)
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The most common keys, with a number of `_salts` that leaves about one slice of rows to each salt."""
+    """The most common keys, with a number of `_salts` that leaves about one slice of rows to each salt.
+
+    A key beyond the first `MAX_SLICES` holds less than one part in that many of the rows, and joins unsalted.
+    """
     sample, per_slice = _sample(rows.select(*on), SLICE_ROWS.get(rows.sparkSession))
     keys = sample.groupBy(F.struct(*on).alias(GROUP)).agg(F.ceil(F.count("*") / per_slice).alias("_salts"))
     return materialize(keys.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SLICES))

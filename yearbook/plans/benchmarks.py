@@ -1,6 +1,6 @@
 """Cross-country figures for each indicator and year."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.jobs import job
@@ -23,18 +23,16 @@ LEVELS = {
 
 def measure_coverage(panel: DataFrame) -> DataFrame:
     """How many cells are reported, and which of the two medians could fill the others."""
-    series_reports = F.count("value").over(Window.partitionBy(*SERIES)) > 0
+    cells = blank_gaps(panel)
+    empty_series = cells.groupBy(*SERIES).agg(F.count("value").alias("reported")).where("reported = 0")
+    beyond_series = cells.where(F.col("value").isNull()).join(empty_series, SERIES, "left_semi")
     counts = (
-        blank_gaps(panel)
-        .withColumn("series_reports", series_reports)
-        .groupBy(*INDICATOR_YEAR)
-        .agg(
-            F.count("*").alias("listed"),
-            F.count("value").alias("reported"),
-            F.count_if("series_reports").alias("known"),
-        )
+        cells.groupBy(*INDICATOR_YEAR)
+        .agg(F.count("*").alias("listed"), F.count("value").alias("reported"))
+        .join(beyond_series.groupBy(*INDICATOR_YEAR).agg(F.count("*").alias("unknown")), INDICATOR_YEAR, "left")
     )
-    known, unknown = F.col("known"), F.col("listed") - F.col("known")
+    unknown = F.zeroifnull("unknown")
+    known = F.col("listed") - unknown
     countries = panel.agg(F.count_distinct("country_name")).scalar()
     return counts.select(
         *INDICATOR_YEAR,

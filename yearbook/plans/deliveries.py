@@ -140,6 +140,7 @@ def resumable_extract_load(
     archive = Tables(spark, data_dir).delivered_lines
     inbox = scratch_path(spark, "inbox")
     loader = DeliveryLoader(spark, output_dir or scratch_path(spark, "loaded"))
+    # Each file arrives before exactly one of the runs, in no relation to the order of the names.
     for run in range(runs):
         write_lines(archive.where(F.pmod(F.xxhash64("file_name"), F.lit(runs)) == run), inbox)
         loader.run(inbox)

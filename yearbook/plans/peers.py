@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.cells import computed_once
+from yearbook.functions.measures import by_year
 from yearbook.jobs import job
 from yearbook.operators.catalog import filter_indicators
 from yearbook.operators.growth import series_endpoints
@@ -34,8 +35,7 @@ def trace_gaps(requests: DataFrame, panel: DataFrame) -> DataFrame:
 
     A series travels as one row, so the joins move one row per pair and indicator rather than one per year.
     """
-    by_year = F.map_from_entries(F.collect_list(F.struct("year", "value")))
-    series = finite_cells(panel).groupBy(*SERIES).agg(by_year.alias("values"))
+    series = finite_cells(panel).groupBy(*SERIES).agg(by_year().alias("values"))
     differences = F.map_zip_with("focus_values", "peer_values", lambda _, focus, peer: focus - peer)
     common = F.sort_array(F.filter(F.map_entries(differences), lambda entry: entry["value"].isNotNull()))
     pairs = _paired(requests, series).select(*PAIR, computed_once(common).alias("gaps"))

@@ -5,13 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.functions.measures import varies
+from yearbook.functions.measures import by_year, varies
 from yearbook.jobs import job
 from yearbook.operators.catalog import filter_indicators
 from yearbook.operators.impute import finite_cells
 from yearbook.operators.ordering import with_running_min
+from yearbook.operators.sizing import shuffle_partitions
 from yearbook.operators.skew import lookup
-from yearbook.schema import INDICATOR
+from yearbook.schema import INDICATOR, SERIES
 from yearbook.sources.tables import Tables
 
 CODES = ["spending_code", "outcome_code"]
@@ -20,17 +21,25 @@ CODES = ["spending_code", "outcome_code"]
 def spending_with_outcomes(panel: DataFrame, specs: DataFrame, lags: Iterable[int]) -> DataFrame:
     """Each finite spending value beside the same country's outcomes `lag_years` later, in `year`.
 
-    A country has one value per documented indicator in a year, which bounds what one join key can produce.
+    Each series is shuffled as one row, and years and lags are unfolded only afterwards. A country has at most
+    one series per documented indicator, which bounds what one join key can produce.
     """
 
     def of_topic(topic: str) -> DataFrame:
         codes = specs.where(F.col("topic") == topic).select(*INDICATOR)
-        cells = lookup(finite_cells(panel), codes, INDICATOR)
-        return cells.withColumnsRenamed({"indicator_code": f"{topic}_code", "value": topic})
-
-    spending = of_topic("spending").withColumn("lag_years", F.explode(F.lit(list(lags)).cast("array<bigint>")))
-    spending = spending.withColumn("year", F.col("year") + F.col("lag_years"))
-    return spending.join(of_topic("outcome"), ["country_name", "year"])
+        series = lookup(finite_cells(panel), codes, INDICATOR).groupBy(*SERIES).agg(by_year())
+        return series.toDF("country_name", f"{topic}_code", f"{topic}_by_year")
+
+    spending = of_topic("spending").repartition(shuffle_partitions(panel), "country_name")
+    return (
+        spending.join(of_topic("outcome"), "country_name")
+        .select("*", F.explode("spending_by_year").alias("year", "spending"))
+        .withColumn("lag_years", F.explode(F.lit(list(lags)).cast("array<bigint>")))
+        .withColumn("year", F.col("year") + F.col("lag_years"))
+        .withColumn("outcome", F.col("outcome_by_year")[F.col("year")])
+        .where(F.col("outcome").isNotNull())
+        .drop("spending_by_year", "outcome_by_year")
+    )
 
 
 def correlate(panel: DataFrame, specs: DataFrame, max_lag: int = 5, min_pairs: int = 3) -> DataFrame:

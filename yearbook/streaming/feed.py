@@ -1,23 +1,21 @@
 """What all streaming jobs share: a folder of arriving Parquet files in, stored tables out."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearbook.operators.sizing import source_bytes
+from yearbook.functions.measures import varies
+from yearbook.operators.sizing import task_count
 from yearbook.sources import storage
 from yearbook.sources.batch_table import BatchTable, Merge
 from yearbook.sources.scratch import scratch_path, scratch_step, write_table
 from yearbook.sources.tables import SCHEMAS, Tables
 
-# A replayed batch has a file for each core, as far as these sizes of a file allow.
-_MIN_FILE_BYTES, _MAX_FILE_BYTES = 2**19, 2**27
-
-# A repeat may come at any later time, so the ids seen are never evicted. RocksDB keeps them off the heap.
+# A repeat may come at any later time, so the rows seen are never evicted. RocksDB keeps them off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,16 +25,33 @@ _STATE_DEFAULTS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state defaults that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Lend the session the settings of a stream's state. A query copies them when it starts."""
+    settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives. Needs the update mode.
+
+    `dropDuplicates` would send all copies of a row to one task, while an aggregation merges them before the
+    shuffle. In a stream the current time is that of the batch, also on a replay, so it tells batches apart.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(varies("_batch_time").alias("_came_before"))
+    return seen.where(~F.col("_came_before")).drop("_came_before")
 
 
 class FeedJob(ABC):
@@ -81,8 +96,17 @@ class FeedJob(ABC):
         finally:
             batch.unpersist()
 
-    def start(self, feed_dir: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
-        """Follow a feed, looking for files every `interval`. Without one, stop after the files now there."""
+    def start(
+        self,
+        feed_dir: str,
+        files_per_batch: int | None = None,
+        interval: str | None = None,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Follow a feed, looking for files every `interval`. Without one, stop after the files now there.
+
+        The first start fixes the number of `partitions` of the state; by default it is that of a shuffle.
+        """
         storage.require_input(self.spark, feed_dir)
         storage.require_apart(self.spark, feed_dir, self.store)
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
@@ -90,26 +114,28 @@ class FeedJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         stream = self.transform(reader.parquet(storage.literal(feed_dir)))
 
-        writer = stream.writeStream.foreachBatch(self._handle_cached).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._handle_cached)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_on_disk(self.spark):
-            return writer.start()
+        with _state_settings(self.spark, partitions):
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""
         self.start(feed_dir, files_per_batch).awaitTermination()
         return self.result()
 
-    def backfill(self, tables: Tables, batches: int = 3) -> DataFrame:
-        """Start a new store by replaying the feed's stored archive in several batches, and return the result."""
+    def backfill(self, tables: Tables, batches: int = 3, partitions: int | None = None) -> DataFrame:
+        """Start a new store by replaying the feed's stored archive in several batches, and return the result.
+
+        The state is sized for the archive. Give more `partitions` to a feed that will far outgrow it.
+        """
         if storage.exists(self.spark, self.checkpoint):
             raise FileExistsError(f"{self.store} has been fed before, so a backfill could count rows twice")
         archive = tables.stored(self.source)
-        batch_bytes, cores = source_bytes(archive) / batches, self.spark.sparkContext.defaultParallelism
-        file_bytes = min(max(batch_bytes / cores, _MIN_FILE_BYTES), _MAX_FILE_BYTES)
-        files_per_batch = math.ceil(batch_bytes / file_bytes) or 1
+        files_per_batch = task_count(archive, 1 / batches)
         feed_dir = scratch_path(self.spark, "feed")
         # The row index lets the many copies of one row, which share their time of arrival, fill several files.
         in_order = archive.repartitionByRange(batches * files_per_batch, self.arrival, "_metadata.row_index")
         write_table(in_order.select(*archive.columns), feed_dir)
-        return self.catch_up(feed_dir, files_per_batch)
+        self.start(feed_dir, files_per_batch, partitions=partitions or files_per_batch).awaitTermination()
+        return self.result()

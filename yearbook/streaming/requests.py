@@ -8,7 +8,7 @@ from yearbook.operators.peers import side_by_side, standings
 from yearbook.schema import GROWTH, INDICATOR, RANK, SERIES
 from yearbook.sources.scratch import materialize, scratch_path
 from yearbook.sources.tables import Tables
-from yearbook.streaming.feed import FeedJob
+from yearbook.streaming.feed import FeedJob, first_deliveries
 
 
 class RequestAnswers(FeedJob):
@@ -23,7 +23,7 @@ class RequestAnswers(FeedJob):
         self.answers = self.table("answers")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"])
+        return first_deliveries(stream.drop("requested_at"))
 
     def handle(self, batch: DataFrame, number: int) -> None:
         pairs = side_by_side(batch, self.ranking, "left")

@@ -17,7 +17,7 @@ from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR, SERIES
 from yearbook.sources.scratch import scratch_path
 from yearbook.sources.tables import Tables, with_panel_names
-from yearbook.streaming.feed import FeedJob
+from yearbook.streaming.feed import FeedJob, first_deliveries
 
 
 class _RevisionJob(FeedJob):
@@ -25,10 +25,6 @@ class _RevisionJob(FeedJob):
     arrival = "received_at"
 
 
-def _first_deliveries(revisions: DataFrame) -> DataFrame:
-    return revisions.dropDuplicates(["revision_id"])
-
-
 def _latest_with_counts(states: DataFrame) -> DataFrame:
     return latest_states(states, also=[F.sum("revisions").alias("revisions")])
 
@@ -42,7 +38,7 @@ class RevisionUpsert(_RevisionJob):
         self.quarantine = self.table("quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _first_deliveries(with_panel_names(stream))
+        return first_deliveries(with_panel_names(stream))
 
     def handle(self, batch: DataFrame, number: int) -> None:
         self.quarantine.append(number, invalid_revisions(batch))
@@ -67,7 +63,7 @@ class GrowthMonitor(_RevisionJob):
         self.series = self.table("series", merge=_newest_per_series)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Applying a revision twice changes nothing, so there is no need to remember ids.
+        # Applying a revision twice changes nothing, so there is no need to drop repeats.
         return valid_revisions(with_panel_names(stream)).select(*CELL, *CELL_STATE)
 
     def handle(self, batch: DataFrame, number: int) -> None:
@@ -114,7 +110,7 @@ class RevisionActivity(_RevisionJob):
             (F.col("received_at") > due).cast("int").alias("late_revisions"),
             F.col("received_at").alias("last_received_at"),
         )
-        return _first_deliveries(tallies)
+        return first_deliveries(tallies)
 
     def handle(self, batch: DataFrame, number: int) -> None:
         self.days.append(number, _add_up(batch))
@@ -135,7 +131,7 @@ class RevisionAlerts(_RevisionJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         new_values = valid_revisions(with_panel_names(stream)).where(F.col("value").isNotNull())
-        return _first_deliveries(new_values.select("revision_id", *CELL, "value"))
+        return first_deliveries(new_values.select("revision_id", *CELL, "value"))
 
     def handle(self, batch: DataFrame, number: int) -> None:
         new, stored = F.col("value"), F.col("stored_value")
