@@ -56,6 +56,13 @@ def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
         assert tasks.agg(F.max("count")).first()[0] < 500
 
 
+def test_filters_do_not_parse_a_split_file_again(spark, tmp_path, capsys):
+    write_rows(tmp_path / "in.csv", [("number", "note"), (1, "a\nb")])
+    with configured(spark, IN_SMALL_SPLITS):
+        scan_csv(spark, str(tmp_path)).where("number > '0' AND note <> 'x'").explain()
+    assert capsys.readouterr().out.count("from_csv") == 1
+
+
 @pytest.mark.parametrize("stray", ['1,5" disk\n2,3" disk\n', '1,5" disk\n'])
 def test_stray_quotes_are_not_taken_for_line_breaks(spark, tmp_path, caplog, stray):
     (tmp_path / "in.csv").write_text(f'a,b\n{stray}9,"x\ny"\n')

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.functions.cells import computed_once
 from yearbook.functions.measures import by_year, middle_of_sorted
 from yearbook.jobs import job
 from yearbook.operators.impute import blank_gaps, finite_cells
@@ -21,7 +22,7 @@ def _with_country_effects(series: DataFrame, year_effects: DataFrame | None) ->
     else:
         series = lookup(series, year_effects, INDICATOR)
         residuals = F.transform("cells", lambda cell: cell["value"] - F.col("by_year")[cell["year"]])
-    in_order = series.withColumn("residuals", F.sort_array(residuals))
+    in_order = series.withColumn("residuals", computed_once(F.sort_array(residuals)))
     return in_order.select(*SERIES, "cells", middle_of_sorted(F.col("residuals")).alias("country_effect"))
 
 

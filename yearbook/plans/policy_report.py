@@ -49,6 +49,8 @@ _SECTION = """### {topic} ({code})
 
 _ROW = "| {country} | {first_year} to {last_year} | {first} | {last} | {growth} | {rank} |"
 
+_ADVICE = "**{action} {topic}.** {course}{remark}"
+
 # Stand-ins for a country with fewer than three indicators to advise on.
 _GENERAL_ADVICE = [
     "**Complete the record.** Report every chosen indicator yearly, under one official country name.",
@@ -115,43 +117,40 @@ def _section() -> Column:
     )
 
 
-def _advice() -> Column:
-    """The most pressing advice on one indicator, as a struct that sorts by urgency."""
-    trend = growth_class(F.col("focus_growth"))
-    gain = F.col("direction") * (F.col("focus_value") - F.col("focus_first_value"))
-    has_history = F.col("focus_last_year") > F.col("focus_first_year")
-    rules = [
-        ((gain < 0) & (trend != "stagnant"), "**Reverse the setback in {topic}.** {course}{example}"),
-        (gain.isNotNull() & has_history & (trend == "stagnant"), "**Restart progress in {topic}.** {course}{example}"),
-        (F.col("best_peer").isNotNull(), "**Close the gap in {topic}.** {course}{example}"),
-        (~has_history, "**Report {topic} every year.** {course} One year shows no trend."),
-        (gain > 0, "**Protect the gains in {topic}.** {course} Secure the funding behind this progress."),
-        (F.lit(True), "**Keep watch on {topic}.** {course} Check what this means for planning."),
-    ]
+def _has_history() -> Column:
+    return F.col("focus_last_year") > F.col("focus_first_year")
+
+
+def _course() -> Column:
+    """One sentence on how the focus' value moved."""
     figures = {
         "first": fixed(F.col("focus_first_value"), 2),
         "last": fixed(F.col("focus_value"), 2),
         "first_year": "focus_first_year",
         "last_year": "focus_last_year",
     }
-    course = F.when(
-        has_history, sentence("It went from {first} in {first_year} to {last} in {last_year}.", **figures)
-    ).otherwise(sentence("It stood at {last} in {last_year}.", **figures))
+    moved = sentence("It went from {first} in {first_year} to {last} in {last_year}.", **figures)
+    return F.when(_has_history(), moved).otherwise(sentence("It stood at {last} in {last_year}.", **figures))
+
+
+def _advice() -> Column:
+    """The most pressing advice on one indicator, as a struct that sorts by urgency."""
+    is_stagnant = growth_class(F.col("focus_growth")) == "stagnant"
+    gain = F.col("direction") * (F.col("focus_value") - F.col("focus_first_value"))
     example = F.coalesce(sentence(" Study the policies of {peer}.", peer="best_peer"), F.lit(""))
-    size = F.coalesce(-F.abs("focus_growth"), F.lit(0.0))
-    return F.coalesce(
-        *(
-            F.when(
-                applies,
-                F.struct(
-                    F.lit(urgency).alias("urgency"),
-                    size.alias("size"),
-                    sentence(text, topic="topic", course=course, example=example).alias("text"),
-                ),
-            )
-            for urgency, (applies, text) in enumerate(rules)
-        )
-    )
+    # From the most to the least urgent: when a rule applies, what it calls for, and what it adds to the figures.
+    rules = [
+        ((gain < 0) & ~is_stagnant, "Reverse the setback in", example),
+        (gain.isNotNull() & _has_history() & is_stagnant, "Restart progress in", example),
+        (F.col("best_peer").isNotNull(), "Close the gap in", example),
+        (~_has_history(), "Report every year on", " One year shows no trend."),
+        (gain > 0, "Protect the gains in", " Secure the funding behind this progress."),
+        (F.lit(True), "Keep watch on", " Check what this means for planning."),
+    ]
+    applies, actions, remarks = (F.array(*map(F.lit, parts)) for parts in zip(*rules))
+    rule = F.array_position(applies, True) - 1
+    text = sentence(_ADVICE, action=actions[rule], topic="topic", course=_course(), remark=remarks[rule])
+    return F.struct(rule.alias("urgency"), F.zeroifnull(-F.abs("focus_growth")).alias("size"), text.alias("text"))
 
 
 def write_reports(requests: DataFrame, ranking: DataFrame, catalog: Catalog, specs: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ import logging
 from collections import Counter
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from yearbook.functions.cells import MISSING_TOKENS
+from yearbook.functions.cells import MISSING_TOKENS, computed_once
 from yearbook.functions.formatting import joined_in_order
 from yearbook.functions.records import BYTE_ORDER_MARK, has_open_quote, is_well_quoted
 from yearbook.operators.clean import mask_missing
@@ -80,30 +80,40 @@ def _read_in_splits(spark: SparkSession, path: str, header: list[str]) -> DataFr
     if spark.read.text(storage.literal(path)).where(has_open_quote(F.col("value"))).isEmpty():
         return _read_records(spark, path, header, whole_files=False)
 
-    text, toggles = F.col("line_text"), F.col("toggles")
-    toggle = has_open_quote(text).cast("int")
-    lines = reusable(with_running_sums(read_lines(spark, [path]), ["file_name"], F.col("line_no"), toggles=toggle))
-    starts_inside, ends_inside = (toggles - toggle) % 2 == 1, toggles % 2 == 1
-    pieces = lines.where(starts_inside | ends_inside)
-    whole = lines.where(~starts_inside & ~ends_inside & (text != "") & (F.col("line_no") > 1)).drop("toggles")
-
-    fields = F.from_csv(text, ", ".join(f"f{index} string" for index in range(len(header))), _DIALECT)
-    is_header = F.array(*(F.coalesce(fields[f"f{index}"], F.lit("")) for index in range(len(header)))) == F.lit(header)
-    closed = F.concat_ws("", F.when(starts_inside, '"'), text, F.when(ends_inside, '"'))
-    irregular = (
-        pieces.where(~is_well_quoted(closed)),
-        pieces.groupBy("file_name").agg(F.max(toggles).alias("toggles")).where(ends_inside),
-        lines.where((F.col("line_no") == 1) & ~is_header),
-    )
-    if not all(found.isEmpty() for found in irregular):
+    text, line_no, toggles = F.col("line_text"), F.col("line_no"), F.col("toggles")
+    lines = read_lines(spark, [path]).withColumn("toggle", has_open_quote(text).cast("int"))
+    lines = reusable(with_running_sums(lines, ["file_name"], line_no, toggles=F.col("toggle")))
+    lines = lines.withColumns({"starts_inside": (toggles - F.col("toggle")) % 2 == 1, "ends_inside": toggles % 2 == 1})
+    if not _is_regular(lines, header):
         log.warning("%s has stray quotes or odd headers, so each of its files is read by one task", path)
         return None
 
-    joined = pieces.groupBy("file_name", F.ceil(toggles / 2).alias("record")).agg(
-        F.min("line_no").alias("line_no"), joined_in_order(text, F.col("line_no"), "\n").alias("line_text")
+    is_piece = F.col("starts_inside") | F.col("ends_inside")
+    whole = lines.where(~is_piece & (text != "") & (line_no > 1)).select("file_name", line_no, text)
+    joined = (
+        lines.where(is_piece)
+        .groupBy("file_name", F.ceil(toggles / 2))
+        .agg(F.min(line_no).alias("line_no"), joined_in_order(text, line_no, "\n").alias("line_text"))
+    )
+    records = whole.union(joined.select(*whole.columns)).withColumn("fields", computed_once(_parse_line(header)))
+    return records.select("fields.*", F.struct("file_name", line_no)).toDF(*_column_names(header), INPUT_ORDER)
+
+
+def _parse_line(header: list[str]) -> Column:
+    return F.from_csv("line_text", ", ".join(f"f{index} string" for index in range(len(header))), _DIALECT)
+
+
+def _is_regular(lines: DataFrame, header: list[str]) -> bool:
+    """Whether each file starts with the header, and its open quotes all belong to fields that close again."""
+    names = F.array(*(F.coalesce(_parse_line(header)[f"f{index}"], F.lit("")) for index in range(len(header))))
+    starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
+    closed = F.concat_ws("", F.when(starts_inside, '"'), "line_text", F.when(ends_inside, '"'))
+    faults = (
+        lines.where((F.col("line_no") == 1) & (names != F.lit(header))),
+        lines.where((starts_inside | ends_inside) & ~is_well_quoted(closed)),
+        lines.groupBy("file_name").agg(F.max_by(ends_inside, "line_no").alias("is_cut_off")).where("is_cut_off"),
     )
-    records = whole.unionByName(joined.drop("record")).withColumn("fields", fields)
-    return records.select("fields.*", F.struct("file_name", "line_no")).toDF(*_column_names(header), INPUT_ORDER)
+    return all(found.isEmpty() for found in faults)
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = False, bom: bool = False) -> None:
