@@ -3,9 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from yearbook.models import trends
+from yearbook.operators.impute import impute_series_median
+from yearbook.operators.sizing import is_small, source_bytes
+from yearbook.operators.skew import lookup
 from yearbook.plans import imputation, rankings, reports, series, steps
+from yearbook.settings import SMALL_BYTES
+from yearbook.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -50,3 +56,18 @@ def test_the_catalog_and_the_finite_test_reach_the_scan(plan_of):
 @pytest.mark.parametrize("job", [steps.dedup_keep_first, reports.ranking_digest, reports.ranking_preview])
 def test_first_rows_of_groups_are_picked_before_the_shuffle(plan_of, job):
     assert re.search("WindowGroupLimit .* Partial", plan_of(job))
+
+
+def test_repetitive_rows_in_a_tiny_file_are_neither_broadcast_nor_one_window_group(spark, capsys):
+    value = "if(id % 1000000 = 0, NULL, double(id div 1000000)) AS value"
+    rows = materialize(spark.range(20_000_000).selectExpr("'A' AS country_name", "'I' AS indicator_code", value))
+    assert source_bytes(rows) < SMALL_BYTES.default and not is_small(rows)
+    lookup(spark.range(10**9).selectExpr("string(id) AS country_name").limit(9), rows, ["country_name"], "left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    impute_series_median(rows).explain()
+    assert "Window" not in capsys.readouterr().out
+
+
+def test_a_long_text_in_many_rows_is_not_small(spark):
+    rows = materialize(spark.range(2000).select(F.repeat(F.lit("x"), 100_000).alias("footnote")))
+    assert source_bytes(rows) < SMALL_BYTES.default and not is_small(rows)

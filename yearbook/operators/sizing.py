@@ -2,29 +2,68 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from yearbook.settings import SMALL_BYTES
+from yearbook.settings import SMALL_BYTES, SMALL_DECODED_BYTES
 from yearbook.sources.scratch import materialize
 
 # The least and the most stored bytes that are worth one task.
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**18, 2**27
 
+# What Spark spends on a row and on each of its fields, beside the content of texts and collections.
+_ROW_BYTES, _FIELD_BYTES = 24, 8
+
+_measured: dict[tuple[str, int, int], int] = {}
+
+
+def _sources(df: DataFrame) -> dict:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return {source.semanticHash(): source for source in map(leaves.apply, range(leaves.size()))}
+
+
+def _stored_bytes(source) -> int:
+    return int(source.stats().sizeInBytes())
+
 
 def source_bytes(df: DataFrame) -> int:
     """The stored size of all sources behind `df`, each counted once, without running a job.
 
     Spark reports a source that it cannot measure as huge, so such data is never mistaken for small.
     """
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sources = {source.semanticHash(): source for source in map(leaves.apply, range(leaves.size()))}
-    return sum(int(source.stats().sizeInBytes()) for source in sources.values())
+    return sum(map(_stored_bytes, _sources(df).values()))
+
+
+def decoded_bytes(df: DataFrame) -> int:
+    """About how much room the rows of `df` take in memory. This reads them."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(df.columns)).cast("bigint")
+    for index, field in enumerate(df.schema):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            size += F.zeroifnull(F.octet_length(F.col(f"c{index}").cast("string")))
+    return df.toDF(*(f"c{index}" for index in range(len(df.columns)))).agg(F.sum(size)).first()[0] or 0
+
+
+def _decoded_source_bytes(spark: SparkSession, identity: int, source) -> int:
+    """Sources that are made in memory know their size. The others are measured, once per application."""
+    key = (spark.sparkContext.applicationId, identity, _stored_bytes(source))
+    if source.nodeName() not in ("LogicalRelation", "LogicalRDD"):
+        return key[-1]
+    if key not in _measured:
+        rows = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source)
+        _measured[key] = decoded_bytes(DataFrame(rows, spark))
+    return _measured[key]
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether all the data behind `df` is within `settings.SMALL_BYTES`."""
-    return source_bytes(df) <= SMALL_BYTES.get(df.sparkSession)
+    """Whether all the data behind `df` is within `settings.SMALL_BYTES` and `settings.SMALL_DECODED_BYTES`.
+
+    Stored size alone proves nothing, since millions of repetitive rows compress to a few kilobytes.
+    """
+    spark, sources = df.sparkSession, _sources(df)
+    if sum(map(_stored_bytes, sources.values())) > SMALL_BYTES.get(spark):
+        return False
+    return sum(_decoded_source_bytes(spark, *source) for source in sources.items()) <= SMALL_DECODED_BYTES.get(spark)
 
 
 def task_count(df: DataFrame, share: float = 1.0) -> int:
@@ -42,7 +81,12 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it passes the size check; otherwise the join shuffles."""
-    return F.broadcast(df) if is_small(df) else df
+    return F.broadcast(df) if is_small(df) else not_by_stored_size(df)
+
+
+def not_by_stored_size(large: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a large join side of its own accord, as it would if its files are small."""
+    return large.hint("merge") if source_bytes(large) <= SMALL_BYTES.get(large.sparkSession) else large
 
 
 def reusable(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.cells import column
-from yearbook.operators.sizing import is_small
+from yearbook.operators.sizing import is_small, not_by_stored_size
 from yearbook.settings import SLICE_ROWS
 from yearbook.sources.scratch import materialize
 
@@ -62,6 +62,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     on = list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
+    table = not_by_stored_size(table)
     if is_small(rows) or (hot := _hot_keys(rows, on)).isEmpty():
         return rows.join(table, on, how)
 

@@ -17,8 +17,9 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Data of at most this stored size may be broadcast, and is neither searched for hot keys nor materialised.
+# Data within both sizes, stored and in memory, may be broadcast, and is neither searched for hot keys nor materialised.
 SMALL_BYTES = Setting("spark.yearbook.smallBytes", 8 * 1024 * 1024)
+SMALL_DECODED_BYTES = Setting("spark.yearbook.smallDecodedBytes", 96 * 1024 * 1024)
 
 # A group with more rows than this is spread over several tasks.
 SLICE_ROWS = Setting("spark.yearbook.sliceRows", 100_000)
