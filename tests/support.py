@@ -108,8 +108,8 @@ def sql_of(job: Callable) -> str | None:
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(query).to_arrow_table()
 
 
