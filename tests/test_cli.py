@@ -36,6 +36,13 @@ def test_rank_folder_takes_indicators(inbox, tmp_path):
     assert row[-3:] == ["200.0", "other", "1"]
 
 
+@pytest.mark.parametrize("command", ["rank", "rank-folder"])
+def test_nameless_rows_can_be_kept(inbox, tmp_path, capsys, command):
+    (inbox / "wide.csv").write_text(WIDE_CSV + ",,Other,X,4,2\n")
+    main([command, str(inbox), str(tmp_path / "out"), "--indicator", "X", "other", "--nameless-as", "Unnamed"])
+    assert "Unnamed" in capsys.readouterr().out
+
+
 def test_report_reads_what_rank_wrote(inbox, tmp_path, capsys):
     (inbox / "wide.csv").write_text(WIDE_CSV + "B,BBB,Other,X,4,2\n")
     main(["rank", str(inbox), str(tmp_path / "out"), "--indicator", "X", "class_size"])

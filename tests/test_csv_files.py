@@ -1,18 +1,22 @@
 """Reading and writing a single CSV extract. The files, broken ones included, are made up for the tests."""
 
 import csv
-import logging
+import io
 import math
+import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_if_large, configured, frame, read_csv_parts, rows_of
 from yearbook.schema import INPUT_ORDER
-from yearbook.settings import CSV_SPLIT_BYTES
+from yearbook.sources import lines
 from yearbook.sources.csv_files import scan_csv, sink_csv
+from yearbook.sources.scratch import scratch_path, scratch_step
 
-IN_SMALL_SPLITS = {CSV_SPLIT_BYTES.key: 0, "spark.sql.files.maxPartitionBytes": 700}
+IN_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 700}
 
 
 @pytest.fixture(params=["whole", "in splits"])
@@ -32,7 +36,7 @@ def write_rows(path, rows, line_end="\n") -> None:
 
 def test_dialect(spark, tmp_path, either_reader):
     path = tmp_path / "in [1].csv"
-    path.write_text('\ufeffa,b.c,\n"a ""q"", b", x ,\nNA,\\,\n\nshort\n1,2,3,4\n', encoding="utf-8")
+    path.write_text('\ufeffa,b.c,\n"a ""q"", b", x ,\nNA,\\,\n\nshort\n1,2,3\n', encoding="utf-8")
     assert scan_csv(spark, str(path)).columns == ["a", "b.c", "_c2", INPUT_ORDER]
     expected = [('a "q", b', " x ", None), (None, "\\", None), ("short", None, None), ("1", "2", "3")]
     assert scanned(spark, path) == expected
@@ -48,28 +52,80 @@ def test_rows_keep_their_order_over_files_and_splits(spark, tmp_path, either_rea
     assert scanned(spark, tmp_path) == rows
 
 
-def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+def test_a_large_file_with_line_breaks_is_read_by_many_tasks_and_not_copied(spark, tmp_path):
     write_rows(tmp_path / "in.csv", [("number", "note"), *((number, "a\nb"[: number % 4]) for number in range(2000))])
     small_tasks = {**IN_SMALL_SPLITS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 700}
-    with configured(spark, small_tasks), as_if_large(spark, slice_rows=50):
+    with (tmp_path / "in.csv").open("a") as text:
+        text.write('2000,5" disk\n')
+    with configured(spark, small_tasks), as_if_large(spark, slice_rows=50), scratch_step(spark):
         tasks = scan_csv(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
         assert tasks.agg(F.max("count")).first()[0] < 500
+        (stored,) = Path(urlparse(scratch_path(spark, "next")).path).parent.iterdir()
+        assert spark.read.parquet(str(stored)).count() < 50
 
 
 def test_filters_do_not_parse_a_split_file_again(spark, tmp_path, capsys):
     write_rows(tmp_path / "in.csv", [("number", "note"), (1, "a\nb")])
     with configured(spark, IN_SMALL_SPLITS):
         scan_csv(spark, str(tmp_path)).where("number > '0' AND note <> 'x'").explain()
-    assert capsys.readouterr().out.count("from_csv") == 1
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
 
 
 @pytest.mark.parametrize("stray", ['1,5" disk\n2,3" disk\n', '1,5" disk\n'])
-def test_stray_quotes_are_not_taken_for_line_breaks(spark, tmp_path, caplog, stray):
+def test_stray_quotes_are_not_taken_for_line_breaks(spark, tmp_path, either_reader, stray):
     (tmp_path / "in.csv").write_text(f'a,b\n{stray}9,"x\ny"\n')
     expected = [*(tuple(line.split(",")) for line in stray.splitlines()), ("9", "x\ny")]
-    with configured(spark, IN_SMALL_SPLITS), caplog.at_level(logging.WARNING):
-        assert scanned(spark, tmp_path) == expected
-    assert "stray quotes" in caplog.text
+    assert scanned(spark, tmp_path) == expected
+
+
+def test_odd_fields_come_through_unchanged(spark, tmp_path, either_reader):
+    (tmp_path / "in.csv").write_bytes(b"\n" * 900 + b'a,"b ""\n",\n"x\r\ny","x\0,y",_c2\n   \n"a"b"c,"",""""\n')
+    assert scan_csv(spark, str(tmp_path)).columns[:3] == ["a", 'b "\n', "_c2"]
+    assert scanned(spark, tmp_path) == [("x\r\ny", "x\0,y", "_c2"), ("   ", None, None), ('ab"c', None, '"')]
+
+
+def test_lines_may_all_end_in_a_bare_return(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'a,b\r1,"x\ry"\r2,z\r')
+    assert scanned(spark, tmp_path) == [("1", "x\ry"), ("2", "z")]
+
+
+@pytest.mark.parametrize(("split_bytes", "broadcast_splits"), [(2**20, 99), (150, 9999), (400, 0)])
+def test_random_text_is_read_as_python_reads_it(spark, tmp_path, monkeypatch, split_bytes, broadcast_splits):
+    rng, expected, surplus = random.Random(split_bytes), [], []
+    pieces = ['"', '"', '""', ",", ",", ',"', '",', "\n", "\n", "\r\n", "a", "é", " ", "\0", "x\n" * 200]
+    (tmp_path / "in").mkdir()
+    for number in (9, 20000, 100000):
+        text = "".join(rng.choices(pieces, [20] * 14 + [1], k=1500))
+        # Whether or not quotes are open before it, this last line leaves none open.
+        text = f'a,b,c\n{text}\nend"\n'
+        (tmp_path / f"in/part-{number}.csv").write_bytes(text.encode())
+        reader, line_no = csv.reader(io.StringIO(text, newline="")), 1
+        for fields in reader:
+            if len(fields) > 3:
+                surplus.append((f"part-{number}.csv", line_no, len(fields)))
+            elif fields and line_no > 1:
+                expected.append(tuple(field or None for field in [*fields, "", ""][:3]))
+            line_no = reader.line_num + 1
+
+    monkeypatch.setattr(lines, "MAX_BROADCAST_SPLITS", broadcast_splits)
+    small = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with configured(spark, small):
+        rows = scan_csv(spark, f"{tmp_path}/in", (), f"{tmp_path}/aside")
+    assert rows_of(rows.orderBy(INPUT_ORDER).drop(INPUT_ORDER)) == expected
+    aside = rows_of(spark.read.parquet(f"{tmp_path}/aside"), "file_name", "line_no", "line_fields")
+    assert sorted(aside) == sorted(surplus)
+
+
+def test_a_row_with_too_many_fields_is_not_cut(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b\nKorea, South,1\n")
+    with pytest.raises(Exception, match="too many fields: Korea, South,1"):
+        scanned(spark, tmp_path)
+
+
+def test_a_quote_that_is_never_closed_is_named(spark, tmp_path, either_reader):
+    (tmp_path / "cut.csv").write_text('a,b\n1,"x\n' + "2,y\n" * 500)
+    with pytest.raises(ValueError, match="never closed in cut.csv"):
+        scanned(spark, tmp_path)
 
 
 def test_a_missing_path_is_named(spark, tmp_path):

@@ -5,8 +5,8 @@ import gzip
 import pytest
 
 from tests.support import configured, files_under, frame, read_csv_parts, rows_of, stopping_before
-from yearbook.plans.deliveries import DeliveryLoader, rank_folder, scan_folder
-from yearbook.sources.lines import read_lines, write_lines
+from yearbook.plans.deliveries import DeliveryLoader, quarantine_malformed, rank_folder, scan_folder
+from yearbook.sources.lines import TextFiles, write_lines
 
 IDS = "Country Name,Country Code,Indicator Name,Indicator Code"
 
@@ -43,7 +43,7 @@ def test_lines_are_numbered_across_splits(spark, inbox):
     (inbox / "packed.gz").write_bytes(gzip.compress(b"x\ny\n"))
     texts["packed.gz"] = ["x", "y"]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        numbered = sorted(rows_of(read_lines(spark, [str(inbox)])))
+        numbered = sorted(rows_of(TextFiles(spark, str(inbox)).numbered()))
     assert numbered == sorted((name, *line) for name, lines in texts.items() for line in enumerate(lines, 1))
 
 
@@ -52,7 +52,7 @@ def test_lines_survive_being_written_in_pieces(spark, inbox):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         write_lines(frame(spark, reversed(lines), "file_name string, line_no bigint, line_text string"), str(inbox))
     assert len(list(inbox.glob("*/part-*"))) > 2
-    restored = sorted(rows_of(read_lines(spark, [str(inbox)]).where("line_no > 1")))
+    restored = sorted(rows_of(TextFiles(spark, str(inbox)).numbered().where("line_no > 1")))
     assert restored == [line for line in lines if line[1] > 1]
 
 
@@ -62,12 +62,30 @@ def test_ranking_a_folder_sets_bad_input_aside(spark, inbox, tmp_path):
     assert rows_of(ranking, "country_name", "valor_inicial", "valor_final") == [("B", 3.0, 9.0), ("A, The", 2.5, 4.0)]
     assert [row[0] for row in read_csv_parts(tmp_path / "out" / "ranking")[1]] == ["B", "A, The"]
     assert sorted(rows_of(spark.read.parquet(str(tmp_path / "out" / "set_aside")))) == [
-        ("a [1]+%.csv", 4, 'B,b,n,X,"6', "broken quoting"),
-        ("b.csv", 3, "5,2011,B,b,n,X,surplus", "more fields than the header"),
+        ("a [1]+%.csv", 4, 'B,b,n,X,"6', "broken_quoting"),
+        ("b.csv", 3, "5,2011,B,b,n,X,surplus", "too_many_fields"),
         ("c.csv", None, None, f"missing header: {IDS.replace(',', ', ')}, Year, Value"),
     ]
 
 
+def test_malformed_lines_of_one_file_are_quarantined_whole(spark, inbox, tmp_path):
+    deliver(inbox, *FILES)
+    quarantined = quarantine_malformed(spark, str(inbox / "b.csv"), str(tmp_path / "quarantine"))
+    assert rows_of(quarantined) == [("b.csv", 3, "too_many_fields", 6, 7, "5,2011,B,b,n,X,surplus")]
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark, inbox, tmp_path):
+    loader = DeliveryLoader(spark, str(tmp_path / "store"))
+    for folder, content in (("2016", "2010,2011\nA,a,n,X,1,2"), ("2017", "2015,2014\nB,b,n,X,4,1")):
+        (inbox / folder).mkdir()
+        (inbox / folder / "data.csv").write_text(f"{IDS},{content}")
+        loader.run(str(inbox))
+    assert sorted(rows_of(loader.ledger.read(), "file_name")) == [("2016/data.csv",), ("2017/data.csv",)]
+    assert max(rows_of(loader.read())) == ("B", "X", 2015, 4.0, "2017/data.csv", 2)
+    ranking = rank_folder(spark, str(inbox), str(tmp_path / "out"), {"X": "x"})
+    assert rows_of(ranking, "ano_inicial", "crescimento_percentual") == [(2014, 300.0), (2010, 100.0)]
+
+
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         scan_folder(spark, str(tmp_path / "absent"), str(tmp_path / "aside"))

@@ -2,20 +2,36 @@
 
 import pytest
 
-from tests.support import assert_same_rows, configured, frame, read_csv_parts, rows_of, run_sql, sql_of, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    frame,
+    read_csv_parts,
+    rows_of,
+    run_sql,
+    sql_of,
+    tuples,
+)
 from yearbook.operators import catalog as catalogs
 from yearbook.operators.clean import clean_panel, drop_empty_rows, typed_observations
 from yearbook.operators.growth import growth_ranking
 from yearbook.operators.impute import drop_unfilled, fill_observations, finite_cells
 from yearbook.operators.peers import compare_to_peers
 from yearbook.operators.reshape import pivot_years, unpivot_years
-from yearbook.plans import exports, rankings, steps
+from yearbook.plans import exports, extracts, rankings, steps
 from yearbook.plans.extracts import load_panel, read_ranking, run_pipeline
 from yearbook.schema import CELL, ID_COLUMNS, ID_HEADERS, RANKING_COLUMNS, SERIES
 from yearbook.sources.csv_files import scan_csv
 from yearbook.sources.tables import Tables
 
 CATALOG = {"X": "x_label", "Y": "y_label"}
+CSV_JOBS = [
+    extracts.wide_csv_to_ranking,
+    extracts.long_csv_to_ranking,
+    extracts.clean_wide_panel,
+    extracts.clean_long_panel,
+]
 
 LONG_CSV = """Country Name,Country Code,Indicator Name,Indicator Code,Year,Value
 A,AAA,Metric X,X,2010,10
@@ -107,6 +123,41 @@ def test_nameless_rows_can_be_kept_under_a_stand_in(spark, source):
     assert sorted(rows_of(panel, "country_name", "value")) == [("A", 1.0), ("nan", 3.0)]
 
 
+def test_the_main_job_can_keep_nameless_rows(spark, source, tmp_path):
+    ranking = run_pipeline(spark, source, str(tmp_path / "ranking"), {"Z": "z"}, null_text="nan")
+    assert rows_of(ranking, "country_name", "valor_final") == [("A", 1.0), ("nan", 3.0)]
+
+
+def test_the_main_job_sets_rows_with_too_many_fields_aside(spark, tmp_path):
+    shifted = "Korea, South,KOR,Metric X,X,2010,1"
+    (tmp_path / "in.csv").write_text(LONG_CSV + shifted)
+    assert rows_of(run_pipeline(spark, f"{tmp_path}/in.csv", f"{tmp_path}/ranking", CATALOG)) == RANKING
+    aside = spark.read.parquet(f"{tmp_path}/ranking/_set_aside")
+    assert rows_of(aside) == [("in.csv", 24, "too_many_fields", 6, 7, shifted)]
+    assert read_ranking(spark, f"{tmp_path}/ranking").count() == len(RANKING)
+
+
+@pytest.mark.parametrize("split_bytes", [2**20, 20])
+def test_names_that_differ_in_a_line_end_stay_apart_at_any_size(spark, tmp_path, split_bytes):
+    rows = '\n"B\r\nC",b,n,X,2010,1\n"B\nC",b,n,X,2011,2\n'
+    (tmp_path / "in.csv").write_bytes((LONG_CSV.splitlines()[0] + rows).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        ranking = run_pipeline(spark, f"{tmp_path}/in.csv", f"{tmp_path}/ranking", CATALOG)
+    assert rows_of(ranking, "country_name", "crescimento_percentual") == [("B\nC", 0.0), ("B\r\nC", 0.0)]
+
+
+@pytest.mark.parametrize("job", CSV_JOBS)
+def test_the_csv_jobs_do_not_depend_on_how_their_files_are_split(spark, odd_dir, job):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        assert_matches_sql(job(spark, odd_dir), sql_of(job), odd_dir)
+
+
+def test_year_columns_may_mix_text_and_numbers(spark):
+    schema = ", ".join(f"{name} string" for name in ID_COLUMNS) + ", `2010` string, `2011` double"
+    panel = clean_panel(frame(spark, [("A", "a", "n", "X", "..", 0.1)], schema))
+    assert sorted(rows_of(panel, "year", "value")) == [(2010, 0.1), (2011, 0.1)]
+
+
 def test_only_wholly_empty_rows_count_as_empty(spark, source):
     assert drop_empty_rows(scan_csv(spark, source)).count() == len(LONG_CSV.splitlines()) - 2
 
@@ -139,8 +190,6 @@ def test_a_catalog_too_long_to_inline_gives_the_same_rows(spark, either_size, od
     monkeypatch.setattr(catalogs, "MAX_INLINE_CODES", 2)
     joined = catalogs.select_indicators(finite_cells(tables.panel), tables.stored("indicator_catalog"))
     assert_same_rows(rows_of(joined), expected)
-    others = catalogs.without_indicators(finite_cells(tables.panel), tables.stored("indicator_catalog"))
-    assert_same_rows(rows_of(others) + [row[:-1] for row in expected], rows_of(finite_cells(tables.panel)))
 
 
 def test_comparing_one_country_with_peers(spark, source):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from yearbook.jobs import all_jobs
-from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog
+from yearbook.operators.catalog import DEFAULT_CATALOG
 from yearbook.operators.growth import preview_ranking
 from yearbook.operators.peers import standings
 from yearbook.plans.deliveries import DeliveryLoader, rank_folder
@@ -34,19 +34,20 @@ STREAMS = {
 }
 
 
-def _catalog(options: argparse.Namespace) -> Catalog:
-    return dict(options.indicator) if options.indicator else DEFAULT_CATALOG
+def _ranking_arguments(options: argparse.Namespace) -> tuple:
+    catalog = dict(options.indicator) if options.indicator else DEFAULT_CATALOG
+    return options.input, options.output, catalog, options.single_file, options.nameless_as
 
 
 def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rank countries by growth from one wide or long CSV, and write the ranking as CSV."""
-    ranking = run_pipeline(spark, options.input, options.output, _catalog(options), options.single_file)
+    ranking = run_pipeline(spark, *_ranking_arguments(options))
     preview_ranking(ranking).show(truncate=False)
 
 
 def _rank_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rank countries by growth from a folder of CSV files with different layouts."""
-    ranking = rank_folder(spark, options.input, options.output, _catalog(options), options.single_file)
+    ranking = rank_folder(spark, *_ranking_arguments(options))
     preview_ranking(ranking).show(truncate=False)
 
 
@@ -95,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
             "--indicator", nargs=2, action="append", metavar=("CODE", "LABEL"), help="may be repeated"
         )
         rank.add_argument("--single-file", action="store_true", help="write one part instead of several")
+        rank.add_argument("--nameless-as", metavar="NAME", help="keep rows without a country under this name")
 
     report = command("report", _report)
     report.add_argument("ranking", help="the CSV that `rank` wrote")

@@ -1,4 +1,8 @@
-"""Strict CSV records: a field has neither comma nor quote, or is wholly quoted with inner quotes doubled."""
+"""CSV records as column expressions.
+
+Strictly, a field has neither comma nor quote, or is wholly quoted with inner quotes doubled. Leniently, as Python's
+`csv` reads it, a quote is special only at the start of a field, and text after the closing quote is kept.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,17 +10,27 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
-_FIELD_CONTENT = '"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = f'"{_IN_QUOTES}"|[^,"]*+'
+_FIELD_CONTENT = f'"?+((?<="){_IN_QUOTES}|[^,]*+)"?+,'
+_LENIENT_FIELD = f'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+_LENIENT_CONTENT = f'(?:"(?=[^"]*+",))?+((?<=")[^"]*+|{_LENIENT_FIELD})"?+,'
+_LEFT_OPEN = rf'(?:{_LENIENT_FIELD},)*+"{_IN_QUOTES}\z'
 
 
 def is_well_quoted(record: Column) -> Column:
-    """Whether every field of a record follows the quoting rule."""
+    """Whether every field of a record follows the strict rule."""
     return ~record.contains('"') | record.rlike(rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z")
 
 
+def count_fields(record: Column) -> Column:
+    """The size of `split_fields`, without building the fields."""
+    bare = F.when(record.contains('"'), F.regexp_replace(record, '"[^"]*+"', "")).otherwise(record)
+    return F.when(is_well_quoted(record), F.size(F.split(bare, ",")).cast("bigint"))
+
+
 def split_fields(record: Column) -> Column:
-    """The fields of a record without their outer quotes; null if its quoting is broken."""
+    """The fields of a record without their outer quotes; null if its quoting breaks the strict rule."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
     return F.when(~record.contains('"'), F.split(record, ",")).when(is_well_quoted(record), quoted)
 
@@ -26,6 +40,24 @@ def unquoted(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def has_open_quote(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, as it does where a quoted field runs over a line end."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def split_leniently(record: Column) -> Column:
+    """The fields of a record that does not end in quotes. Those that still start with one need `lenient_text`."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_LENIENT_CONTENT), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def lenient_text(fields: str, index: int) -> Column:
+    """The text of one field from `split_leniently`; null if it is empty or absent."""
+    field = f"get({fields}, {index})"
+    inside, after = (f"""regexp_extract({field}, '(?s)"({_IN_QUOTES})"(.*)', {group})""" for group in (1, 2))
+    return F.expr(
+        f"""CASE WHEN startswith({field}, '"') THEN replace({inside}, '""', '"') || {after}
+        WHEN {field} <> '' THEN {field} END"""
+    )
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is open at the end of a line, read leniently."""
+    if starts_in_quotes:
+        return ~line.contains('"') | line.rlike(rf'\A{_IN_QUOTES}(?:\z|"[^,]*+,{_LEFT_OPEN})')
+    return line.contains('"') & line.rlike(rf"\A{_LEFT_OPEN}")

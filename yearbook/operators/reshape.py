@@ -36,7 +36,10 @@ def unpivot_years(
     # Unlike `unpivot`, this parses each header once when the plan is built, rather than once per field.
     headers = year_columns(df.columns)
     years = F.array(*(F.lit(int(header) if int(header) < 2**63 else None) for header in headers))
-    fields = df.select(*id_cols, F.posexplode(F.array(*headers)).alias(period, value))
+    kinds = {kind for name, kind in df.dtypes if name in headers}
+    # Beside numbers, Spark would make text numeric too, and fail on junk.
+    values = [F.col(name).cast("string") for name in headers] if "string" in kinds and len(kinds) > 1 else headers
+    fields = df.select(*id_cols, F.posexplode(F.array(*values)).alias(period, value))
     return fields.withColumn(period, years.cast("array<bigint>")[F.col(period)])
 
 

@@ -20,20 +20,30 @@ from yearbook.sources.tables import Tables
 
 def scan_folder(spark: SparkSession, folder: str, set_aside_dir: str) -> DataFrame:
     """The raw observations of all files. Refused files and malformed lines go to `set_aside_dir`."""
-    storage.require_input(spark, folder)
     storage.require_apart(spark, folder, set_aside_dir)
-    deliveries = Deliveries.in_files(spark, [folder])
+    deliveries = Deliveries.in_files(spark, folder)
     write_table(deliveries.set_aside(), set_aside_dir)
     return deliveries.observations()
 
 
+def quarantine_malformed(spark: SparkSession, path: str, quarantine_dir: str) -> DataFrame:
+    """Write the malformed lines of one delivered file, or of a folder of them, to `quarantine_dir` and return them."""
+    storage.require_apart(spark, path, quarantine_dir)
+    return write_table(Deliveries.in_files(spark, path).malformed_lines(), quarantine_dir)
+
+
 def rank_folder(
-    spark: SparkSession, folder: str, output_dir: str, catalog: Catalog = DEFAULT_CATALOG, single_file: bool = False
+    spark: SparkSession,
+    folder: str,
+    output_dir: str,
+    catalog: Catalog = DEFAULT_CATALOG,
+    single_file: bool = False,
+    null_text: str | None = None,
 ) -> DataFrame:
     """Run the main job over all files as one input. Writes `ranking` and `set_aside` in `output_dir`."""
     storage.require_apart(spark, folder, f"{output_dir}/ranking")
     raw = scan_folder(spark, folder, f"{output_dir}/set_aside").withColumn(INPUT_ORDER, F.struct(*FILE_ORDER))
-    ranking = rank_observations(typed_observations(raw), catalog, INPUT_ORDER)
+    ranking = rank_observations(typed_observations(raw, null_text=null_text), catalog, INPUT_ORDER)
     return publish_ranking(ranking, f"{output_dir}/ranking", single_file)
 
 
@@ -46,7 +56,8 @@ class DeliveryLoader:
     """Loads an inbox into a table of each cell's first observation, over any number of runs.
 
     Each batch of files is claimed in writing, loaded, and entered in the ledger last. The next run after a
-    stop finds a claim without a ledger entry and finishes it. Files must be complete when they appear.
+    stop finds a claim without a ledger entry and finishes it. Files must be complete when they appear, and are known
+    by their path in the inbox.
     """
 
     def __init__(self, spark: SparkSession, store: str):
@@ -62,7 +73,7 @@ class DeliveryLoader:
         storage.require_apart(self.spark, inbox, self.store)
         files = list_files(self.spark, inbox)
         for unfinished in range(self.ledger.next_number(), self.claims.next_number()):
-            self._load(unfinished)
+            self._load(inbox, unfinished)
 
         waiting = self._unclaimed(files).select("file_name").distinct().count()
         for left in range(waiting, 0, -files_per_batch):
@@ -71,16 +82,16 @@ class DeliveryLoader:
                 first_names = batch.select("file_name").distinct().orderBy("file_name").limit(files_per_batch)
                 batch = batch.join(first_names, "file_name")
             self.claims.append(number, batch)
-            self._load(number)
+            self._load(inbox, number)
 
     def _unclaimed(self, files: DataFrame) -> DataFrame:
         return files.join(self.claims.read(), "file_name", "left_anti") if self.claims.exists() else files
 
-    def _load(self, number: int) -> None:
+    def _load(self, inbox: str, number: int) -> None:
         paths = [row.path for row in self.claims.read_batch(number).select("path").collect()]
         status = F.when(F.col("refusal").isNull(), "loaded").otherwise("refused")
         with scratch_step(self.spark):
-            deliveries = Deliveries.in_files(self.spark, paths)
+            deliveries = Deliveries.in_files(self.spark, inbox, paths)
             self.observations.append(number, _first_per_cell(typed_observations(deliveries.observations())))
             self.set_aside.append(number, deliveries.set_aside())
             self.ledger.append(number, deliveries.headers.select("file_name", status.alias("status"), "refusal"))
@@ -124,6 +135,14 @@ def extract_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _with_archived_line_numbers(raw, archive)
 
 
+@job
+def malformed_line_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set aside every delivered line that has too many fields or broken quoting, whole and with the reason."""
+    archive = Tables(spark, data_dir).delivered_lines
+    lines = quarantine_malformed(spark, _restore_folder(archive), output_dir or scratch_path(spark, "quarantine"))
+    return _with_archived_line_numbers(lines, archive)
+
+
 @job
 def extract_folder_to_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the main job over the delivered files, whatever their layouts, years and column orders."""

@@ -48,6 +48,8 @@ scan AS (
 
 _TYPED = sql.typed_from("(SELECT *, struct_pack(file_name, line_no, field_no) AS row_id FROM scan)")
 
+TYPED_DELIVERIES = (_SCAN, _TYPED)
+
 EXTRACT_HEADER_CHECK = sql.statement(
     _FILES,
     """SELECT file_name, layout, len(header) AS column_count, year_columns, missing_headers, repeated_headers,
@@ -58,7 +60,14 @@ EXTRACT_HEADER_CHECK = sql.statement(
 
 EXTRACT_SCAN = sql.statement(_SCAN, "SELECT * FROM scan")
 
-EXTRACT_FOLDER_TO_RANKING = ranking_from(_SCAN, _TYPED)
+MALFORMED_LINE_QUARANTINE = sql.statement(
+    _FILES,
+    """SELECT file_name, line_no, if(fields IS NULL, 'broken_quoting', 'too_many_fields') AS reason,
+        len(header) AS header_fields, len(fields) AS line_fields, record AS line_text
+    FROM files JOIN records USING (file_name) WHERE accepted AND (fields IS NULL OR len(fields) > len(header))""",
+)
+
+EXTRACT_FOLDER_TO_RANKING = ranking_from(*TYPED_DELIVERIES)
 
 RESUMABLE_EXTRACT_LOAD = sql.statement(
     _SCAN,

@@ -1,21 +1,24 @@
 """The main job, file to file: read a CSV extract, clean it, rank countries by growth and write the ranking."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.functions.cells import trimmed
 from yearbook.jobs import job
-from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog
-from yearbook.operators.clean import clean_panel, coerce_numeric, mask_extract, typed_observations
+from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog, inline_catalog
+from yearbook.operators.clean import clean_panel, coerce_numeric, mask_extract, require_columns, typed_observations
 from yearbook.operators.growth import rank_observations, sort_ranking
+from yearbook.operators.reshape import rename_columns
 from yearbook.schema import FIRST_YEAR, INPUT_ORDER, LAST_YEAR, RANK, RANKING_COLUMNS, RANKING_MEASURES, SERIES
 from yearbook.sources import storage
-from yearbook.sources.csv_files import scan_csv, sink_csv, with_source_headers
-from yearbook.sources.scratch import checkpoint_in_order, scratch_path
+from yearbook.sources.csv_files import SURPLUS, CsvExtract, scan_csv, sink_csv, with_source_headers
+from yearbook.sources.scratch import checkpoint_in_order, materialize, scratch_path, write_table
 from yearbook.sources.tables import Tables, with_panel_names
 
-
-def _read_extract(spark: SparkSession, path: str) -> DataFrame:
-    return mask_extract(scan_csv(spark, path, na_values=()))
+log = logging.getLogger(__name__)
 
 
 def publish_ranking(ranking: DataFrame, path: str, single_file: bool = False) -> DataFrame:
@@ -35,18 +38,43 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     return coerce_numeric(ranking, RANKING_MEASURES).withColumns(whole_numbers)
 
 
+def _chosen_or_surplus(rows: DataFrame, catalog: Catalog, null_text: str | None) -> DataFrame:
+    """Leave out the rows of an extract that can neither be ranked nor need to be set aside."""
+    if not isinstance(catalog, Mapping) or null_text in catalog:
+        return rows
+    return rows.where(F.col(SURPLUS).isNotNull() | trimmed(F.col("indicator_code")).isin(*catalog))
+
+
 def run_pipeline(
-    spark: SparkSession, src: str, dst: str, catalog: Catalog = DEFAULT_CATALOG, single_file: bool = False
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    catalog: Catalog = DEFAULT_CATALOG,
+    single_file: bool = False,
+    null_text: str | None = None,
 ) -> DataFrame:
-    """Rank the catalog's indicators from the wide or long CSV at `src`, and publish the ranking at `dst`."""
-    storage.require_apart(spark, src, dst)
-    observations = typed_observations(_read_extract(spark, src), keep=[INPUT_ORDER])
-    return publish_ranking(rank_observations(observations, catalog, INPUT_ORDER), dst, single_file)
+    """Rank the catalog's indicators from the wide or long CSV at `src`, and publish the ranking at `dst`.
 
-
-def load_panel(spark: SparkSession, src: str) -> DataFrame:
-    """The clean panel of all indicators in the wide or long CSV at `src`."""
-    return clean_panel(_read_extract(spark, src))
+    Rows without a country or indicator are dropped, unless `null_text`, such as `nan`, stands in for the name.
+    Rows with more fields than the header are not ranked. If there are any, they are written to `dst/_set_aside`.
+    """
+    storage.require_apart(spark, src, dst)
+    extract, catalog = CsvExtract(spark, src), inline_catalog(catalog)
+    require_columns(extract.header)
+    rows = materialize(_chosen_or_surplus(rename_columns(extract.rows()), catalog, null_text))
+    observations = typed_observations(mask_extract(rows.where(F.col(SURPLUS).isNull())), [INPUT_ORDER], null_text)
+    ranking = publish_ranking(rank_observations(observations, catalog, INPUT_ORDER), dst, single_file)
+    if count := rows.where(F.col(SURPLUS).isNotNull()).count():
+        write_table(extract.set_aside(rows), f"{dst}/_set_aside")
+        log.warning("%d rows of %s have too many fields; see %s/_set_aside", count, src, dst)
+    return ranking
+
+
+def load_panel(
+    spark: SparkSession, src: str, null_text: str | None = None, set_aside_dir: str | None = None
+) -> DataFrame:
+    """The clean panel of all indicators in the wide or long CSV at `src`. See `clean_panel` and `scan_csv`."""
+    return clean_panel(mask_extract(scan_csv(spark, src, (), set_aside_dir)), null_text=null_text)
 
 
 def restore_extract(tables: Tables, name: str) -> str:

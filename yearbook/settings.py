@@ -26,6 +26,3 @@ SLICE_ROWS = Setting("spark.yearbook.sliceRows", 100_000)
 
 # The same for medians and quantiles, which move bare values rather than rows.
 SLICE_VALUES = Setting("spark.yearbook.sliceValues", 1_000_000)
-
-# A CSV file larger than this is read by several tasks.
-CSV_SPLIT_BYTES = Setting("spark.yearbook.csvSplitBytes", 512 * 1024 * 1024)

@@ -1,119 +1,96 @@
 """One CSV extract: a file, or a folder of parts that share a header."""
 
 import csv
-import logging
+import io
 from collections import Counter
 from collections.abc import Collection
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from yearbook.functions.cells import MISSING_TOKENS, computed_once
-from yearbook.functions.formatting import joined_in_order
-from yearbook.functions.records import BYTE_ORDER_MARK, has_open_quote, is_well_quoted
+from yearbook.functions.records import BYTE_ORDER_MARK, lenient_text, split_leniently
 from yearbook.operators.clean import mask_missing
-from yearbook.operators.ordering import with_running_sums
 from yearbook.operators.reshape import rename_columns
-from yearbook.operators.sizing import reusable, source_bytes
 from yearbook.schema import INPUT_ORDER, SOURCE_HEADERS
-from yearbook.settings import CSV_SPLIT_BYTES
 from yearbook.sources import storage
-from yearbook.sources.lines import list_files, read_lines
+from yearbook.sources.csv_records import CsvRecords
+from yearbook.sources.scratch import write_table
 
-log = logging.getLogger(__name__)
+# Set on the rows that have more fields than the header. It holds the whole record.
+SURPLUS = "_surplus"
+TOO_MANY_FIELDS = "too_many_fields"
 
 # Quotes are escaped by doubling, and padding is part of a field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# A header may follow blank lines or hold line breaks, but must end within this many lines.
-_HEADER_LINES = 100
 
+def _first_records(text: str) -> list[list[str]]:
+    return list(islice(filter(None, csv.reader(io.StringIO(text, newline=""))), 2))
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The header as it stands in the file. Spark's own header handling would rename repeated names."""
-    storage.require_input(spark, path)
-    lines = spark.read.text(storage.literal(path)).take(_HEADER_LINES)
-    header = next(filter(None, csv.reader(f"{line.value}\n" for line in lines)), None)
-    if header is None:
-        raise ValueError(f"No header in {path}")
-    counts = Counter(name.lower() for name in header if name)
-    repeated = sorted({name for name in header if counts[name.lower()] > 1})
-    if repeated:
-        raise ValueError(f"Repeated header in {path}: {', '.join(repeated)}")
-    return header
 
+class CsvExtract:
+    """Comma-separated UTF-8 with a `header`, read by many tasks and by the same rules whatever its size.
 
-def scan_csv(spark: SparkSession, path: str, na_values: Collection[str] = MISSING_TOKENS) -> DataFrame:
-    """Read comma-separated UTF-8 with a header. Every column is text, and `na_values` become null.
-
-    A further column, `schema.INPUT_ORDER`, records the order of the rows, by file name and then position.
+    Lines end in LF or CRLF, or all in CR. Empty lines are skipped, and quotes mean what they do to Python's `csv`.
     """
-    header = read_header(spark, path)
-    rows = _read_records(spark, path, header, whole_files=True)
-    limit = CSV_SPLIT_BYTES.get(spark)
-    if source_bytes(rows) > limit and not list_files(spark, path).where(F.col("length") > limit).isEmpty():
-        rows = _read_in_splits(spark, path, header) or rows
-    return mask_missing(rows, na_values)
-
-
-def _column_names(header: list[str]) -> list[str]:
-    return [name or f"_c{index}" for index, name in enumerate(header)]
-
-
-def _read_records(spark: SparkSession, path: str, header: list[str], whole_files: bool) -> DataFrame:
-    """Spark's reader. It follows quoted fields over line ends only if each task reads a whole file."""
-    names = _column_names(header)
-    # Spark checks each file's header against the schema, and reads a blank name there as `nullValue`.
-    blank = names[header.index("")] if "" in header else ""
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-    reader = reader.options(header=True, enforceSchema=False, nullValue=blank, multiLine=whole_files, **_DIALECT)
-    order = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return reader.csv(storage.literal(path)).withColumn(INPUT_ORDER, order)
-
-
-def _read_in_splits(spark: SparkSession, path: str, header: list[str]) -> DataFrame | None:
-    """Read large files in parallel, or return None if their quoting is too irregular for that.
 
-    A line starts inside a quoted field exactly if an odd number of quotes come before it in its file.
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = CsvRecords(spark, path)
+        headers = map(_first_records, self._files.headers())
+        # What looks like several records in one line is a file whose lines end in CR.
+        if len(first := next(headers, [])) > 1:
+            self._files = CsvRecords(spark, path, line_end="\r")
+            headers = map(_first_records, self._files.headers())
+        if not first:
+            raise ValueError(f"No header in {path}")
+        self.header = first[0]
+        if any(other != [self.header] for other in headers):
+            raise ValueError(f"The parts of {path} differ in their header")
+        counts = Counter(name.lower() for name in self.header if name)
+        if repeated := sorted({name for name in self.header if counts[name.lower()] > 1}):
+            raise ValueError(f"Repeated header in {path}: {', '.join(repeated)}")
+
+    def rows(self) -> DataFrame:
+        """A text column per header, `schema.INPUT_ORDER` and `SURPLUS`. Empty and absent fields are null."""
+        records, fields = self._files.records().where("NOT is_header"), F.col("fields")
+        whole = F.struct("split", "position", F.size(fields).cast("bigint").alias("line_fields"), "record")
+        return records.withColumn("fields", computed_once(split_leniently(F.col("record")))).select(
+            *(lenient_text("fields", index) for index in range(len(self.header))),
+            "position",
+            F.when(F.size(fields) > len(self.header), whole),
+        ).toDF(*(name or f"_c{index}" for index, name in enumerate(self.header)), INPUT_ORDER, SURPLUS)
+
+    def set_aside(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that have too many fields: where each starts, the reason and its whole text."""
+        return self._files.located(rows.where(F.col(SURPLUS).isNotNull()).select(f"{SURPLUS}.*")).select(
+            "file_name",
+            "line_no",
+            F.lit(TOO_MANY_FIELDS).alias("reason"),
+            F.lit(len(self.header)).cast("bigint").alias("header_fields"),
+            "line_fields",
+            F.col("record").alias("line_text"),
+        )
+
+
+def scan_csv(
+    spark: SparkSession, path: str, na_values: Collection[str] = MISSING_TOKENS, set_aside_dir: str | None = None
+) -> DataFrame:
+    """Read a `CsvExtract`. Every column is text, and `na_values` become null.
+
+    A further column, `schema.INPUT_ORDER`, records the order of the rows, by file name and then position. A row with
+    more fields than the header is never cut to fit: it goes to `set_aside_dir`, or without one is an error.
     """
-    if spark.read.text(storage.literal(path)).where(has_open_quote(F.col("value"))).isEmpty():
-        return _read_records(spark, path, header, whole_files=False)
-
-    text, line_no, toggles = F.col("line_text"), F.col("line_no"), F.col("toggles")
-    lines = read_lines(spark, [path]).withColumn("toggle", has_open_quote(text).cast("int"))
-    lines = reusable(with_running_sums(lines, ["file_name"], line_no, toggles=F.col("toggle")))
-    lines = lines.withColumns({"starts_inside": (toggles - F.col("toggle")) % 2 == 1, "ends_inside": toggles % 2 == 1})
-    if not _is_regular(lines, header):
-        log.warning("%s has stray quotes or odd headers, so each of its files is read by one task", path)
-        return None
-
-    is_piece = F.col("starts_inside") | F.col("ends_inside")
-    whole = lines.where(~is_piece & (text != "") & (line_no > 1)).select("file_name", line_no, text)
-    joined = (
-        lines.where(is_piece)
-        .groupBy("file_name", F.ceil(toggles / 2))
-        .agg(F.min(line_no).alias("line_no"), joined_in_order(text, line_no, "\n").alias("line_text"))
-    )
-    records = whole.union(joined.select(*whole.columns)).withColumn("fields", computed_once(_parse_line(header)))
-    return records.select("fields.*", F.struct("file_name", line_no)).toDF(*_column_names(header), INPUT_ORDER)
-
-
-def _parse_line(header: list[str]) -> Column:
-    return F.from_csv("line_text", ", ".join(f"f{index} string" for index in range(len(header))), _DIALECT)
-
-
-def _is_regular(lines: DataFrame, header: list[str]) -> bool:
-    """Whether each file starts with the header, and its open quotes all belong to fields that close again."""
-    names = F.array(*(F.coalesce(_parse_line(header)[f"f{index}"], F.lit("")) for index in range(len(header))))
-    starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
-    closed = F.concat_ws("", F.when(starts_inside, '"'), "line_text", F.when(ends_inside, '"'))
-    faults = (
-        lines.where((F.col("line_no") == 1) & (names != F.lit(header))),
-        lines.where((starts_inside | ends_inside) & ~is_well_quoted(closed)),
-        lines.groupBy("file_name").agg(F.max_by(ends_inside, "line_no").alias("is_cut_off")).where("is_cut_off"),
-    )
-    return all(found.isEmpty() for found in faults)
+    extract = CsvExtract(spark, path)
+    rows, is_kept = extract.rows(), F.col(SURPLUS).isNull()
+    if set_aside_dir is None:
+        problem = F.concat(F.lit(f"A row of {path} has too many fields: "), F.col(SURPLUS)["record"].substr(1, 200))
+        is_kept = F.when(is_kept, True).otherwise(F.raise_error(problem))
+    else:
+        storage.require_apart(spark, path, set_aside_dir)
+        write_table(extract.set_aside(rows), set_aside_dir)
+    return mask_missing(rows.where(is_kept).drop(SURPLUS), na_values)
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = False, bom: bool = False) -> None:

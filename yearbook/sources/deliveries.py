@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.cells import computed_once, null_if_missing
-from yearbook.functions.records import BYTE_ORDER_MARK, split_fields, unquoted
+from yearbook.functions.records import BYTE_ORDER_MARK, count_fields, split_fields, unquoted
 from yearbook.operators.sizing import broadcast_if_small, reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import ID_COLUMNS, ID_HEADERS, SOURCE_HEADERS
-from yearbook.sources.lines import read_lines
+from yearbook.sources.csv_files import TOO_MANY_FIELDS
+from yearbook.sources.lines import TextFiles
 from yearbook.sources.scratch import materialize
 
 # Sorts observations the way they stand in the folder.
@@ -72,10 +73,10 @@ class Deliveries:
         self.headers = materialize(_describe_headers(first_lines))
 
     @classmethod
-    def in_files(cls, spark: SparkSession, paths: Sequence[str]) -> "Deliveries":
-        """The files at `paths`, which may be folders."""
-        lines = read_lines(spark, paths)
-        return cls(lines, lines.where(F.col("line_no") == 1))
+    def in_files(cls, spark: SparkSession, root: str, paths: Sequence[str] | None = None) -> "Deliveries":
+        """The file or folder at `root`, or just some `paths` in it. Files are named by their path below `root`."""
+        files = TextFiles(spark, root, paths)
+        return cls(files.numbered(), files.first_lines())
 
     @classmethod
     def in_archive(cls, lines: DataFrame) -> "Deliveries":
@@ -85,22 +86,21 @@ class Deliveries:
 
     @cached_property
     def _records(self) -> DataFrame:
-        """The data lines beside their file's header, with their `fields` and what is wrong with them."""
+        """The data lines beside their file's header."""
         records = lookup(self.lines.where(F.col("line_text") != ""), self.headers, ["file_name"])
-        fault = (
-            F.when(F.col("fields").isNull(), "broken quoting")
-            .when(F.size("fields") > F.col("column_count"), "more fields than the header")
-        )
-        return (
-            records.where(F.col("line_no") > F.col("header_no"))
-            .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
-            .withColumn("fault", fault)
-        )
+        return records.where(F.col("line_no") > F.col("header_no"))
+
+    def _checked_records(self) -> DataFrame:
+        """The data lines with their number of `line_fields`, and the `reason` if they are malformed."""
+        fields = F.col("line_fields")
+        reason = F.when(fields.isNull(), "broken_quoting").when(fields > F.col("column_count"), TOO_MANY_FIELDS)
+        counted = self._records.withColumn("line_fields", computed_once(count_fields(F.col("line_text"))))
+        return counted.withColumn("reason", reason)
 
     def file_report(self) -> DataFrame:
         """One row per file: what its header says, whether it is accepted and how many lines are malformed."""
-        counts = self._records.groupBy("file_name").agg(
-            F.count("*").alias("data_lines"), F.count("fault").alias("malformed_lines")
+        counts = self._checked_records().groupBy("file_name").agg(
+            F.count("*").alias("data_lines"), F.count("reason").alias("malformed_lines")
         )
         accepted = F.col("refusal").isNull()
         return self.headers.join(counts, "file_name", "left").select(
@@ -115,11 +115,16 @@ class Deliveries:
             F.when(accepted, F.zeroifnull("malformed_lines")).alias("malformed_lines"),
         )
 
+    def malformed_lines(self) -> DataFrame:
+        """Each line of an accepted file that cannot be read as a record, whole and with the reason."""
+        lines = self._checked_records().where(F.col("refusal").isNull() & F.col("reason").isNotNull())
+        header_fields = F.col("column_count").alias("header_fields")
+        return lines.select("file_name", "line_no", "reason", header_fields, "line_fields", "line_text")
+
     def set_aside(self) -> DataFrame:
         """Each refused file and each malformed line of the other files, with the reason."""
         files = self.headers.where(F.col("refusal").isNotNull()).select("file_name", F.col("refusal").alias("reason"))
-        lines = self._records.where(F.col("refusal").isNull() & F.col("fault").isNotNull())
-        lines = lines.select("file_name", "line_no", "line_text", F.col("fault").alias("reason"))
+        lines = self.malformed_lines().select("file_name", "line_no", "line_text", "reason")
         return lines.unionByName(files, allowMissingColumns=True)
 
     def observations(self) -> DataFrame:
@@ -128,7 +133,9 @@ class Deliveries:
         def field(place: str) -> Column:
             return unquoted(null_if_missing(F.get("fields", F.col(place) - 1)))
 
-        records = self._records.where(F.col("refusal").isNull() & F.col("fault").isNull())
+        records = self._records.where(F.col("refusal").isNull())
+        records = records.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+        records = records.where(F.array_size("fields") <= F.col("column_count"))
         named = records.withColumns({name: field(f"places.{name}") for name in ID_COLUMNS})
         year = F.when(F.col("layout") == "wide", F.col("name")).otherwise(field("places.year"))
         return named.select("*", F.inline("value_fields")).select(

@@ -1,18 +1,22 @@
 """Text files as numbered lines, read and written in parallel however large a single file is.
 
-A file may come in pieces: a folder `file_name=<name>` whose parts follow one another in name order.
+A file is known by its path below the folder that is read. It may come in pieces: a folder `file_name=<name>` whose
+parts follow one another in name order.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.records import BYTE_ORDER_MARK
-from yearbook.operators.sizing import broadcast_if_small
 from yearbook.sources import storage
 from yearbook.sources.scratch import materialize
 
+# Facts about so many splits, 256 TB at Spark's default size, are broadcast. Beyond that the lines are shuffled.
+MAX_BROADCAST_SPLITS = 2**21
+
 _PIECES_PREFIX = "file_name="
 
 
@@ -20,11 +24,22 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _file_name(url: Column) -> Column:
-    steps = F.split(_percent_decoded(url), "/")
-    folder, name = F.element_at(steps, -2), F.element_at(steps, -1)
-    in_pieces = _percent_decoded(F.substr(folder, F.lit(len(_PIECES_PREFIX) + 1)))
-    return F.when(folder.startswith(_PIECES_PREFIX), in_pieces).otherwise(name)
+def _file_name(url: Column, depth: int) -> Column:
+    """The path without its scheme, host and first `depth` folders. A file that is read by itself keeps its name."""
+    relative = F.regexp_replace(_percent_decoded(url), rf"\A[^/]*+(?://[^/]*+)?/(?:[^/]++/){{0,{depth}}}", "")
+    pieces = rf"(?s)\A(.*/)?{_PIECES_PREFIX}([^/]*)/[^/]*\z"
+    whole = F.concat(F.regexp_extract(relative, pieces, 1), _percent_decoded(F.regexp_extract(relative, pieces, 2)))
+    return F.when(relative.rlike(pieces), whole).otherwise(relative)
+
+
+def _by_number(name: str) -> list[Column]:
+    """Sorts names with their digits as numbers, so that part 20000 comes before part 100000."""
+    return [F.regexp_replace(F.regexp_replace(name, r"\d+", "0" * 20 + "$0"), r"0*(\d{20,})", "$1"), F.col(name)]
+
+
+def without_return(line: Column) -> Column:
+    """A line without the CR of a CRLF."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,38 +49,85 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     storage.require_input(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.literal(folder))
-    return files.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), "path", "length")
+    name = _file_name(F.col("_metadata.file_path"), storage.depth(spark, folder))
+    return files.select(name.alias("file_name"), "path", "length")
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `file_name`, `line_no` (from 1) and `line_text` of every line. Lines end in LF or CRLF.
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Spark sizes splits by the cores that it has at the time. Passes that refer to one another need the same ones."""
+    rows = scan._jdf.queryExecution().toRdd()
+    fixed = scan.sparkSession._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False)
+    return DataFrame(fixed, scan.sparkSession)
 
-    Each task numbers its own split, and the line counts of the earlier splits are added afterwards.
+
+class TextFiles:
+    """The file or folder at `root`, or just some `paths` in it. No copy of the text is made.
+
+    A first pass reduces each split to one row of `splits`: its `file_name`, `lines` and `first_line`, the lines
+    `before` it in its file, and the `position` of its first line among those of all files. Later passes read the
+    text again and join these rows to it.
     """
-    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n")
-    lines = materialize(
-        reader.text([storage.literal(path) for path in paths]).select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("serial"),
-            "value",
+
+    def __init__(self, spark: SparkSession, root: str, paths: Sequence[str] | None = None, line_end: str = "\n"):
+        storage.require_input(spark, root)
+        reader = spark.read.options(recursiveFileLookup=True, lineSep=line_end)
+        text = reader.text([storage.literal(path) for path in paths or [root]])
+        place = ["_metadata.file_path", "_metadata.file_block_start"]
+        serial = F.monotonically_increasing_id().alias("serial")
+        self._lines = _with_fixed_splits(text.select(*place, F.xxhash64(*place).alias("split"), serial, "value"))
+
+        name = _file_name(F.col("path"), storage.depth(spark, root))
+        splits = self._summarise(self._lines).withColumn("file_name", name)
+        in_order = Window.orderBy(*_by_number("file_name"), *_by_number("path"), "file_block_start")
+        placed = splits.withColumn("position", F.sum("lines").over(in_order) - F.col("lines"))
+        before = F.col("position") - F.min("position").over(self.so_far_in_file())
+        self.splits = materialize(self._relate(placed.withColumn("before", before)).drop("path"))
+
+    @staticmethod
+    def so_far_in_file() -> Window:
+        """The splits of a file up to the present one."""
+        return Window.partitionBy("file_name").orderBy("position")
+
+    def _summarise(self, lines: DataFrame, *more: Column) -> DataFrame:
+        # Collecting the one path keeps this a hash aggregation. With `min` alone, texts would make Spark sort.
+        return lines.groupBy("split", "file_block_start").agg(
+            F.collect_set("file_path")[0].alias("path"),
+            F.count("*").alias("lines"),
+            F.min("serial").alias("first_serial"),
+            F.min_by("value", "serial").alias("first_line"),
+            *more,
         )
-    )
-    split = ["file_path", "file_block_start"]
-    so_far = Window.partitionBy("file_name").orderBy(F.length("file_path"), *split)
-    shift = F.sum("lines").over(so_far) - F.col("lines") - F.col("first_serial") + 1
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
-        .withColumn("file_name", _file_name(F.col("file_path")))
-        .select(*split, "file_name", shift.alias("shift"))
-    )
-    text = F.col("value")
-    return lines.join(broadcast_if_small(materialize(splits)), split).select(
-        "file_name",
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
-    )
+
+    def _relate(self, splits: DataFrame) -> DataFrame:
+        """Add what a split must know of those before it."""
+        return splits
+
+    @cached_property
+    def split_count(self) -> int:
+        return self.splits.count()
+
+    def lines_of(self, splits: DataFrame, *facts: str) -> DataFrame:
+        """The lines of some `splits` as `value`, with their `index` in the split and its `facts`.
+
+        The lines of a split stay together and in order.
+        """
+        facts = splits.select("split", "first_serial", *facts)
+        if self.split_count <= MAX_BROADCAST_SPLITS:
+            lines = self._lines.join(F.broadcast(facts), "split")
+        else:
+            lines = self._lines.repartition("split").join(facts, "split").sortWithinPartitions("split", "serial")
+        return lines.withColumn("index", F.col("serial") - F.col("first_serial"))
+
+    def numbered(self) -> DataFrame:
+        """The `file_name`, `line_no` (from 1) and `line_text` of every line. Lines end in LF or CRLF."""
+        line_no, text = F.col("before") + F.col("index") + 1, without_return(F.col("value"))
+        lines = self.lines_of(self.splits, "file_name", "before")
+        return lines.select("file_name", line_no.alias("line_no"), text.alias("line_text"))
+
+    def first_lines(self) -> DataFrame:
+        """The rows of `numbered` for the first line of each file, without reading the files again."""
+        line_no, text = F.lit(1).cast("bigint"), without_return(F.col("first_line"))
+        return self.splits.where("before = 0").select("file_name", line_no.alias("line_no"), text.alias("line_text"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
