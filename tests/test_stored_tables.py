@@ -13,8 +13,8 @@ from tests.support import assert_matches_sql, assert_same_rows, files_under, row
 from yearbook.plans import quality, reports, revisions
 from yearbook.plans.revisions_sql import RANKING_REFRESH, REVISION_MERGE
 from yearbook.schema import CELL
-from yearbook.sources.batch_table import BatchTable
-from yearbook.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_step
+from yearbook.sources.batch_table import BatchTable, Buckets
+from yearbook.sources.scratch import CHECKPOINT_DIR, checkpoint_in_order, materialize, scratch_path, scratch_step
 from yearbook.sources.tables import Tables
 
 
@@ -30,6 +30,28 @@ def test_batches_are_merged_compacted_and_never_applied_twice(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.inputFiles()} == {"snapshot-000000002", "batch-000000003"}
 
 
+def test_appended_batches_are_joined_into_ever_longer_runs(spark, tmp_path):
+    buckets = Buckets(["id"], 3)
+    for number in range(7):
+        table = BatchTable(spark, str(tmp_path), compact_after=2, buckets=buckets)
+        table.append(number, spark.range(number))
+        assert table.read().count() == sum(range(number + 1)) and table.read([]).isEmpty()
+    folders = {path.split("/")[-3] for path in table.read().inputFiles()}
+    assert folders == {"run-000000000-000000003", "run-000000004-000000005", "batch-000000006"}
+    some = table.read(buckets.touched_by(spark.range(1)))
+    assert some.where("id = 0").count() == 6 and some.count() < table.read().count()
+
+
+def test_a_session_without_a_checkpoint_folder_is_left_without_one(spark):
+    context = spark.sparkContext
+    before = context.getCheckpointDir()
+    context.setCheckpointDir(None)
+    try:
+        assert checkpoint_in_order(spark.range(3)).count() == 3 and context.getCheckpointDir() is None
+    finally:
+        context.setCheckpointDir(before)
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert urlparse(shared).path in materialize(spark.range(3)).inputFiles()[0]

@@ -1,7 +1,10 @@
 """Every stream reaches the batch result, although rows come in any order and the stream is stopped midway."""
 
+import os
 import random
+import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,12 +14,14 @@ from yearbook.jobs import all_jobs
 from yearbook.operators.clean import typed_observations
 from yearbook.operators.growth import rank_observations
 from yearbook.operators.revisions import invalid_revisions
+from yearbook.sources.batch_table import BatchTable
+from yearbook.sources.scratch import scratch_step
 from yearbook.sources.tables import Tables, as_extract
 
 # The table that each stream writes last, so that a stop there leaves a batch partly applied.
 LAST_TABLES = {
     "extract_ingest": "totals/batch",
-    "extract_ranking": "ranking/snapshot",
+    "extract_ranking": "ranking/batch",
     "revision_upsert": "cells/batch",
     "growth_monitor": "series/batch",
     "revision_activity": "days/batch",
@@ -56,6 +61,47 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling_rows(odd_dir, feed,
     assert_matches_sql(result, sql_of(all_jobs()[f"stream_{name}"]), odd_dir)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stopped_job_resumes_and_its_store_goes_live(spark, odd_dir, feed, open_stream, tmp_path, name):
+    job, source = all_jobs()[f"stream_{name}"], open_stream(name).source
+    archive_dir, store = str(shutil.copytree(odd_dir, tmp_path / "tables")), str(tmp_path / "store")
+    rows = pq.read_table(f"{odd_dir}/{source}.parquet")
+    archived, live = rows[: len(rows) * 3 // 4], rows[len(rows) * 3 // 4 :]
+    pq.write_table(archived, f"{archive_dir}/{source}.parquet")
+    with scratch_step(spark), stopping_before(f"{LAST_TABLES[name]}-000000001"):
+        job(spark, archive_dir, store)
+    with scratch_step(spark):
+        assert_matches_sql(job(spark, archive_dir, store), sql_of(job), archive_dir)
+
+    # The live file is much older than the archive, and repeats some of it where repeats count once.
+    repeats = archived[: 0 if source == "indicator_long" else 9]
+    pq.write_table(pa.concat_tables([live, repeats]), feed / "live.parquet")
+    os.utime(feed / "live.parquet", (10**9, 10**9))
+    assert_matches_sql(open_stream(name).catch_up(str(feed)), sql_of(job), odd_dir)
+    assert_matches_sql(job(spark, archive_dir, store), sql_of(job), odd_dir)
+
+
+@pytest.mark.parametrize("name", ["extract_ranking", "growth_monitor", "revision_alerts"])
+def test_a_batch_of_one_row_reads_one_partition(spark, odd_dir, feed, open_stream, monkeypatch, name):
+    tables, stream = Tables(spark, odd_dir), open_stream(name)
+    known = stream.backfill(tables, batches=1).where("length(country_name) > 4").first()
+    rows = pq.read_table(f"{odd_dir}/{stream.source}.parquet")
+    new = {"row_id": -1, "year_text": "2010", "revision_id": -1, "obs_year": 2010, "obs_value": 1, "change_kind": "set"}
+    new |= {"country_name": known.country_name, "indicator_code": known.indicator_code}
+    pq.write_table(pa.Table.from_pylist([rows.to_pylist()[0] | new], rows.schema), feed / "one.parquet")
+
+    partitions, read = set(), BatchTable.read
+
+    def noting_partitions(table, *only):
+        content = read(table, *only)
+        partitions.update(path.split("/")[-2] for path in content.inputFiles())
+        return content
+
+    monkeypatch.setattr(BatchTable, "read", noting_partitions)
+    stream.start(str(feed)).awaitTermination()
+    assert len(partitions) == 1 and partitions.pop().startswith("bucket=")
+
+
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir, feed, open_stream, tmp_path):
     deliver(odd_dir, "panel_revisions", feed, [0, 1])
     open_stream("revision_upsert").catch_up(str(feed), files_per_batch=1)

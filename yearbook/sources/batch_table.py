@@ -1,9 +1,11 @@
 """A Parquet table that grows by numbered batches and survives a stop at any moment."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook.sources import storage
 
@@ -11,6 +13,30 @@ from yearbook.sources import storage
 Merge = Callable[[DataFrame], DataFrame]
 
 _MARKER = "_COMMITTED"
+_BUCKET = "bucket"
+
+
+class Buckets(NamedTuple):
+    """A division of a table into `count` partitions by a hash of `keys`."""
+
+    keys: Sequence[str]
+    count: int
+
+    def of_row(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.count))
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The buckets in which some of `rows` fall."""
+        return rows.agg(F.collect_set(self.of_row())).first()[0]
+
+
+class _Part(NamedTuple):
+    """A committed folder, and the range of batches whose rows it holds."""
+
+    first: int
+    last: int
+    kind: str
+    folder: str
 
 
 class BatchTable:
@@ -19,43 +45,70 @@ class BatchTable:
     A batch that was cut off is therefore invisible, and writing a committed number again does nothing.
     With `merge`, the table is keyed: a write stores just the changed rows, and `merge` folds all batches
     into one row per key on reading. It must accept its own output, because every `compact_after` batches
-    that output is stored as a snapshot, from which later reads start. Nothing is ever deleted here.
+    that output is stored as a snapshot, from which later reads start. Without `merge`, that many batches
+    are joined into a run, and that many runs into a longer one, so a row is rewritten a logarithmic number
+    of times. With `buckets`, a read can be confined to some partitions. Nothing is ever deleted here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None, compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge | None = None,
+        compact_after: int = 16,
+        buckets: Buckets | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.merge = merge
         self.compact_after = compact_after
+        self.buckets = buckets
         self._schema = None
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:09d}"
-
-    def _committed(self, kind: str) -> list[int]:
-        markers = storage.matching(self.spark, f"{storage.literal(self.path)}/{kind}-*/{_MARKER}")
-        return sorted(int(re.search(rf"(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
-
-    def _live(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches after it."""
-        snapshot = self._committed("snapshot")[-1:]
-        return snapshot, [number for number in self._committed("batch") if number > max(snapshot, default=-1)]
-
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, number)
-        if not storage.exists(self.spark, f"{folder}/{_MARKER}"):
+    def _folder(self, kind: str, *numbers: int) -> str:
+        return "-".join([f"{self.path}/{kind}", *(f"{number:09d}" for number in numbers)])
+
+    def _live(self) -> list[_Part]:
+        """The fewest committed folders that hold the whole table, the oldest first."""
+        parts = []
+        for marker in storage.matching(self.spark, f"{storage.literal(self.path)}/*/{_MARKER}"):
+            kind, *numbers = re.findall(r"\w+", name := marker.split("/")[-2])
+            first = -1 if kind == "snapshot" else int(numbers[0])
+            parts.append(_Part(first, int(numbers[-1]), kind, f"{self.path}/{name}"))
+        live = []
+        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+            if not live or part.first > live[-1].last:
+                live.append(part)
+        return live
+
+    def _write(self, folder: str, rows: DataFrame) -> None:
+        if storage.exists(self.spark, f"{folder}/{_MARKER}"):
+            return
+        if self.buckets:
+            # Unlike a repartition, a rebalance spreads a large bucket over several tasks.
+            placed = rows.withColumn(_BUCKET, self.buckets.of_row()).hint("rebalance", _BUCKET)
+            placed.write.mode("overwrite").partitionBy(_BUCKET).parquet(folder)
+            if not self._partitions([folder]):
+                rows.limit(0).write.parquet(f"{folder}/{_BUCKET}=0")
+        else:
             rows.write.mode("overwrite").parquet(folder)
-            storage.touch(self.spark, f"{folder}/{_MARKER}")
-            self._schema = rows.schema
+        storage.touch(self.spark, f"{folder}/{_MARKER}")
+        self._schema = rows.schema
+
+    def _partitions(self, folders: list[str]) -> list[str]:
+        patterns = (f"{storage.literal(folder)}/{_BUCKET}=*" for folder in folders)
+        return [path for pattern in patterns for path in storage.matching(self.spark, pattern)]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str], only: Collection[int] | None = None) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*map(storage.literal, folders))
+        paths = self._partitions(folders) if self.buckets else folders
+        wanted = [path for path in paths if only is None or int(path.rpartition("=")[2]) in only]
+        rows = reader.parquet(*map(storage.literal, wanted or paths[:1]), recursiveFileLookup=True)
+        return rows if wanted else rows.limit(0)
 
     def next_number(self) -> int:
         """The number that follows all committed ones."""
-        snapshot, batches = self._live()
-        return max(snapshot + batches, default=-1) + 1
+        return max((part.last for part in self._live()), default=-1) + 1
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -63,13 +116,23 @@ class BatchTable:
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add `rows` as the batch `number`, unless that has been committed before."""
-        self._write("batch", number, rows)
-        if self.merge and len(self._live()[1]) >= self.compact_after:
-            self.compact()
+        self._write(self._folder("batch", number), rows)
+        while full := self._full_level():
+            if self.merge:
+                self.compact()
+            else:
+                run = self._folder("run", full[0].first, full[-1].last)
+                self._write(run, self._scan([part.folder for part in full]))
+
+    def _full_level(self) -> list[_Part]:
+        """The newest `compact_after` folders, if they hold equally many batches."""
+        newest = [part for part in self._live() if part.kind != "snapshot"][-self.compact_after :]
+        is_level = len({part.last - part.first for part in newest}) == 1
+        return newest if is_level and len(newest) == self.compact_after > 1 else []
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Make `rows` the whole content. Readers see the old content until it is complete."""
-        self._write("snapshot", number, rows)
+        self._write(self._folder("snapshot", number), rows)
 
     def compact(self) -> None:
         """Store the present content as a snapshot, so that reads need none of the earlier folders."""
@@ -83,11 +146,10 @@ class BatchTable:
         """The whole content that was stored under `number`."""
         return self._scan([self._folder("snapshot", number)])
 
-    def read(self) -> DataFrame:
-        """The committed content as of now; later writes do not change what this returns."""
-        snapshot, batches = self._live()
-        if not snapshot and not batches:
+    def read(self, only: Collection[int] | None = None) -> DataFrame:
+        """The committed content as of now, or `only` some buckets of it. Later writes do not change the result."""
+        parts = self._live()
+        if not parts:
             raise FileNotFoundError(f"Nothing has been committed to {self.path} yet")
-        folders = [self._folder("snapshot", number) for number in snapshot]
-        rows = self._scan(folders + [self._folder("batch", number) for number in batches])
-        return self.merge(rows) if self.merge and batches else rows
+        rows = self._scan([part.folder for part in parts], only if only is None else set(only))
+        return self.merge(rows) if self.merge and parts[-1].kind != "snapshot" else rows

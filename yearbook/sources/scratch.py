@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder `spark.checkpoint.dir` so that they outlive executors."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_lending_folder = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -64,7 +66,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def checkpoint_in_order(df: DataFrame) -> DataFrame:
     """Like `materialize`, for results whose partitions and row order must stay as they are."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
+    context = df.sparkSession.sparkContext
+    with _lending_folder:
+        if context.getCheckpointDir() is None:
+            # The session is only lent a folder, so that its owner's later checkpoints do not end with this run.
+            context.setCheckpointDir(f"{_run_folder(df.sparkSession)}/checkpoints")
+            try:
+                return df.checkpoint()
+            finally:
+                context.setCheckpointDir(None)
     return df.checkpoint()

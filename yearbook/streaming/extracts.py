@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.measures import finite_or_null
 from yearbook.jobs import job
-from yearbook.operators.catalog import Catalog, filter_indicators, inline_catalog, label_indicators, without_indicators
+from yearbook.operators.catalog import Catalog, filter_indicators
 from yearbook.operators.clean import key_fault, parse_extract, typed_observations
 from yearbook.operators.growth import rank_observations
+from yearbook.operators.sizing import reusable
+from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR, INDICATOR_YEAR
+from yearbook.sources.batch_table import Buckets
 from yearbook.sources.scratch import scratch_path
 from yearbook.sources.tables import Tables, as_extract
 from yearbook.streaming.feed import FeedJob
 
+# Far more partitions than a catalog has indicators, so that few of these share one.
+_BY_INDICATOR = Buckets(INDICATOR, 4096)
+
 
 def _add_up(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*INDICATOR_YEAR).agg(
@@ -57,11 +63,16 @@ class ExtractIngest(FeedJob):
         return self.totals.read()
 
 
+def _newest_per_indicator(rankings: DataFrame) -> DataFrame:
+    newest = reusable(rankings.groupBy(*INDICATOR).agg(F.max("batch").alias("batch")))
+    return lookup(rankings, newest, newest.columns).select(*rankings.columns)
+
+
 class ExtractRanking(FeedJob):
     """Keeps `ranking` equal to the main job's result over all `observations` received.
 
     One new value can move a year median and with it any rank of its indicator, but no other indicator's.
-    So a batch reranks the indicators that it touches and carries the others over.
+    Observations are therefore stored by indicator, and a batch reads, reranks and writes only those that it touches.
     """
 
     source = "indicator_long"
@@ -70,8 +81,8 @@ class ExtractRanking(FeedJob):
     def __init__(self, spark: SparkSession, store: str, catalog: Catalog):
         super().__init__(spark, store)
         self.catalog = catalog
-        self.observations = self.table("observations")
-        self.ranking = self.table("ranking")
+        self.observations = self.table("observations", buckets=_BY_INDICATOR)
+        self.ranking = self.table("ranking", merge=_newest_per_indicator)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return typed_observations(as_extract(stream)).select("row_id", *CELL, "value")
@@ -79,14 +90,11 @@ class ExtractRanking(FeedJob):
     def handle(self, batch: DataFrame, number: int) -> None:
         chosen = filter_indicators(batch, self.catalog)
         self.observations.append(number, chosen)
-        touched = inline_catalog(label_indicators(chosen.select(*INDICATOR).distinct(), self.catalog))
-        ranking = rank_observations(self.observations.read(), touched, "row_id")
-        if self.ranking.exists():
-            ranking = ranking.unionByName(without_indicators(self.ranking.read(), touched))
-        self.ranking.replace(number, ranking)
+        ranking = rank_observations(self.observations.read(_BY_INDICATOR.touched_by(chosen)), self.catalog, "row_id")
+        self.ranking.append(number, ranking.withColumn("batch", F.lit(number).cast("bigint")))
 
     def result(self) -> DataFrame:
-        return self.ranking.read()
+        return self.ranking.read().drop("batch")
 
 
 @job

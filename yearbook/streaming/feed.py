@@ -1,7 +1,8 @@
 """What all streaming jobs share: a folder of arriving Parquet files in, stored tables out."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from yearbook.functions.measures import varies
 from yearbook.operators.sizing import task_count
 from yearbook.sources import storage
-from yearbook.sources.batch_table import BatchTable, Merge
-from yearbook.sources.scratch import scratch_path, scratch_step, write_table
+from yearbook.sources.batch_table import BatchTable, Buckets, Merge
+from yearbook.sources.scratch import scratch_step, write_table
 from yearbook.sources.tables import SCHEMAS, Tables
 
 # A repeat may come at any later time, so the rows seen are never evicted. RocksDB keeps them off the heap.
@@ -23,6 +24,14 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Files are then known by their full paths alone and never forgotten, so one checkpoint can follow the archive first and
+# a live feed afterwards, whatever the age of its files.
+_FEED_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+_LAID_OUT = "_LAID_OUT"
+BACKFILL_BATCHES = 3
+MIN_BUCKETS = 8
+
 
 @contextmanager
 def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
@@ -69,10 +78,26 @@ class FeedJob(ABC):
         self.spark = spark
         self.store = store
         self.checkpoint = f"{store}/checkpoint"
+        self.archive = f"{store}/archive"
 
-    def table(self, name: str, merge: Merge | None = None) -> BatchTable:
+    def table(self, name: str, merge: Merge | None = None, buckets: Buckets | None = None) -> BatchTable:
         """One of the job's tables, in its store."""
-        return BatchTable(self.spark, f"{self.store}/{name}", merge)
+        return BatchTable(self.spark, f"{self.store}/{name}", merge, buckets=buckets)
+
+    def bucketed_copy(self, name: str, rows: DataFrame, keys: Sequence[str]) -> BatchTable:
+        """Store a table that batches consult, once, so that each reads only the partitions of its own keys.
+
+        The first start fixes the content and, by its size, the number of buckets.
+        """
+        prefix = f"{self.store}/{name}/_BUCKETS-"
+        if recorded := storage.matching(self.spark, f"{storage.literal(prefix)}*"):
+            count = int(recorded[0].rpartition("-")[2])
+        else:
+            count = max(MIN_BUCKETS, task_count(rows))
+            storage.touch(self.spark, f"{prefix}{count}")
+        copy = self.table(name, buckets=Buckets(keys, count))
+        copy.replace(0, rows)
+        return copy
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -96,6 +121,29 @@ class FeedJob(ABC):
         finally:
             batch.unpersist()
 
+    def _follow(
+        self, feed_dir: str, files_per_batch: int | None, interval: str | None, partitions: int | None
+    ) -> StreamingQuery:
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).options(**_FEED_OPTIONS)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        stream = self.transform(reader.parquet(storage.literal(feed_dir)))
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._handle_cached)
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        with _state_settings(self.spark, partitions):
+            return writer.start(checkpointLocation=self.checkpoint)
+
+    def _has_archive(self) -> bool:
+        return storage.exists(self.spark, f"{self.archive}/{_LAID_OUT}")
+
+    def _finish_backfill(self, batches: int = BACKFILL_BATCHES, partitions: int | None = None) -> None:
+        """Replay those files of the archive that the checkpoint does not know yet, if any."""
+        if self._has_archive():
+            files = storage.matching(self.spark, f"{storage.literal(self.archive)}/part-*")
+            files_per_batch = math.ceil(len(files) / batches)
+            self._follow(self.archive, files_per_batch, None, partitions or files_per_batch).awaitTermination()
+
     def start(
         self,
         feed_dir: str,
@@ -105,37 +153,34 @@ class FeedJob(ABC):
     ) -> StreamingQuery:
         """Follow a feed, looking for files every `interval`. Without one, stop after the files now there.
 
-        The first start fixes the number of `partitions` of the state; by default it is that of a shuffle.
+        A backfill that was stopped is finished first. The first start fixes the number of `partitions` of the
+        state; by default it is that of a shuffle.
         """
         storage.require_input(self.spark, feed_dir)
         storage.require_apart(self.spark, feed_dir, self.store)
-        reader = self.spark.readStream.schema(SCHEMAS[self.source])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        stream = self.transform(reader.parquet(storage.literal(feed_dir)))
-
-        writer = stream.writeStream.outputMode("update").foreachBatch(self._handle_cached)
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_settings(self.spark, partitions):
-            return writer.start(checkpointLocation=self.checkpoint)
+        self._finish_backfill(partitions=partitions)
+        return self._follow(feed_dir, files_per_batch, interval, partitions)
 
     def catch_up(self, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""
         self.start(feed_dir, files_per_batch).awaitTermination()
         return self.result()
 
-    def backfill(self, tables: Tables, batches: int = 3, partitions: int | None = None) -> DataFrame:
-        """Start a new store by replaying the feed's stored archive in several batches, and return the result.
+    def backfill(self, tables: Tables, batches: int = BACKFILL_BATCHES, partitions: int | None = None) -> DataFrame:
+        """Start a store by replaying the feed's stored archive in several batches, and return the result.
 
-        The state is sized for the archive. Give more `partitions` to a feed that will far outgrow it.
+        The archive is laid out as files in the store, once. A rerun resumes from there, and a live feed may
+        continue the store afterwards. The state is sized for the archive; give more `partitions` to a feed that
+        will far outgrow it.
         """
-        if storage.exists(self.spark, self.checkpoint):
-            raise FileExistsError(f"{self.store} has been fed before, so a backfill could count rows twice")
-        archive = tables.stored(self.source)
-        files_per_batch = task_count(archive, 1 / batches)
-        feed_dir = scratch_path(self.spark, "feed")
-        # The row index lets the many copies of one row, which share their time of arrival, fill several files.
-        in_order = archive.repartitionByRange(batches * files_per_batch, self.arrival, "_metadata.row_index")
-        write_table(in_order.select(*archive.columns), feed_dir)
-        self.start(feed_dir, files_per_batch, partitions=partitions or files_per_batch).awaitTermination()
+        if not self._has_archive():
+            if storage.exists(self.spark, self.checkpoint):
+                raise FileExistsError(f"{self.store} has been fed before, so a backfill could count rows twice")
+            archive = tables.stored(self.source)
+            files = batches * task_count(archive, 1 / batches)
+            # The row index lets the many copies of one row, which share their time of arrival, fill several files.
+            in_order = archive.repartitionByRange(files, self.arrival, "_metadata.row_index")
+            write_table(in_order.select(*archive.columns), self.archive)
+            storage.touch(self.spark, f"{self.archive}/{_LAID_OUT}")
+        self._finish_backfill(batches, partitions)
         return self.result()

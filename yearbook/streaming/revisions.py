@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.measures import above_bound, below_bound, growth_class
 from yearbook.jobs import job
+from yearbook.operators.impute import finite_cells
 from yearbook.operators.revisions import (
     CELL_STATE,
     invalid_revisions,
@@ -58,8 +59,8 @@ class GrowthMonitor(_RevisionJob):
 
     def __init__(self, spark: SparkSession, store: str, panel: DataFrame):
         super().__init__(spark, store)
-        self.panel = panel
-        self.cells = self.table("cells", merge=latest_states)
+        self.panel = self.bucketed_copy("panel", finite_cells(panel), SERIES)
+        self.cells = self.table("cells", merge=latest_states, buckets=self.panel.buckets)
         self.series = self.table("series", merge=_newest_per_series)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ class GrowthMonitor(_RevisionJob):
 
     def handle(self, batch: DataFrame, number: int) -> None:
         self.cells.append(number, latest_states(batch))
-        growth = revised_growth(self.panel, self.cells.read(), batch.select(*SERIES).distinct())
+        touched = self.panel.buckets.touched_by(batch)
+        growth = revised_growth(self.panel.read(touched), self.cells.read(touched), batch.select(*SERIES).distinct())
         states = growth.select(
             *SERIES,
             "first_year",
@@ -124,7 +126,7 @@ class RevisionAlerts(_RevisionJob):
 
     def __init__(self, spark: SparkSession, store: str, panel: DataFrame, specs: DataFrame, tolerance: float = 0.1):
         super().__init__(spark, store)
-        self.panel = panel
+        self.panel = self.bucketed_copy("panel", finite_cells(panel), SERIES)
         self.ranges = specs.select(*INDICATOR, "lowest_valid", "highest_valid")
         self.tolerance = tolerance
         self.alerts = self.table("alerts")
@@ -137,7 +139,8 @@ class RevisionAlerts(_RevisionJob):
         new, stored = F.col("value"), F.col("stored_value")
         out_of_range = below_bound(new, F.col("lowest_valid")) | above_bound(new, F.col("highest_valid"))
         large_change = F.coalesce(F.abs(new - stored) > self.tolerance * F.abs(stored), F.lit(False))
-        checked = lookup(with_stored_value(batch, self.panel), self.ranges, INDICATOR, "left").select(
+        panel = self.panel.read(self.panel.buckets.touched_by(batch))
+        checked = lookup(with_stored_value(batch, panel), self.ranges, INDICATOR, "left").select(
             "revision_id",
             *CELL,
             new.alias("new_value"),
