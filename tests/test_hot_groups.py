@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_if_large, assert_same_rows, configured, frame, rows_of
 from yearbook.operators import skew
+from yearbook.operators import neighbours as search
 from yearbook.operators.components import connected_components
 from yearbook.operators.impute import impute_series_median
 from yearbook.operators.neighbours import nearest_neighbours
@@ -89,6 +90,12 @@ def test_gaps_take_the_median_of_their_group_unless_its_key_is_null(spark, eithe
     assert sorted(filled) == [(*row[:2], fills.get(row[1]) if row[2] is None else row[2]) for row in rows]
 
 
+@pytest.mark.parametrize("pair", [(1e308, 1.7e308), (5e-324, 2.5e-323)])
+def test_the_median_of_an_extreme_pair_is_half_its_sum_at_any_size(spark, either_size, pair):
+    table = frame(spark, [(1, "a", pair[0]), (2, "a", pair[1]), (3, "a", None)], SCHEMA)
+    assert max(rows_of(impute_series_median(table, "score", ["team"]))) == (3, "a", (pair[0] + pair[1]) / 2)
+
+
 def test_median_of_opposite_infinities_is_null(spark, either_size):
     table = frame(spark, [*((number, "a", (-1) ** number * math.inf) for number in range(40)), (40, "a", None)], SCHEMA)
     assert rows_of(medians(table, ["team"], "score", "median")) == [("a", None)]
@@ -180,3 +187,23 @@ def test_nearest_neighbours_are_exact(spark, count):
         assert len({index, *neighbours}) == min(count, 6)
         assert [distance for _, distance in found[index]] == pytest.approx(distances[neighbours])
         assert distances[neighbours] == pytest.approx(np.sort(distances)[1:6])
+
+
+@pytest.mark.parametrize("dimensions", [8, 30])
+def test_neighbours_in_many_cells_are_nearly_exact_and_groups_stay_small(spark, monkeypatch, dimensions):
+    points = np.random.default_rng(dimensions).random((6400, dimensions))
+    table = frame(spark, zip(map(str, range(len(points))), points.tolist()), "id string, vector array<double>")
+    groups, in_tiles = [], search._in_tiles
+
+    def noting_groups(*arguments):
+        tiles = in_tiles(*arguments)
+        groups.extend(size for *_, size in tiles.groupBy("cell", "guests", "hosts").count().collect())
+        return tiles
+
+    monkeypatch.setattr(search, "BLOCK_POINTS", 200)
+    monkeypatch.setattr(search, "_in_tiles", noting_groups)
+    found = nearest_neighbours(table, "id", 5).toPandas().astype({"id": int, "neighbour": int})
+    fifth = np.array([np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points])
+    assert len(found) == 5 * len(points) and max(groups) < 300
+    assert np.allclose(found["distance"], np.linalg.norm(points[found["id"]] - points[found["neighbour"]], axis=1))
+    assert (found["distance"] <= fifth[found["id"]] + 1e-9).mean() > 0.95

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_arrow, assert_same_rows, frame, on_tables, rows_of, run_sql, tuples
+from yearbook.models import stagnation
 from yearbook.models.clusters import cluster_shapes, series_shapes, trajectory_clusters
 from yearbook.models.fixed_effects import fit_fixed_effects, spending_fixed_effects
 from yearbook.models.gap_model import learned_gap_imputation, predict_gaps
 from yearbook.models.polish import median_polish_imputation
 from yearbook.models.stagnation import predict_stagnation, stagnation_risk
-from yearbook.models.standing import composite_index, similar_countries
+from yearbook.models.standing import composite_index, find_similar, score_first_component, similar_countries
 from yearbook.models.trends import find_breaks
 from yearbook.models.uncertainty import rank_uncertainty
 from yearbook.plans import sketches
@@ -302,3 +303,29 @@ def test_later_values_do_not_reach_the_stagnation_risk(spark, odd_dir):
 
 def test_stagnation_risk_without_history_is_even(spark):
     assert rows_of(predict_stagnation(frame(spark, [("a", "X", 2010, 2.0)]))) == [("a", "X", 2.0, None, 0.5)]
+
+
+def test_a_catalog_of_any_length_gives_profiles(spark):
+    catalog = spark.range(600).selectExpr("string(id) AS indicator_code", "'label' AS indicador_amigavel")
+    panel = frame(spark, [(name, str(code), 2010, float(ord(name))) for name in "ABC" for code in range(550)])
+    nearest = rows_of(find_similar(panel, catalog).where("country_name = 'A'"))
+    assert_same_rows(nearest, [("A", 1, "B", math.sqrt(550) / 3), ("A", 2, "C", math.sqrt(550) * 2 / 3)])
+    scores = [(name, 550, sign * math.sqrt(550 * 1.5), 1.0) for name, sign in zip("ABC", (-1, 0, 1))]
+    assert_same_rows(rows_of(score_first_component(panel, catalog)), scores)
+
+
+def test_rare_shapes_among_very_many_equal_ones_get_clusters(spark):
+    shape = "transform(sequence(0, 9), axis -> double(axis = least(id, 9))) AS shape"
+    shapes = spark.range(200_000).selectExpr("string(id) AS country_name", "'X' AS indicator_code", shape)
+    assert sorted(rows_of(cluster_shapes(shapes).select("cluster").distinct())) == [(number,) for number in range(6)]
+
+
+def test_the_stagnation_fit_settles_or_says_so(spark, odd_dir, monkeypatch, caplog):
+    panel = Tables(spark, odd_dir).panel
+    risks = rows_of(predict_stagnation(panel))
+    assert "not settled" not in caplog.text
+    monkeypatch.setattr(stagnation, "FIT_TOLERANCE", 1e-12)
+    assert_same_rows(rows_of(predict_stagnation(panel)), risks, tolerance=1e-3)
+    monkeypatch.setattr(stagnation, "MAX_FIT_STEPS", 2)
+    predict_stagnation(panel)
+    assert "not settled" in caplog.text

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import as_if_large
 from yearbook.models import trends
 from yearbook.operators.impute import impute_series_median
 from yearbook.operators.sizing import is_small, source_bytes
 from yearbook.operators.skew import lookup
-from yearbook.plans import imputation, rankings, reports, series, steps
+from yearbook.plans import imputation, peers, rankings, reports, series, steps
 from yearbook.settings import SMALL_BYTES
 from yearbook.sources.scratch import materialize
 
@@ -62,7 +63,7 @@ def test_repetitive_rows_in_a_tiny_file_are_neither_broadcast_nor_one_window_gro
     value = "if(id % 1000000 = 0, NULL, double(id div 1000000)) AS value"
     rows = materialize(spark.range(20_000_000).selectExpr("'A' AS country_name", "'I' AS indicator_code", value))
     assert source_bytes(rows) < SMALL_BYTES.default and not is_small(rows)
-    lookup(spark.range(10**9).selectExpr("string(id) AS country_name").limit(9), rows, ["country_name"], "left").explain()
+    lookup(spark.range(9).selectExpr("string(id) AS country_name"), rows, ["country_name"], "left").explain()
     assert "Broadcast" not in capsys.readouterr().out
     impute_series_median(rows).explain()
     assert "Window" not in capsys.readouterr().out
@@ -71,3 +72,21 @@ def test_repetitive_rows_in_a_tiny_file_are_neither_broadcast_nor_one_window_gro
 def test_a_long_text_in_many_rows_is_not_small(spark):
     rows = materialize(spark.range(2000).select(F.repeat(F.lit("x"), 100_000).alias("footnote")))
     assert source_bytes(rows) < SMALL_BYTES.default and not is_small(rows)
+
+
+@pytest.mark.parametrize("job", [rankings.growth_ranking, rankings.rolling_growth_ranking])
+def test_large_groups_are_ranked_in_slices(spark, plan_of, job):
+    with as_if_large(spark, slice_rows=20):
+        windows = re.findall(r"Window \[.*", plan_of(job))
+    assert windows and all("_slice" in window for window in windows)
+
+
+def test_on_large_data_only_the_gaps_meet_the_medians(spark, plan_of):
+    with as_if_large(spark, slice_rows=10**6):
+        plan = plan_of(imputation.median_imputation)
+    assert plan.count("SortMergeJoin") == 1 and not re.search("Window|Broadcast", plan)
+
+
+def test_on_large_data_popular_peers_are_salted(spark, plan_of):
+    with as_if_large(spark, slice_rows=50):
+        assert re.search(r"SortMergeJoin \[peer_country.*_salt", plan_of(peers.compare_to_peers))

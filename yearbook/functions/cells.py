@@ -35,10 +35,15 @@ WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace()
 _NUMBER = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\s*+\z"
 
 
-def column(header: str) -> Column:
-    """The column under a header from a file, which may hold dots or backticks."""
+def quoted(header: str) -> str:
+    """A header from a file, which may hold dots or backticks, as a name in SQL."""
     escaped = header.replace("`", "``")
-    return F.col(f"`{escaped}`")
+    return f"`{escaped}`"
+
+
+def column(header: str) -> Column:
+    """The column under a header from a file."""
+    return F.col(quoted(header))
 
 
 def computed_once(costly: Column) -> Column:

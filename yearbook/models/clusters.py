@@ -1,5 +1,7 @@
 """Typical paths of series, found by k-means on their shapes."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,17 +13,23 @@ from yearbook.schema import SERIES
 from yearbook.sources.scratch import materialize
 from yearbook.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 SHAPE_POINTS = 10
 _AXES = [f"_axis_{index}" for index in range(SHAPE_POINTS)]
 
-# Starting centres are the best of several fits to this many shapes, chosen by a hash of their names.
+# Starting centres are the best of several fits to this many shapes, chosen by a hash of their names. Centres that
+# these lack, or that lose all their shapes later, are drawn from all shapes.
 SEED_SHAPES = 2000
 SEED_FITS = 8
 SEED_PASSES = 25
 
-# Passes over all shapes end once at most this share of them would change cluster.
+# Passes over all shapes end once at most this share of them would change cluster. More passes are logged.
 SETTLED_SHARE = 0.01
-MAX_PASSES = 50
+MAX_PASSES = 200
+
+# A shape within this squared distance of a centre differs from it by rounding alone.
+_SAME_SHAPE = 1e-16
 
 
 def series_shapes(panel: DataFrame, min_values: int = 5) -> DataFrame:
@@ -81,6 +89,21 @@ def _with_nearest(shapes: DataFrame, centres: np.ndarray, name: str) -> DataFram
     return measured.withColumn(name, F.array_position("_squared", F.array_min("_squared")) - 1).drop("_squared")
 
 
+def _topped_up(shapes: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
+    """Add centres up to `k` for as long as any shape has none at it, as k-means++ would draw them from all shapes.
+
+    The least exponential draw over squared distance picks a shape in proportion to that distance. Draws are hashes.
+    """
+    while len(centres) < k:
+        uniform = (F.shiftrightunsigned(F.xxhash64(*SERIES, F.lit(len(centres))), 12) + 1) / 2.0**52
+        apart = shapes.withColumn("_pull", F.array_min(_squared_distances(centres))).where(F.col("_pull") > _SAME_SHAPE)
+        drawn = apart.orderBy(-F.log(uniform) / F.col("_pull"), *SERIES).select("shape").first()
+        if drawn is None:
+            break
+        centres = np.vstack([centres, drawn.shape])
+    return centres
+
+
 def _lloyd_pass(shapes: DataFrame, previous: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
     """The mean shape around each centre, and the share of shapes that changed cluster since `previous`."""
     assigned = _with_nearest(_with_nearest(shapes, previous, "before"), centres, "cluster")
@@ -103,13 +126,17 @@ def cluster_shapes(shapes: DataFrame, k: int = 6) -> DataFrame:
     shapes = shapes.withColumns({axis: F.zeroifnull(axis) for axis in _AXES})
     centres = means = np.zeros((1, SHAPE_POINTS))
     if sample:
-        centres = _starting_centres(np.array([row.shape for row in sample]), k)
+        centres = _topped_up(shapes, _starting_centres(np.array([row.shape for row in sample]), k), k)
         means, _ = _lloyd_pass(shapes, centres, centres)
         for _ in range(MAX_PASSES):
-            next_means, moved = _lloyd_pass(shapes, centres, means)
+            next_centres = _topped_up(shapes, means, len(centres))
+            next_means, moved = _lloyd_pass(shapes, centres, next_centres)
             if moved <= SETTLED_SHARE and len(means) == len(centres):
                 break
-            centres, means = means, next_means
+            centres, means = next_centres, next_means
+        else:
+            log.warning("The clusters have not settled after %d passes", MAX_PASSES)
+            centres = means
     distance = F.sqrt(_squared_distances(means)[F.col("cluster")])
     return _with_nearest(shapes, centres, "cluster").withColumn("distance", distance).drop(*_AXES)
 

@@ -4,6 +4,8 @@ All features are classes, so Spark first counts the past periods by class, and t
 counts instead of over the panel.
 """
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -18,6 +20,8 @@ from yearbook.schema import CELL, INDICATOR, SERIES
 from yearbook.sources.scratch import materialize
 from yearbook.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # A series has stalled if it grew by at most this percentage over the period.
 STALL_PERCENT = 1.0
 
@@ -28,8 +32,9 @@ PACE_LIMITS = (-2.0, -0.7, -1e-9, 0.0, 0.3, 0.7, 1.5, 3.0, 8.0)
 # The ridge penalty, as the weight of this many periods. It matters for rare classes only.
 PRIOR_PERIODS = 5.0
 
-# Held-out accuracy stops improving well within this many steps of the fit.
-FIT_STEPS = 20
+# The fit runs until its loss changes by less than this share. If it takes more steps than these, it says so.
+FIT_TOLERANCE = 1e-8
+MAX_FIT_STEPS = 5000
 
 _PACES = [f"pace_{years}" for years in LOOK_BACKS]
 
@@ -75,9 +80,15 @@ def predict_stagnation(panel: DataFrame, base_year: int = 2010, horizon: int = 5
     if 0 < stalls < seen:
         hasher = FeatureHasher(inputCols=list(_terms()), outputCol="features", numFeatures=2**15)
         regression = LogisticRegression(
-            weightCol="count", regParam=PRIOR_PERIODS / seen, standardization=False, maxIter=FIT_STEPS
+            weightCol="count",
+            regParam=PRIOR_PERIODS / seen,
+            standardization=False,
+            tol=FIT_TOLERANCE,
+            maxIter=MAX_FIT_STEPS,
         )
         model = Pipeline(stages=[hasher, regression]).fit(counts.withColumns(_terms()))
+        if model.stages[-1].summary.totalIterations >= MAX_FIT_STEPS:
+            log.warning("The stagnation model has not settled after %d steps", MAX_FIT_STEPS)
         current = model.transform(current.withColumns(_terms()))
         risk = vector_to_array(F.col("probability"))[1]
     else:

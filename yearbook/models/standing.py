@@ -1,7 +1,5 @@
 """Countries as vectors of their latest values on the catalog's indicators."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +7,10 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.measures import dot, varies
 from yearbook.jobs import job
-from yearbook.operators.catalog import Catalog, catalog_codes, filter_indicators
+from yearbook.operators.catalog import Catalog, filter_indicators
 from yearbook.operators.impute import finite_cells
 from yearbook.operators.neighbours import nearest_neighbours
-from yearbook.operators.ordering import with_share_at_most
+from yearbook.operators.ordering import with_running_sums, with_share_at_most
 from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import INDICATOR, SERIES
@@ -25,10 +23,16 @@ def _latest_values(panel: DataFrame, catalog: Catalog) -> DataFrame:
     return cells.groupBy(*SERIES).agg(F.max_by("value", "year").alias("value"))
 
 
-def _as_vectors(series: DataFrame, codes: Sequence[str], value: str, absent: float) -> DataFrame:
-    entries = [F.max(F.when(F.col("indicator_code") == code, F.col(value))) for code in codes]
-    vector = F.array(*(F.coalesce(entry, F.lit(absent)) for entry in entries)).cast("array<double>")
-    return series.groupBy("country_name").agg(F.count("*").alias("indicators"), vector.alias("vector"))
+def _as_vectors(series: DataFrame, value: str, absent: float) -> DataFrame:
+    """One `vector` per country, with an axis for each indicator that has values, however long the catalog is."""
+    series = materialize(series.select(*SERIES, value))
+    codes = series.select(*INDICATOR).distinct()
+    axes = materialize(with_running_sums(codes, [], F.col("indicator_code"), axis=F.lit(1)))
+    entries = F.map_from_entries(F.collect_list(F.struct("axis", value))).alias("entries")
+    countries = lookup(series, axes, INDICATOR).groupBy("country_name").agg(F.count("*").alias("indicators"), entries)
+    every_axis = F.sequence(F.lit(1), F.lit(axes.count()).cast("bigint"))
+    vector = F.transform(every_axis, lambda axis: F.coalesce(F.col("entries")[axis], F.lit(absent)))
+    return countries.select("country_name", "indicators", vector.alias("vector"))
 
 
 def find_similar(panel: DataFrame, catalog: Catalog, k: int = 5) -> DataFrame:
@@ -37,7 +41,7 @@ def find_similar(panel: DataFrame, catalog: Catalog, k: int = 5) -> DataFrame:
     Percentiles put all indicators on one scale. A country without an indicator is placed in the middle.
     """
     shares = with_share_at_most(_latest_values(panel, catalog), INDICATOR, F.col("value"), "share")
-    return nearest_neighbours(_as_vectors(shares, catalog_codes(catalog), "share", absent=0.5), "country_name", k)
+    return nearest_neighbours(_as_vectors(shares, "share", absent=0.5), "country_name", k)
 
 
 def score_first_component(panel: DataFrame, catalog: Catalog) -> DataFrame:
@@ -51,7 +55,7 @@ def score_first_component(panel: DataFrame, catalog: Catalog) -> DataFrame:
     )
     standard = F.try_divide(F.col("value") - F.col("mean"), "spread")
     scaled = lookup(latest, reusable(scales.where("varies")), INDICATOR).withColumn("standard", standard)
-    vectors = materialize(_as_vectors(scaled, catalog_codes(catalog), "standard", absent=0.0))
+    vectors = materialize(_as_vectors(scaled, "standard", absent=0.0))
 
     weights, explained = [], None
     if not vectors.isEmpty():

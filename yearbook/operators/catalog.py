@@ -30,14 +30,6 @@ def inline_catalog(catalog: Catalog) -> Catalog:
     return dict(entries) if len(entries) <= MAX_INLINE_CODES else catalog
 
 
-def catalog_codes(catalog: Catalog) -> list[str]:
-    """The sorted codes, for models that have one dimension per indicator."""
-    catalog = inline_catalog(catalog)
-    if not isinstance(catalog, Mapping):
-        raise ValueError(f"This job takes a catalog of at most {MAX_INLINE_CODES} indicators")
-    return sorted(catalog)
-
-
 def filter_indicators(df: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Keep the rows whose code is in the catalog; case and white space matter."""
     catalog = inline_catalog(catalog)
@@ -46,15 +38,6 @@ def filter_indicators(df: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> Data
     return lookup(df, catalog.select(*INDICATOR), INDICATOR).select(*map(column, df.columns))
 
 
-def without_indicators(df: DataFrame, catalog: Catalog) -> DataFrame:
-    """Keep the rows whose code is not in the catalog."""
-    catalog = inline_catalog(catalog)
-    if isinstance(catalog, Mapping):
-        return df.where(~F.col("indicator_code").isin(*catalog))
-    marked = lookup(df, catalog.select(*INDICATOR, F.lit(True).alias("_listed")), INDICATOR, "left")
-    return marked.where(F.col("_listed").isNull()).select(*map(column, df.columns))
-
-
 def label_indicators(df: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Add each code's label, or null for a code outside the catalog."""
     catalog = inline_catalog(catalog)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.measures import finite_or_null, is_finite, middle_of_sorted
-from yearbook.operators.quantiles import medians, window_median
+from yearbook.operators.quantiles import medians, with_window_median
 from yearbook.operators.sizing import is_small, reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR_YEAR, SERIES
@@ -63,7 +63,7 @@ def impute_medians(df: DataFrame, groups: Mapping[str, Sequence[str]], value: st
     if is_small(df):
         for origin, by in groups.items():
             has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in by))
-            df = df.withColumn("_median", F.when(has_key, window_median(value, by)))
+            df = with_window_median(df, by, value, "_median").withColumn("_median", F.when(has_key, F.col("_median")))
             df = fill_from(df, "_median", origin, value)
         return df
 

@@ -1,63 +1,102 @@
-"""Exact nearest neighbours in a few dimensions, without comparing all pairs.
+"""Nearest neighbours by inverted lists, without comparing all pairs.
 
-A k-d tree from a bounded sample cuts the space into cells of similar size. Each point first searches its own
-cell. That gives a radius, and the point then visits just the other cells that lie within it.
+Centres fitted to a bounded sample divide the points into cells, and each point searches the cells of its nearest few
+centres. How many is measured, not guessed: some points are searched exactly, against all others, and the number is the
+least with which they find `TARGET_RECALL` of their true neighbours. Points that fit into one cell get exact results.
+Both the visitors and the residents of a cell are cut into blocks, so no group grows with the table.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.functions import kdtree
+from yearbook.functions import distances
 from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
-from yearbook.settings import SLICE_ROWS
 from yearbook.sources.scratch import materialize
 
-# The tree code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(kdtree)
+# The search code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(distances)
 
-MAX_CELLS = 2**14
+BLOCK_POINTS = 4096
+MAX_CELLS = 2**12
 SAMPLES_PER_CELL = 32
+TRIAL_POINTS = 512
+TARGET_RECALL = 0.98
 
 
-def _divide_space(sites: DataFrame, least: int) -> kdtree.Split | int:
-    spark, count = sites.sparkSession, sites.count()
-    cells = min(max(math.ceil(count / SLICE_ROWS.get(spark)), spark.sparkContext.defaultParallelism), MAX_CELLS)
-    fraction = cells * SAMPLES_PER_CELL / max(count, cells * SAMPLES_PER_CELL)
-    sample = np.array([row.vector for row in sites.select("vector").sample(fraction, seed=0).collect()])
-    return kdtree.build(sample, SAMPLES_PER_CELL, least)
+def _sample(sites: DataFrame, count: int) -> np.ndarray:
+    return np.array([row.vector for row in sites.orderBy(F.xxhash64("site"), "site").select("vector").take(count)])
+
+
+def _nearest_cells(centres: Broadcast, count: int) -> Column:
+    @F.pandas_udf("array<int>")
+    def nearest_cells(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(distances.nearest(np.stack(vectors), centres.value, count)[0].astype(np.int32)))
+
+    return nearest_cells.asNondeterministic()("vector")
+
+
+def _closest(hits: DataFrame, by: str, k: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(by).orderBy("distance", "members"))
+    return hits.withColumn("place", place).where(F.col("place") <= k)
+
+
+def _cells_to_search(residents: DataFrame, centres: np.ndarray, trials: np.ndarray, k: int) -> int:
+    """How many cells the trial points must search to find the wanted share of their true neighbours."""
+
+    def search_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, found = distances.nearest(trials, np.stack(batch["vector"]), k)
+            trial = np.repeat(np.arange(len(trials)), rows.shape[1])
+            yield batch[["cell", "members"]].iloc[rows.ravel()].assign(trial=trial, distance=found.ravel())
+
+    hits = residents.mapInPandas(search_all, "cell int, members array<string>, trial bigint, distance double")
+    truth = _closest(hits, "trial", k).where("place > 1").select("trial", "cell").toPandas()
+    turns = np.argsort(distances.nearest(trials, centres, len(centres))[0], axis=1)
+    return int(np.quantile(turns[truth["trial"], truth["cell"]], TARGET_RECALL, method="higher")) + 1
+
+
+def _in_tiles(rows: DataFrame, blocks: DataFrame, side: str, other_side: str) -> DataFrame:
+    """Put each row into one block of its side of the cell, and repeat it for every block of the other side."""
+    own, others = F.pmod(F.xxhash64("site"), side), F.explode(F.sequence(F.lit(0), F.col(other_side) - 1))
+    return lookup(rows, blocks, ["cell"]).select(*rows.columns, own, others).toDF(*rows.columns, side, other_side)
 
 
 def _near_sites(sites: DataFrame, k: int) -> DataFrame:
-    """For each `site`, the `members` and `distance` of some sites that include its `k` nearest."""
-    tree = _divide_space(sites, k)
-
-    @F.pandas_udf("int")
-    def cell_of(vectors: pd.Series) -> pd.Series:
-        return pd.Series(kdtree.leaf_of(tree, np.stack(vectors)))
-
-    def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(cell["vector"])
-        limits = kdtree.nearest(points, points, k, np.full(len(points), np.inf))[0].max(axis=1)
-        visitors = cell[["site", "vector"]].assign(limit=limits)
-        return pd.concat(visitors.iloc[rows].assign(cell=leaf) for leaf, rows in kdtree.reach(tree, points, limits))
-
-    def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        limits = visitors["limit"].to_numpy()
-        squared, found = kdtree.nearest(np.stack(visitors["vector"]), np.stack(cell["vector"]), k, limits)
-        rows, places = np.nonzero(np.isfinite(squared) & (squared <= limits[:, None]))
-        hits = {"site": visitors["site"].to_numpy()[rows], "members": cell["members"].to_numpy()[found[rows, places]]}
-        return pd.DataFrame({**hits, "distance": np.sqrt(squared[rows, places])})
-
-    cells = reusable(sites.withColumn("cell", cell_of("vector"))).groupBy("cell")
-    visits = cells.applyInPandas(plan_visits, "site string, vector array<double>, limit double, cell int")
-    visited_cells = visits.groupBy("cell").cogroup(cells)
-    return visited_cells.applyInPandas(search, "site string, members array<string>, distance double")
+    """For each `site`, the `members` and `distance` of its `k` nearest sites, itself included."""
+    cells = min(math.ceil(sites.count() / BLOCK_POINTS), MAX_CELLS)
+    if cells <= 1:
+        visitors = residents = sites.withColumn("cell", F.lit(0))
+    else:
+        # The trial points take no part in the fit, so they are as hard to serve as any other.
+        trials, sample = np.split(_sample(sites, TRIAL_POINTS + cells * SAMPLES_PER_CELL), [TRIAL_POINTS])
+        centres = sites.sparkSession.sparkContext.broadcast(distances.centres_of(sample, cells))
+        residents = materialize(sites.withColumn("cell", _nearest_cells(centres, 1)[0]))
+        searched = _nearest_cells(centres, _cells_to_search(residents, centres.value, trials, k))
+        visitors = materialize(sites.withColumn("cell", searched)).withColumn("cell", F.explode("cell"))
+
+    def blocks_of(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_POINTS).alias(side))
+
+    def search(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        if guests.empty or hosts.empty:
+            return pd.DataFrame()
+        rows, found = distances.nearest(np.stack(guests["vector"]), np.stack(hosts["vector"]), k)
+        site = np.repeat(guests["site"].to_numpy(), rows.shape[1])
+        return hosts[["members"]].iloc[rows.ravel()].assign(site=site, distance=found.ravel())
+
+    tile = ["cell", "guests", "hosts"]
+    blocks = materialize(blocks_of(visitors, "guests").join(blocks_of(residents, "hosts"), "cell"))
+    guests = _in_tiles(visitors.drop("members"), blocks, "guests", "hosts").groupBy(*tile)
+    hosts = _in_tiles(residents, blocks, "hosts", "guests").groupBy(*tile)
+    hits = guests.cogroup(hosts).applyInPandas(search, "site string, members array<string>, distance double")
+    return _closest(hits, "site", k)
 
 
 def nearest_neighbours(points: DataFrame, name: str, k: int) -> DataFrame:

@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.functions.measures import midpoint, nan_to_null
+from yearbook.functions.cells import quoted
+from yearbook.functions.measures import midpoint
 from yearbook.operators.skew import IS_CUT, KEY, SLICE, Slices
 from yearbook.settings import SLICE_VALUES
 
@@ -84,6 +85,12 @@ def medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFram
     return order_statistics(df, by, value, _MIDDLE_PAIR).select(*by, middle.alias(name))
 
 
-def window_median(value: Column | str, by: Sequence[str]) -> Column:
-    """The median of each row's group, for groups that are known to be short."""
-    return nan_to_null(F.median(value).over(Window.partitionBy(*by)))
+def with_window_median(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the median of each row's group, for groups that are known to be short.
+
+    Spark's own `median` halves the middle pair before adding it, which differs from `midpoint` for extreme values.
+    """
+    middle = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {quoted(value)}"
+    pair = {"_low": F.expr(f"{middle} ASC)"), "_high": F.expr(f"{middle} DESC)")}
+    paired = df.withColumns({end: pick.over(Window.partitionBy(*by)) for end, pick in pair.items()})
+    return paired.withColumn(name, midpoint(*map(F.col, pair))).drop(*pair)

@@ -7,7 +7,7 @@ from yearbook.functions.measures import growth_class, is_finite, percent_change
 from yearbook.jobs import job
 from yearbook.operators.growth import flag_endpoints
 from yearbook.operators.impute import finite_cells
-from yearbook.operators.quantiles import window_median
+from yearbook.operators.quantiles import with_window_median
 from yearbook.schema import CELL, SERIES
 from yearbook.sources.tables import Tables
 
@@ -41,13 +41,10 @@ def find_gaps(panel: DataFrame) -> DataFrame:
 def find_outliers(panel: DataFrame, threshold: float = 3.5, min_values: int = 5) -> DataFrame:
     """The values whose modified z-score within their series exceeds `threshold` in magnitude."""
     deviation = F.col("value") - F.col("series_median")
-    scored = (
-        flag_endpoints(finite_cells(panel))
-        .withColumn("values", F.count("*").over(Window.partitionBy(*SERIES)))
-        .withColumn("series_median", window_median("value", SERIES))
-        .where(F.col("values") >= min_values)
-        .withColumn("score", F.try_divide(NORMAL_DEVIATION * deviation, window_median(F.abs(deviation), SERIES)))
-    )
+    cells = flag_endpoints(finite_cells(panel)).withColumn("values", F.count("*").over(Window.partitionBy(*SERIES)))
+    centred = with_window_median(cells, SERIES, "value", "series_median").where(F.col("values") >= min_values)
+    spread = with_window_median(centred.withColumn("distance", F.abs(deviation)), SERIES, "distance", "spread")
+    scored = spread.withColumn("score", F.try_divide(NORMAL_DEVIATION * deviation, "spread"))
     is_endpoint = (F.col("is_first") | F.col("is_last")).alias("is_endpoint")
     return scored.where(F.abs("score") > threshold).select(*CELL, "value", "series_median", "score", is_endpoint)
 
