@@ -1,15 +1,28 @@
 """Numbers and lists as report text."""
 
+import sys
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _shortest_digits(value: Column) -> Column:
+    """A whole double in the fewest significant digits that read back equal, filled up with zeros."""
+    tries = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
+    shortest = F.coalesce(*(F.when(text.try_cast("double") == value, text) for text in tries[:-1]), tries[-1])
+    digits, exponent = (F.substring_index(shortest, "e", side) for side in (1, -1))
+    return F.rpad(F.replace(digits, F.lit(".")), exponent.try_cast("int") + 1 + (value < 0).cast("int"), "0")
+
+
 def fixed(value: Column, decimals: int = 6) -> Column:
-    """A double with exactly `decimals` decimals, halves away from zero, no exponent and no sign on zero."""
-    text = F.format_string(f"%.{decimals}f", value)
-    return F.when(value.isNotNull(), F.regexp_replace(text, r"^-(?=[0.]+$)", ""))
+    """A double with exactly `decimals` decimals, halves away from zero, no exponent and no sign on zero.
+
+    What is rounded is its shortest decimal form, which Java 17 misses for some values beyond 2 ** 53.
+    """
+    text = F.regexp_replace(F.format_string(f"%.{decimals}f", value), r"^-(?=[0.]+$)", "")
+    whole = F.concat(_shortest_digits(value), F.lit(f"{0:.{decimals}f}"[1:]))
+    return F.when(F.abs(value).between(2.0**53, sys.float_info.max), whole).when(value.isNotNull(), text)
 
 
 def joined_in_order(text: Column, order: Column, separator: str) -> Column:

@@ -23,5 +23,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of the library, in order of name."""
     for name in _PACKAGES:
         for module in pkgutil.iter_modules(importlib.import_module(name).__path__, f"{name}."):
-            importlib.import_module(module.name)
+            if not module.name.endswith("_sql"):
+                importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))

@@ -1,11 +1,13 @@
 """Cross-country figures for each indicator and year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.jobs import job
 from yearbook.operators.impute import blank_gaps, finite_cells
+from yearbook.operators.ordering import with_running_sums
 from yearbook.operators.quantiles import quantiles
+from yearbook.operators.sizing import reusable
 from yearbook.operators.skew import lookup
 from yearbook.schema import INDICATOR_YEAR, SERIES
 from yearbook.sources.tables import Tables
@@ -78,6 +80,51 @@ def roll_up(panel: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _theil(weight: Column, level: Column) -> Column:
+    """Aggregate: the Theil index of levels whose weights sum to one. A level of zero has no logarithm and adds 0."""
+    mean = F.sum(weight * level)
+    return F.greatest(F.sum(weight * level * F.log(level)) / mean - F.log(mean), F.lit(0.0))
+
+
+def measure_inequality(panel: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The Gini and Theil indices of each indicator and year over people, and the part of Theil between regions.
+
+    Years with a negative value, or with zeros only, have no row. Gini comes from a running sum over the distinct
+    values, not from their pairs. Values are first divided by the year's highest, so that no product overflows.
+    """
+    people = profiles.where("population > 0").selectExpr("country_name", "region_name", "double(population) AS people")
+    cells = reusable(lookup(finite_cells(panel), people, ["country_name"]).drop("country_name"))
+    years = cells.groupBy(*INDICATOR_YEAR).agg(
+        F.count("*").alias("countries"),
+        F.sum("people").alias("everyone"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
+    scaled = lookup(cells, reusable(years.where("lowest >= 0 AND highest > 0")), INDICATOR_YEAR).withColumns(
+        {"weight": F.col("people") / F.col("everyone"), "level": F.col("value") / F.col("highest")}
+    )
+    weight, level = F.col("weight"), F.col("level")
+    levels = scaled.groupBy(*INDICATOR_YEAR, "countries", "level").agg(F.sum(weight).alias("weight"))
+    gini = F.sum(weight * level * (2 * F.col("so_far") - weight - 1)) / F.sum(weight * level)
+    overall = (
+        with_running_sums(levels, INDICATOR_YEAR, level, so_far=weight)
+        .groupBy(*INDICATOR_YEAR, "countries")
+        .agg(F.greatest(gini, F.lit(0.0)).alias("gini"), _theil(weight, level).alias("theil"))
+    )
+    regions = scaled.groupBy(*INDICATOR_YEAR, "region_name").agg(
+        F.sum(weight).alias("share"), (F.sum(weight * level) / F.sum(weight)).alias("mean")
+    )
+    between = regions.groupBy(*INDICATOR_YEAR).agg(_theil(F.col("share"), F.col("mean")).alias("theil_between"))
+    return overall.join(between, INDICATOR_YEAR).withColumn("theil_within", F.col("theil") - F.col("theil_between"))
+
+
+@job
+def indicator_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how unequally each indicator is spread over the world's people, between and within regions."""
+    tables = Tables(spark, data_dir)
+    return measure_inequality(tables.panel, tables.profiles)
+
+
 @job
 def indicator_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per indicator and year how many countries reported, and how much the medians would fill."""

@@ -33,3 +33,22 @@ REGION_INCOME_ROLLUP = sql.statement(
         sum(value * weight) / sum(weight) AS weighted_mean
     FROM placed GROUP BY indicator_code, year, CUBE (region_name, income_group)""",
 )
+
+INDICATOR_INEQUALITY = sql.statement(
+    sql.OBSERVED,
+    """weighted AS (
+    SELECT *, population / sum(population) OVER peers AS w FROM observed JOIN country_profiles USING (country_name)
+    WHERE population > 0 WINDOW peers AS (PARTITION BY indicator_code, year)
+    QUALIFY min(value) OVER peers >= 0 AND max(value) OVER peers > 0)""",
+    "ratios AS (SELECT *, value / sum(w * value) OVER (PARTITION BY indicator_code, year) AS r FROM weighted)",
+    """regions AS (
+    SELECT indicator_code, year, sum(w) AS share, sum(w * r) / sum(w) AS mean, count(*) AS members,
+        sum(if(r > 0, w * r * ln(r), 0)) AS terms
+    FROM ratios GROUP BY indicator_code, year, region_name)""",
+    """pairs AS (
+    SELECT indicator_code, year, sum(a.w * b.w * abs(a.r - b.r)) / 2 AS gini
+    FROM ratios a JOIN ratios b USING (indicator_code, year) GROUP BY ALL)""",
+    """SELECT indicator_code, year, sum(members)::BIGINT AS countries, gini, sum(terms) AS theil,
+        sum(if(mean > 0, share * mean * ln(mean), 0)) AS theil_between, theil - theil_between AS theil_within
+    FROM regions JOIN pairs USING (indicator_code, year) GROUP BY indicator_code, year, gini""",
+)

@@ -200,5 +200,6 @@ def report_on(ranking: DataFrame, focus: str, peers: Sequence[str], lower_is_bet
 def policy_report_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a Markdown report per request: standing against peers, trends and three recommendations."""
     tables = Tables(spark, data_dir)
-    reports = write_reports(tables.requests, standings(tables.panel, tables.catalog), tables.catalog, tables.specs)
+    specs = tables.stored_or_empty("indicator_specs")
+    reports = write_reports(tables.requests, standings(tables.panel, tables.catalog), tables.catalog, specs)
     return write_table(reports, output_dir or scratch_path(spark, "reports"))

@@ -3,11 +3,13 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook.operators.catalog import Catalog, inline_catalog
 from yearbook.operators.clean import mask_extract
 from yearbook.operators.reshape import rename_columns, year_columns
 from yearbook.schema import ID_COLUMNS, LABEL, PUBLISHED_YEARS
+from yearbook.sources import storage
 
 _IDS = ", ".join(f"{name} string" for name in ID_COLUMNS)
 _YEARS = ", ".join(f"y{year} string" for year in PUBLISHED_YEARS)
@@ -69,6 +71,12 @@ class Tables:
         """A table exactly as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
+    def stored_or_empty(self, name: str) -> DataFrame:
+        """A table that a job can do without."""
+        if storage.exists(self.spark, f"{self.data_dir}/{name}.parquet"):
+            return self.stored(name)
+        return self.spark.range(0).select(F.lit(None).cast(f"struct<{SCHEMAS[name]}>").alias("row")).select("row.*")
+
     @cached_property
     def long_extract(self) -> DataFrame:
         """Raw text with one row per observation; `row_id` is its place in the extract."""
