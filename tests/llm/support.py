@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "One  two\tTHREE\r\nfour",
-    "É é İ ß ΣΑΣ 漢字 😀 a b c d é, J̌.",
+    "É é İ ß ΣΑΣ 漢字 😀 a\u00a0b c\u2028d e\u0301, J\u030c.",
     "nul\0inside \0 and <|endoftext|> it's, we'll. 'S 1,000.5 ..,. a.b",
     "x" * 5000 + " " + "x" * 5000,
 ]

@@ -24,7 +24,7 @@ def sourced(spark, rows):
 
 def corpus():
     rng = random.Random(3)
-    sources = ["hot"] * 8 + ["", "B", "a", "b", "é", "￿", "😀", None]
+    sources = ["hot"] * 8 + ["", "B", "a", "b", "é", "\uffff", "😀", None]
     texts = [*ODD_TEXTS, "w " * 100_000, *("w " * rng.randrange(1, 900) for _ in range(900))]
     return [*((number, text, rng.choice(sources)) for number, text in enumerate(texts)), (None, None, "wordless")]
 

@@ -21,7 +21,7 @@ from yearbook.llm.jobs import tokenised_documents
 from yearbook.llm.token_shards import TokenShard, default_tokenizer, read_token_shards, shard_bytes, write_token_shards
 from yearbook.llm.tokenizing import Encoder
 
-PIECES = [*"aZ.,' \n\t\v1éİΣ́ \x1c\0😀", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PIECES = [*"aZ.,' \n\t\v1éİΣ\u0301\u00a0\x1c\0😀", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
 
 

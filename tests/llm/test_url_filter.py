@@ -34,7 +34,8 @@ def pages(spark, urls):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_url_model(labelled(spark, [*made_up_urls(1, 900), (None, True), ("http://a/", None)]), max_examples=600)
+    rows = [*made_up_urls(1, 900), (None, True), ("http://a/", None)]
+    return train_url_model(labelled(spark, rows), max_examples=600)
 
 
 def test_the_model_is_right_on_unseen_hosts(spark, model):

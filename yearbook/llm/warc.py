@@ -195,7 +195,8 @@ def read_pages(spark: SparkSession, folder: str, with_payload: bool = True) -> D
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
     link = ["refers_to", "stated_digest"]
     originals = responses.withColumn("refers_to", F.col("record_id")).select(*link, *content)
-    revisited = materialize(lookup(originals, materialize(revisits.select(*link).distinct()), link).dropDuplicates(link))
+    wanted = materialize(revisits.select(*link).distinct())
+    revisited = materialize(lookup(originals, wanted, link).dropDuplicates(link))
     pages = responses.unionByName(lookup(revisits.drop(*content), revisited, link, "left"))
     page_id, refers_to = _page_id("record_id").alias("page_id"), _page_id("refers_to").alias("refers_to")
     return pages.select(page_id, *content, "record_type", refers_to, "url", "archive", "offset", "length")
