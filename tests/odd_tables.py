@@ -198,6 +198,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "country_profiles": _profiles(rng),
         "indicator_catalog": CATALOG,
         "indicator_specs": SPECS,
+        "manual_revisions": _revisions(rng, panel),
+        "manual_requests": _requests(rng),
     }
     for table, rows in tables.items():
         write_stored(folder / f"{table}.parquet", table, rows)

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from tests.support import assert_same_rows, frame, rows_of
-from yearbook.plans.repairs import match_names, propose_rescalings, rank_across_renamings
+from yearbook.plans.repairs import match_names, match_typed_names, propose_rescalings, rank_across_renamings
 from yearbook.schema import FIRST_YEAR, GROWTH, ID_COLUMNS, LAST_YEAR
 
 
@@ -17,13 +17,13 @@ def edit_distance(first: str, second: str) -> int:
     return row[-1]
 
 
-def closest(name: str, cells: Counter) -> tuple:
+def closest(name: str, cells: Counter, is_typed: bool = False) -> tuple:
     def letters(text: str) -> str:
-        return "".join(filter(str.isalnum, text.lower()))
+        return "".join(filter(str.isalnum, text.lower().replace("é", "e" if is_typed else "é")))
 
     comparable = [known for known in cells if letters(known) and letters(name)]
     scored = sorted((edit_distance(letters(name), letters(known)), -cells[known], known) for known in comparable)
-    if not scored or scored[0][0] > 1:
+    if not scored or scored[0][0] > (min(2, len(letters(name)) // 3) if is_typed else 1):
         return None, None, None
     return scored[0][2], scored[0][0], scored[1][0] == scored[0][0]
 
@@ -41,6 +41,20 @@ def test_name_matches_equal_comparing_all_pairs(spark, either_size):
     assert_same_rows(rows_of(matches), expected)
 
 
+def test_matches_of_typed_names_equal_comparing_all_pairs(spark):
+    rng = random.Random(7)
+    names = ["".join(rng.choices("abeABé ,", k=rng.randrange(14))) for _ in range(400)] + ["pasted text " * 9000]
+    cells, mentions = Counter(rng.choices(names[:60], k=200)), Counter(names)
+    matches = match_typed_names(
+        frame(spark, [(name,) for name in [*names, None]], "country_name string"),
+        frame(spark, [(name,) for name in cells.elements()], "country_name string"),
+    )
+    unknown = [name for name in mentions if name not in cells]
+    expected = [(name, mentions[name], *closest(name[:99], cells, is_typed=True)) for name in unknown]
+    assert {row[3] for row in expected} == {None, 0, 1, 2}
+    assert_same_rows(rows_of(matches), expected)
+
+
 def test_only_a_lone_slip_of_unit_or_sign_is_rescaled(spark):
     series = {
         "fraction": [50.0, 0.5, 52.0],

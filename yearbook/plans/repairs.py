@@ -1,5 +1,7 @@
 """Repairs for faults that exact keys and medians let through. They are proposals; no stored table changes."""
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from yearbook.operators.catalog import Catalog, filter_indicators
 from yearbook.operators.clean import dedup_keep_first, typed_observations
 from yearbook.operators.growth import rank_observations
 from yearbook.operators.impute import finite_cells
+from yearbook.operators.sizing import shuffle_partitions
 from yearbook.operators.skew import lookup
 from yearbook.plans.quality import group_country_names
 from yearbook.schema import CELL, SERIES
@@ -16,6 +19,10 @@ from yearbook.sources.tables import Tables
 
 _SPELLING_KEY = ["edits", "head", "tail"]
 
+# The Latin letters that are a plain letter with accents, and those plain letters.
+_ACCENTED = "".join(char for char in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", char)) > 1)
+_PLAIN = "".join(unicodedata.normalize("NFD", char)[0] for char in _ACCENTED)
+
 
 def rank_across_renamings(extract: DataFrame, catalog: Catalog) -> DataFrame:
     """The main job's ranking of a long extract, with all names of a country replaced by its most used one."""
@@ -26,6 +33,17 @@ def rank_across_renamings(extract: DataFrame, catalog: Catalog) -> DataFrame:
     return rank_observations(spliced, catalog, "row_id")
 
 
+def _letters() -> Column:
+    return F.regexp_replace(F.lower("country_name"), r"[^\p{L}\p{N}]", "")
+
+
+def _known_and_unknown(mentions: DataFrame, panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The panel's names with their `cells`, and the other names with their `mentions`."""
+    known = materialize(panel.groupBy("country_name").agg(F.count("*").alias("cells")))
+    mentioned = mentions.dropna(subset="country_name").groupBy("country_name").agg(F.count("*").alias("mentions"))
+    return known, materialize(mentioned.join(known, "country_name", "left_anti"))
+
+
 def _with_spelling_keys(names: DataFrame) -> DataFrame:
     """One row per name and key. Two names share a key just if their letters differ by at most its `edits`.
 
@@ -41,7 +59,7 @@ def _with_spelling_keys(names: DataFrame) -> DataFrame:
         lambda cut: F.array(*(key(1, F.left(letters, cut), F.substr(letters, cut + skip)) for skip in (1, 2))),
     )
     keys = F.array_append(F.flatten(around_wildcards), key(0, letters, F.lit("")))
-    spelled = names.withColumn("letters", F.regexp_replace(F.lower("country_name"), r"[^\p{L}\p{N}]", ""))
+    spelled = names.withColumn("letters", _letters())
     return spelled.where(letters != "").select(*names.columns, F.inline(keys))
 
 
@@ -52,10 +70,7 @@ def match_names(mentions: DataFrame, panel: DataFrame) -> DataFrame:
     names, the one with the most cells is suggested and the match `is_ambiguous`. Names meet through shared
     keys, with one candidate per key, so they are never compared pair by pair.
     """
-    known = materialize(panel.groupBy("country_name").agg(F.count("*").alias("cells")))
-    unknown = mentions.dropna(subset="country_name").groupBy("country_name").agg(F.count("*").alias("mentions"))
-    unknown = materialize(unknown.join(known, "country_name", "left_anti"))
-
+    known, unknown = _known_and_unknown(mentions, panel)
     candidate = F.struct(-F.col("cells"), "country_name")
     by_key = _with_spelling_keys(known).groupBy(*_SPELLING_KEY)
     candidates = materialize(by_key.agg(F.min(candidate).alias("best"), F.max(candidate).alias("worst")))
@@ -73,6 +88,50 @@ def match_names(mentions: DataFrame, panel: DataFrame) -> DataFrame:
     return unknown.join(closest, "country_name", "left")
 
 
+def _with_remnants(names: DataFrame, deletions: int) -> DataFrame:
+    """One row per name and `remnant`, the hash of what is left of its `letters` after up to so many deletions."""
+
+    def shortened(text: Column) -> Column:
+        cuts = F.sequence(F.lit(0), F.length(text))
+        return F.transform(cuts, lambda cut: F.concat(F.left(text, cut), F.substr(text, cut + 2)))
+
+    remnants = F.array("letters")
+    for _ in range(deletions):
+        remnants = F.array_distinct(F.flatten(F.transform(remnants, shortened)))
+    spread = names.repartition(shuffle_partitions(names))
+    return spread.withColumn("remnant", F.explode(remnants)).withColumn("remnant", F.xxhash64("remnant"))
+
+
+def match_typed_names(mentions: DataFrame, panel: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Like `match_names`, for names typed by hand: accents are ignored too, and `max_edits` letters may be off.
+
+    Two names that close have a remnant in common, so only names that share one are compared. A swap is two edits.
+    At most a third of a name's letters may be edited, or any short word would match.
+    """
+    known, unknown = _known_and_unknown(mentions, panel)
+    spelling, length = {"letters": F.translate(_letters(), _ACCENTED, _PLAIN)}, F.length("letters")
+    longest = known.withColumns(spelling).agg(F.max(length)).first()[0] or 0
+    typed = _with_remnants(unknown.withColumns(spelling).where(length.between(1, longest + max_edits)), max_edits)
+    meant = _with_remnants(known.withColumns(spelling), max_edits).toDF("suggestion", "cells", "right", "remnant")
+    pairs = lookup(materialize(typed), materialize(meant), ["remnant"]).drop("remnant").distinct()
+
+    edits, choice = F.col("edits"), F.struct(-F.col("cells"), "suggestion").alias("choice")
+    closest = (
+        pairs.withColumn("edits", F.levenshtein("letters", "right").cast("bigint"))
+        .where((edits <= max_edits) & (3 * edits <= length))
+        .groupBy("country_name")
+        .agg(F.min(F.struct(edits, choice)).alias("first"), F.max(F.struct(-edits, choice)).alias("last"))
+        .withColumn("is_ambiguous", F.col("first.choice") != F.col("last.choice"))
+        .select("country_name", "first.choice.suggestion", "first.edits", "is_ambiguous")
+    )
+    return unknown.join(closest, "country_name", "left")
+
+
+def _names_in(revisions: DataFrame, requests: DataFrame) -> DataFrame:
+    peers = requests.select(F.explode("peer_countries"))
+    return revisions.select("country_name").union(requests.select("focus_country")).union(peers)
+
+
 def propose_rescalings(panel: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """Each value that a power of ten or a change of sign would bring in line with its two neighbours.
 
@@ -106,12 +165,15 @@ def spliced_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def misspelt_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the country behind each name in a revision or a request that the panel does not know."""
     tables = Tables(spark, data_dir)
-    mentions = (
-        tables.revisions.select("country_name")
-        .union(tables.requests.select("focus_country"))
-        .union(tables.requests.select(F.explode("peer_countries")))
-    )
-    return match_names(mentions, tables.panel)
+    return match_names(_names_in(tables.revisions, tables.requests), tables.panel)
+
+
+@job
+def hand_keyed_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the country behind each unknown name in the revisions and requests that were keyed in by hand."""
+    tables = Tables(spark, data_dir)
+    mentions = _names_in(tables.stored("manual_revisions"), tables.stored("manual_requests"))
+    return match_typed_names(mentions, tables.panel)
 
 
 @job

@@ -13,19 +13,21 @@ from yearbook.sources import storage
 
 _IDS = ", ".join(f"{name} string" for name in ID_COLUMNS)
 _YEARS = ", ".join(f"y{year} string" for year in PUBLISHED_YEARS)
+_REVISIONS = (
+    "revision_id bigint, country_name string, indicator_code string, obs_year bigint, obs_value double, "
+    "change_kind string, issued_at timestamp_ntz, received_at timestamp_ntz"
+)
+_REQUESTS = "request_id bigint, requested_at timestamp_ntz, focus_country string, peer_countries array<string>"
 
 SCHEMAS = {
     "indicator_long": f"row_id bigint, {_IDS}, year_text string, value_text string, footnote string",
     "indicator_wide": f"row_id bigint, {_IDS}, {_YEARS}, footnote string",
     "extract_lines": "file_name string, line_no bigint, line_text string",
     "panel_values": f"{_IDS}, obs_year bigint, obs_value double",
-    "panel_revisions": (
-        "revision_id bigint, country_name string, indicator_code string, obs_year bigint, obs_value double, "
-        "change_kind string, issued_at timestamp_ntz, received_at timestamp_ntz"
-    ),
-    "report_requests": (
-        "request_id bigint, requested_at timestamp_ntz, focus_country string, peer_countries array<string>"
-    ),
+    "panel_revisions": _REVISIONS,
+    "manual_revisions": _REVISIONS,
+    "report_requests": _REQUESTS,
+    "manual_requests": _REQUESTS,
     "country_profiles": (
         "country_name string, country_code string, region_name string, income_group string, population bigint"
     ),
