@@ -57,7 +57,11 @@ def lenient_text(fields: str, index: int) -> Column:
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is open at the end of a line, read leniently."""
-    if starts_in_quotes:
-        return ~line.contains('"') | line.rlike(rf'\A{_IN_QUOTES}(?:\z|"[^,]*+,{_LEFT_OPEN})')
-    return line.contains('"') & line.rlike(rf"\A{_LEFT_OPEN}")
+    """Whether a quoted field is open at the end of a line, read leniently.
+
+    A last quote that follows ordinary text leaves none open, whatever came before. That spares most lines the pattern.
+    """
+    before_last_quote = F.octet_length(line) - F.octet_length(F.substring_index(line, '"', -1)) - 1
+    follows_text = (before_last_quote > 0) & ~F.substring(line.cast("binary"), before_last_quote, 1).isin(b",", b'"')
+    pattern = rf'\A{_IN_QUOTES}(?:\z|"[^,]*+,{_LEFT_OPEN})' if starts_in_quotes else rf"\A{_LEFT_OPEN}"
+    return F.when(~line.contains('"'), starts_in_quotes).otherwise(~follows_text & line.rlike(pattern))

@@ -32,6 +32,13 @@ def flag_endpoints(df: DataFrame, series: Sequence[str] = SERIES, period: str =
     return spans.withColumns({"is_first": year == F.col("first_year"), "is_last": year == F.col("last_year")})
 
 
+def without_inner_cells(cells: DataFrame, is_certain: Column) -> DataFrame:
+    """Of the cells that are certain to have a value, keep each series' outermost. No other can be an endpoint."""
+    year, whole = F.when(is_certain, F.col("year")), Window.partitionBy(*SERIES)
+    matters = year.isNull() | year.isin(F.min(year).over(whole), F.max(year).over(whole))
+    return cells.withColumn("_matters", matters).where("_matters").drop("_matters")
+
+
 def series_endpoints(
     df: DataFrame,
     series: Sequence[str] = SERIES,

@@ -1,12 +1,13 @@
 """Audits of what was published: where its figures came from, and what else it could or should have said."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.measures import growth_between_ends, growth_class
 from yearbook.jobs import job
 from yearbook.operators.catalog import Catalog, filter_indicators
 from yearbook.operators.clean import parse_extract, typed_observations
+from yearbook.operators.growth import without_inner_cells
 from yearbook.operators.impute import (
     OBSERVED,
     ORIGIN,
@@ -78,9 +79,7 @@ def _cells_that_can_be_ends(panel: DataFrame, revisions: DataFrame) -> DataFrame
     states = reusable(latest_states(revisions))
     stored = finite_cells(panel).join(broadcast_if_small(states.select(*SERIES).distinct()), SERIES, "left_semi")
     cells = stored.withColumnRenamed("value", "stored").join(states, CELL, "full")
-    unrevised, whole = F.when(F.col("revision_id").isNull(), F.col("year")), Window.partitionBy(*SERIES)
-    can_be_end = unrevised.isNull() | unrevised.isin(F.min(unrevised).over(whole), F.max(unrevised).over(whole))
-    cells = cells.withColumn("can_be_end", can_be_end).where("can_be_end")
+    cells = without_inner_cells(cells, F.col("revision_id").isNull())
     return cells.select(*CELL, "stored", F.nvl2("revision_id", "value", "stored").alias("current"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.measures import growth_between_ends
 from yearbook.jobs import job
 from yearbook.operators.catalog import Catalog, filter_indicators
-from yearbook.operators.growth import rank_growth, series_growth
+from yearbook.operators.growth import rank_growth, series_growth, without_inner_cells
 from yearbook.operators.impute import blank_gaps, finite_cells
 from yearbook.operators.ordering import with_rank, with_sequence
 from yearbook.operators.revisions import (
@@ -177,7 +177,7 @@ def rank_vintages(
         )
     )
     cells = (
-        states.where(F.col("value").isNotNull())
+        without_inner_cells(states.where(F.col("value").isNotNull()), F.expr("since IS NULL AND until IS NULL"))
         .withColumn("quarter_start", F.explode(F.lit(sorted(set(quarters))).cast("array<date>")))
         .where("(since IS NULL OR since <= quarter_start) AND (until IS NULL OR quarter_start < until)")
     )
