@@ -17,7 +17,7 @@ Japan,JPN,Literacy,SE.ADT.LITR.ZS,80,84
 
 def test_the_python_example_runs(spark, tmp_path, capsys):
     (tmp_path / "extract.csv").write_text(EXTRACT)
-    (example,) = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    (example,) = re.findall(r"```python\n(import yearbook\n.*?)```", README, re.DOTALL)
     for name in ("extract.csv", "ranking/"):
         example = example.replace(f'"{name}"', repr(str(tmp_path / name)))
     exec(example, {})
