@@ -41,19 +41,15 @@ def unquoted(field: Column) -> Column:
 
 
 def split_leniently(record: Column) -> Column:
-    """The fields of a record that does not end in quotes. Those that still start with one need `lenient_text`."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_LENIENT_CONTENT), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    """The texts of the fields of a record that does not end in quotes."""
 
+    def text_of(field: Column) -> Column:
+        """The pattern has stripped the quotes of a field that has just those two."""
+        inside, after = (F.regexp_extract(field, f'(?s)"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
+        return F.when(field.startswith('"'), F.concat(unquoted(inside), after)).otherwise(field)
 
-def lenient_text(fields: str, index: int) -> Column:
-    """The text of one field from `split_leniently`; null if it is empty or absent."""
-    field = f"get({fields}, {index})"
-    inside, after = (f"""regexp_extract({field}, '(?s)"({_IN_QUOTES})"(.*)', {group})""" for group in (1, 2))
-    return F.expr(
-        f"""CASE WHEN startswith({field}, '"') THEN replace({inside}, '""', '"') || {after}
-        WHEN {field} <> '' THEN {field} END"""
-    )
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_LENIENT_CONTENT), 1)
+    return F.when(record.contains('"'), F.transform(quoted, text_of)).otherwise(F.split(record, ","))
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:

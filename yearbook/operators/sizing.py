@@ -14,6 +14,7 @@ _MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**18, 2**27
 
 # What Spark spends on a row and on each of its fields, beside the content of texts and collections.
 _ROW_BYTES, _FIELD_BYTES = 24, 8
+_VARYING_TYPES = StringType, BinaryType, ArrayType, MapType, StructType
 
 _measured: dict[tuple[str, int, int], int] = {}
 
@@ -37,11 +38,11 @@ def source_bytes(df: DataFrame) -> int:
 
 def decoded_bytes(df: DataFrame) -> int:
     """About how much room the rows of `df` take in memory. This reads them."""
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(df.columns)).cast("bigint")
-    for index, field in enumerate(df.schema):
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            size += F.zeroifnull(F.octet_length(F.col(f"c{index}").cast("string")))
-    return df.toDF(*(f"c{index}" for index in range(len(df.columns)))).agg(F.sum(size)).first()[0] or 0
+    names = [f"c{index}" for index in range(len(df.columns))]
+    varying = [name for name, field in zip(names, df.schema) if isinstance(field.dataType, _VARYING_TYPES)]
+    contents = (f"sum(octet_length(string({name})))" for name in varying)
+    count, *sizes = df.toDF(*names).selectExpr("count(*)", *contents).first()
+    return count * (_ROW_BYTES + _FIELD_BYTES * len(names)) + sum(filter(None, sizes))
 
 
 def _decoded_source_bytes(spark: SparkSession, identity: int, source) -> int:

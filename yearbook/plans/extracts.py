@@ -11,10 +11,9 @@ from yearbook.jobs import job
 from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog, inline_catalog
 from yearbook.operators.clean import clean_panel, coerce_numeric, mask_extract, require_columns, typed_observations
 from yearbook.operators.growth import rank_observations, sort_ranking
-from yearbook.operators.reshape import rename_columns
 from yearbook.schema import FIRST_YEAR, INPUT_ORDER, LAST_YEAR, RANK, RANKING_COLUMNS, RANKING_MEASURES, SERIES
 from yearbook.sources import storage
-from yearbook.sources.csv_files import SURPLUS, CsvExtract, scan_csv, sink_csv, with_source_headers
+from yearbook.sources.csv_files import CsvExtract, scan_csv, sink_csv, with_source_headers
 from yearbook.sources.scratch import checkpoint_in_order, materialize, scratch_path, write_table
 from yearbook.sources.tables import Tables, with_panel_names
 
@@ -38,11 +37,12 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     return coerce_numeric(ranking, RANKING_MEASURES).withColumns(whole_numbers)
 
 
-def _chosen_or_surplus(rows: DataFrame, catalog: Catalog, null_text: str | None) -> DataFrame:
-    """Leave out the rows of an extract that can neither be ranked nor need to be set aside."""
+def _chosen_or_surplus(extract: CsvExtract, catalog: Catalog, null_text: str | None) -> DataFrame:
+    """The records of an extract, without those that can neither be ranked nor need to be set aside."""
+    records = extract.records()
     if not isinstance(catalog, Mapping) or null_text in catalog:
-        return rows
-    return rows.where(F.col(SURPLUS).isNotNull() | trimmed(F.col("indicator_code")).isin(*catalog))
+        return records
+    return records.where(F.col("surplus").isNotNull() | trimmed(extract.field("indicator_code")).isin(*catalog))
 
 
 def run_pipeline(
@@ -61,11 +61,11 @@ def run_pipeline(
     storage.require_apart(spark, src, dst)
     extract, catalog = CsvExtract(spark, src), inline_catalog(catalog)
     require_columns(extract.header)
-    rows = materialize(_chosen_or_surplus(rename_columns(extract.rows()), catalog, null_text))
-    observations = typed_observations(mask_extract(rows.where(F.col(SURPLUS).isNull())), [INPUT_ORDER], null_text)
+    records = materialize(_chosen_or_surplus(extract, catalog, null_text))
+    observations = typed_observations(mask_extract(extract.rows(records)), [INPUT_ORDER], null_text)
     ranking = publish_ranking(rank_observations(observations, catalog, INPUT_ORDER), dst, single_file)
-    if count := rows.where(F.col(SURPLUS).isNotNull()).count():
-        write_table(extract.set_aside(rows), f"{dst}/_set_aside")
+    if count := records.where("surplus IS NOT NULL").count():
+        write_table(extract.set_aside(records), f"{dst}/_set_aside")
         log.warning("%d rows of %s have too many fields; see %s/_set_aside", count, src, dst)
     return ranking
 

@@ -6,11 +6,11 @@ from collections import Counter
 from collections.abc import Collection
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.cells import MISSING_TOKENS, computed_once
-from yearbook.functions.records import BYTE_ORDER_MARK, lenient_text, split_leniently
+from yearbook.functions.records import BYTE_ORDER_MARK, split_leniently
 from yearbook.operators.clean import mask_missing
 from yearbook.operators.reshape import rename_columns
 from yearbook.schema import INPUT_ORDER, SOURCE_HEADERS
@@ -18,8 +18,6 @@ from yearbook.sources import storage
 from yearbook.sources.csv_records import CsvRecords
 from yearbook.sources.scratch import write_table
 
-# Set on the rows that have more fields than the header. It holds the whole record.
-SURPLUS = "_surplus"
 TOO_MANY_FIELDS = "too_many_fields"
 
 # Quotes are escaped by doubling, and padding is part of a field.
@@ -52,25 +50,34 @@ class CsvExtract:
         if repeated := sorted({name for name in self.header if counts[name.lower()] > 1}):
             raise ValueError(f"Repeated header in {path}: {', '.join(repeated)}")
 
-    def rows(self) -> DataFrame:
-        """A text column per header, `schema.INPUT_ORDER` and `SURPLUS`. Empty and absent fields are null."""
-        records, fields = self._files.records().where("NOT is_header"), F.col("fields")
-        whole = F.struct("split", "position", F.size(fields).cast("bigint").alias("line_fields"), "record")
-        return records.withColumn("fields", computed_once(split_leniently(F.col("record")))).select(
-            *(lenient_text("fields", index) for index in range(len(self.header))),
-            "position",
-            F.when(F.size(fields) > len(self.header), whole),
-        ).toDF(*(name or f"_c{index}" for index, name in enumerate(self.header)), INPUT_ORDER, SURPLUS)
-
-    def set_aside(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` that have too many fields: where each starts, the reason and its whole text."""
-        return self._files.located(rows.where(F.col(SURPLUS).isNotNull()).select(f"{SURPLUS}.*")).select(
+    def records(self) -> DataFrame:
+        """The `fields` of each data record, where it stands, and as `surplus` its text if it has too many fields."""
+        records = self._files.records().where("NOT is_header")
+        surplus = F.when(F.size("fields") > len(self.header), F.col("record")).alias("surplus")
+        split = records.withColumn("fields", computed_once(split_leniently(F.col("record"))))
+        return split.select("split", "position", "fields", surplus)
+
+    def field(self, name: str) -> Column:
+        """The field of `records` that has this name in a panel."""
+        return F.get("fields", [SOURCE_HEADERS.get(header, header) for header in self.header].index(name))
+
+    def rows(self, records: DataFrame) -> DataFrame:
+        """Those `records` that fit, as a text column per header and `schema.INPUT_ORDER`. Empty fields are null."""
+        names = [name or f"_c{index}" for index, name in enumerate(self.header)]
+        texts = ", ".join(f"if(get(fields, {index}) = '', NULL, get(fields, {index}))" for index in range(len(names)))
+        # As the output of a generator, the fields are plain columns to later steps, which would else repeat their code.
+        rows = records.where("surplus IS NULL").selectExpr(f"inline(array(struct({texts}, position)))")
+        return rows.toDF(*names, INPUT_ORDER)
+
+    def set_aside(self, records: DataFrame) -> DataFrame:
+        """Those `records` that have too many fields: where each starts, the reason and its whole text."""
+        return self._files.located(records.where("surplus IS NOT NULL")).select(
             "file_name",
             "line_no",
             F.lit(TOO_MANY_FIELDS).alias("reason"),
             F.lit(len(self.header)).cast("bigint").alias("header_fields"),
-            "line_fields",
-            F.col("record").alias("line_text"),
+            F.size("fields").cast("bigint").alias("line_fields"),
+            F.col("surplus").alias("line_text"),
         )
 
 
@@ -83,14 +90,14 @@ def scan_csv(
     more fields than the header is never cut to fit: it goes to `set_aside_dir`, or without one is an error.
     """
     extract = CsvExtract(spark, path)
-    rows, is_kept = extract.rows(), F.col(SURPLUS).isNull()
+    records = extract.records()
     if set_aside_dir is None:
-        problem = F.concat(F.lit(f"A row of {path} has too many fields: "), F.col(SURPLUS)["record"].substr(1, 200))
-        is_kept = F.when(is_kept, True).otherwise(F.raise_error(problem))
+        problem = F.concat(F.lit(f"A row of {path} has too many fields: "), F.substring("surplus", 1, 200))
+        records = records.withColumn("surplus", F.when(F.col("surplus").isNotNull(), F.raise_error(problem)))
     else:
         storage.require_apart(spark, path, set_aside_dir)
-        write_table(extract.set_aside(rows), set_aside_dir)
-    return mask_missing(rows.where(is_kept).drop(SURPLUS), na_values)
+        write_table(extract.set_aside(records), set_aside_dir)
+    return mask_missing(extract.rows(records), na_values)
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = False, bom: bool = False) -> None:
