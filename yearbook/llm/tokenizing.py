@@ -4,13 +4,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
 from yearbook.llm.words import chunks, is_space, offsets_of, text_bytes
 
-_MAX_KNOWN_IDS = 2**23
-_MAX_KNOWN_BYTES = 2**25
-_PIECES_PER_CALL = 1000
+_MAX_KNOWN_IDS = 2**22
+_PIECES_PER_CALL = 500
+
+# No piece holds white space, so a token made of it can tell where each piece's ids end.
+_DIVIDER = "\n"
 
 
 class Encoder:
@@ -28,27 +31,40 @@ class Encoder:
         splitter = self.tokenizer.pre_tokenizer
         pieces = [piece for piece, _ in splitter.pre_tokenize_str(" a,\n\tb.\v\f\r c")] if splitter else []
         self.works_by_piece = pieces == ["a", ",", "b", ".", "c"]
+        if self.works_by_piece:
+            self.tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
         self._forget()
 
     def _forget(self) -> None:
         self.known = pa.array([], pa.large_string())
         self.known_ids, self.known_sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
-    def _learn(self, pieces: pa.Array) -> np.ndarray:
-        """The number of each piece among the known ones, after encoding those that are new."""
-        if len(self.known_ids) > _MAX_KNOWN_IDS or self.known.nbytes > _MAX_KNOWN_BYTES:
-            self._forget()
-        before = len(self.known)
-        numbered = pa.concat_arrays([self.known, pieces]).dictionary_encode()
-        self.known = numbered.dictionary
+    def _learn(self, new: pa.Array) -> None:
+        """Encode pieces many at a time, as one text. The library is twice as fast if it need not track offsets."""
         ids, sizes = [self.known_ids], [self.known_sizes]
-        for first in range(before, len(self.known), _PIECES_PER_CALL):
-            new = self.known[first : first + _PIECES_PER_CALL].to_pylist()
-            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
+        for first in range(0, len(new), _PIECES_PER_CALL):
+            text = _DIVIDER.join(new[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)) + _DIVIDER
+            found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            divides = found == self.tokenizer.token_to_id(_DIVIDER)
+            ids.append(found[~divides])
+            sizes.append(np.diff(np.flatnonzero(divides), prepend=-1) - 1)
+        self.known = pa.concat_arrays([self.known, new])
         self.known_ids, self.known_sizes = np.concatenate(ids), np.concatenate(sizes)
-        return numbered.indices.to_numpy()[before:]
+
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each piece among the known ones, after learning those that are new."""
+        if len(self.known_ids) > _MAX_KNOWN_IDS:
+            self._forget()
+        padded = pieces.dictionary_encode()
+        bare = pc.ascii_ltrim_whitespace(padded.dictionary).dictionary_encode()
+        # The known pieces are looked up among the chunk's, whose hash table is far smaller.
+        places = pc.index_in(self.known, value_set=bare.dictionary)
+        numbers = np.full(len(bare.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.known) + np.arange(len(new))
+        self._learn(bare.dictionary.take(new))
+        return numbers.take(bare.indices.to_numpy()).take(padded.indices.to_numpy())
 
     def _by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
@@ -57,7 +73,7 @@ class Encoder:
         is_cut[1:-1] = space[1:] & ~space[:-1] | ((data[1:] == ord(",")) | (data[1:] == ord("."))) & is_letter[:-1]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        numbers = self._learn(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
+        numbers = self._numbers(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
         sizes = self.known_sizes[numbers]
         starts = offsets_of(sizes)
         sources = np.repeat(offsets_of(self.known_sizes)[numbers] - starts[:-1], sizes)
