@@ -75,6 +75,11 @@ def task_count(df: DataFrame, share: float = 1.0) -> int:
     return max(1, min(tasks, shuffle_partitions(df)))
 
 
+def sorted_for_writing(df: DataFrame, *keys: str) -> DataFrame:
+    """Sort like `orderBy`, but keep all cores busy. Spark would merge the tasks by size, however costly they are."""
+    return df.repartitionByRange(task_count(df), *keys).sortWithinPartitions(*keys)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks that the session gives a large shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from yearbook.jobs import job
 from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog, inline_catalog
 from yearbook.operators.clean import clean_panel, coerce_numeric, mask_extract, require_columns, typed_observations
 from yearbook.operators.growth import rank_observations, sort_ranking
+from yearbook.operators.sizing import sorted_for_writing
 from yearbook.schema import FIRST_YEAR, INPUT_ORDER, LAST_YEAR, RANK, RANKING_COLUMNS, RANKING_MEASURES, SERIES
 from yearbook.sources import storage
 from yearbook.sources.csv_files import CsvExtract, scan_csv, sink_csv, with_source_headers
@@ -80,7 +81,7 @@ def load_panel(
 def restore_extract(tables: Tables, name: str) -> str:
     """Write a stored raw extract out as the CSV that it came from, and return the path."""
     path = scratch_path(tables.spark, name)
-    in_order = with_panel_names(tables.stored(name)).orderBy("row_id").drop("row_id")
+    in_order = sorted_for_writing(with_panel_names(tables.stored(name)), "row_id").drop("row_id")
     sink_csv(with_source_headers(in_order), path)
     return path
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.records import BYTE_ORDER_MARK
+from yearbook.operators.sizing import sorted_for_writing
 from yearbook.sources import storage
 from yearbook.sources.scratch import materialize
 
@@ -135,5 +136,6 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     # Readers drop a byte-order mark at the start of a piece, so a line that begins with one gets a second.
     starts_piece = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     guard = F.when(starts_piece & F.col("line_text").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    in_order = lines.orderBy("file_name", "line_no").select("file_name", F.concat_ws("", guard, "line_text"))
-    in_order.write.mode("append").partitionBy("file_name").text(folder, lineSep="\r\n")
+    in_order = sorted_for_writing(lines, "file_name", "line_no")
+    texts = in_order.select("file_name", F.concat_ws("", guard, "line_text"))
+    texts.write.mode("append").partitionBy("file_name").text(folder, lineSep="\r\n")
