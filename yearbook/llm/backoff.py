@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from yearbook.llm.rows import text_or_empty
+from yearbook.llm.rows import in_small_batches, text_or_empty
 from yearbook.llm.words import GOLDEN, Words, mix, offsets_of, starts_run
 
 # An n-gram is known by so many bits of its hash. Among 10 ** 12 distinct ones, one in 70,000 shares its count.
@@ -168,7 +168,7 @@ def score_documents(
     repeated. A text without words scores 0 and has no perplexity. `block_bytes` only divides the work.
     """
     leave_out = trained_on is None
-    blocks, parts = _in_blocks(docs, block_bytes)
+    blocks, parts = _in_blocks(in_small_batches(docs), block_bytes)
     if leave_out:
         ngrams = _exploded(blocks, order, parts, is_counted=True, is_scored=True)
     else:

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.llm.rows import packed, row_key, text_or_empty
+from yearbook.llm.rows import in_small_batches, packed, row_key, text_or_empty
 from yearbook.llm.templates import Slot, Tokens, canonical, slot_types
 from yearbook.llm.words import chunks, mix, offsets_of, window_hashes
 from yearbook.operators.skew import lookup
@@ -75,7 +75,7 @@ def _windows(widths: list[int], sieve: Broadcast | None, batches: Iterable[pa.Re
 
 
 def _windows_of(rows: DataFrame, key: Column, widths: list[int], sieve: Broadcast | None = None) -> DataFrame:
-    texts = rows.select(key.alias("key"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = in_small_batches(rows).select(key.alias("key"), F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(partial(_windows, widths, sieve), f"key {dict(texts.dtypes)['key']}, {_WINDOW}")
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.llm.rows import one_row_per_id, packed, per_text, text_or_empty
+from yearbook.llm.rows import in_small_batches, one_row_per_id, packed, per_text, text_or_empty
 from yearbook.llm.shingles import ShingleSets, band_keys, fast_sketches, overlaps, shingle_sets
 from yearbook.llm.words import chunks, starts_run
 from yearbook.operators.components import connected_components
@@ -188,7 +188,7 @@ def _open_contests(members: DataFrame) -> DataFrame:
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    docs = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     sketch = per_text(partial(_sketch, similarity), "n_shingles bigint, fingerprint binary, buckets array<bigint>")
     sketched = _with_originals(materialize(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*")))
     members = _bucket_members(sketched.where("doc_id = original"))

@@ -7,10 +7,10 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.llm.rows import packed, per_text
+from yearbook.llm.rows import in_small_batches, packed, per_text
 from yearbook.llm.words import GOLDEN, Words, hash_spans, mix, offsets_of, starts_run
 
 SYMBOLS = b"#*$%&|<>"
@@ -102,7 +102,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     limits = coverage | {"n_symbols": rules.max_symbol_share}
     kept = reduce(and_, (F.col(name) <= share * F.col("word_chars") for name, share in limits.items()), ~base_failed)
-    measured = packed(docs, measures=measures).select("row", "measures.*")
+    measured = packed(in_small_batches(docs), measures=measures).select("row", "measures.*")
     return measured.select("row", *counts, base_failed.alias("base_failed"), kept.alias("kept"), *coverage)
 
 

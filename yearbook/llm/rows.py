@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from yearbook.llm.words import chunks
+from yearbook.llm.words import CHUNK_BYTES, chunks
 from yearbook.operators.sizing import broadcast_if_small
 from yearbook.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\v\f\r"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with null as the empty text."""
@@ -49,6 +51,17 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return rows.join(repeated, "doc_id", "anti").select("row").union(chosen.select("row")).select("row.*")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session of `rows` hand texts to Python a few chunks at a time, unless it has chosen a size.
+
+    By default a batch has 64 MB, of which the JVM and the worker each hold copies outside Spark's memory accounting.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+    return rows
+
+
 def per_text(measure: Callable[[pa.Array], Mapping], fields: str) -> Column:
     """A struct of `fields` for each `text`. `measure` gets a chunk of texts and returns an array per field."""
     schema = StructType.fromDDL(fields)

@@ -1,21 +1,23 @@
-"""Token ids in grammar-compressed shard files, from which any document or range of ids can be read alone.
+"""Token ids in grammar-compressed shards, from which any document or range of ids can be read alone.
 
-A shard file is the line `MAGIC`, seven arrays in NumPy's `.npy` format and then the bare symbols:
+A file holds the shards of one task, back to back. A shard is the line `MAGIC`, seven arrays in NumPy's `.npy` format
+and then the bare symbols:
 
 | Array | Content |
 | --- | --- |
 | doc_ids, lacks_id | The documents' ids, ascending, and which of them are null |
 | offsets | Where each document starts among the shard's token ids, and where the last one ends |
 | terminals, rules, lengths | The `Grammar` |
-| marks | How many token ids come before every `MARK_SYMBOLS`-th symbol |
+| marks | For every `MARK_SYMBOLS`-th symbol and for the end, how many symbols and token ids come before it |
 
-The Parquet table `manifest` beside the shards is written last, and says where each one starts in the whole.
+The Parquet table `manifest` beside the files is written last. It says where each shard lies, and which ids it has.
 """
 
 import io
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import BinaryIO
 
@@ -28,9 +30,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from yearbook.llm.files import create_file, new_folder, open_file
 from yearbook.llm.grammar import Grammar, compress
-from yearbook.llm.rows import text_or_empty
+from yearbook.llm.rows import in_small_batches, text_or_empty
 from yearbook.llm.tokenizing import Encoder
-from yearbook.llm.words import chunks, offsets_of
+from yearbook.llm.words import CHUNK_BYTES, chunks, offsets_of, starts_run
 from yearbook.operators.ordering import with_running_sums
 from yearbook.operators.sizing import shuffle_partitions, task_count
 from yearbook.sources import storage
@@ -38,38 +40,39 @@ from yearbook.sources.scratch import materialize, write_table
 
 MAGIC = b"re-pair token shard 1\n"
 MARK_SYMBOLS = 256
-SHARD_TOKENS = 2**21
+SHARD_TOKENS = 2**20
 
 # Tokenising costs about so many times what other steps do per byte, so its tasks get less input.
 _COST = 4
-_CHUNK_BYTES = 4 * 2**20
-_WRITTEN = pa.schema({"file": pa.string(), "n_docs": pa.int64(), "n_tokens": pa.int64(), "n_bytes": pa.int64()})
+_READ_TOKENS = 2**18
+_WRITTEN = pa.schema({"file": pa.string()} | dict.fromkeys(["offset", "n_bytes", "n_docs", "n_tokens"], pa.int64()))
 _DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary(), "file": pa.string()}
 )
 
 
 class TokenShard:
-    """An open shard file. Only its tables are read at once; symbols are read as ranges are asked for."""
+    """The shard at a file's present offset. Only its tables are read at once, and symbols when they are asked for."""
 
     def __init__(self, file: BinaryIO):
         if file.read(len(MAGIC)) != MAGIC:
             raise ValueError("Not a token shard")
-        doc_ids, lacks_id, self.offsets, *grammar, self.marks = (np.lib.format.read_array(file) for _ in range(7))
+        doc_ids, lacks_id, self.offsets, *grammar, marks = (np.lib.format.read_array(file) for _ in range(7))
         self.doc_ids, self.grammar = pa.array(doc_ids, mask=lacks_id), Grammar(*grammar)
+        self.symbols_before, self.ids_before = marks.astype(np.int64)
         self.file, self.symbols_at = file, file.tell()
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """The shard's token ids from `start` up to `stop`."""
         if not 0 <= start <= stop <= self.offsets[-1]:
             raise IndexError(f"The shard has no ids from {start} to {stop}")
-        first, after = np.searchsorted(self.marks, [start, stop], "right") - [1, 0]
-        symbol = self.grammar.rules.dtype
-        self.file.seek(self.symbols_at + first * MARK_SYMBOLS * symbol.itemsize)
-        symbols = np.frombuffer(self.file.read((after - first) * MARK_SYMBOLS * symbol.itemsize), symbol)
-        if self.marks[first] + self.grammar.lengths.take(symbols).sum(dtype=np.int64) < stop:
+        first, last = np.searchsorted(self.ids_before, start, "right") - 1, np.searchsorted(self.ids_before, stop)
+        symbol, skipped = self.grammar.rules.dtype, self.ids_before[first]
+        size = (self.symbols_before[last] - self.symbols_before[first]) * symbol.itemsize
+        self.file.seek(self.symbols_at + self.symbols_before[first] * symbol.itemsize)
+        if len(symbols := self.file.read(size)) < size:
             raise ValueError("The shard is cut off")
-        return self.grammar.expand(symbols, start - self.marks[first], stop - self.marks[first])
+        return self.grammar.expand(np.frombuffer(symbols, symbol), start - skipped, stop - skipped)
 
     def document(self, number: int) -> np.ndarray:
         """The ids of the shard's document at this position, with its end id."""
@@ -81,10 +84,11 @@ def _narrowed(numbers: np.ndarray) -> np.ndarray:
 
 
 def shard_bytes(doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> bytes:
-    """The content of a shard file for documents with `sizes` of the `ids` each."""
+    """The shard for documents with `sizes` of the `ids` each."""
     grammar, symbols = compress(ids)
     documents = doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy(zero_copy_only=False), offsets_of(sizes)
-    marks = offsets_of(grammar.lengths.take(symbols))[::MARK_SYMBOLS]
+    marked = np.append(np.arange(0, len(symbols), MARK_SYMBOLS), len(symbols))
+    marks = _narrowed(np.stack([marked, offsets_of(grammar.lengths.take(symbols))[marked]]))
     tables = io.BytesIO()
     for array in (*documents, _narrowed(grammar.terminals), grammar.rules, _narrowed(grammar.lengths), marks):
         np.save(tables, array)
@@ -98,24 +102,28 @@ def _shard_contents(
     encoder, held, tokens = None, [], 0
     for batch in batches:
         encoder = encoder or Encoder(definition.value)
-        for chunk in chunks(batch["text"], min(_CHUNK_BYTES, 2 * shard_tokens)):
+        for chunk in chunks(batch["text"], min(CHUNK_BYTES, 2 * shard_tokens)):
             ids, sizes = encoder.encode(batch["text"][chunk], end_id)
             held.append((batch["doc_id"][chunk], sizes, ids))
             if (tokens := tokens + len(ids)) >= shard_tokens:
+                # Compressing allocates through NumPy, which cannot use what Arrow has freed but kept.
+                pa.default_memory_pool().release_unused()
                 yield held
                 held, tokens = [], 0
     if held:
         yield held
 
 
-def _write_shards(folder: str, contents: Iterable[list[tuple]]) -> Iterator[pa.RecordBatch]:
-    for number, content in enumerate(contents):
-        doc_ids, sizes, ids = zip(*content)
-        sizes = np.concatenate(sizes)
-        name = f"shard-{TaskContext.get().partitionId():08d}-{number:06d}.tokens"
+def _write_shards(folder: str, contents: Iterator[list[tuple]]) -> Iterator[pa.RecordBatch]:
+    name, entries = f"part-{TaskContext.get().partitionId():08d}.tokens", []
+    if first := next(contents, None):
         with create_file(f"{folder}/{name}") as file:
-            written = file.write(shard_bytes(pa.concat_arrays(doc_ids), sizes, np.concatenate(ids)))
-        yield pa.record_batch([[name], [len(sizes)], [sizes.sum()], [written]], schema=_WRITTEN)
+            for content in chain([first], contents):
+                doc_ids, sizes, ids = zip(*content)
+                offset, sizes = file.tell(), np.concatenate(sizes)
+                written = file.write(shard_bytes(pa.concat_arrays(doc_ids), sizes, np.concatenate(ids)))
+                entries.append(dict(zip(_WRITTEN.names, (name, offset, written, len(sizes), sizes.sum()))))
+        yield pa.RecordBatch.from_pylist(entries, _WRITTEN)
 
 
 def default_tokenizer() -> str:
@@ -135,7 +143,7 @@ def write_token_shards(
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    rows = docs.select(
+    rows = in_small_batches(docs).select(
         F.col("doc_id").cast("bigint"),
         F.xxhash64(text_or_empty()).alias("text_hash"),
         # Wholly equal rows may stand in any order, so their partition of origin can spread them over tasks.
@@ -149,27 +157,34 @@ def write_token_shards(
         return _write_shards(folder, _shard_contents(definition, end_id, shard_tokens, batches))
 
     written = materialize(in_order.mapInArrow(write, from_arrow_schema(_WRITTEN)))
-    placed = with_running_sums(written, [], F.col("file"), end=F.col("n_tokens"))
+    placed = with_running_sums(written, [], F.struct("file", "offset"), end=F.col("n_tokens"))
     return write_table(placed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end"), f"{folder}/manifest")
 
 
+def _documents_in(shard: TokenShard, start: int, file: str) -> Iterator[pa.RecordBatch]:
+    firsts = np.flatnonzero(starts_run(shard.offsets[:-1] // _READ_TOKENS)).tolist()
+    for first, after in pairwise([*firsts, len(shard.doc_ids)]):
+        offsets, count = shard.offsets[first : after + 1], after - first
+        ids = shard.read(offsets[0], offsets[-1]).astype("<u4", copy=False)
+        buffers = [None, pa.py_buffer((offsets - offsets[0]) * ids.itemsize), pa.py_buffer(ids)]
+        by_document = pa.Array.from_buffers(pa.large_binary(), count, buffers).cast(pa.binary())
+        places = [shard.doc_ids[first:after], start + offsets[:-1], np.diff(offsets)]
+        yield pa.record_batch([*places, by_document, pa.repeat(file, count)], schema=_DOCUMENTS)
+
+
 def _read_shards(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with open_file(f"{folder}/{entry['file']}") as file:
-            shard = TokenShard(file)
-            ids = shard.read(0, shard.offsets[-1]).astype("<u4", copy=False)
-        count, starts = len(shard.doc_ids), entry["start"] + shard.offsets[:-1]
-        buffers = [None, pa.py_buffer(shard.offsets * ids.itemsize), pa.py_buffer(ids)]
-        by_document = pa.Array.from_buffers(pa.large_binary(), count, buffers).cast(pa.binary())
-        columns = [shard.doc_ids, starts, np.diff(shard.offsets), by_document, pa.repeat(entry["file"], count)]
-        yield pa.record_batch(columns, schema=_DOCUMENTS)
+            file.seek(entry["offset"])
+            yield from _documents_in(TokenShard(file), entry["start"], entry["file"])
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: `doc_id`, `start` among all ids, `n_tokens`, `ids` as little-endian uint32, and `file`."""
-    manifest = spark.read.parquet(f"{storage.literal(folder)}/manifest").select("file", "start")
+    manifest = spark.read.parquet(f"{storage.literal(folder)}/manifest").select("file", "offset", "start")
     read = partial(_read_shards, storage.qualified(spark, folder))
-    return manifest.repartition(shuffle_partitions(manifest), "file").mapInArrow(read, from_arrow_schema(_DOCUMENTS))
+    spread = manifest.repartition(shuffle_partitions(manifest), "file", "offset")
+    return spread.mapInArrow(read, from_arrow_schema(_DOCUMENTS))
 
 
 def token_checksums(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Token ids of many texts, from a tokenizer of the `tokenizers` library."""
 
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -37,19 +38,17 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known = pa.array([], pa.large_string())
-        self.known_ids, self.known_sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.known_ids, self.known_offsets = array("I"), array("q", [0])
 
     def _learn(self, new: pa.Array) -> None:
         """Encode pieces many at a time, as one text. The library is twice as fast if it need not track offsets."""
-        ids, sizes = [self.known_ids], [self.known_sizes]
         for first in range(0, len(new), _PIECES_PER_CALL):
             text = _DIVIDER.join(new[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)) + _DIVIDER
             found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             divides = found == self.tokenizer.token_to_id(_DIVIDER)
-            ids.append(found[~divides])
-            sizes.append(np.diff(np.flatnonzero(divides), prepend=-1) - 1)
+            self.known_offsets.frombytes((len(self.known_ids) + np.cumsum(~divides)[divides]).tobytes())
+            self.known_ids.frombytes(found[~divides].tobytes())
         self.known = pa.concat_arrays([self.known, new])
-        self.known_ids, self.known_sizes = np.concatenate(ids), np.concatenate(sizes)
 
     def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """The number of each piece among the known ones, after learning those that are new."""
@@ -74,11 +73,12 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         numbers = self._numbers(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
-        sizes = self.known_sizes[numbers]
+        firsts = np.take(self.known_offsets, numbers)
+        sizes = np.take(self.known_offsets, numbers + 1) - firsts
         starts = offsets_of(sizes)
-        sources = np.repeat(offsets_of(self.known_sizes)[numbers] - starts[:-1], sizes)
+        sources = np.repeat(firsts - starts[:-1], sizes)
         sources += np.arange(len(sources))
-        return self.known_ids[sources], starts[np.searchsorted(cuts, offsets)]
+        return np.take(self.known_ids, sources), starts[np.searchsorted(cuts, offsets)]
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         batches = (texts[chunk].to_pylist() for chunk in chunks(texts))

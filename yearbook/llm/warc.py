@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from yearbook.llm.files import create_file, new_folder, open_file
-from yearbook.llm.rows import text_or_empty
+from yearbook.llm.rows import in_small_batches, text_or_empty
 from yearbook.llm.warc_records import RECORD_END, RESPONSE, REVISIT, page_record, payload_of, read_block, read_header
 from yearbook.llm.words import CHUNK_BYTES, chunks
 from yearbook.operators.sizing import shuffle_partitions
@@ -86,7 +86,7 @@ def write_archives(
     a response. Spaces and control characters in a URL are percent-encoded. `date` is stated as the time of capture.
     """
     folder = new_folder(pages.sparkSession, folder)
-    records = _with_references(pages, min_revisit_bytes)
+    records = _with_references(in_small_batches(pages), min_revisit_bytes)
     written = records.mapInArrow(partial(_write_partition, folder, date), from_arrow_schema(_REPORT))
     return write_table(written.drop("error"), f"{folder}/report")
 
