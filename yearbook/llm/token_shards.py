@@ -102,7 +102,7 @@ def _shard_contents(
     encoder, held, tokens = None, [], 0
     for batch in batches:
         encoder = encoder or Encoder(definition.value)
-        for chunk in chunks(batch["text"], min(CHUNK_BYTES, 2 * shard_tokens)):
+        for chunk in chunks(batch["text"], 2 * min(CHUNK_BYTES, shard_tokens)):
             ids, sizes = encoder.encode(batch["text"][chunk], end_id)
             held.append((batch["doc_id"][chunk], sizes, ids))
             if (tokens := tokens + len(ids)) >= shard_tokens:

@@ -1,7 +1,10 @@
 """Token ids of many texts, from a tokenizer of the `tokenizers` library."""
 
+import os
+import re
 from array import array
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +20,53 @@ _PIECES_PER_CALL = 500
 _DIVIDER = "\n"
 
 
+def _normalised(tokenizer: Tokenizer, text: str) -> str:
+    return tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+
+
+def _works_by_piece(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer drops white space, parts words from punctuation, and at most lower-cases plain letters."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(re.search(r"[\s.,]|\A[A-Za-z]+\Z", content) for content in added):
+        return False
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(_normalised(tokenizer, f" a,\n\tb.\v\f\r {ascii_letters}"))
+    words = ascii_letters, ascii_letters.lower()
+    return [piece for piece, _ in pieces] in [["a", ",", "b", ".", word] for word in words]
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode` without special tokens added, never truncated or padded.
 
     Many tokenizers drop white space and part letters from punctuation before they look at a word. A text's ids are
     then those of its pieces, end to end, so each distinct piece is encoded once and remembered, up to a fixed amount.
-    Other tokenizers get whole texts.
+    Words of plain letters need no normalising or splitting, and go straight to the tokenizer's model. Other tokenizers
+    get whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so the library's threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        splitter = self.tokenizer.pre_tokenizer
-        pieces = [piece for piece, _ in splitter.pre_tokenize_str(" a,\n\tb.\v\f\r c")] if splitter else []
-        self.works_by_piece = pieces == ["a", ",", "b", ".", "c"]
+        self.works_by_piece = _works_by_piece(self.tokenizer)
         if self.works_by_piece:
-            self.tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
+            self.lower_cases = _normalised(self.tokenizer, "A") == "a"
+            self.model_alone = Tokenizer(self.tokenizer.model)
+            for tokenizer in (self.tokenizer, self.model_alone):
+                tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
         self._forget()
 
     def _forget(self) -> None:
         self.known = pa.array([], pa.large_string())
         self.known_ids, self.known_offsets = array("I"), array("q", [0])
 
-    def _learn(self, new: pa.Array) -> None:
+    def _learn(self, new: pa.Array, tokenizer: Tokenizer) -> None:
         """Encode pieces many at a time, as one text. The library is twice as fast if it need not track offsets."""
         for first in range(0, len(new), _PIECES_PER_CALL):
             text = _DIVIDER.join(new[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)) + _DIVIDER
-            found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            divides = found == self.tokenizer.token_to_id(_DIVIDER)
+            found = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            divides = found == tokenizer.token_to_id(_DIVIDER)
             self.known_offsets.frombytes((len(self.known_ids) + np.cumsum(~divides)[divides]).tobytes())
             self.known_ids.frombytes(found[~divides].tobytes())
         self.known = pa.concat_arrays([self.known, new])
@@ -55,14 +76,19 @@ class Encoder:
         if len(self.known_ids) > _MAX_KNOWN_IDS:
             self._forget()
         padded = pieces.dictionary_encode()
-        bare = pc.ascii_ltrim_whitespace(padded.dictionary).dictionary_encode()
+        bare = pc.ascii_ltrim_whitespace(padded.dictionary)
+        if self.lower_cases:
+            bare = pc.if_else(pc.ascii_is_alpha(bare), pc.ascii_lower(bare), bare)
+        bare = bare.dictionary_encode()
         # The known pieces are looked up among the chunk's, whose hash table is far smaller.
         places = pc.index_in(self.known, value_set=bare.dictionary)
         numbers = np.full(len(bare.dictionary), -1)
         numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self.known) + np.arange(len(new))
-        self._learn(bare.dictionary.take(new))
+        is_plain = pc.ascii_is_alpha(bare.dictionary).to_numpy(zero_copy_only=False)
+        for tokenizer, is_for_it in ((self.model_alone, is_plain), (self.tokenizer, ~is_plain)):
+            new = np.flatnonzero((numbers < 0) & is_for_it)
+            numbers[new] = len(self.known) + np.arange(len(new))
+            self._learn(bare.dictionary.take(new), tokenizer)
         return numbers.take(bare.indices.to_numpy()).take(padded.indices.to_numpy())
 
     def _by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
