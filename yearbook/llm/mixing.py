@@ -40,13 +40,13 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
     return numbered.withColumn("weight", F.get(F.lit([float(weight) for weight in weights]), turn)).drop("place")
 
 
-def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+def _targets(steps: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's `target`: its weight times a common level, but at most its cap.
 
     Sources fill up in the order of cap per weight. Supposing that the first few are full gives a level for the others
     that is never too high and, for the right number, exact. The highest of these levels is thus the one sought.
     """
-    sources = materialize(sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size")))
+    sources = materialize(steps.groupBy("source").agg(F.sum(F.col("words") * F.col("count")).alias("source_size")))
     sources = materialize(_weighted(sources, recipe.weights))
     size, weight = F.col("source_size"), F.col("weight")
     all_words, all_weights = sources.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.sum(weight))).first()
@@ -59,20 +59,25 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
+    size, words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint"), F.col("words")
     rows = docs.select(row_key("source").alias("key"), "source", size.alias("size"))
-    sizes = materialize(rows.groupBy("key", "source", "size").agg(F.count("*").alias("n_rows")))
+    sizes = rows.groupBy("key", "source", "size").agg(F.count("*").alias("n_rows"))
+    sizes = materialize(sizes.withColumn("words", F.col("size") * F.col("n_rows")))
 
-    # A struct lets the null source find its target too.
+    # The prefix sum has two levels, so that no task sees a whole source: over its sizes, and within one size.
+    # Joining on a struct lets the null source find its rows too.
     by_source = {"by_source": F.struct("source")}
-    targets = _targets(sizes, recipe).withColumns(by_source).drop("source")
+    steps = materialize(sizes.groupBy("source", "words").count().withColumns(by_source))
+    steps = lookup(steps, _targets(steps, recipe).withColumns(by_source).drop("source"), ["by_source"])
     expected = F.zeroifnull(F.round(F.try_divide("target", "source_size") * 2**_PLACES).cast("bigint"))
-    rows = lookup(sizes.withColumns(by_source), targets, ["by_source"]).withColumn("expected", expected)
-
-    words, seed = F.col("size") * F.col("n_rows"), F.lit(recipe.seed)
-    order = F.struct(words.alias("words"), F.xxhash64(seed, "key").alias("draw"), "key")
-    summed = with_running_sums(rows, ["source"], order, so_far=F.col("expected"))
-    reached = F.col("so_far") + F.pmod(F.xxhash64(seed, "source"), F.lit(2**_PLACES))
+    step = F.col("expected") * F.col("count")
+    steps = with_running_sums(steps.withColumn("expected", expected), ["source"], words, through=step)
+    steps = materialize(steps.withColumn("before", F.col("through") - step).drop("source", "count", "through"))
+
+    seed, rows = F.lit(recipe.seed), lookup(sizes.withColumns(by_source), steps, ["by_source", "words"])
+    order = F.struct(F.xxhash64(seed, "key").alias("draw"), "key")
+    summed = with_running_sums(rows, ["source", "words"], order, within=F.col("expected"))
+    reached = F.col("before") + F.col("within") + F.pmod(F.xxhash64(seed, "source"), F.lit(2**_PLACES))
     copies = F.shiftright(reached, _PLACES) - F.shiftright(reached - F.col("expected"), _PLACES)
     return summed.withColumns({"copies": copies, "taken": copies * words})
 
@@ -82,8 +87,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     The documents of a source are laid end to end, each as long as its expected number of copies, and shifted by one
     random offset. A document gets a copy for every whole number that it covers, so its expectation rounded up or
-    down. They lie in order of size, which keeps each source's words within its largest document of the target. A
-    large source is summed in slices, by many tasks. The result depends on the rows and the seed alone.
+    down. They lie in order of size, which keeps each source's words within its largest document of the target.
+    The result depends on the rows and the seed alone.
 
     Null is a source like any other, and a null text has size 0. Rows with the same id, source and text are one
     document with `n_rows` above one: each of them gets its `copies`, and `taken` counts them all.
