@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import (
@@ -69,7 +70,8 @@ def test_an_index_compacts_by_levels_and_survives_a_stop(spark, tmp_path):
         return LineIndex(spark, f"{tmp_path}/an index", buckets=3, fanout=2)
 
     def batch(number):
-        return line_hashes(documents(spark, [(number, f"{FOOTER}\n{prose(number // 2, 9)}")]))
+        shared_by_two = [prose(100 * (number // 2) + line, 9) for line in range(20)]
+        return line_hashes(documents(spark, [(number, "\n".join([FOOTER, *shared_by_two]))]))
 
     for number in range(5):
         if number in (1, 3):
@@ -81,8 +83,10 @@ def test_an_index_compacts_by_levels_and_survives_a_stop(spark, tmp_path):
         opened().add(6, batch(6))
 
     assert [run[:3] for run in opened().runs()] == [(0, 3, 2), (4, 4, 0)]
+    buckets = [pq.read_table(path)["line_hash"].to_pylist() for path in tmp_path.glob("*/runs/*level-2*/part-*")]
+    assert len(buckets) <= 3 and sum(map(len, buckets)) == 41 and all(hashes == sorted(hashes) for hashes in buckets)
     assert sorted(rows_of(opened().lines_to_drop(), "doc", "line_no")) == [(1, 0), (2, 0), (3, 0), (4, 0)]
-    assert opened().lines_to_drop(min_documents=2).count() == 6
+    assert opened().lines_to_drop(min_documents=2).count() == 44
     plan = plan_of(opened().unseen(batch(5)))
     assert plan.count("SortMergeJoin") == plan.count("Bucketed: true") == 2 and plan.count("Exchange") <= 2
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]

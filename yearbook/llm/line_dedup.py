@@ -3,12 +3,11 @@
 The index is a set of sorted runs of line hashes. A batch is merge-anti-joined with each run. The hashes that are left
 are new: they become a run of their own, and one document of the batch keeps those lines. Every other occurrence is
 logged as a repeat. Whenever a level has `fanout` runs, they are compacted into one run of the next level, so a batch
-meets a logarithmic number of runs. Runs are bucketed by hash, so neither joins nor compactions shuffle them.
+meets a logarithmic number of runs. A run is one sorted file per hash bucket, so a batch never shuffles the index.
 """
 
 import re
 import uuid
-from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,6 +26,7 @@ MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 
 _MARKER = "_COMMITTED"
+_RUN = "line_hash binary, keeper bigint"
 _ROW_KEY = ["doc", "text_hash"]
 
 
@@ -92,11 +92,14 @@ class LineIndex:
                 live.append(run)
         return live
 
-    def _read(self, run: Run) -> DataFrame:
+    def _rows_of(self, *runs: Run) -> DataFrame:
+        return self.spark.read.schema(_RUN).parquet(*(storage.literal(self._path(run)) for run in runs))
+
+    def _in_buckets(self, run: Run) -> DataFrame:
         """Spark knows of buckets only through a table, so the run is declared as one for as long as that takes."""
         table = f"line_run_{uuid.uuid4().hex}"
         self.spark.sql(
-            f"CREATE TABLE {table} (line_hash binary, keeper bigint) USING parquet "
+            f"CREATE TABLE {table} ({_RUN}) USING parquet "
             f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.buckets} BUCKETS LOCATION {{path}}",
             path=self._path(run),
         )
@@ -118,7 +121,7 @@ class LineIndex:
         """The hashes of `lines` that no run has, each with its `keeper`, the largest document that holds it."""
         hashes = lines.groupBy("line_hash").agg(F.max("doc").alias("keeper")).repartition(self.buckets, "line_hash")
         for run in self.runs():
-            hashes = hashes.join(self._read(run).hint("merge"), "line_hash", "anti")
+            hashes = hashes.join(self._in_buckets(run).hint("merge"), "line_hash", "anti")
         return hashes
 
     def add(self, number: int, lines: DataFrame) -> None:
@@ -130,8 +133,8 @@ class LineIndex:
             run = Run(number, number, 0, self.buckets)
             self._write(run, self.unseen(lines))
             # Read without its buckets, the run joins on document and hash together, which spreads a common line.
-            kept = self.spark.read.schema("line_hash binary, keeper bigint").parquet(storage.literal(self._path(run)))
-            self.repeats.append(number, lines.join(kept.toDF("line_hash", "doc"), ["line_hash", "doc"], "anti"))
+            kept = self._rows_of(run).toDF("line_hash", "doc")
+            self.repeats.append(number, lines.join(kept, kept.columns, "anti"))
             self._commit(run)
         self.compact()
 
@@ -139,7 +142,7 @@ class LineIndex:
         """Merge the newest runs for as long as they fill a level."""
         while len(full := self.runs()[-self.fanout :]) == self.fanout and full[0].level == full[-1].level:
             merged = Run(full[0].first, full[-1].last, full[0].level + 1, self.buckets)
-            self._write(merged, reduce(DataFrame.union, map(self._read, full)).dropDuplicates(["line_hash"]))
+            self._write(merged, self._rows_of(*full).repartition(self.buckets, "line_hash"))
             self._commit(merged)
 
     def lines_to_drop(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
