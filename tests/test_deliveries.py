@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from tests.support import configured, files_under, frame, read_csv_parts, rows_of, stopping_before
+from yearbook.operators import sizing
 from yearbook.plans.deliveries import DeliveryLoader, quarantine_malformed, rank_folder, scan_folder
 from yearbook.sources.lines import TextFiles, write_lines
 
@@ -47,10 +48,10 @@ def test_lines_are_numbered_across_splits(spark, inbox):
     assert numbered == sorted((name, *line) for name, lines in texts.items() for line in enumerate(lines, 1))
 
 
-def test_lines_survive_being_written_in_pieces(spark, inbox):
+def test_lines_survive_being_written_in_pieces(spark, inbox, monkeypatch):
     lines = [(name, number, f"\ufeff{number}") for name in ("a b.csv", "c=d.csv") for number in range(1, 200)]
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        write_lines(frame(spark, reversed(lines), "file_name string, line_no bigint, line_text string"), str(inbox))
+    monkeypatch.setattr(sizing, "_MIN_TASK_BYTES", 1)
+    write_lines(frame(spark, reversed(lines), "file_name string, line_no bigint, line_text string"), str(inbox))
     assert len(list(inbox.glob("*/part-*"))) > 2
     restored = sorted(rows_of(TextFiles(spark, str(inbox)).numbered().where("line_no > 1")))
     assert restored == [line for line in lines if line[1] > 1]
