@@ -21,7 +21,7 @@ from yearbook.llm.jobs import tokenised_documents
 from yearbook.llm.token_shards import TokenShard, default_tokenizer, read_token_shards, shard_bytes, write_token_shards
 from yearbook.llm.tokenizing import Encoder
 
-PIECES = [*"aZ.,' \n\t\v1éİΣ\u0301\u00a0\x1c\0😀", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PIECES = [*"aZ.,!#×÷' \n\t\v1éİΣ\u0301\u00a0\x1c\0😀", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
 
 
@@ -50,6 +50,7 @@ def test_the_encoder_agrees_with_the_library(name, texts):
 def test_the_encoder_forgets_what_exceeds_its_bound(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_KNOWN_IDS", 10)
     encoder = tokenizer_and_encoder()[1]
+    assert encoder.works_by_piece
     for text in (prose(seed, 50) for seed in range(3)):
         assert encoder.encode(pa.array([text]), 1)[0].tolist() == ids_of(text)
         assert 0 < len(encoder.known) <= 50

@@ -31,9 +31,14 @@ class Grammar:
     def expand(self, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
         """The ids from `start` to `stop` of what `symbols` stand for. Rules outside that range are not followed."""
         ids = np.empty(stop - start, np.uint32)
-        first_rule, (lefts, rights) = len(self.terminals), self.rules.T
         places = offsets_of(self.lengths.take(symbols)) - start
-        is_cut, places = start > 0 or places[-1] > len(ids), places[:-1]
+        overhangs = (places[:-1] < 0) | (places[1:] > len(ids))
+        for is_cut in (False, True):
+            self._fill(ids, symbols[overhangs == is_cut], places[:-1][overhangs == is_cut], is_cut)
+        return ids
+
+    def _fill(self, ids: np.ndarray, symbols: np.ndarray, places: np.ndarray, is_cut: bool) -> None:
+        first_rule, (lefts, rights) = len(self.terminals), self.rules.T
         while len(symbols):
             if is_cut:
                 wanted = (places < len(ids)) & (places + self.lengths.take(symbols) > 0)
@@ -44,7 +49,6 @@ class Grammar:
             left = lefts[rules]
             symbols = np.concatenate([left, rights[rules]])
             places = np.concatenate([places, places + self.lengths.take(left)])
-        return ids
 
 
 def _most_frequent(pairs: np.ndarray, quota: int) -> np.ndarray:

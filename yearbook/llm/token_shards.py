@@ -42,8 +42,8 @@ MAGIC = b"re-pair token shard 1\n"
 MARK_SYMBOLS = 256
 SHARD_TOKENS = 2**20
 
-# Tokenising costs about so many times what other steps do per byte, so its tasks get less input.
-_COST = 4
+# Tokenising is costly, so its tasks get less input than others. Still smaller ones would learn the same words anew.
+_COST = 2
 _READ_TOKENS = 2**18
 _WRITTEN = pa.schema({"file": pa.string()} | dict.fromkeys(["offset", "n_bytes", "n_docs", "n_tokens"], pa.int64()))
 _DOCUMENTS = pa.schema(
@@ -148,10 +148,11 @@ def write_token_shards(
         F.xxhash64(text_or_empty()).alias("text_hash"),
         # Wholly equal rows may stand in any order, so their partition of origin can spread them over tasks.
         F.spark_partition_id().alias("origin"),
-        F.make_valid_utf8(text_or_empty()).alias("text"),
+        text_or_empty().alias("text"),
     )
     ranges = rows.repartitionByRange(task_count(docs, _COST), "doc_id", "text_hash", "origin")
-    in_order = ranges.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
+    text = F.make_valid_utf8("text").alias("text")
+    in_order = ranges.sortWithinPartitions("doc_id", "text_hash").select("doc_id", text)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _write_shards(folder, _shard_contents(definition, end_id, shard_tokens, batches))

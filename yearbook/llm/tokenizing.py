@@ -13,11 +13,13 @@ from tokenizers import AddedToken, Tokenizer
 
 from yearbook.llm.words import chunks, is_space, offsets_of, text_bytes
 
-_MAX_KNOWN_IDS = 2**22
+_MAX_KNOWN_IDS = 2**23
 _PIECES_PER_CALL = 500
 
 # No piece holds white space, so a token made of it can tell where each piece's ids end.
 _DIVIDER = "\n"
+_PUNCTUATION = ".,;:!?#$%&*"
+_IS_PUNCTUATION = np.array([chr(byte) in _PUNCTUATION for byte in range(256)])
 
 
 def _normalised(tokenizer: Tokenizer, text: str) -> str:
@@ -27,13 +29,28 @@ def _normalised(tokenizer: Tokenizer, text: str) -> str:
 def _works_by_piece(tokenizer: Tokenizer) -> bool:
     """Whether a tokenizer drops white space, parts words from punctuation, and at most lower-cases plain letters."""
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if tokenizer.pre_tokenizer is None or any(re.search(r"[\s.,]|\A[A-Za-z]+\Z", content) for content in added):
+    if tokenizer.pre_tokenizer is None or any(re.search(rf"[\s{_PUNCTUATION}]|\A[A-Za-z]+\Z", text) for text in added):
+        return False
+    if any(len(tokenizer.pre_tokenizer.pre_tokenize_str(end + mark)) != 2 for end in "aé" for mark in _PUNCTUATION):
         return False
     pieces = tokenizer.pre_tokenizer.pre_tokenize_str(_normalised(tokenizer, f" a,\n\tb.\v\f\r {ascii_letters}"))
     words = ascii_letters, ascii_letters.lower()
     return [piece for piece, _ in pieces] in [["a", ",", "b", ".", word] for word in words]
 
 
+def _piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Cut texts before each run of white space, and between a letter of ASCII or Latin-1 and punctuation."""
+    space, is_cut = is_space(data), np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = space[1:] & ~space[:-1]
+    marks = np.flatnonzero((data > ord(" ")) & (data < ord("A")))
+    marks = marks[_IS_PUNCTUATION[data[marks]]]
+    last, lead = data.take(marks - 1, mode="clip"), data.take(marks - 2, mode="clip")
+    # In UTF-8 the letters of Latin-1 start with C3, and so do only the signs for times (97) and division (B7).
+    is_cut[marks[((last | 0x20) - np.uint8(ord("a")) < 26) | (lead == 0xC3) & (last | 0x20 != 0xB7)]] = True
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode` without special tokens added, never truncated or padded.
 
@@ -93,11 +110,7 @@ class Encoder:
 
     def _by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
-        space, is_letter = is_space(data), (data | 0x20) - np.uint8(ord("a")) < 26
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = space[1:] & ~space[:-1] | ((data[1:] == ord(",")) | (data[1:] == ord("."))) & is_letter[:-1]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _piece_offsets(data, offsets)
         numbers = self._numbers(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
         firsts = np.take(self.known_offsets, numbers)
         sizes = np.take(self.known_offsets, numbers + 1) - firsts
