@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, prose, with_clashing_columns, words_of
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
-from yearbook.llm.backoff import score_documents
+from yearbook.llm.backoff import BLOCK_BYTES, KEY_BITS, MAX_FAN, _Route, score_documents
 from yearbook.llm.jobs import backoff_scores
 from yearbook.llm.jobs_sql import BACKOFF_SCORES
 
@@ -53,6 +53,22 @@ def test_rows_are_scored_by_another_corpus(spark, corpus):
     assert_same_rows(rows_of(scores), by_recursion(ROWS, corpus, 3, leave_out=False))
 
 
+@pytest.mark.parametrize("leave_out", [True, False])
+def test_counts_that_are_summed_over_several_hops_are_the_same(spark, leave_out):
+    corpus = ROWS if leave_out else ROWS[20:40]
+    trained_on = None if leave_out else documents(spark, corpus)
+    scores = score_documents(documents(spark, ROWS), trained_on, block_bytes=12_000, max_fan=3)
+    assert_same_rows(rows_of(scores), by_recursion(ROWS, corpus, 3, leave_out))
+
+
+@pytest.mark.parametrize(("corpus_bytes", "hops"), [(1, 1), (10**10, 1), (10**12, 2), (10**14, 3)])
+def test_no_group_hears_from_more_senders_as_the_corpus_grows(corpus_bytes, hops):
+    blocks = math.ceil(corpus_bytes / BLOCK_BYTES)
+    route = _Route.shortest(blocks, MAX_FAN)
+    assert route.hops == hops and route.fan <= MAX_FAN and route.fan**hops >= blocks
+    assert route.fan * route.part_width(1) >= 2**KEY_BITS
+
+
 def test_a_hand_worked_score(spark):
     scores = score_documents(documents(spark, [(1, "a b c z")]), documents(spark, [(2, "a b d"), (3, "A c b c")]))
     expected = math.log10(2 / 7 * 1 / 2 * (0.4 * 1 / 2) * (0.4**3 / 7))

@@ -11,11 +11,17 @@ The plan is relational:
 No count table is broadcast or gathered, and the number of blocks and partitions grows with the corpus. The n-grams
 that one block sends to one partition travel as one sorted, packed row. That takes five bytes per n-gram, and the
 answer, which need not name them again, less than one.
+
+If every block wrote to every partition, those rows would grow with the square of the corpus, and the partition of a
+common n-gram would hear from all blocks. A `_Route` therefore bounds both. Where there are more blocks than its `fan`,
+the n-grams are summed over several hops, each of which merges `fan` senders and splits their hash range `fan` ways.
+Every group then holds about one block's worth of n-grams, whatever the size of the corpus.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +37,7 @@ from yearbook.llm.words import GOLDEN, Words, mix, offsets_of, starts_run
 # An n-gram is known by so many bits of its hash. Among 10 ** 12 distinct ones, one in 70,000 shares its count.
 KEY_BITS = 56
 BLOCK_BYTES = 6 * 2**20
+MAX_FAN = 2**11
 _ROW_BYTES = 32
 
 _ADDRESS = {"block": pa.int64(), "length": pa.int64(), "part": pa.int64()}
@@ -41,6 +48,26 @@ _SCORES = pa.schema(
 )
 
 
+class _Route(NamedTuple):
+    """The way of n-grams from up to `fan ** hops` blocks to as many partitions of the count tables."""
+
+    fan: int
+    hops: int
+
+    @classmethod
+    def shortest(cls, blocks: int, max_fan: int) -> "_Route":
+        if max_fan < 2:
+            raise ValueError("A hop must merge at least two senders")
+        hops = 1
+        while max_fan**hops < blocks:
+            hops += 1
+        return cls(next(fan for fan in range(1, max_fan + 1) if fan**hops >= blocks), hops)
+
+    def part_width(self, hop: int) -> int:
+        """How many keys a partition spans after a hop, counted from 1. The next hop's ranges nest in it."""
+        return -(-(2**KEY_BITS) // self.fan**self.hops) * self.fan ** (self.hops - hop)
+
+
 def _pack(packer: zstandard.ZstdCompressor, numbers: np.ndarray) -> bytes:
     """Compress integers one byte position after another, since their high bytes are mostly zero."""
     stream = packer.compressobj(8 * len(numbers))
@@ -77,30 +104,62 @@ def _ngrams(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
         hashes = np.roll(hashes, 1) * GOLDEN + words.hashes
 
 
-def _explode(order: int, parts: int, is_counted: bool, is_scored: bool, block: pa.Table) -> pa.Table:
-    """A block's distinct n-grams with their counts, in a row per length and partition."""
-    packer, rows = zstandard.ZstdCompressor(1), []
-    sender = block["block"][0].as_py() if is_scored else None
+def _by_partition(sender: int, length: int, keys: np.ndarray, counts: np.ndarray, part_width: int) -> Iterator[dict]:
+    """Ascending distinct keys with their counts, in a packed row per partition."""
+    packer, part = zstandard.ZstdCompressor(1), keys // part_width
+    firsts = np.flatnonzero(starts_run(part))
+    for first, after in zip(firsts, [*firsts[1:], len(keys)]):
+        steps = np.diff(keys[first:after], prepend=0)
+        address = {"block": sender, "length": length, "part": part[first]}
+        yield address | {"keys": _pack(packer, steps), "counts": _pack(packer, counts[first:after])}
+
+
+def _explode(order: int, part_width: int, first_counted: int, block: pa.Table) -> pa.Table:
+    """A block's distinct n-grams of each length. Blocks before `first_counted` ask for counts but add none."""
+    sender, rows = block["block"][0].as_py(), []
     for length, (_, keys) in enumerate(_ngrams(_words_of(block), order)):
         keys, counts = np.unique(keys, return_counts=True)
-        part = keys // -(-(2**KEY_BITS) // parts)
-        firsts = np.flatnonzero(starts_run(part))
-        for first, after in zip(firsts, [*firsts[1:], len(keys)]):
-            steps, shares = np.diff(keys[first:after], prepend=0), counts[first:after] * is_counted
-            address = {"block": sender, "length": length, "part": part[first]}
-            rows.append(address | {"keys": _pack(packer, steps), "counts": _pack(packer, shares)})
+        rows += _by_partition(sender, length, keys, counts * (sender >= first_counted), part_width)
     return pa.Table.from_pylist(rows, _NGRAMS)
 
 
-def _count_and_join(partition: pa.Table) -> pa.Table:
-    """Sum one partition of a count table, and give each sender the totals of the n-grams that it sent."""
-    sent = [np.cumsum(steps) for steps in _unpack(partition["keys"])]
-    _, entry = np.unique(np.concatenate(sent), return_inverse=True)
-    table = np.zeros(entry.max() + 1, np.int64)
-    np.add.at(table, entry, np.concatenate(list(_unpack(partition["counts"]))))
-    totals = np.split(table[entry], offsets_of([len(keys) for keys in sent])[1:-1])
-    joined = map(partial(_pack, zstandard.ZstdCompressor(1)), totals)
-    return pa.table([*partition.select(list(_ADDRESS)).columns, pa.array(joined, pa.binary())], schema=_JOINED)
+class _CountTable:
+    """The distinct `keys` that some senders have in one partition, and their summed `counts`."""
+
+    def __init__(self, received: pa.Table):
+        sent = [np.cumsum(steps) for steps in _unpack(received["keys"])]
+        self._senders, self._offsets = received.select(list(_ADDRESS)), offsets_of([len(keys) for keys in sent])
+        self.keys, self._entry = np.unique(np.concatenate(sent), return_inverse=True)
+        self.counts = np.zeros(len(self.keys), np.int64)
+        np.add.at(self.counts, self._entry, np.concatenate(list(_unpack(received["counts"]))))
+
+    def joined(self, totals: np.ndarray) -> pa.Table:
+        """Given a total for each of `keys`, give each sender those of the n-grams that it sent."""
+        answers = map(partial(_pack, zstandard.ZstdCompressor(1)), np.split(totals[self._entry], self._offsets[1:-1]))
+        return pa.table([*self._senders.columns, pa.array(answers, pa.binary())], schema=_JOINED)
+
+
+def _with_totals(ngrams: DataFrame, route: _Route, hop: int = 1) -> DataFrame:
+    """Answer each row of n-grams with their counts in the whole corpus."""
+
+    def count_and_join(received: pa.Table) -> pa.Table:
+        table = _CountTable(received)
+        return table.joined(table.counts)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        table, relay, length = _CountTable(received), received["relay"][0].as_py(), received["length"][0].as_py()
+        rows = _by_partition(relay, length, table.keys, table.counts, route.part_width(hop + 1))
+        return pa.Table.from_pylist(list(rows), _NGRAMS)
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _CountTable(received).joined(np.concatenate(list(_unpack(answers.sort_by("part")["counts"]))))
+
+    if hop == route.hops:
+        return ngrams.groupBy("length", "part").applyInArrow(count_and_join, from_arrow_schema(_JOINED))
+    relays = ngrams.withColumn("relay", F.expr(f"block DIV {route.fan}")).groupBy("relay", "length", "part")
+    totals = _with_totals(relays.applyInArrow(pass_on, from_arrow_schema(_NGRAMS)), route, hop + 1)
+    returned = totals.withColumn("parent", F.expr(f"part DIV {route.fan}")).groupBy("block", "length", "parent")
+    return relays.cogroup(returned).applyInArrow(pass_back, from_arrow_schema(_JOINED))
 
 
 def _count_in_own_text(words: Words, ends: np.ndarray, entry: np.ndarray) -> np.ndarray:
@@ -145,19 +204,13 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     return docs.select(block.alias("block"), F.col("doc_id").cast("bigint"), deflated.alias("deflated")), count
 
 
-def _exploded(blocks: DataFrame, order: int, parts: int, is_counted: bool, is_scored: bool) -> DataFrame:
-    def explode(block: pa.Table) -> pa.Table:
-        return _explode(order, parts, is_counted, is_scored, block)
-
-    return blocks.groupBy("block").applyInArrow(explode, from_arrow_schema(_NGRAMS))
-
-
 def score_documents(
     docs: DataFrame,
     trained_on: DataFrame | None = None,
     order: int = 3,
     discount: float = 0.4,
     block_bytes: int = BLOCK_BYTES,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """One row per input row: `n_words`, `n_backoffs`, `n_unknown` words, `log10_score` and `perplexity`.
 
@@ -165,21 +218,23 @@ def score_documents(
     context, times `discount` for each step down from the longest n-gram that it ends. An unknown word takes one step
     more and counts as seen once. Counts come from all of `trained_on`. Without it they come from all other rows of
     `docs`, since a text that is counted itself never backs off; a copy of a row is another row. Ids may be null or
-    repeated. A text without words scores 0 and has no perplexity. `block_bytes` only divides the work.
+    repeated. A text without words scores 0 and has no perplexity. `block_bytes` and `max_fan` only divide the work.
     """
     leave_out = trained_on is None
-    blocks, parts = _in_blocks(in_small_batches(docs), block_bytes)
-    if leave_out:
-        ngrams = _exploded(blocks, order, parts, is_counted=True, is_scored=True)
-    else:
-        corpus, more_parts = _in_blocks(trained_on, block_bytes)
-        ngrams = _exploded(blocks, order, parts + more_parts, is_counted=False, is_scored=True)
-        ngrams = ngrams.union(_exploded(corpus, order, parts + more_parts, is_counted=True, is_scored=False))
-    joined = ngrams.groupBy("length", "part").applyInArrow(_count_and_join, from_arrow_schema(_JOINED))
+    blocks, scored = _in_blocks(in_small_batches(docs), block_bytes)
+    senders, first_counted, more = blocks, 0, 0
+    if not leave_out:
+        corpus, more = _in_blocks(trained_on, block_bytes)
+        senders, first_counted = blocks.union(corpus.withColumn("block", F.col("block") + scored)), scored
+    route = _Route.shortest(scored + more, max_fan)
+
+    def explode(block: pa.Table) -> pa.Table:
+        return _explode(order, route.part_width(1), first_counted, block)
 
     def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_scores(order, discount, leave_out, block, counts)
 
-    together = blocks.groupBy("block").cogroup(joined.where(F.col("block").isNotNull()).groupBy("block"))
+    joined = _with_totals(senders.groupBy("block").applyInArrow(explode, from_arrow_schema(_NGRAMS)), route)
+    together = blocks.groupBy("block").cogroup(joined.where(F.col("block") < scored).groupBy("block"))
     scores = together.applyInArrow(sum_scores, from_arrow_schema(_SCORES))
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
