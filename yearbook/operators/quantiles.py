@@ -21,6 +21,9 @@ Position = Callable[[Column], Column]
 
 _MIDDLE_PAIR = {"_low": lambda size: F.floor((size - 1) / 2), "_high": lambda size: F.floor(size / 2)}
 
+# This level picks the upper one of a middle pair, and the one middle value of any odd count below 2 ** 39.
+_ABOVE_HALF = 0.5 + 2**-40
+
 
 def order_statistics(df: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, Position]) -> DataFrame:
     """One row per group with a non-null value: their number, `size`, and the value at each position.
@@ -90,7 +93,6 @@ def with_window_median(df: DataFrame, by: Sequence[str], value: str, name: str)
 
     Spark's own `median` halves the middle pair before adding it, which differs from `midpoint` for extreme values.
     """
-    middle = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {quoted(value)}"
-    pair = {"_low": F.expr(f"{middle} ASC)"), "_high": F.expr(f"{middle} DESC)")}
-    paired = df.withColumns({end: pick.over(Window.partitionBy(*by)) for end, pick in pair.items()})
-    return paired.withColumn(name, midpoint(*map(F.col, pair))).drop(*pair)
+    middle = F.expr(f"percentile_disc(array(0.5D, {_ABOVE_HALF}D)) WITHIN GROUP (ORDER BY {quoted(value)})")
+    paired = df.withColumn(name, middle.over(Window.partitionBy(*by)))
+    return paired.withColumn(name, midpoint(F.col(name)[0], F.col(name)[1]))

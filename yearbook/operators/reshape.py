@@ -21,7 +21,8 @@ def is_wide(columns: Sequence[str]) -> bool:
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str] = SOURCE_HEADERS) -> DataFrame:
     """Rename the columns that `mapping` names exactly, and ignore its other entries."""
-    return df.toDF(*(mapping.get(name, name) for name in df.columns))
+    names = [mapping.get(name, name) for name in df.columns]
+    return df if names == df.columns else df.toDF(*names)
 
 
 def unpivot_years(
@@ -35,11 +36,12 @@ def unpivot_years(
         return df
     # Unlike `unpivot`, this parses each header once when the plan is built, rather than once per field.
     headers = year_columns(df.columns)
-    years = F.array(*(F.lit(int(header) if int(header) < 2**63 else None) for header in headers))
+    years = F.expr(f"array({', '.join(header if int(header) < 2**63 else 'NULL' for header in headers)})")
     kinds = {kind for name, kind in df.dtypes if name in headers}
     # Beside numbers, Spark would make text numeric too, and fail on junk.
-    values = [F.col(name).cast("string") for name in headers] if "string" in kinds and len(kinds) > 1 else headers
-    fields = df.select(*id_cols, F.posexplode(F.array(*values)).alias(period, value))
+    field = "string(`{}`)" if "string" in kinds and len(kinds) > 1 else "`{}`"
+    values = F.expr(f"array({', '.join(map(field.format, headers))})")
+    fields = df.select(*id_cols, F.posexplode(values).alias(period, value))
     return fields.withColumn(period, years.cast("array<bigint>")[F.col(period)])
 
 
