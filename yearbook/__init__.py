@@ -8,7 +8,7 @@ from yearbook.operators.clean import clean_panel
 from yearbook.operators.digest import ranking_digest
 from yearbook.operators.growth import classify_growth, growth_ranking, preview_ranking
 from yearbook.operators.peers import compare_to_peers
-from yearbook.plans.extracts import load_panel, read_ranking, run_pipeline
+from yearbook.plans.extracts import SharedExtract, load_panel, read_ranking, run_pipeline
 from yearbook.plans.policy_report import report_on
 from yearbook.session import build_session
 from yearbook.sources.csv_files import scan_csv, sink_csv
@@ -16,6 +16,7 @@ from yearbook.sources.tables import Tables
 
 __all__ = [
     "DEFAULT_CATALOG",
+    "SharedExtract",
     "Tables",
     "build_session",
     "classify_growth",

@@ -23,7 +23,7 @@ from yearbook.operators.peers import named_peers
 from yearbook.operators.revisions import latest_states, valid_revisions
 from yearbook.operators.sizing import broadcast_if_small, reusable, shuffle_partitions
 from yearbook.operators.skew import lookup
-from yearbook.plans.extracts import restore_extract, run_pipeline
+from yearbook.plans.extracts import SharedExtract, restore_extract, run_pipeline
 from yearbook.schema import CELL, GROWTH, INDICATOR_YEAR, RANK, SERIES
 from yearbook.sources.deliveries import FILE_ORDER, Deliveries
 from yearbook.sources.scratch import materialize, scratch_path
@@ -133,7 +133,8 @@ def ranking_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def nameless_rows_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which growths and ranks change if rows without a country are kept under the name nan, not dropped."""
     tables = Tables(spark, data_dir)
-    source, folder = restore_extract(tables, "indicator_long"), output_dir or scratch_path(spark, "rankings")
+    source = SharedExtract(spark, restore_extract(tables, "indicator_long"))
+    folder = output_dir or scratch_path(spark, "rankings")
     dropped = run_pipeline(spark, source, f"{folder}/dropped", tables.catalog)
     kept = run_pipeline(spark, source, f"{folder}/kept", tables.catalog, null_text=NAMELESS)
     return compare_nameless(tables.long_extract, tables.catalog, dropped, kept)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,17 +39,36 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     return coerce_numeric(ranking, RANKING_MEASURES).withColumns(whole_numbers)
 
 
-def _chosen_or_surplus(extract: CsvExtract, catalog: Catalog, null_text: str | None) -> DataFrame:
-    """The records of an extract, without those that can neither be ranked nor need to be set aside."""
-    records = extract.records()
-    if not isinstance(catalog, Mapping) or null_text in catalog:
-        return records
-    return records.where(F.col("surplus").isNotNull() | trimmed(extract.field("indicator_code")).isin(*catalog))
+class SharedExtract:
+    """The CSV at `path` as the source of several runs. Those that need the same records share one reading of it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._records: dict[frozenset[str] | None, DataFrame] = {}
+
+    @cached_property
+    def csv(self) -> CsvExtract:
+        """The extract, once its header has proved complete."""
+        extract = CsvExtract(self.spark, self.path)
+        require_columns(extract.header)
+        return extract
+
+    def chosen_or_surplus(self, catalog: Catalog, null_text: str | None) -> DataFrame:
+        """The records, without those that can neither be ranked nor need to be set aside."""
+        codes = frozenset(catalog) if isinstance(catalog, Mapping) and null_text not in catalog else None
+        if codes not in self._records:
+            records = self.csv.records()
+            if codes is not None:
+                is_chosen = trimmed(self.csv.field("indicator_code")).isin(*catalog)
+                records = records.where(F.col("surplus").isNotNull() | is_chosen)
+            self._records[codes] = materialize(records)
+        return self._records[codes]
 
 
 def run_pipeline(
     spark: SparkSession,
-    src: str,
+    src: str | SharedExtract,
     dst: str,
     catalog: Catalog = DEFAULT_CATALOG,
     single_file: bool = False,
@@ -58,16 +78,17 @@ def run_pipeline(
 
     Rows without a country or indicator are dropped, unless `null_text`, such as `nan`, stands in for the name.
     Rows with more fields than the header are not ranked. If there are any, they are written to `dst/_set_aside`.
+    To rank one file in several ways without reading it each time, give every run the same `SharedExtract`.
     """
-    storage.require_apart(spark, src, dst)
-    extract, catalog = CsvExtract(spark, src), inline_catalog(catalog)
-    require_columns(extract.header)
-    records = materialize(_chosen_or_surplus(extract, catalog, null_text))
+    source = src if isinstance(src, SharedExtract) else SharedExtract(spark, src)
+    storage.require_apart(spark, source.path, dst)
+    extract, catalog = source.csv, inline_catalog(catalog)
+    records = source.chosen_or_surplus(catalog, null_text)
     observations = typed_observations(mask_extract(extract.rows(records)), [INPUT_ORDER], null_text)
     ranking = publish_ranking(rank_observations(observations, catalog, INPUT_ORDER), dst, single_file)
     if count := records.where("surplus IS NOT NULL").count():
         write_table(extract.set_aside(records), f"{dst}/_set_aside")
-        log.warning("%d rows of %s have too many fields; see %s/_set_aside", count, src, dst)
+        log.warning("%d rows of %s have too many fields; see %s/_set_aside", count, source.path, dst)
     return ranking
 
 
