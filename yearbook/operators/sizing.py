@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from yearbook.settings import SMALL_BYTES, SMALL_DECODED_BYTES
+from yearbook.settings import SMALL_BYTES, SMALL_DECODED_BYTES, SORT_BYTES
 from yearbook.sources.scratch import materialize
 
 # The least and the most stored bytes that are worth one task.
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**18, 2**27
 
+# Part files are numbered with five digits. More of them would not keep their order by name.
+_MAX_SORT_TASKS = 100_000
+
 # What Spark spends on a row and on each of its fields, beside the content of texts and collections.
 _ROW_BYTES, _FIELD_BYTES = 24, 8
 _VARYING_TYPES = StringType, BinaryType, ArrayType, MapType, StructType
@@ -75,9 +78,18 @@ def task_count(df: DataFrame, share: float = 1.0) -> int:
     return max(1, min(tasks, shuffle_partitions(df)))
 
 
+def sort_task_count(df: DataFrame) -> int:
+    """Like `task_count`, but enough to leave each task `settings.SORT_BYTES` of rows. This reads large data once.
+
+    Neither stored nor shuffled bytes tell what a sort must hold, since both are compressed.
+    """
+    needed = 1 if is_small(df) else math.ceil(decoded_bytes(df) / SORT_BYTES.get(df.sparkSession))
+    return max(task_count(df), min(needed, _MAX_SORT_TASKS))
+
+
 def sorted_for_writing(df: DataFrame, *keys: str) -> DataFrame:
-    """Sort like `orderBy`, but keep all cores busy. Spark would merge the tasks by size, however costly they are."""
-    return df.repartitionByRange(task_count(df), *keys).sortWithinPartitions(*keys)
+    """Sort like `orderBy`, but on all cores and in bounded tasks. Spark would merge them by their compressed size."""
+    return df.repartitionByRange(sort_task_count(df), *keys).sortWithinPartitions(*keys)
 
 
 def shuffle_partitions(df: DataFrame) -> int:

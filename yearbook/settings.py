@@ -26,3 +26,6 @@ SLICE_ROWS = Setting("spark.yearbook.sliceRows", 100_000)
 
 # The same for medians and quantiles, which move bare values rather than rows.
 SLICE_VALUES = Setting("spark.yearbook.sliceValues", 1_000_000)
+
+# A large sort gets so many tasks that the rows of each take about this much memory.
+SORT_BYTES = Setting("spark.yearbook.sortBytes", 128 * 1024 * 1024)
