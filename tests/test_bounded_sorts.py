@@ -37,7 +37,7 @@ def test_an_extract_is_laid_out_in_order_and_in_bounded_parts(spark, repetitive_
     assert read_csv_parts(folder)[1] == [[*map(str, cell), ""] for cell in CELLS]
 
 
-@pytest.mark.parametrize("job", [steps.rename_columns, steps.scan_csv])
+@pytest.mark.parametrize("job", [steps.rename_columns, steps.scan_csv, extracts.long_csv_to_ranking])
 def test_jobs_on_an_extract_read_all_its_bounded_parts(spark, repetitive_dir, job):
     with scratch_step(spark):
         assert_matches_sql(job(spark, repetitive_dir), sql_of(job), repetitive_dir)
