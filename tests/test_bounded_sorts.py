@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import as_if_large, assert_matches_sql, configured, read_csv_parts, sql_of, write_stored
-from yearbook.plans import extracts, steps
+from tests.support import as_if_large, assert_matches_sql, configured, read_csv_parts, rows_of, sql_of, write_stored
+from yearbook.plans import exports, extracts, steps
 from yearbook.sources.scratch import scratch_path, scratch_step
 from yearbook.sources.tables import Tables
 
@@ -43,3 +43,10 @@ def test_jobs_on_an_extract_read_all_its_bounded_parts(spark, repetitive_dir, jo
         assert_matches_sql(job(spark, repetitive_dir), sql_of(job), repetitive_dir)
         (folder,) = Path(urlparse(scratch_path(spark, "next")).path).parent.glob("indicator_long-*")
         assert rows_in_largest_part(folder) <= MOST_ROWS
+
+
+def test_the_sorted_export_comes_in_bounded_parts(spark, repetitive_dir, tmp_path):
+    exported = exports.sorted_panel_export(spark, repetitive_dir, f"{tmp_path}/out")
+    assert rows_in_largest_part(tmp_path / "out") <= MOST_ROWS
+    assert read_csv_parts(tmp_path / "out")[1] == [list(map(str, cell)) for cell in CELLS]
+    assert sorted(rows_of(exported)) == [(place, *cell) for place, cell in enumerate(CELLS, 1)]

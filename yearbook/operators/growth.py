@@ -9,6 +9,7 @@ from yearbook.functions.measures import growth_class, nan_to_null, percent_chang
 from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog, filter_indicators, label_indicators
 from yearbook.operators.impute import drop_unfilled, fill_observations, finite_cells
 from yearbook.operators.ordering import with_rank
+from yearbook.operators.sizing import is_small, sorted_for_writing
 from yearbook.schema import (
     CELL,
     CHANGE,
@@ -87,8 +88,9 @@ def classify_growth(ranking: DataFrame, flat: float = 1.0, fast: float = 5.0) ->
 
 
 def sort_panel(df: DataFrame) -> DataFrame:
-    """Sort by indicator, country and year."""
-    return df.orderBy("indicator_code", "country_name", "year")
+    """Sort by indicator, country and year. A large panel is measured first, so that no task gets too much of it."""
+    order = ["indicator_code", "country_name", "year"]
+    return df.orderBy(*order) if is_small(df) else sorted_for_writing(df, *order)
 
 
 def _ranking_order() -> list[Column]:

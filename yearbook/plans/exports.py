@@ -36,7 +36,7 @@ def export_sorted(panel: DataFrame, path: str) -> DataFrame:
     in_order = checkpoint_in_order(sort_panel(blank_gaps(panel)).withColumns(stamps))
     sink_csv(in_order.drop(*stamps), path)
 
-    # One row per shuffle partition, whatever the size of the panel.
+    # One row per part file.
     parts = sorted(in_order.groupBy("_part").agg(F.count("*"), F.max("_serial")).collect())
     shifts, rows_so_far = {}, 0
     for part, rows, last_serial in parts:
