@@ -4,8 +4,10 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import as_if_large, assert_matches_sql, configured, read_csv_parts, rows_of, sql_of, write_stored
+from yearbook.operators.clean import dedup_keep_first
 from yearbook.plans import exports, extracts, steps
 from yearbook.sources.scratch import scratch_path, scratch_step
 from yearbook.sources.tables import Tables
@@ -50,3 +52,19 @@ def test_the_sorted_export_comes_in_bounded_parts(spark, repetitive_dir, tmp_pat
     assert rows_in_largest_part(tmp_path / "out") <= MOST_ROWS
     assert read_csv_parts(tmp_path / "out")[1] == [list(map(str, cell)) for cell in CELLS]
     assert sorted(rows_of(exported)) == [(place, *cell) for place, cell in enumerate(CELLS, 1)]
+
+
+def test_repeats_are_dropped_in_bounded_tasks(spark, repetitive_dir):
+    rows = rows_of(extracts.clean_long_panel(spark, repetitive_dir).withColumn("task", F.spark_partition_id()))
+    tasks = [row[-1] for row in rows]
+    assert max(map(tasks.count, set(tasks))) <= MOST_ROWS
+    assert sorted(row[:-1] for row in rows) == [(*cell, None) for cell in CELLS]
+
+
+def test_common_keys_are_salted_and_keep_their_first_row(spark, capsys):
+    rows = spark.range(3000).selectExpr("-id AS place", "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key")
+    with as_if_large(spark, slice_rows=50), configured(spark, {"spark.yearbook.sortBytes": 10_000}):
+        firsts = dedup_keep_first(rows, ["key"], "place")
+        firsts.explain()
+        assert sorted(rows_of(firsts)) == [(-2999, None), (-2998, -1), *((-key, key) for key in range(2997, -1, -3))]
+    assert "_salt" in capsys.readouterr().out

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
@@ -12,6 +12,7 @@ from yearbook.functions.cells import MISSING_TOKENS, column, null_if_missing, pa
 from yearbook.functions.measures import nan_to_null
 from yearbook.operators.impute import drop_unfilled, fill_observations
 from yearbook.operators.reshape import is_wide, rename_columns, unpivot_years, year_columns
+from yearbook.operators.skew import first_rows
 from yearbook.schema import CELL, ID_COLUMNS, ID_HEADERS, INPUT_ORDER, SERIES, SOURCE_HEADERS
 
 
@@ -81,10 +82,9 @@ def key_fault() -> Column:
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[str]) -> DataFrame:
-    """Keep the first row of each key. Spark drops a task's later rows before the shuffle, so no key is hot."""
+    """Keep the first row of each key, in tasks of bounded size however common a key is."""
     order = [order_by] if isinstance(order_by, str) else order_by
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(column, order)))
-    return df.withColumn("_place", place).where("_place = 1").drop("_place")
+    return first_rows(df, keys, [column(name) for name in order])
 
 
 def parse_extract(raw: DataFrame, keep: Sequence[str] = (), null_text: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.cells import column
-from yearbook.operators.sizing import is_small, not_by_stored_size
+from yearbook.operators.sizing import is_small, not_by_stored_size, sort_task_count
 from yearbook.settings import SLICE_ROWS
 from yearbook.sources.scratch import materialize
 
@@ -73,6 +73,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return salted.drop(GROUP, "_salts").join(repeated.drop(GROUP, "_salts"), [*on, _SALT], how).drop(_SALT)
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key, where a key may be very common.
+
+    Large input is read up to four times, and sorted only after it has been dealt out to tasks of bounded size.
+    Hot keys are salted and cut down to one row per salt beforehand.
+    """
+
+    def first_of(df: DataFrame, *by: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return df.withColumn("_place", place).where("_place = 1").drop("_place")
+
+    if not keys or is_small(rows):
+        return first_of(rows, *keys)
+    tasks = sort_task_count(rows)
+    if not (hot := _hot_keys(rows, keys)).isEmpty():
+        hot, is_hot = F.broadcast(hot), F.struct(*keys) == F.col(GROUP)
+        salted = rows.join(hot, is_hot).withColumn(_SALT, _salt(rows, F.col("_salts"))).drop(GROUP, "_salts")
+        leaders = first_of(salted.repartition(tasks, *keys, _SALT), *keys, _SALT).drop(_SALT)
+        rows = rows.join(hot, is_hot, "left_anti").union(leaders)
+    return first_of(rows.repartition(tasks, *keys), *keys)
+
+
 def with_count_below(df: DataFrame, bounds: str, key: str, longest: int, name: str) -> DataFrame:
     """Add how many entries of the ascending array `bounds` are below `key`.
 
