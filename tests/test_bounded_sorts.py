@@ -3,6 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,21 @@ def test_jobs_on_an_extract_read_all_its_bounded_parts(spark, repetitive_dir, jo
         assert rows_in_largest_part(folder) <= MOST_ROWS
 
 
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.files.maxPartitionBytes": "16m"}])
+def test_a_stored_extract_is_read_in_bounded_tasks(spark, repetitive_dir, monkeypatch, settings):
+    path, stored = f"{repetitive_dir}/indicator_long.parquet", Tables.stored
+    pq.write_table(pq.read_table(path), path, row_group_size=20)
+    task = F.spark_partition_id().cast("string")
+    monkeypatch.setattr(Tables, "stored", lambda tables, name: stored(tables, name).withColumn("footnote", task))
+    with configured(spark, settings):
+        before = spark.conf.getAll
+        rows = rows_of(steps.scan_csv(spark, repetitive_dir))
+        assert spark.conf.getAll == before
+    tasks = [row[-1] for row in rows]
+    assert max(map(tasks.count, set(tasks))) <= MOST_ROWS
+    assert sorted(row[:-1] for row in rows) == [tuple(map(str, cell)) for cell in CELLS]
+
+
 def test_the_sorted_export_comes_in_bounded_parts(spark, repetitive_dir, tmp_path):
     exported = exports.sorted_panel_export(spark, repetitive_dir, f"{tmp_path}/out")
     assert rows_in_largest_part(tmp_path / "out") <= MOST_ROWS

@@ -1,6 +1,7 @@
 """Size checks that decide between the plain way to run a step and the way for large data."""
 
 import math
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ _MAX_SORT_TASKS = 100_000
 _ROW_BYTES, _FIELD_BYTES = 24, 8
 _VARYING_TYPES = StringType, BinaryType, ArrayType, MapType, StructType
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 _measured: dict[tuple[str, int, int], int] = {}
+_narrowing_splits = threading.Lock()
 
 
 def _sources(df: DataFrame) -> dict:
@@ -78,18 +82,57 @@ def task_count(df: DataFrame, share: float = 1.0) -> int:
     return max(1, min(tasks, shuffle_partitions(df)))
 
 
+def _memory_parts(df: DataFrame) -> int:
+    """Into how many parts of `settings.SORT_BYTES` the rows of `df` fall. This reads large data once."""
+    return 1 if is_small(df) else math.ceil(decoded_bytes(df) / SORT_BYTES.get(df.sparkSession))
+
+
+def _sort_tasks(df: DataFrame, parts: int) -> int:
+    return max(task_count(df), min(parts, _MAX_SORT_TASKS))
+
+
 def sort_task_count(df: DataFrame) -> int:
     """Like `task_count`, but enough to leave each task `settings.SORT_BYTES` of rows. This reads large data once.
 
     Neither stored nor shuffled bytes tell what a sort must hold, since both are compressed.
     """
-    needed = 1 if is_small(df) else math.ceil(decoded_bytes(df) / SORT_BYTES.get(df.sparkSession))
-    return max(task_count(df), min(needed, _MAX_SORT_TASKS))
+    return _sort_tasks(df, _memory_parts(df))
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Spark sizes splits by the cores and settings that it has at the time. This keeps the present ones."""
+    rows = scan._jdf.queryExecution().toRdd()
+    fixed = scan.sparkSession._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False)
+    return DataFrame(fixed, scan.sparkSession)
+
+
+def _in_splits(df: DataFrame, parts: int) -> DataFrame:
+    """Have no task read more than one of so many `parts` of the files behind `df`, or else one row group."""
+    if parts <= 1:
+        return df
+    spark, split_bytes = df.sparkSession, math.ceil(source_bytes(df) / parts)
+    # A scan takes its split size from the session alone, so that is lowered while this one is planned.
+    with _narrowing_splits:
+        if split_bytes >= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+            return df
+        before = spark.conf.get(_SPLIT_BYTES, None)
+        spark.conf.set(_SPLIT_BYTES, split_bytes)
+        try:
+            return with_fixed_splits(df.select("*"))
+        finally:
+            if before is None:
+                spark.conf.unset(_SPLIT_BYTES)
+            else:
+                spark.conf.set(_SPLIT_BYTES, before)
 
 
 def sorted_for_writing(df: DataFrame, *keys: str) -> DataFrame:
-    """Sort like `orderBy`, but on all cores and in bounded tasks. Spark would merge them by their compressed size."""
-    return df.repartitionByRange(sort_task_count(df), *keys).sortWithinPartitions(*keys)
+    """Sort like `orderBy`, but on all cores and in bounded tasks. Spark would merge them by their compressed size.
+
+    The tasks that read `df` are bounded as well, since one that sends rows to more than 200 others holds them all.
+    """
+    parts = _memory_parts(df)
+    return _in_splits(df, parts).repartitionByRange(_sort_tasks(df, parts), *keys).sortWithinPartitions(*keys)
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.records import BYTE_ORDER_MARK
-from yearbook.operators.sizing import sorted_for_writing
+from yearbook.operators.sizing import sorted_for_writing, with_fixed_splits
 from yearbook.sources import storage
 from yearbook.sources.scratch import materialize
 
@@ -54,13 +54,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("file_name"), "path", "length")
 
 
-def _with_fixed_splits(scan: DataFrame) -> DataFrame:
-    """Spark sizes splits by the cores that it has at the time. Passes that refer to one another need the same ones."""
-    rows = scan._jdf.queryExecution().toRdd()
-    fixed = scan.sparkSession._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False)
-    return DataFrame(fixed, scan.sparkSession)
-
-
 class TextFiles:
     """The file or folder at `root`, or just some `paths` in it. No copy of the text is made.
 
@@ -75,7 +68,8 @@ class TextFiles:
         text = reader.text([storage.literal(path) for path in paths or [root]])
         place = ["_metadata.file_path", "_metadata.file_block_start"]
         serial = F.monotonically_increasing_id().alias("serial")
-        self._lines = _with_fixed_splits(text.select(*place, F.xxhash64(*place).alias("split"), serial, "value"))
+        # Passes that refer to one another need the same splits.
+        self._lines = with_fixed_splits(text.select(*place, F.xxhash64(*place).alias("split"), serial, "value"))
 
         name = _file_name(F.col("path"), storage.depth(spark, root))
         splits = self._summarise(self._lines).withColumn("file_name", name)
