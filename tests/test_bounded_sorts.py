@@ -1,6 +1,7 @@
 """What one task sorts stays bounded, however well the rows compress. The tables are made up for the tests."""
 
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_if_large, assert_matches_sql, configured, read_csv_parts, rows_of, sql_of, write_stored
+from yearbook.operators import growth
 from yearbook.operators.clean import dedup_keep_first
 from yearbook.plans import exports, extracts, steps
 from yearbook.sources.scratch import scratch_path, scratch_step
@@ -63,6 +65,17 @@ def test_a_stored_extract_is_read_in_bounded_tasks(spark, repetitive_dir, monkey
     assert sorted(row[:-1] for row in rows) == [tuple(map(str, cell)) for cell in CELLS]
 
 
+def test_a_ranking_finds_its_endpoints_in_bounded_tasks(spark, repetitive_dir):
+    long_names = [(row, cell[0].ljust(TEXT_BYTES, "c"), *map(str, cell[1:]), None) for row, cell in enumerate(CELLS)]
+    write_stored(Path(repetitive_dir, "indicator_long.parquet"), "indicator_long", long_names)
+    job, as_on_one_core = extracts.long_csv_to_ranking, {"spark.sql.files.minPartitionNum": 1}
+    watched = mock.patch.object(growth, "series_endpoints", wraps=growth.series_endpoints)
+    with configured(spark, as_on_one_core), watched as endpoints:
+        assert_matches_sql(job(spark, repetitive_dir), sql_of(job), repetitive_dir)
+        tasks = rows_of(endpoints.call_args.args[0].groupBy(F.spark_partition_id()).count())
+    assert max(rows for _, rows in tasks) <= MOST_ROWS
+
+
 def test_the_sorted_export_comes_in_bounded_parts(spark, repetitive_dir, tmp_path):
     exported = exports.sorted_panel_export(spark, repetitive_dir, f"{tmp_path}/out")
     assert rows_in_largest_part(tmp_path / "out") <= MOST_ROWS

@@ -9,7 +9,7 @@ from yearbook.functions.measures import growth_class, nan_to_null, percent_chang
 from yearbook.operators.catalog import DEFAULT_CATALOG, Catalog, filter_indicators, label_indicators
 from yearbook.operators.impute import drop_unfilled, fill_observations, finite_cells
 from yearbook.operators.ordering import with_rank
-from yearbook.operators.sizing import is_small, sorted_for_writing
+from yearbook.operators.sizing import in_bounded_splits, is_small, sorted_for_writing
 from yearbook.schema import (
     CELL,
     CHANGE,
@@ -125,5 +125,6 @@ def rank_observations(observations: DataFrame, catalog: Catalog, order_by: str)
     so the others are dropped first. Only the end years matter, so repeats are settled just there.
     """
     chosen = filter_indicators(observations.select(*CELL, "value", order_by), catalog)
-    filled = drop_unfilled(fill_observations(chosen))
+    # To settle repeats, each task sorts all the rows that it reads.
+    filled = in_bounded_splits(drop_unfilled(fill_observations(chosen)))
     return rank_endpoints(series_endpoints(filled, order_by=order_by), catalog)

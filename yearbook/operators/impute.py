@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.measures import finite_or_null, is_finite, middle_of_sorted
 from yearbook.operators.quantiles import medians, with_window_median
-from yearbook.operators.sizing import is_small, reusable
+from yearbook.operators.sizing import is_small, reusable, reusable_in_parts
 from yearbook.operators.skew import lookup
 from yearbook.schema import CELL, INDICATOR_YEAR, SERIES
 
@@ -59,7 +59,7 @@ def impute_medians(df: DataFrame, groups: Mapping[str, Sequence[str]], value: st
 
     Each median counts the fills made before it. A row with a null in a grouping's key gets no fill from it.
     """
-    df = reusable(df)
+    df = reusable_in_parts(df)
     if is_small(df):
         for origin, by in groups.items():
             has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in by))
@@ -69,7 +69,7 @@ def impute_medians(df: DataFrame, groups: Mapping[str, Sequence[str]], value: st
 
     pool, gaps = drop_unfilled(df, value), df.where(F.col(value).isNull())
     for origin, by in groups.items():
-        gaps = reusable(fill_gaps(gaps, pool, by, origin, value))
+        gaps = reusable_in_parts(fill_gaps(gaps, pool, by, origin, value))
         pool, gaps = pool.unionByName(drop_unfilled(gaps, value)), gaps.where(F.col(value).isNull())
     return pool.unionByName(gaps)
 

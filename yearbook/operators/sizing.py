@@ -20,6 +20,9 @@ _MAX_SORT_TASKS = 100_000
 _ROW_BYTES, _FIELD_BYTES = 24, 8
 _VARYING_TYPES = StringType, BinaryType, ArrayType, MapType, StructType
 
+# Rows that cannot be measured before they are written are taken to be this long.
+_LONG_ROW_BYTES = 1024
+
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 _measured: dict[tuple[str, int, int], int] = {}
@@ -110,7 +113,8 @@ def _in_splits(df: DataFrame, parts: int) -> DataFrame:
     """Have no task read more than one of so many `parts` of the files behind `df`, or else one row group."""
     if parts <= 1:
         return df
-    spark, split_bytes = df.sparkSession, math.ceil(source_bytes(df) / parts)
+    # Half a part leaves room for rows that compress unevenly, and for a row group that reaches beyond its split.
+    spark, split_bytes = df.sparkSession, math.ceil(source_bytes(df) / parts / 2)
     # A scan takes its split size from the session alone, so that is lowered while this one is planned.
     with _narrowing_splits:
         if split_bytes >= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
@@ -126,6 +130,11 @@ def _in_splits(df: DataFrame, parts: int) -> DataFrame:
                 spark.conf.set(_SPLIT_BYTES, before)
 
 
+def in_bounded_splits(df: DataFrame) -> DataFrame:
+    """Read `df` in splits of about `settings.SORT_BYTES` of rows or less. This reads large data once."""
+    return _in_splits(df, _memory_parts(df))
+
+
 def sorted_for_writing(df: DataFrame, *keys: str) -> DataFrame:
     """Sort like `orderBy`, but on all cores and in bounded tasks. Spark would merge them by their compressed size.
 
@@ -153,3 +162,8 @@ def not_by_stored_size(large: DataFrame) -> DataFrame:
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare a costly result for being read several times. Small ones stay lazy and are recomputed."""
     return df if is_small(df) else materialize(df)
+
+
+def reusable_in_parts(df: DataFrame) -> DataFrame:
+    """Like `reusable`, in row groups so short that `in_bounded_splits` can divide what one task wrote."""
+    return df if is_small(df) else materialize(df, math.ceil(SORT_BYTES.get(df.sparkSession) / _LONG_ROW_BYTES))

@@ -52,16 +52,20 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` with `df` and return a scan of what was written."""
+def write_table(df: DataFrame, path: str, group_rows: int | None = None) -> DataFrame:
+    """Replace the Parquet table at `path` with `df` and return a scan of what was written.
+
+    `group_rows` limits the length of a row group, which is the least that one task can read.
+    """
     storage.require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+    df.write.mode("overwrite").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(storage.literal(path))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, group_rows: int | None = None) -> DataFrame:
     """Compute `df` once and cut its lineage. Later steps prune its columns and know its true size."""
-    return write_table(df, scratch_path(df.sparkSession, "table"))
+    return write_table(df, scratch_path(df.sparkSession, "table"), group_rows)
 
 
 def checkpoint_in_order(df: DataFrame) -> DataFrame:
